@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.operators.arrow import extend, map_batches, to_matrix
@@ -24,7 +24,11 @@ from sightloom.session import pin
 
 MIN_PROBABILITY = 1e-12
 
+# Log probabilities are rounded to multiples of this, which makes their sums exact. Captions that
+# have the same word pairs in another order then tie, instead of being ranked by rounding error.
+_GRAIN = 2.0**-40
 _PICTURES_AT_ONCE = 128
+_CAPTION = "rank_no int, token_ids array<bigint>, logprob double, score double"
 
 
 @dataclass(frozen=True)
@@ -48,14 +52,78 @@ def search_with_decoder(pictures: DataFrame, decoder: Decoder, beam: Beam) -> Da
     def expand(batch: pa.RecordBatch) -> Iterator[Sequence]:
         for start in range(0, len(batch), _PICTURES_AT_ONCE):
             part = batch.slice(start, _PICTURES_AT_ONCE)
-            pools = _search(to_matrix(part["embedding"]), decoder, beam)
-            rows, ranks = np.nonzero(pools["score"] > -np.inf)
-            found = pools[rows, ranks]
-            ids = [tokens[:n].tolist() for tokens, n in zip(found["tokens"], found["length"])]
-            yield [*part.select(kept).take(rows).columns, ranks, ids, found["logprob"], found["score"]]
+            rows, *captions = _unpool(_search(to_matrix(part["embedding"]), decoder, beam))
+            yield [*part.select(kept).take(rows).columns, *captions]
 
-    added = "rank_no int, token_ids array<bigint>, logprob double, score double"
-    return map_batches(pictures, expand, extend(pictures, kept, added))
+    return map_batches(pictures, expand, extend(pictures, kept, _CAPTION))
+
+
+def search_transitions(transitions: DataFrame, beam: Beam, prefetch: int = 512) -> DataFrame:
+    """The captions of each context of a model table ``context, prev_id, next_id, p``.
+
+    The table may be of any size. A context's search starts out knowing only the successors of its
+    ``prefetch`` most predictable words. If it reaches other words, their successors are joined in
+    and it runs again, which gets at least one step further each time.
+    """
+
+    def expand(batch: pa.RecordBatch) -> Iterator[Sequence]:
+        for row in batch.to_pylist():
+            table = _KnownWords(row["known"], beam)
+            _, ranks, ids, *scores = _unpool(_search(np.zeros((1, 1)), table, table.beam))
+            if table.missed:
+                yield [[row["context"]], [sorted(table.missed)], *[[None]] * 4]
+            else:
+                token_ids = [table.ids[places] for places in ids]
+                yield [[row["context"]] * len(ids), [None] * len(ids), ranks, token_ids, *scores]
+
+    word = ["context", "prev_id"]
+    likeliest = top_n(transitions, beam.size, [F.desc("p"), "next_id"], word).groupBy(*word)
+    successors = F.collect_list(F.struct("next_id", "p")).alias("successors")
+    choices = pin(likeliest.agg(successors, F.sum("p").alias("mass")))
+    known = top_n(choices, prefetch, [F.desc("mass"), "prev_id"], ["context"]).drop("rank_no")
+    schema = extend(choices, ["context"], f"missed array<bigint>, {_CAPTION}")
+    while True:
+        gathered = F.collect_list(F.struct("prev_id", "successors")).alias("known")
+        results = pin(map_batches(known.groupBy("context").agg(gathered), expand, schema))
+        missed = results.select("context", F.explode("missed").alias("prev_id"))
+        if missed.isEmpty():
+            return results.drop("missed")
+        known = pin(known.unionByName(missed.join(choices, word, "left")))
+
+
+class _KnownWords:
+    """A decoder over the known part of one context's table, which notes the words it lacks.
+
+    It numbers the words afresh in the order of their ids, so ties fall the same way.
+    """
+
+    def __init__(self, known: list[dict], beam: Beam):
+        self.successors = {word["prev_id"]: word["successors"] or () for word in known}
+        following = [next_["next_id"] for word in self.successors.values() for next_ in word]
+        self.ids, self.missed = np.unique([beam.start_id, beam.end_id, *following]), set()
+        start_id, end_id = self.ids.searchsorted([beam.start_id, beam.end_id])
+        self.beam = replace(beam, start_id=start_id, end_id=end_id)
+
+    def start(self, embeddings: np.ndarray) -> np.ndarray:
+        return embeddings
+
+    def step(self, state: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        log_p = np.full((len(previous), len(self.ids)), -np.inf)
+        for row, word in enumerate(self.ids[previous].tolist()):
+            if word not in self.successors and previous[row] != self.beam.end_id:
+                self.missed.add(word)
+            for successor in self.successors.get(word, ()):
+                place = self.ids.searchsorted(successor["next_id"])
+                log_p[row, place] = math.log(successor["p"]) if successor["p"] else -np.inf
+        return log_p, state
+
+
+def _unpool(pools: np.ndarray) -> tuple:
+    """The pool's row and the columns of ``_CAPTION``, for every caption in the pools."""
+    rows, ranks = np.nonzero(pools["score"] > -np.inf)
+    found = pools[rows, ranks]
+    ids = [tokens[:length].tolist() for tokens, length in zip(found["tokens"], found["length"])]
+    return rows, ranks, ids, found["logprob"], found["score"]
 
 
 def _search(embeddings: np.ndarray, decoder: Decoder, beam: Beam) -> np.ndarray:
@@ -104,58 +172,4 @@ def _likeliest(log_p: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         words.append(log_p.argmax(axis=1))
         gains.append(log_p[rows, words[-1]])
         log_p[rows, words[-1]] = -np.inf
-    return np.column_stack(words), np.column_stack(gains)
-
-
-def search_transitions(transitions: DataFrame, beam: Beam) -> DataFrame:
-    """The best ``token_ids`` and ``logprob`` of each context of ``context, prev_id, next_id, p``.
-
-    The model stays a table of any size: a step joins the beams to it and regroups them. A
-    context whose search ends without a caption gives no row.
-    """
-    if beam.length_power:
-        raise ValueError("a search over transitions ranks by log probability only")
-    possible = transitions.filter(F.col("p") >= MIN_PROBABILITY)
-    choices = top_n(possible, beam.size, [F.desc("p"), "next_id"], ["context", "prev_id"])
-    choices = pin(choices.select("context", "prev_id", "next_id", (-F.log("p")).alias("toll")))
-
-    start = _caption(F.lit(0.0), F.lit(0.0), F.array(F.lit(beam.start_id).cast("bigint")))
-    pools = choices.select("context").distinct().withColumn("captions", F.array(start))
-    for _ in range(beam.max_length - 1):
-        pools = pin(_grow(pools, choices, beam))
-        # Costs only rise, so a context is settled once its leader is complete.
-        if pools.filter(~_is_complete(F.col("captions")[0], beam)).isEmpty():
-            break
-    complete = F.filter("captions", lambda caption: _is_complete(caption, beam))
-    best = F.coalesce(F.get(complete, 0), F.col("captions")[0])
-    return pools.select("context", best["token_ids"].alias("token_ids"), (-best["cost"]).alias("logprob"))
-
-
-def _caption(cost: Column, cost_before: Column, token_ids: Column) -> Column:
-    """A struct whose natural order puts the best caption first."""
-    return F.struct(cost.alias("cost"), cost_before.alias("before"), token_ids.alias("token_ids"))
-
-
-def _is_complete(caption: Column, beam: Beam) -> Column:
-    return F.element_at(caption["token_ids"], -1) == beam.end_id
-
-
-def _grow(pools: DataFrame, choices: DataFrame, beam: Beam) -> DataFrame:
-    """One step. A context's ``captions`` are its best complete one and its partial ones, in order."""
-    old = F.col("caption")
-    longer = _caption(
-        old["cost"] + F.col("toll"), old["cost"], F.array_append(old["token_ids"], F.col("next_id"))
-    )
-    grown = F.when(_is_complete(old, beam), old).when(F.col("next_id").isNotNull(), longer)
-    complete = F.filter("ranked", lambda caption: _is_complete(caption, beam))
-    partial = F.filter("ranked", lambda caption: ~_is_complete(caption, beam))
-    survivors = F.concat(F.slice(complete, 1, 1), F.slice(partial, 1, beam.size))
-    return (
-        pools.select("context", F.explode("captions").alias("caption"))
-        .withColumn("prev_id", F.element_at(old["token_ids"], -1))
-        .join(choices, ["context", "prev_id"], "left")
-        .groupBy("context")
-        .agg(F.sort_array(F.collect_list(grown)).alias("ranked"))
-        .filter(F.size("ranked") > 0)
-        .select("context", F.sort_array(survivors).alias("captions"))
-    )
+    return np.column_stack(words), np.rint(np.column_stack(gains) / _GRAIN) * _GRAIN

@@ -1,7 +1,7 @@
 """Finding, for every group of matches, the plane map that most of them agree on.
 
 The search is random sample consensus (Fischler and Bolles, CACM 1981), with each winner refitted
-to its supporters by least squares. A map is a 3 x 3 matrix, stored row by row.
+to its supporters by least squares. A map is a 3 x 3 matrix up to scale, stored row by row.
 """
 
 from __future__ import annotations

@@ -83,10 +83,11 @@ def vote(predictions: DataFrame, by: Sequence[str], classes: Sequence) -> DataFr
     """
     votes = F.array(*(F.count_if(F.col("prediction") == name) for name in classes))
     tallied = predictions.groupBy(*by).agg(F.count("*").alias("n"), votes.alias("votes"))
+    winner = decode_label(argmax(F.reverse("votes")), list(classes)[::-1])
     return tallied.withColumns(
         {
             "pct": F.transform("votes", lambda count: 100 * count / F.col("n")),
-            "winner": decode_label(argmax(F.reverse("votes")), list(classes)[::-1]),
+            "winner": winner.cast(predictions.schema["prediction"].dataType),
         }
     )
 

@@ -102,7 +102,7 @@ def next_word_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     require_markers(list(ids))
     beam = Beam(ids[START_WORD], ids[END_WORD])
     blank = (F.col("prev_id") == beam.start_id) & (F.col("next_id") == beam.end_id)
-    best = search_transitions(corpus.transitions().filter(~blank), beam)
+    best = search_transitions(corpus.transitions().filter(~blank), beam).filter("rank_no = 0")
     sentences = corpus.vocabulary.decode(best, ["context"]).select(
         "context", sentence("tokens").alias("sentence"), "logprob"
     )

@@ -28,8 +28,8 @@ def vote_on_pictures(
         lambda: _class_labels(read_points(spark, test_path, "descriptors_test", output_path)),
     )
     predicted = LEARNERS[learner](train, LINE).predict(test)
-    tallies = vote(predicted, ["file_path", "label"], CLASSES)
-    tallies = pin(tallies.withColumn("winner", F.col("winner").cast("int")))
+    predicted = predicted.withColumn("prediction", F.col("prediction").cast("int"))
+    tallies = pin(vote(predicted, ["file_path", "label"], CLASSES))
     winners = tallies.select("file_path", "label", F.col("winner").alias("prediction"))
     report_classification(winners, output_path)
     shares = F.posexplode(F.arrays_zip("votes", "pct")).alias("class_id", "share")

@@ -20,6 +20,9 @@ from sightloom.sources import storage
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Over TCP, delayed acknowledgements add some 40 ms to a Python task; training runs hundreds.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 SMALL_TABLE_SETTING = "spark.sightloom.smallTableBytes"

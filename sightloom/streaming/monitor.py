@@ -41,7 +41,7 @@ def monitor_perplexity(
     """
     outputs = pace.read(spark, log_path, "eval_outputs").dropna(subset=["logged_at"])
     # Log times are UTC without a zone. Going by the epoch keeps the session's zone out of it.
-    instant = F.expr(f"timestamp_micros(timestampdiff(microsecond, {_EPOCH}, logged_at))")
+    instant = F.expr(f"timestamp_seconds(cast(logged_at - {_EPOCH} as decimal(20, 6)))")
     losses = weighted_losses(outputs, "run_id", "logged_at")
     losses = map_batches(losses, _without_copies, losses.schema).withColumn("logged_at", instant)
     if max_late_hours is not None:
