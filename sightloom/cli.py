@@ -32,6 +32,7 @@ JOBS = (
     classification.vote_on_pictures,
     classification.search_tree_grid,
     catalogue.scan_class_folders,
+    catalogue.import_pictures,
     catalogue.export_picture_tree,
     catalogue.decode_pictures,
     features.prepare_pictures,

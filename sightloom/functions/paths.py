@@ -16,9 +16,17 @@ PHOTO_EXTENSIONS = ("png", "PNG", "jpg", "JPG", "jpeg", "JPEG")
 MAX_PHOTOS_PER_CLASS = 2**27 - 1
 NO_HASH_MARK = "_nohash_"
 
+_SCHEME_AND_HOST = r"^[a-z0-9]+:(//[^/]*)?"
 _WILDCARDS = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
+def relative_to(folder: str, uri: ColumnOrName) -> Column:
+    """The plain path below a qualified ``folder`` of a file URI as Spark's readers report it."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    skipped = len(re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/")) + 1
+    return F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.lit(skipped + 1))
+
+
 def is_class_photo(path: ColumnOrName) -> Column:
     """Whether a path has the form ``train|test/<folder>/<name>.<picture extension>``."""
     extensions = "|".join(PHOTO_EXTENSIONS)

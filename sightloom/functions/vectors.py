@@ -18,11 +18,12 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def is_complete(values: ColumnOrName, length: int) -> Column:
     """Whether an array has exactly ``length`` elements and none is null. Never null itself."""
-    # Searching for an absent value gives null exactly if there is a null element. That scan is
-    # compiled, so the slower lambda only sees arrays that do hold the value.
-    found = F.array_contains(values, F.lit(-128).cast("tinyint"))
-    no_nulls = F.when(found, F.forall(values, F.isnotnull)).otherwise(found.isNotNull())
-    return F.coalesce((F.size(values) == length) & no_nulls, F.lit(False))
+    # Searching for an absent value gives null exactly if there is a null element. Unlike a lambda,
+    # the search is compiled together with the scan.
+    probe = F.lit(-128).cast("tinyint")
+    found = F.array_contains(values, probe)
+    found = F.when(found, F.array_contains(F.array_remove(values, probe), probe)).otherwise(found)
+    return F.coalesce((F.size(values) == length) & found.isNotNull(), F.lit(False))
 
 
 def is_finite_vector(values: ColumnOrName, length: int) -> Column:
@@ -31,11 +32,6 @@ def is_finite_vector(values: ColumnOrName, length: int) -> Column:
     return is_complete(values, length) & bounded
 
 
-def finite_values(values: ColumnOrName) -> Column:
-    """The finite elements of an array, as doubles."""
-    return F.filter(as_column(values).cast("array<double>"), is_finite)
-
-
 def argmax(values: ColumnOrName) -> Column:
     """The position, from 0, of the first largest element."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
@@ -73,39 +69,26 @@ def dot(values: ColumnOrName, weights: Sequence[float]) -> Column:
     return _total(F.zip_with(values, fixed, lambda value, weight: value * weight))
 
 
-def affine(values: ColumnOrName, units: Sequence[Sequence[float]]) -> Column:
-    """The outputs of a layer. Each unit lists its input weights and then its bias."""
-    layer = constant([[float(weight) for weight in unit] for unit in units], "array<array<double>>")
-    with_one = F.concat(as_column(values).cast("array<double>"), F.array(F.lit(1.0)))
-
-    def outputs(inputs: Column) -> Column:
-        return F.transform(layer, lambda unit: _total(F.zip_with(inputs, unit, lambda x, w: x * w)))
-
-    return F.when(as_column(values).isNotNull(), bind(with_one, outputs))
-
-
-def _centred(logits: ColumnOrName) -> Column:
-    peak = F.array_max(logits).cast("double")
-    return bind(peak, lambda top: F.transform(logits, lambda logit: logit - top))
-
-
 def softmax(logits: ColumnOrName) -> Column:
     """Probabilities from logits. They stay finite however large the logits are."""
 
+    def powers_below(peak: Column) -> Column:
+        return F.transform(logits, lambda logit: F.exp(logit - peak))
+
     def normalise(powers: Column) -> Column:
         return bind(_total(powers), lambda total: F.transform(powers, lambda power: power / total))
 
-    return bind(F.transform(_centred(logits), lambda logit: F.exp(logit)), normalise)
-
+    return bind(bind(F.array_max(logits).cast("double"), powers_below), normalise)
 
-def cross_entropy(logits: ColumnOrName, label: ColumnOrName) -> Column:
-    """Minus the natural log of the probability that the logits give to class ``label``."""
 
-    def loss(centred: Column) -> Column:
-        total = F.aggregate(centred, F.lit(0.0), lambda total, logit: total + F.exp(logit))
-        return F.log(total) - F.get(centred, as_column(label))
+def cross_entropy(logits: ColumnOrName, label: ColumnOrName, n_classes: int) -> Column:
+    """Minus the natural log of the probability that the logits give to class ``label``.
 
-    return bind(_centred(logits), loss)
+    The sum is spelled out class by class, because Spark does not compile array lambdas.
+    """
+    peak = F.array_max(logits).cast("double")
+    total = sum(F.exp(F.get(logits, number) - peak) for number in range(n_classes))
+    return F.log(total) + (peak - F.get(logits, as_column(label)))
 
 
 def ranked_labels(scores: ColumnOrName, labels: Sequence[str]) -> Column:

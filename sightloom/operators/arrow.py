@@ -24,6 +24,7 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_heap()
         for batch in filter(len, batches):
             for columns in expand(batch):
                 yield _as_batch(columns, layout)
@@ -31,6 +32,15 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def keep_heap() -> None:
+    """Stop the C allocator from returning NumPy's temporaries to the system after every use.
+
+    Freeing one large block raises glibc's thresholds for the life of the process. Without that,
+    page faults take about half the time of work on small pictures.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def extend(df: DataFrame, kept: Sequence[str], added: str) -> StructType:
     """The schema of the columns ``kept`` of ``df``, followed by those declared in ``added``."""
     return StructType([df.schema[name] for name in kept] + StructType.fromDDL(added).fields)

@@ -39,8 +39,8 @@ class CentreIndex:
     def nearest(self, vectors: np.ndarray) -> np.ndarray:
         """Each vector's nearest centre; ties go to the lowest number.
 
-        Single precision settles nearly all rows. Those whose two best centres lie within its
-        rounding error are measured again exactly, so the answer never depends on the batch.
+        Single precision rules out nearly all centres. Where several lie within its rounding error
+        of the best, they are measured again exactly, so the answer never depends on the batch.
         """
         result = np.empty(len(vectors), np.int32)
         precision = (vectors.shape[1] + 8) * np.finfo(np.float32).eps
@@ -48,12 +48,14 @@ class CentreIndex:
             rough = vectors[rows].astype(np.float32)
             closeness = rough @ self._rough.T
             closeness -= self._half_norms
-            best = (np.arange(len(rough)), closeness.argmax(axis=1))
-            result[rows], top = self._distinct[best[1]], closeness[best]
-            closeness[best] = -np.inf
             error = precision * (np.einsum("ij,ij->i", rough, rough) + 2 * self._half_norms.max())
-            for row in rows.start + np.flatnonzero(~(top - closeness.max(axis=1) > error)):
-                result[row] = ((self.centres - vectors[row]) ** 2).sum(axis=1).argmin()
+            ruled_out = closeness < (closeness.max(axis=1) - error)[:, None]
+            row, column = np.divmod(np.flatnonzero(~ruled_out), len(self._distinct))
+            contenders = self._distinct[column]
+            if len(row) > len(rough):
+                order = np.lexsort((self.distances(vectors[rows][row], contenders), row))
+                contenders = contenders[order][row.searchsorted(np.arange(len(rough)))]
+            result[rows] = contenders
         return result
 
     def shortlist(self, vectors: np.ndarray, size: int) -> np.ndarray:
@@ -62,7 +64,8 @@ class CentreIndex:
         half_norms = np.einsum("ij,ij->i", projected, projected) / 2
         result = np.empty((len(vectors), min(size, len(projected))), np.int32)
         for rows in self._chunks(len(vectors)):
-            closeness = vectors[rows].astype(np.float64) @ axes @ projected.T - half_norms
+            closeness = vectors[rows].astype(np.float32) @ axes @ projected.T
+            closeness -= half_norms
             for place in range(result.shape[1]):
                 result[rows, place] = closeness.argmax(axis=1)
                 closeness[np.arange(len(closeness)), result[rows, place]] = -np.inf
@@ -84,7 +87,7 @@ class CentreIndex:
     def _projection(self) -> tuple[np.ndarray, np.ndarray]:
         spread = self.centres - self.centres.mean(axis=0)
         axes = np.linalg.svd(spread, full_matrices=False).Vh[: self._projected_dims].T
-        return axes, self.centres @ axes
+        return axes.astype(np.float32), (self.centres @ axes).astype(np.float32)
 
     @cached_property
     def _gaps(self) -> np.ndarray:
@@ -125,7 +128,9 @@ def assign_nearest(
     return add_columns(df, compute, "cluster int, sq_dist double", drop=[vector])
 
 
-def bag_of_words(items: DataFrame, assigned: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+def bag_of_words(
+    items: DataFrame, assigned: DataFrame, keys: Sequence[str], size: int
+) -> DataFrame:
     """Add each item's number of descriptors ``n`` and their share in each of ``size`` clusters.
 
     An item without descriptors gets a ``histogram`` of zeros. Counts stay sparse until after the

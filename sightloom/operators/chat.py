@@ -33,7 +33,8 @@ def gallery_rule(rules: DataFrame) -> Column:
     ordered = constant(table.sort_by("rule_id").to_pylist(), _RULES)
 
     def first_fit(given: Column) -> Column:
-        return F.get(F.filter(ordered, lambda rule: given[rule["rule_name"]] == rule["rule_value"]), 0)
+        fitting = F.filter(ordered, lambda rule: given[rule["rule_name"]] == rule["rule_value"])
+        return F.get(fitting, 0)
 
     return bind("parameters", first_fit)
 

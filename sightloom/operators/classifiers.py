@@ -39,7 +39,7 @@ _MODEL_TYPES = {
     kind.__name__: kind
     for kind in (DecisionTreeClassificationModel, RandomForestClassificationModel, NaiveBayesModel)
 }
-_MIN_TASK_ROWS = 5000
+_MIN_TASK_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -133,14 +133,20 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> Classifier:
 def tune_tree(
     examples: DataFrame, keys: Sequence[str], max_bins: int = 100, seed: int = 11
 ) -> TunedTree:
-    """Fit ``TREE_GRID`` to 70% of the rows, test on the rest, and refit the first best on all."""
-    spark = examples.sparkSession
+    """Fit ``TREE_GRID`` to 70% of the rows, test on the rest, and refit the first best on all.
+
+    Trees grow greedily from the root, so a shallow tree is the top of a deeper one. Only the
+    deepest tree of each impurity is fitted, and all trials are scored in one pass.
+    """
+    spark, (impurities, depths) = examples.sparkSession, zip(*TREE_GRID)
     split = random_split(examples, {"train": 0.7, "test": 0.3}, keys, seed)
     rows, labels = _training_set(split, keys)
     train = rows.filter("split = 'train'")
-    fits = [partial(_tree(*setting, max_bins).fit, train) for setting in TREE_GRID]
-    chosen = _with_choices(rows.filter("split = 'test'"), concurrently(spark, *fits))
-    outcomes = pin(chosen.select("label", F.posexplode("choices").alias("trial", "choice")))
+    fits = {name: partial(_tree(name, max(depths), max_bins).fit, train) for name in impurities}
+    grown = dict(zip(fits, concurrently(spark, *fits.values())))
+    choices = F.array(*(choice_at_depth(grown[impurity], depth) for impurity, depth in TREE_GRID))
+    held_out = rows.filter("split = 'test'")
+    outcomes = pin(held_out.select("label", F.posexplode(choices).alias("trial", "choice")))
     outcomes = outcomes.withColumn("prediction", decode_label("choice", labels))
 
     reports = {row.trial: row for row in accuracy_report(outcomes, ["trial"]).collect()}
@@ -156,7 +162,6 @@ def tune_tree(
         "impurity string, max_depth int, n bigint, n_valid bigint, errors bigint,"
         " error_rate double, best boolean",
     )
-    impurities, depths = zip(*TREE_GRID)
     cells = confusion_cells(outcomes, ["trial"]).select(
         decode_label("trial", impurities).alias("impurity"),
         decode_label("trial", depths).cast("int").alias("max_depth"),
@@ -166,6 +171,19 @@ def tune_tree(
     return TunedTree(winner, trials, confusion_grid(cells, labels))
 
 
+def choice_at_depth(tree: DecisionTreeClassificationModel, depth: int) -> Column:
+    """The class number that the top ``depth`` levels of a tree choose for ``features``."""
+
+    def choose(node, levels: int) -> str:
+        if levels == 0 or node.numDescendants() == 0:
+            return str(int(node.prediction()))
+        split = node.split()
+        left, right = choose(node.leftChild(), levels - 1), choose(node.rightChild(), levels - 1)
+        return f"if(features[{split.featureIndex()}] <= {split.threshold()!r}D, {left}, {right})"
+
+    return F.expr(choose(tree._java_obj.rootNode(), depth))
+
+
 def _tree(impurity: str, max_depth: int, max_bins: int) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
         featuresCol="vector",
@@ -187,8 +205,7 @@ def _encoded(examples: DataFrame) -> tuple[DataFrame, list]:
         raise ValueError("there are no training rows")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     class_no = encode_label("label", labels).cast("double").alias("class_no", metadata=classes)
-    encoded = examples.select("*", class_no, _as_vector("features").alias("vector"))
-    return encoded.drop("features"), labels
+    return examples.select("*", class_no, _as_vector("features").alias("vector")), labels
 
 
 def _training_set(examples: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list]:

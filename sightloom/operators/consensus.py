@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.operators.arrow import add_columns, list_bounds
-from sightloom.operators.grouping import gather
+from sightloom.operators.grouping import crowded_groups, gather
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.ordering import first_per_key
 from sightloom.session import pin, task_count
@@ -44,21 +44,28 @@ class Agreement:
         return (inliers >= self.min_inliers) & (inliers * 100 >= matches * self.min_percent)
 
 
-def fit_maps(matches: DataFrame, keys: Sequence[str], rule: Agreement) -> DataFrame:
-    """One row per group: its ``matches``, and an accepted ``map`` with its ``inliers`` or null and 0.
+def fit_maps(
+    matches: DataFrame, keys: Sequence[str], rule: Agreement, may_be_crowded: bool = True
+) -> DataFrame:
+    """Each group's number of ``matches``, an accepted ``map`` or null, and that map's ``inliers``.
 
     A match has ``kp_no``, unique in its group, and the positions ``from_x, from_y, to_x, to_y``.
+    A caller who knows that no group exceeds the block size can spare the job counting them.
     """
 
     def search(batch: pa.RecordBatch) -> Sequence:
         return list(zip(*((len(ends), *_search(ends, rule)) for ends in _groups(batch))))
 
-    pieces, any_split = gather(matches, keys, ["kp_no", *_ENDS])
+    crowded = None
+    if may_be_crowded:
+        matches = pin(matches)
+        crowded = crowded_groups(matches, keys)
+    pieces = gather(matches, keys, ["kp_no", *_ENDS], crowded)
     pieces = pieces.repartition(task_count(matches.sparkSession), *keys, "piece")
     whole = pieces.filter("n_pieces = 1").select(*keys, "members")
     added = "matches bigint, inliers bigint, map array<double>"
     fits = add_columns(whole, search, added, drop=["members"])
-    if any_split:
+    if crowded is not None:
         fits = fits.unionByName(_fit_across_pieces(pieces.filter("n_pieces > 1"), keys, rule))
     accepted = rule.accepts(F.col("inliers"), F.col("matches"))
     return fits.select(

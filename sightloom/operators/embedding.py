@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightloom.operators.descent import apply_layer
 from sightloom.operators.pictures import map_pictures
-from sightloom.operators.softmax import with_scores
+from sightloom.operators.softmax import interpret_logits, layer_outputs
 from sightloom.sources.weights import Tensor, load_weights
 
 # Anything that turns height x width x 3 values from 0 to 255 into one vector.
@@ -58,5 +58,10 @@ class PictureClassifier:
         return cls(BlockNetwork(embed.values), head)
 
     def classify(self, pictures: DataFrame) -> DataFrame:
-        """Replace each picture by its embedding and the head's scores, or by a ``defect``."""
-        return with_scores(embed_pictures(pictures, self.network), self.head, "embedding")
+        """Replace each picture by the head's ``logits`` and what they mean, or by a ``defect``."""
+
+        def logits(pixels: np.ndarray) -> tuple[np.ndarray]:
+            return (layer_outputs(self.head.values, self.network(pixels)),)
+
+        scored = map_pictures(pictures, logits, "logits array<double>")
+        return interpret_logits(scored, self.head.names)

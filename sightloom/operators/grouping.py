@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,28 +11,29 @@ from sightloom.operators.joins import lookup_join
 from sightloom.session import block_rows, pin
 
 
-class Gathered(NamedTuple):
-    """``pieces`` has the group's keys, ``piece``, ``n_pieces`` and the array ``members``."""
+def crowded_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The groups above the session's block size, with the ``n_pieces`` they need; None if none is.
 
-    pieces: DataFrame
-    any_split: bool
+    Only the key columns are read.
+    """
+    n_pieces = F.ceil(F.count("*") / block_rows(df.sparkSession)).alias("n_pieces")
+    crowded = df.groupBy(*keys).agg(n_pieces).filter("n_pieces > 1")
+    return None if crowded.isEmpty() else crowded
 
 
-def gather(df: DataFrame, keys: Sequence[str], member: Sequence[str]) -> Gathered:
-    """Collect the distinct ``member`` structs of each group, ordered by their first field.
+def gather(
+    df: DataFrame, keys: Sequence[str], member: Sequence[str], crowded: DataFrame | None
+) -> DataFrame:
+    """The distinct ``member`` structs of each group as the array ``members``, in order.
 
-    That field must identify a member within its group. A group with more rows than the session's
-    block size is dealt out to several pieces by the field's hash, so no array grows with the data
-    and every piece is a fair sample of its group.
+    The first field must identify a member within its group. Each of the ``crowded_groups`` is dealt
+    out by that field's hash to ``n_pieces`` rows, numbered by ``piece``. So no array grows with the
+    data, and every piece is a fair sample of its group.
     """
-    keys = list(keys)
-    n_pieces = F.ceil(F.count("*") / block_rows(df.sparkSession))
-    large = pin(df.groupBy(*keys).agg(n_pieces.alias("n_pieces")).filter("n_pieces > 1"))
-    any_split = large.count() > 0
-    if any_split:
-        df = lookup_join(df, large, keys, "left").fillna({"n_pieces": 1})
-    else:
-        df = df.withColumn("n_pieces", F.lit(1).cast("bigint"))
-    piece = F.pmod(F.xxhash64(member[0]), F.col("n_pieces")).alias("piece")
     members = F.sort_array(F.collect_set(F.struct(*member))).alias("members")
-    return Gathered(pin(df.groupBy(*keys, piece, "n_pieces").agg(members)), any_split)
+    if crowded is None:
+        whole = df.groupBy(*keys).agg(members)
+        return whole.withColumns({"piece": F.lit(0), "n_pieces": F.lit(1)})
+    sized = lookup_join(df, crowded, keys, "left").fillna({"n_pieces": 1})
+    piece = F.pmod(F.xxhash64(member[0]), F.col("n_pieces")).alias("piece")
+    return pin(sized.groupBy(*keys, piece, "n_pieces").agg(members))

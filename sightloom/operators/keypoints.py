@@ -28,10 +28,9 @@ def is_usable() -> Column:
     return placed & is_complete("descriptor", DESCRIPTOR_WIDTH)
 
 
-def set_aside_unusable(keypoints: DataFrame, output_path: str) -> DataFrame:
-    """Quarantine the keypoints that are not usable, and return the others."""
+def quarantine_unusable(keypoints: DataFrame, output_path: str) -> None:
+    """Set aside the keypoints that are not usable."""
     storage.quarantine(keypoints.filter(~is_usable()).distinct(), output_path, "keypoints")
-    return keypoints.filter(is_usable())
 
 
 def extract_keypoints(pictures: DataFrame) -> DataFrame:
@@ -49,7 +48,8 @@ def extract_keypoints(pictures: DataFrame) -> DataFrame:
             for offset, name in enumerate(("x", "y", "scale", "angle"))
         )
         descriptor = F.slice("values", number * DESCRIPTOR_WIDTH + 1, DESCRIPTOR_WIDTH)
-        return F.struct(number.cast("bigint").alias("kp_no"), *place, descriptor.alias("descriptor"))
+        kp_no = number.cast("bigint").alias("kp_no")
+        return F.struct(kp_no, *place, descriptor.alias("descriptor"))
 
     slots = F.array_repeat(F.lit(0), (F.size("places") / 4).cast("int"))
     return found.select(*kept, F.inline_outer(F.transform(slots, keypoint)))
@@ -146,7 +146,8 @@ def _gradient_votes(
     x = np.clip(grid.real + spots[:, 2, None, None], 0, width - 1.01)
     top, left = np.floor(y), np.floor(x)
     level = np.rint(spots[:, 0, None, None]).astype(np.intp)
-    at, values = (level * height + top.astype(np.intp)) * width + left.astype(np.intp), octave.ravel()
+    values = octave.ravel()
+    at = (level * height + top.astype(np.intp)) * width + left.astype(np.intp)
     down, right = y - top, x - left
     upper = values[at] * (1 - right) + values[at + 1] * right
     lower = values[at + width] * (1 - right) + values[at + width + 1] * right

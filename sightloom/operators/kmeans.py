@@ -1,4 +1,4 @@
-"""k-means that can start from given centres and repeats under any partitioning of its input.
+"""k-means that starts from given centres, or from ones that no partitioning of the rows changes.
 
 ``pyspark.ml`` offers neither. Each iteration is one pass in which tasks sum their vectors by
 nearest centre; only those k sums are combined.
@@ -11,9 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sightloom.functions import draws
 from sightloom.operators.blocks import Block, Blocks
 from sightloom.operators.centres import CentreIndex
 
@@ -43,11 +41,11 @@ def fit_kmeans(
     Stops early once an iteration lowers the cost by less than the share ``tolerance``. The centres
     are returned in ascending order of their coordinates.
     """
-    with _blocks(df, vector, k, seed) as blocks:
+    with _blocks(df, vector, k) as blocks:
         if not blocks.count:
             raise ValueError("there are no vectors to cluster")
-        keep = partial(_lowest_keys, k * _CANDIDATES_PER_CENTRE)
-        candidates = blocks.reduce(keep, keep)["vector"].astype(np.float64)
+        keep = partial(_lowest_hashes, k * _CANDIDATES_PER_CENTRE, seed)
+        candidates = blocks.reduce(lambda block: keep(block["vector"]), keep)
         centres = _iterate(blocks, _spread_out(candidates, k, seed), iterations, tolerance).centres
     return centres[np.lexsort(centres.T[::-1])]
 
@@ -56,24 +54,21 @@ def refine_centres(
     df: DataFrame, vector: str, centres: np.ndarray, iterations: int = 20
 ) -> Clustering:
     """Move given centres to the means of a stored table. A centre without vectors stays put."""
-    with _blocks(df, vector, len(centres), 0) as blocks:
+    with _blocks(df, vector, len(centres)) as blocks:
         return _iterate(blocks, centres, iterations if blocks.count else 0, None)
 
 
-def _blocks(df: DataFrame, vector: str, k: int, seed: int) -> Blocks:
-    key = draws.keyed_hash(seed, "start", vector)
-    rows = df.select(
-        F.xxhash64(*df.columns).alias("key"), key.alias("draw"), F.col(vector).alias("vector")
-    )
-    return Blocks(rows, _TASK_DISTANCES // max(k, 20))
+def _blocks(df: DataFrame, vector: str, k: int) -> Blocks:
+    return Blocks(df.select(vector).toDF("vector"), max(1, _TASK_DISTANCES // max(k, 20)))
 
 
-def _lowest_keys(count: int, *blocks: Block) -> Block:
-    """The distinct vectors with the lowest draws: a uniform sample that merges across tasks."""
-    all_draws = np.concatenate([block["draw"] for block in blocks])
-    chosen = np.unique(all_draws, return_index=True)[1][:count]
-    vectors = np.concatenate([block["vector"] for block in blocks])
-    return {"draw": all_draws[chosen], "vector": vectors[chosen]}
+def _lowest_hashes(count: int, seed: int, *parts: np.ndarray) -> np.ndarray:
+    """The distinct vectors with the lowest hashes: a uniform sample that merges across tasks."""
+    vectors = np.concatenate(parts, dtype=np.float64)
+    factors = np.random.default_rng(seed).integers(1 << 64, size=vectors.shape[1], dtype=np.uint64)
+    bits = vectors.view(np.uint64)
+    hashes = (bits ^ bits >> 32) @ (factors | 1)
+    return vectors[np.unique(hashes, return_index=True)[1][:count]]
 
 
 def _spread_out(candidates: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -108,5 +103,7 @@ def _iterate(
 def _cluster_sums(index: CentreIndex, block: Block) -> tuple[np.ndarray, np.ndarray, float]:
     vectors, k = block["vector"], len(index.centres)
     clusters = index.nearest(vectors)
-    sums = np.column_stack([np.bincount(clusters, column, k) for column in vectors.T])
-    return np.bincount(clusters, minlength=k), sums, index.distances(vectors, clusters).sum()
+    sizes = np.bincount(clusters, minlength=k)
+    members = np.split(vectors[clusters.argsort(kind="stable")], sizes.cumsum()[:-1])
+    sums = np.array([own.sum(axis=0, dtype=np.float64) for own in members])
+    return sizes, sums, index.distances(vectors, clusters).sum()

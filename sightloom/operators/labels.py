@@ -35,7 +35,8 @@ def with_stable_split(
 
 def label_list(df: DataFrame) -> list:
     """The distinct values of ``label`` in ascending order. A model has one output for each."""
-    return sorted(collect_small(df.select("label").distinct(), "the label list")["label"].to_pylist())
+    distinct = collect_small(df.select("label").distinct(), "the label list")
+    return sorted(distinct["label"].to_pylist())
 
 
 def label_array(labels: Sequence) -> Column:

@@ -14,6 +14,7 @@ from sightloom.operators.arrow import extend, list_bounds, map_batches, to_matri
 from sightloom.operators.centres import CentreIndex, squared_distances
 from sightloom.operators.grouping import gather
 from sightloom.operators.joins import collect_small
+from sightloom.session import task_count
 
 FRAME = ("video_id", "frame_no")
 KEYPOINT = (*FRAME, "kp_no")
@@ -73,23 +74,26 @@ def match_templates(
                 partner = [nearest[rows], *template.positions[nearest[rows]].T, first[rows]]
                 yield [*part.select(kept).take(rows).columns, ids, *partner]
 
-    added = "template_id bigint, template_kp int, template_x float, template_y float, sq_dist bigint"
+    added = (
+        "template_id bigint, template_kp int, template_x float, template_y float, sq_dist bigint"
+    )
     searched = keypoints.select(*kept, "descriptor")
     return map_batches(searched, search, extend(keypoints, kept, added)).distinct()
 
 
-def match_frames(pairs: DataFrame, keypoints: DataFrame) -> DataFrame:
+def match_frames(pairs: DataFrame, keypoints: DataFrame, crowded: DataFrame | None) -> DataFrame:
     """Match the usable keypoints of each ``frame_no`` in ``pairs`` against its ``prev_frame_no``.
 
-    A frame's keypoints travel as one array, and a pair is searched with one matrix product. A
-    crowded frame is cut into pieces: each piece of the later frame meets each of the earlier one
-    in a task of its own, and their two best candidates are merged, so the result stays exact.
+    A frame's keypoints travel as one array, and a pair is searched with one matrix product. The
+    ``crowded`` frames are cut into pieces: each piece of the later frame meets each of the earlier
+    one on its own, and their two best candidates are merged, so the result stays exact.
     """
-    pieces, any_split = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"])
+    # Spark takes an array for one element when it estimates sizes, so it must not broadcast these.
+    pieces = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"], crowded).hint("merge")
     earlier = pieces.withColumnsRenamed(
         {name: f"prev_{name}" for name in ("frame_no", "piece", "n_pieces", "members")}
     )
-    tiles = pairs.select(*FRAME, "prev_frame_no")
+    tiles, any_split = pairs.select(*FRAME, "prev_frame_no"), crowded is not None
     later_keys, earlier_keys = list(FRAME), ["video_id", "prev_frame_no"]
     if any_split:
         # Pair up the pieces by number first, so that their arrays are spread by piece as well.
@@ -98,7 +102,7 @@ def match_frames(pairs: DataFrame, keypoints: DataFrame) -> DataFrame:
         later_keys, earlier_keys = [*later_keys, "piece"], [*earlier_keys, "prev_piece"]
     tiles = tiles.join(earlier, earlier_keys).join(pieces, later_keys)
     if any_split:
-        tiles = tiles.repartition(*FRAME, "piece", "prev_piece")
+        tiles = tiles.repartition(task_count(pairs.sparkSession), *FRAME, "piece", "prev_piece")
 
     pair = [*FRAME, "prev_frame_no"]
     partner = ["sq_dist", "prev_kp_no", "prev_x", "prev_y"]

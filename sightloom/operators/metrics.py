@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions.common import ColumnOrName
-from sightloom.functions.vectors import argmax
+from sightloom.functions.vectors import argmax, is_finite
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.labels import decode_label, label_array, label_list
 from sightloom.session import concurrently
@@ -115,9 +115,9 @@ def perplexity_report(losses: DataFrame, by: Sequence[ColumnOrName]) -> DataFram
 
 
 def value_summary(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count, mean, population standard deviation and range of the elements of ``values``."""
+    """Count, mean, population standard deviation and range of the finite ``values``."""
     return (
-        df.select(*by, F.explode("values").alias("value"))
+        _finite_elements(df)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n"),
@@ -130,15 +130,13 @@ def value_summary(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def value_histogram(df: DataFrame, by: Sequence[str], bins: int = 30) -> DataFrame:
-    """Count the elements of ``values`` in equally wide bins over their group's range."""
-    ranges = df.groupBy(*by).agg(
-        F.min(F.array_min("values")).alias("low"), F.max(F.array_max("values")).alias("high")
-    )
+    """Count the finite ``values`` in equally wide bins over their group's range."""
+    extremes = F.min("value").alias("low"), F.max("value").alias("high")
+    ranges = _finite_elements(df).groupBy(*by).agg(*extremes)
     low, width, number = F.col("low"), F.col("high") - F.col("low"), F.col("bin")
     place = F.coalesce(F.floor(F.try_divide(bins * (F.col("value") - low), width)), F.lit(0))
     return (
-        lookup_join(df.select(*by, "values"), ranges, by)
-        .withColumn("value", F.explode("values"))
+        _finite_elements(lookup_join(df.select(*by, "values"), ranges, by))
         .groupBy(*by, "low", "high", F.least(place, F.lit(bins - 1)).cast("int").alias("bin"))
         .count()
         .select(
@@ -149,3 +147,8 @@ def value_histogram(df: DataFrame, by: Sequence[str], bins: int = 30) -> DataFra
             F.col("count").alias("n"),
         )
     )
+
+
+def _finite_elements(df: DataFrame) -> DataFrame:
+    value = F.explode(F.col("values").cast("array<double>"))
+    return df.withColumn("value", value).filter(is_finite("value"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightloom.functions.common import ColumnOrName, constant
+from sightloom.operators.joins import lookup_join
 from sightloom.session import pin
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
@@ -56,8 +57,8 @@ def _with_group_offsets(ranged: DataFrame, group_by: Sequence[str]) -> DataFrame
         F.min("_index").alias("first"), F.count("*").alias("rows")
     )
     rows_so_far = F.sum("rows").over(Window.partitionBy("_group").orderBy("_range"))
-    offset = rows_so_far - F.col("rows") - F.col("first")
-    return ranged.join(runs.select("_group", "_range", offset.alias("_offset")), ["_group", "_range"])
+    offset = (rows_so_far - F.col("rows") - F.col("first")).alias("_offset")
+    return lookup_join(ranged, runs.select("_group", "_range", offset), ["_group", "_range"])
 
 
 def with_previous(

@@ -53,7 +53,7 @@ def reduce_problem(points: DataFrame, width: int) -> LeastSquares:
     """Reduce rows of ``label`` and ``width`` ``features``."""
     ship_package(points.sparkSession)
     schema = "n bigint, row array<double>"
-    rows = points.select(F.lit(1).alias("n"), F.array_append("features", F.col("label")).alias("row"))
+    rows = points.select(F.lit(1), F.array_append("features", F.col("label"))).toDF("n", "row")
     factors = rows.mapInArrow(_factor, schema).repartition(_MERGING_TASKS)
     fetched = factors.mapInArrow(_factor, schema).toArrow()
     if not len(fetched):

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sightloom.functions import draws
 from sightloom.functions.paths import MAX_PHOTOS_PER_CLASS
 from sightloom.functions.text import pad_with_zeros, shift_sequence
-from sightloom.operators.joins import lookup_join
 from sightloom.operators.ordering import with_position
 
 

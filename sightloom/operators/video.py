@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions import geometry
+from sightloom.functions.common import constant
 from sightloom.operators.consensus import Agreement, fit_maps
+from sightloom.operators.grouping import crowded_groups
 from sightloom.operators.joins import lookup_join
-from sightloom.operators.labels import decode_label, encode_label
+from sightloom.operators.keypoints import is_usable
 from sightloom.operators.matching import FRAME, Template, match_frames, match_templates
 from sightloom.operators.ordering import top_n, with_position, with_previous
-from sightloom.session import pin
+from sightloom.session import concurrently, pin
 
 DETECTION = (*FRAME, "template_id")
 
@@ -31,14 +34,30 @@ def frame_pairs(frames: DataFrame) -> DataFrame:
     return pin(paired.select(*FRAME, "prev_frame_no", (F.col("position") - 1).alias("pair_no")))
 
 
+class AdjacentMatches(NamedTuple):
+    """The frame pairs, their matches, and whether any frame was too crowded for one task."""
+
+    pairs: DataFrame
+    matches: DataFrame
+    any_crowded: bool
+
+
+def match_adjacent(frames: DataFrame, keypoints: DataFrame) -> AdjacentMatches:
+    """Match the usable keypoints of every frame against those of the frame before it."""
+    pairs, crowded = concurrently(
+        frames.sparkSession, lambda: frame_pairs(frames), lambda: crowded_groups(keypoints, FRAME)
+    )
+    matches = match_frames(pairs, keypoints.filter(is_usable()), crowded)
+    return AdjacentMatches(pairs, matches, crowded is not None)
+
+
 def frame_motion(
     frames: DataFrame, keypoints: DataFrame, rule: Agreement = FRAME_MOTION
 ) -> DataFrame:
-    """Each frame pair's ``matches``, its ``map`` from earlier to later and that map's ``inliers``."""
-    pairs = frame_pairs(frames)
+    """Each frame pair's ``matches``, its ``map`` from earlier to later, and the ``inliers``."""
+    pairs, matches, any_crowded = match_adjacent(frames, keypoints)
     ends = {"prev_x": "from_x", "prev_y": "from_y", "x": "to_x", "y": "to_y"}
-    matches = match_frames(pairs, keypoints).select(*FRAME, "kp_no", *ends)
-    fits = fit_maps(pin(matches.withColumnsRenamed(ends)), FRAME, rule)
+    fits = fit_maps(matches.withColumnsRenamed(ends), FRAME, rule, any_crowded)
     return pairs.join(fits, list(FRAME), "left").fillna({"matches": 0, "inliers": 0})
 
 
@@ -62,13 +81,12 @@ def locate_templates(
 ) -> DataFrame:
     """One row per frame and template that is seen in it, with the convex outline of the object."""
     ends = {"x": "from_x", "y": "from_y", "template_x": "to_x", "template_y": "to_y"}
-    matches = pin(match_templates(keypoints, templates).withColumnsRenamed(ends))
+    matches = match_templates(keypoints, templates).withColumnsRenamed(ends)
     fits = fit_maps(matches, DETECTION, rule).filter(F.col("inliers") > 0)
 
-    place = encode_label("template_id", [template.template_id for template in templates])
-    width = decode_label(place, [template.width for template in templates])
-    height = decode_label(place, [template.height for template in templates])
-    zero = F.lit(0)
+    sizes = {template.template_id: (template.width, template.height) for template in templates}
+    size = constant(sizes, "map<string, array<int>>")[F.col("template_id").cast("string")]
+    width, height, zero = size[0], size[1], F.lit(0)
     corners = F.zip_with(
         F.array(zero, width, width, zero), F.array(zero, zero, height, height), _source_of
     )

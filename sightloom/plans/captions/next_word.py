@@ -26,7 +26,7 @@ from sightloom.plans.captions.dataset import (
 from sightloom.session import concurrently, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.pictures import read_pictures
-from sightloom.sources.tables import table_path
+from sightloom.sources.tables import table_paths
 from sightloom.sources.text_files import write_word_counts
 
 
@@ -57,7 +57,8 @@ class ContextCorpus:
     def captions(self, *splits: str) -> DataFrame:
         """The encoded captions of some splits."""
         chosen = tokenised_captions(self.entries.filter(F.col("split").isin(*splits)))
-        return self.vocabulary.encode(chosen.select(*CAPTION, "split", "context", "tokens"), CAPTION)
+        chosen = chosen.select(*CAPTION, "split", "context", "tokens")
+        return self.vocabulary.encode(chosen, CAPTION)
 
     def pair_counts(self) -> DataFrame:
         """How often each pair of ids occurs in each context's training captions."""
@@ -69,7 +70,11 @@ class ContextCorpus:
 
 
 def train_next_word_model(
-    spark: SparkSession, captions_path: str, pictures_path: str, classifier_path: str, model_path: str
+    spark: SparkSession,
+    captions_path: str,
+    pictures_path: str,
+    classifier_path: str,
+    model_path: str,
 ) -> DataFrame:
     """Count the word pairs of the training captions, and save them with the vocabulary."""
     corpus = ContextCorpus.read(spark, captions_path, pictures_path, classifier_path)
@@ -112,4 +117,4 @@ def next_word_captions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs(data_dir: str) -> list[str]:
-    return [table_path(data_dir, name) for name in ("caption_entries", "image_files", "model_weights")]
+    return table_paths(data_dir, "caption_entries", "image_files", "model_weights")

@@ -15,7 +15,8 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request and parameter, whatever the parameters are called."""
     log, output_path = table_path(data_dir, "web_requests"), scratch_dir(spark, "parameters")
     member = F.explode("parameters").alias("param_name", "param_value")
-    return read_requests(spark, log, output_path, F.lit(True)).select("request_id", member, "endpoint")
+    requests = read_requests(spark, log, output_path, F.lit(True))
+    return requests.select("request_id", member, "endpoint")
 
 
 def intent_matching(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sightloom.operators.joins import lookup_join
 from sightloom.operators.ordering import first_per_key
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.tables import read_table, table_path
+from sightloom.sources.tables import read_table, table_paths
 
 # The wording of the answers, and the sources they name.
 PREREQUISITE_REPLY = "Prerequisites for tutorial {asked}: {prerequisite}"
@@ -111,19 +111,19 @@ def answer_gallery_requests(
 
 def tutorial_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every question on a tutorial, from the first record of that name."""
-    inputs = (table_path(data_dir, name) for name in ("web_requests", "lookup_docs"))
+    inputs = table_paths(data_dir, "web_requests", "lookup_docs")
     return answer_tutorial_questions(spark, *inputs, scratch_dir(spark, "tutorial-replies"))
 
 
 def image_tag_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every question on what a picture shows."""
-    inputs = (table_path(data_dir, name) for name in ("web_requests", "lookup_docs", "image_files"))
+    inputs = table_paths(data_dir, "web_requests", "lookup_docs", "image_files")
     return answer_picture_questions(spark, *inputs, scratch_dir(spark, "picture-replies"))
 
 
 def gallery_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning rule, pictures and reply of every gallery request."""
-    inputs = (table_path(data_dir, name) for name in ("web_requests", "agent_rules"))
+    inputs = table_paths(data_dir, "web_requests", "agent_rules")
     return answer_gallery_requests(spark, *inputs, scratch_dir(spark, "gallery-replies"))
 
 
@@ -136,7 +136,8 @@ def _first_records(
 ) -> DataFrame:
     """The oldest record for each document name, which goes into the column ``name``."""
     records = read_table(spark, records_path, "lookup_docs")
-    named = records.filter(F.col("collection_name") == collection).withColumnRenamed("doc_name", name)
+    records = records.filter(F.col("collection_name") == collection)
+    named = records.withColumnRenamed("doc_name", name)
     return first_per_key(named.select(name, "record_id", *fields), [name], "record_id")
 
 

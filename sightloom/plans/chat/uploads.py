@@ -15,7 +15,8 @@ from sightloom.sources.tables import read_table, table_path
 def decoded_uploads(requests: DataFrame) -> DataFrame:
     """Each distinct upload with its ``content``; ``ok`` tells whether it has any."""
     uploads = requests.filter("endpoint = 'upload'").select("request_id", "body").distinct()
-    return uploads.withColumn("content", decode_payload("body")).withColumn("ok", F.isnotnull("content"))
+    decoded = uploads.withColumn("content", decode_payload("body"))
+    return decoded.withColumn("ok", F.isnotnull("content"))
 
 
 def save_uploads(spark: SparkSession, requests_path: str, output_path: str) -> DataFrame:

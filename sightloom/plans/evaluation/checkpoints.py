@@ -26,7 +26,7 @@ def is_scorable() -> Column:
 def weighted_losses(outputs: DataFrame, *columns: str) -> DataFrame:
     """``loss`` and ``weight`` of the scorable rows of a table or stream that are not padding."""
     counted = is_scorable() & vectors.is_finite("weight") & (F.col("weight") > 0)
-    loss = vectors.cross_entropy("logits", "label").alias("loss")
+    loss = vectors.cross_entropy("logits", "label", len(CLASSES)).alias("loss")
     return outputs.filter(counted).select("output_id", *columns, "weight", loss)
 
 
@@ -45,12 +45,14 @@ def retention(checkpoints: DataFrame, keep: int = 5, min_step: int = 5) -> DataF
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, error rate and micro-averaged F-measure of every checkpoint."""
-    return metrics.accuracy_report(_predictions(spark, data_dir, is_scorable(), "label"), CHECKPOINT)
+    predictions = _predictions(spark, data_dir, is_scorable(), "label")
+    return metrics.accuracy_report(predictions, CHECKPOINT)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hundred cells of the confusion matrix of each run's newest scorable checkpoint."""
-    cells = metrics.confusion_cells(_predictions(spark, data_dir, is_scorable(), "label"), CHECKPOINT)
+    predictions = _predictions(spark, data_dir, is_scorable(), "label")
+    cells = metrics.confusion_cells(predictions, CHECKPOINT)
     newest = cells.groupBy("run_id").agg(F.max_by("cells", "global_step").alias("cells"))
     return metrics.confusion_grid(newest, CLASSES)
 
@@ -94,4 +96,4 @@ def _predictions(spark: SparkSession, data_dir: str, usable: Column, column: str
 
 def _activations(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = load(spark, data_dir, "eval_outputs").select("output_id", *CHECKPOINT, "logits")
-    return outputs.distinct().withColumn("values", vectors.finite_values("logits"))
+    return outputs.distinct().withColumnRenamed("logits", "values")

@@ -14,14 +14,16 @@ from sightloom.sources.text_files import LAYOUTS, LINE, read_numbered_lines
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse each line by the layout of its ``dataset``. Only malformed lines keep their text."""
+    dataset = F.col("dataset")
     point = F.coalesce(
-        *(F.when(F.col("dataset") == name, layout.parse("line")) for name, layout in LAYOUTS.items())
+        *(F.when(dataset == name, layout.parse("line")) for name, layout in LAYOUTS.items())
     )
     ok = F.col("point").isNotNull()
     return (
-        lines.filter(F.col("dataset").isin(*LAYOUTS))
+        lines.filter(dataset.isin(*LAYOUTS))
         .withColumn("point", point)
-        .select(*LINE, "dataset", ok.alias("ok"), "point.*", F.when(~ok, F.col("line")).alias("line"))
+        .withColumn("line", F.when(~ok, F.col("line")))
+        .select(*LINE, dataset, ok.alias("ok"), "point.*", "line")
     )
 
 

@@ -120,7 +120,7 @@ def linear_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_dataset_lines(spark, table_path(data_dir, "text_lines"), "regression")
     problem = reduce_problem(well_formed(lines, layout), layout.width)
     weights = problem.solve() if problem.n else ()
-    rows = ((number, weight, problem.n, problem.mse(weights)) for number, weight in enumerate(weights))
+    rows = ((*numbered, problem.n, problem.mse(weights)) for numbered in enumerate(weights))
     return small_frame(spark, rows, "feature_no int, weight double, n bigint, mse double")
 
 

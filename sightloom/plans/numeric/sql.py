@@ -8,7 +8,7 @@ PARSED_LINES = f"""(
             string_split(regexp_replace(line[coalesce(len(head) + 2, 1):], ' $', ''), ' ') AS fields
         FROM text_lines
         WHERE dataset IN ('points', 'regression', 'descriptors_train', 'descriptors_test')
-    ), judged AS (
+    ), checked AS (
         SELECT *,
             len(fields) = CASE dataset WHEN 'points' THEN 3 WHEN 'regression' THEN 8 ELSE 128 END
             AND (dataset IN ('points', 'regression') OR head IN ('0', '1', '2'))
@@ -20,7 +20,7 @@ PARSED_LINES = f"""(
     )
     SELECT file_path, line_no, dataset, ok, CASE WHEN ok THEN TRY_CAST(head AS DOUBLE) END AS label,
         CASE WHEN ok THEN TRY_CAST(fields AS DOUBLE[]) END AS features
-    FROM judged
+    FROM checked
 )"""
 
 NAIVE_BAYES_SCORES = f"""

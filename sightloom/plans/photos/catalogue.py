@@ -20,7 +20,7 @@ from sightloom.operators.pictures import measure_pictures, quarantine_defects
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.files import is_confined, scan_files, write_files
-from sightloom.sources.pictures import read_pictures
+from sightloom.sources.pictures import read_any_format, read_pictures
 from sightloom.sources.tables import load, table_path
 from sightloom.sources.text_files import read_labels, write_labels
 
@@ -38,6 +38,12 @@ def scan_class_folders(spark: SparkSession, input_path: str) -> DataFrame:
     )
 
 
+def import_pictures(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Turn a tree of JPEG, GIF, BMP or PNG files into a picture table that all jobs can read."""
+    table = storage.write_table(read_any_format(spark, input_path), output_path)
+    return table.select("file_path", F.isnotnull("content").alias("ok"))
+
+
 def export_picture_tree(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:
     """Unpack a picture table into a tree of files, and list the class photos found in it."""
     files = read_pictures(spark, pictures_path)
@@ -107,7 +113,9 @@ def bernoulli_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two hundred batches of a hundred training photos, in which all classes are equally likely."""
     photos = with_stable_split(_photo_paths(spark, data_dir)).filter("split = 'training'")
-    batches = sampling.balanced_batches(photos.select("file_path", "label"), "file_path", 200, 100, 0)
+    batches = sampling.balanced_batches(
+        photos.select("file_path", "label"), "file_path", steps=200, batch_size=100, seed=0
+    )
     return batches.select("step", "slot", "label", "pick_index", "file_path")
 
 

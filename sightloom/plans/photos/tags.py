@@ -24,6 +24,7 @@ def image_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_images_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten pictures that carry each tag most confidently."""
-    tags = load(spark, data_dir, "image_files").select("file_path", F.inline(ranked_tags("concepts")))
+    files = load(spark, data_dir, "image_files")
+    tags = files.select("file_path", F.inline(ranked_tags("concepts")))
     leaders = top_n(tags, 10, [F.desc("score"), "file_path"], ["tag"])
     return leaders.select("tag", "rank_no", "file_path", "score")

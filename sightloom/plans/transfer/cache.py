@@ -14,20 +14,22 @@ from sightloom.session import pin, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.keyed_table import KeyedTable
 from sightloom.sources.pictures import read_pictures
-from sightloom.sources.tables import SCHEMAS, read_table, table_path
+from sightloom.sources.tables import SCHEMAS, read_table, table_paths
 
 MODEL_VERSION = "v2"
 
 
 def cache_table(output_path: str) -> KeyedTable:
     """A job's own copy of the cache."""
-    return KeyedTable(f"{output_path}/cache", SCHEMAS["feature_cache"], ("file_path", "model_version"))
+    keys = ("file_path", "model_version")
+    return KeyedTable(f"{output_path}/cache", SCHEMAS["feature_cache"], keys)
 
 
 def cached_vectors(cache: DataFrame, width: int, version: str = MODEL_VERSION) -> DataFrame:
     """``file_path`` and ``vector`` of one version's entries; the vector is null if corrupt."""
     vector = LineLayout(width, separator=",").parse("line")["features"]
-    return cache.filter(F.col("model_version") == version).select("file_path", vector.alias("vector"))
+    current = cache.filter(F.col("model_version") == version)
+    return current.select("file_path", vector.alias("vector"))
 
 
 def refresh(
@@ -70,5 +72,5 @@ def refresh_cache(
 
 def feature_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class photo's vector, and whether it was kept, replaced or added."""
-    inputs = (table_path(data_dir, name) for name in ("image_files", "feature_cache", "model_weights"))
+    inputs = table_paths(data_dir, "image_files", "feature_cache", "model_weights")
     return refresh_cache(spark, *inputs, scratch_dir(spark, "feature-cache"))

@@ -16,7 +16,7 @@ from sightloom.operators.pictures import decodable, set_aside_defects
 from sightloom.session import scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.pictures import load_pictures, read_pictures
-from sightloom.sources.tables import read_table, table_path
+from sightloom.sources.tables import read_table, table_path, table_paths
 
 
 def label_pictures(
@@ -57,7 +57,7 @@ def answer_class_searches(
     records = read_table(spark, records_path, "lookup_docs").filter("collection_name = 'images'")
     pictures = read_pictures(spark, pictures_path).withColumnRenamed("file_path", "url")
     listed = lookup_join(pictures, records.select("url").distinct(), ["url"], "semi")
-    labelled = decodable(classifier.classify(listed)).select("url", F.col("prediction").alias("label"))
+    labelled = decodable(classifier.classify(listed)).selectExpr("url", "prediction as label")
     wanted = lookup_join(labelled, asked, ["label"])
     hits = lookup_join(records.select("record_id", "url"), wanted, ["url"])
     results = with_position(hits, ["record_id"], ["label"]).select(
@@ -69,7 +69,7 @@ def answer_class_searches(
 
 def label_images_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every class name's score and rank for every picture, by the supplied classifier."""
-    inputs = (table_path(data_dir, name) for name in ("image_files", "model_weights"))
+    inputs = table_paths(data_dir, "image_files", "model_weights")
     return label_pictures(spark, *inputs, scratch_dir(spark, "picture-labels"))
 
 
@@ -89,6 +89,5 @@ def misclassified_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered result list of every class that a search request asked for."""
-    names = ("web_requests", "lookup_docs", "image_files", "model_weights")
-    inputs = (table_path(data_dir, name) for name in names)
+    inputs = table_paths(data_dir, "web_requests", "lookup_docs", "image_files", "model_weights")
     return answer_class_searches(spark, *inputs, scratch_dir(spark, "class-search"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from sightloom.plans.transfer.cache import cached_vectors, refresh
 from sightloom.session import concurrently, pin, scratch_dir, task_count
 from sightloom.sources import storage
 from sightloom.sources.pictures import read_pictures
-from sightloom.sources.tables import load, table_path
+from sightloom.sources.tables import load, table_paths
 from sightloom.sources.text_files import write_labels
 from sightloom.sources.weights import Tensor, save_weights
 
@@ -44,11 +44,13 @@ class RetrainSettings:
         return with_stable_split(photos, self.validation_pct, self.testing_pct)
 
     def fit(
-        self, examples: DataFrame, keys: Sequence[str], labels: list[str], width: int, balanced: bool
+        self, examples: DataFrame, keys: list[str], labels: list[str], width: int, balanced: bool
     ) -> dict[int, np.ndarray]:
         """The layer after each logged step."""
         descent = PlainDescent(self.rate)
-        return fit_softmax(examples, keys, labels, width, descent, self.steps, balanced, self.log_every)
+        return fit_softmax(
+            examples, keys, labels, width, descent, self.steps, balanced, self.log_every
+        )
 
 
 def retrain(
@@ -59,7 +61,7 @@ def retrain(
     output_path: str,
     settings: RetrainSettings = RetrainSettings(),
 ) -> DataFrame:
-    """Retrain on cached embeddings, with all labels weighing the same; test and export the model."""
+    """Retrain on cached embeddings, with all labels weighing the same; then test and export."""
     network = BlockNetwork.load(spark, model_path)
     files = class_photos(read_pictures(spark, pictures_path))
     vectors = refresh(files, network, cache_path, output_path)
@@ -115,7 +117,8 @@ def _test_and_export(
     output_path: str,
 ) -> DataFrame:
     spark, head = photos.sparkSession, Tensor(layers[max(layers)], labels)
-    tested = with_scores(photos.filter("split = 'testing'"), head).withColumn("correct", is_correct())
+    tested = with_scores(photos.filter("split = 'testing'"), head)
+    tested = tested.withColumn("correct", is_correct())
     tested = pin(tested.select("file_path", "label", "prediction", "probability", "correct"))
     model = {"embed": Tensor(network.layer), "head": head}
     concurrently(
@@ -130,13 +133,13 @@ def _test_and_export(
 
 def transfer_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each testing photo's prediction by a layer retrained on cached embeddings."""
-    inputs = (table_path(data_dir, name) for name in ("image_files", "feature_cache", "model_weights"))
+    inputs = table_paths(data_dir, "image_files", "feature_cache", "model_weights")
     return retrain(spark, *inputs, scratch_dir(spark, "retrain"))
 
 
 def transfer_retrain_distorted_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each testing photo's prediction by a layer retrained on distorted photos."""
-    inputs = (table_path(data_dir, name) for name in ("image_files", "model_weights"))
+    inputs = table_paths(data_dir, "image_files", "model_weights")
     return retrain_distorted(spark, *inputs, scratch_dir(spark, "retrain-distorted"))
 
 

@@ -11,14 +11,14 @@ from sightloom.functions.tags import ranked_tags
 from sightloom.functions.vectors import is_finite
 from sightloom.operators import video
 from sightloom.operators.joins import lookup_join
-from sightloom.operators.keypoints import extract_keypoints, is_usable, set_aside_unusable
-from sightloom.operators.matching import FRAME, KEYPOINT, match_frames
+from sightloom.operators.keypoints import extract_keypoints, quarantine_unusable
+from sightloom.operators.matching import FRAME, KEYPOINT
 from sightloom.operators.ordering import top_n, with_position
 from sightloom.operators.pictures import measure_pictures, set_aside_defects
-from sightloom.session import pin, scratch_dir, task_count
+from sightloom.session import concurrently, pin, scratch_dir, task_count
 from sightloom.sources import storage
 from sightloom.sources.files import scan_files, write_files
-from sightloom.sources.tables import load, read_table, table_path
+from sightloom.sources.tables import read_table, table_path, table_paths
 
 _FRAME_FILE = r"\A(-?[0-9]+)/[^/0-9-]*(-?[0-9]+)\.[A-Za-z]+\z"
 
@@ -44,7 +44,8 @@ def export_frames(spark: SparkSession, frames_path: str, output_path: str) -> Da
     measured = measure_pictures(read_frame_files(spark, f"{output_path}/frames"), *figures)
     timed = frames.select(*FRAME, "fps").distinct().join(measured, list(FRAME), "left")
     no_file = F.when(F.isnull("height"), "no content")
-    usable = set_aside_defects(timed.withColumn("defect", F.nvl("defect", no_file)), output_path, FRAME)
+    timed = timed.withColumn("defect", F.coalesce("defect", no_file))
+    usable = set_aside_defects(timed, output_path, FRAME)
     fps = F.when(is_finite("fps") & (F.col("fps") > 0), F.col("fps"))
     ts_ms = F.floor((F.col("frame_no") - 1) * 1000 / fps).alias("ts_ms")
     numbered = with_position(usable, ["frame_no"], ["video_id"], "seq_no")
@@ -55,9 +56,12 @@ def extract_key_frames(
     spark: SparkSession, frames_path: str, keypoints_path: str, output_path: str
 ) -> DataFrame:
     """Find the key frames from supplied keypoints, and write their stills to a folder per video."""
-    frames = read_table(spark, frames_path, "video_frames")
-    keypoints = set_aside_unusable(read_table(spark, keypoints_path, "frame_keypoints"), output_path)
-    return _write_key_frames(frames, video.frame_motion(frames, keypoints), output_path)
+    frames, keypoints = _read_videos(spark, frames_path, keypoints_path)
+    return concurrently(
+        spark,
+        lambda: _write_key_frames(frames, video.frame_motion(frames, keypoints), output_path),
+        lambda: quarantine_unusable(keypoints, output_path),
+    )[0]
 
 
 def extract_key_frames_from_pixels(
@@ -70,8 +74,7 @@ def extract_key_frames_from_pixels(
     frames = read_table(spark, frames_path, "video_frames")
     keypoints = set_aside_defects(extract_keypoints(_distinct_stills(frames)), output_path, FRAME)
     rule = replace(video.FRAME_MOTION, tolerance=tolerance)
-    motion = video.frame_motion(keypoints, keypoints.dropna(subset=["kp_no"]), rule)
-    return _write_key_frames(frames, motion, output_path)
+    return _write_key_frames(frames, video.frame_motion(keypoints, keypoints, rule), output_path)
 
 
 def annotate_key_frames(
@@ -89,15 +92,13 @@ def frame_file_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjacent_frame_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keypoints that have a distinct nearest neighbour in the frame before."""
-    pairs = video.frame_pairs(load(spark, data_dir, "video_frames"))
-    matches = match_frames(pairs, load(spark, data_dir, "frame_keypoints").filter(is_usable()))
+    matches = video.match_adjacent(*_read_videos(spark, *_video_tables(data_dir))).matches
     return matches.select(*KEYPOINT, "prev_frame_no", "prev_kp_no", "sq_dist", "second_sq_dist")
 
 
 def adjacent_frame_motion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affine motion into each frame, and how many matches agree with it."""
-    keypoints = load(spark, data_dir, "frame_keypoints").filter(is_usable())
-    motion = video.frame_motion(load(spark, data_dir, "video_frames"), keypoints)
+    motion = video.frame_motion(*_read_videos(spark, *_video_tables(data_dir)))
     return motion.select(*FRAME, "matches", "inliers", F.slice("map", 1, 6).alias("affine"))
 
 
@@ -108,7 +109,7 @@ def key_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_frames_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's key frames, judged from the stills alone, with their share of matches."""
+    """Each video's key frames, found from the stills alone, with their share of matches."""
     frames, output_path = table_path(data_dir, "video_frames"), scratch_dir(spark, "key-frames")
     return extract_key_frames_from_pixels(spark, frames, output_path)
 
@@ -120,15 +121,26 @@ def key_frame_annotation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tags that appear on most of each video's key frames."""
-    figures = {"n_frames": F.count("*"), "best_score": F.max("score"), "first_frame_no": F.min("frame_no")}
+    figures = {
+        "n_frames": F.count("*"),
+        "best_score": F.max("score"),
+        "first_frame_no": F.min("frame_no"),
+    }
     tags = _annotations(spark, *_video_tables(data_dir)).groupBy("video_id", "tag")
     counted = tags.agg(*(figure.alias(name) for name, figure in figures.items()))
     leaders = top_n(counted, 5, [F.desc("n_frames"), F.desc("best_score"), "tag"], ["video_id"])
     return leaders.select("video_id", "rank_no", "tag", *figures)
 
 
-def _video_tables(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "video_frames"), table_path(data_dir, "frame_keypoints")
+def _video_tables(data_dir: str) -> list[str]:
+    return table_paths(data_dir, "video_frames", "frame_keypoints")
+
+
+def _read_videos(
+    spark: SparkSession, frames_path: str, keypoints_path: str
+) -> tuple[DataFrame, DataFrame]:
+    frames = read_table(spark, frames_path, "video_frames")
+    return frames, read_table(spark, keypoints_path, "frame_keypoints")
 
 
 def _distinct_stills(frames: DataFrame) -> DataFrame:
@@ -145,8 +157,7 @@ def _write_key_frames(frames: DataFrame, motion: DataFrame, output_path: str) ->
 
 
 def _annotations(spark: SparkSession, frames_path: str, keypoints_path: str) -> DataFrame:
-    frames = read_table(spark, frames_path, "video_frames")
-    keypoints = read_table(spark, keypoints_path, "frame_keypoints").filter(is_usable())
+    frames, keypoints = _read_videos(spark, frames_path, keypoints_path)
     chosen = video.key_frames(video.frame_motion(frames, keypoints))
     tagged = lookup_join(frames.select(*FRAME, "concepts"), chosen.select(*FRAME), FRAME, "semi")
     ranking = F.posexplode(ranked_tags("concepts")).alias("place", "entry")

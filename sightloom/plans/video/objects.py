@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightloom.functions.numeric_lines import LineLayout, labelled_line
 from sightloom.operators.classifiers import fit_tree
-from sightloom.operators.keypoints import DESCRIPTOR_WIDTH, is_usable, set_aside_unusable
+from sightloom.operators.keypoints import DESCRIPTOR_WIDTH, is_usable, quarantine_unusable
 from sightloom.operators.matching import KEYPOINT, collect_templates, match_templates
 from sightloom.operators.metrics import report_classification, vote
 from sightloom.operators.video import (
@@ -16,9 +16,9 @@ from sightloom.operators.video import (
     keypoints_inside,
     locate_templates,
 )
-from sightloom.session import pin, scratch_dir
+from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.tables import load, read_table, table_path
+from sightloom.sources.tables import load, read_table, table_paths
 from sightloom.sources.text_files import well_formed
 
 HARVESTED_FRAMES = 11
@@ -33,7 +33,7 @@ def harvest_descriptors(
     output_path: str,
     frames: int = HARVESTED_FRAMES,
 ) -> DataFrame:
-    """Write the descriptors inside each object's first detections as ``template_id,vector`` lines."""
+    """Write the descriptors inside each object's first detections, labelled by template."""
     keypoints, detections = _detect(spark, keypoints_path, templates_path, output_path)
     harvest = pin(keypoints_inside(keypoints, first_detections(detections, frames)))
     _write_harvest(harvest, output_path)
@@ -50,7 +50,8 @@ def recognise_objects(
     """Train a tree on harvested descriptors, and name each detection by its descriptors' votes."""
     keypoints, detections = _detect(spark, keypoints_path, templates_path, output_path)
     inside = pin(keypoints_inside(keypoints, detections))
-    first = pin(first_detections(detections, frames).select(*DETECTION, F.lit(True).alias("harvested")))
+    first = pin(first_detections(detections, frames).select(*DETECTION))
+    first = first.withColumn("harvested", F.lit(True))
     folder = _write_harvest(inside.join(first, list(DETECTION), "semi"), output_path)
 
     outcomes = detections.select(*DETECTION).join(first, list(DETECTION), "left")
@@ -85,16 +86,22 @@ def harvest_train_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognise_objects(spark, *_object_tables(data_dir), scratch_dir(spark, "recognition"))
 
 
-def _object_tables(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "frame_keypoints"), table_path(data_dir, "object_templates")
+def _object_tables(data_dir: str) -> list[str]:
+    return table_paths(data_dir, "frame_keypoints", "object_templates")
 
 
 def _detect(
     spark: SparkSession, keypoints_path: str, templates_path: str, output_path: str
 ) -> tuple[DataFrame, DataFrame]:
     templates = collect_templates(read_table(spark, templates_path, "object_templates"))
-    keypoints = set_aside_unusable(read_table(spark, keypoints_path, "frame_keypoints"), output_path)
-    return keypoints, locate_templates(keypoints, templates)
+    keypoints = read_table(spark, keypoints_path, "frame_keypoints")
+    usable = keypoints.filter(is_usable())
+    detections, _ = concurrently(
+        spark,
+        lambda: locate_templates(usable, templates),
+        lambda: quarantine_unusable(keypoints, output_path),
+    )
+    return usable, detections
 
 
 def _write_harvest(harvest: DataFrame, output_path: str) -> str:

@@ -47,7 +47,8 @@ class VisualWordModel:
     def predict(self, keypoints: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The ``histogram`` and ``prediction`` of each picture of stored, extracted keypoints."""
         assigned = _assign(keypoints, keys, self.centres)
-        return self.classifier.predict(_histograms(keypoints, assigned, keys, self.centres), "histogram")
+        histograms = _histograms(keypoints, assigned, keys, self.centres)
+        return self.classifier.predict(histograms, "histogram")
 
 
 def train_visual_words(
@@ -65,7 +66,8 @@ def train_visual_words(
     def count_words() -> DataFrame:
         assigned = pin(_assign(keypoints, PHOTO, centres))
         counted = pin(_histograms(keypoints, assigned, PHOTO, centres))
-        lines = counted.select(labelled_line(encode_label("label", label_list(counted)), "histogram"))
+        label_id = encode_label("label", label_list(counted))
+        lines = counted.select(labelled_line(label_id, "histogram"))
         cost = assigned.agg(F.sum("sq_dist").alias("cost"))
         concurrently(
             spark,

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.functions import paths
+from sightloom.operators.arrow import add_columns
 from sightloom.operators.labels import class_photos
 from sightloom.sources import storage
 from sightloom.sources.files import scan_files
+from sightloom.sources.png import encode_png
 from sightloom.sources.tables import is_table, read_table, spread, table_path
 
 
@@ -25,6 +29,29 @@ def read_pictures(spark: SparkSession, path: str, patterns: Sequence[str] = ())
     return scan_files(spark, path, wanted)
 
 
+def read_any_format(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path`` and PNG ``content`` of a tree of JPEG, GIF, BMP or PNG files.
+
+    Spark's own picture source does the decoding. The content is null where that fails.
+    """
+
+    def to_png(batch: pa.RecordBatch) -> Sequence:
+        def convert(image: dict) -> bytes | None:
+            if image["height"] < 1:
+                return None
+            shape = image["height"], image["width"], image["nChannels"]
+            red_green_blue = [2, 1, 0] if image["nChannels"] > 1 else [0, 0, 0]
+            pixels = np.frombuffer(image["data"], np.uint8).reshape(shape)
+            return encode_png(pixels[..., red_green_blue])
+
+        return [[convert(image.as_py()) for image in batch["image"]]]
+
+    root = storage.qualify(spark, root)
+    images = spark.read.format("image").load(storage.literal(root), recursiveFileLookup=True)
+    named = images.select(paths.relative_to(root, "image.origin").alias("file_path"), "image")
+    return add_columns(named, to_png, "content binary", drop=["image"])
+
+
 def load_pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pictures of a data folder."""
     return read_pictures(spark, table_path(data_dir, "image_files"))

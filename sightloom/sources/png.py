@@ -99,7 +99,7 @@ def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         here, left, up, corner = (
             flat[start - back : stop - back : width] for back in (0, 1, stride, stride + 1)
         )
-        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        to_left, to_up, to_corner = (abs(left + up - corner - near) for near in (left, up, corner))
         paeth = np.where(
             to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner)
         )

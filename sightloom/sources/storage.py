@@ -99,7 +99,10 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
 
 def resolve(spark: SparkSession, path: str) -> str:
     """Where to read ``path``: its newest finished version, or itself if it is not versioned."""
-    return latest_version(spark, path) or path
+    finished = latest_version(spark, path)
+    if finished is None and any(map(version_number, find(spark, path, _VERSION_GLOB))):
+        raise FileNotFoundError(f"no version of {path} was finished")
+    return finished or path
 
 
 @contextmanager

@@ -53,6 +53,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where several standard tables lie, in the order given."""
+    return [table_path(data_dir, name) for name in names]
+
+
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a Parquet table, as opposed to a folder of raw files."""
     if path.rstrip("/").endswith(".parquet"):
@@ -70,12 +75,17 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a file scan is too small to give every core a row group."""
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size < scan.sparkSession.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it is too small to give each of them a row group.
+    """Deal a narrow file scan out to all cores, before costly per-row work.
 
-    Use it before costly per-row work. A large scan is left as it is, so nothing big is shuffled,
-    and filters and projections still reach the files.
+    A large scan is left as it is, so nothing big is shuffled. Filters and projections still reach
+    the files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size < cores * _ROW_GROUP_BYTES else scan
+    return scan.repartition(cores) if is_narrow(scan) else scan

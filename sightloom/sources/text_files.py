@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sightloom.functions.numeric_lines import NUMBER, LineLayout
+from sightloom.functions.paths import relative_to
+from sightloom.operators.joins import lookup_join
 from sightloom.session import pin
 from sightloom.sources import storage
 from sightloom.sources.tables import is_table, read_table, spread
@@ -22,8 +23,6 @@ LAYOUTS = {
 }
 LINE = ("file_path", "line_no")
 
-_SCHEME_AND_HOST = r"^[a-z0-9]+:(//[^/]*)?"
-
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, line_no, line`` of a text file, or of all files below a folder.
@@ -41,17 +40,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     splits = scan.groupBy("uri", "split").agg(F.max("index").alias("last"), F.count("*").alias("n"))
     lines_so_far = F.sum("n").over(Window.partitionBy("uri").orderBy("split"))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    skipped = len(re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/")) + 1
-    offsets = splits.select(
-        "uri",
-        "split",
-        F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.lit(skipped + 1)).alias("name"),
-        (lines_so_far - F.col("last")).alias("offset"),
-    )
-    return scan.join(offsets, ["uri", "split"]).select(
-        F.col("name").alias("file_path"), (F.col("index") + F.col("offset")).alias("line_no"), "line"
+    offsets = splits.withColumns(
+        {"file_path": relative_to(folder, "uri"), "offset": lines_so_far - F.col("last")}
     )
+    line_no = (F.col("index") + F.col("offset")).alias("line_no")
+    return lookup_join(scan, offsets, ["uri", "split"]).select("file_path", line_no, "line")
 
 
 def read_dataset_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:

@@ -22,7 +22,10 @@ _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
 def window_table(output_path: str) -> KeyedTable:
     """The monitor's figures by run and window."""
-    schema = "run_id bigint, window_start timestamp_ntz, n bigint, total_weight double, perplexity double"
+    schema = (
+        "run_id bigint, window_start timestamp_ntz,"
+        " n bigint, total_weight double, perplexity double"
+    )
     return KeyedTable(f"{output_path}/windows", schema, ("run_id", "window_start"))
 
 
@@ -47,9 +50,12 @@ def monitor_perplexity(
     if max_late_hours is not None:
         losses = losses.withWatermark("logged_at", f"{max_late_hours} hours")
     window = F.window("logged_at", f"{window_seconds} seconds")
-    report = perplexity_report(losses.dropDuplicates(["output_id", "logged_at"]), ["run_id", window])
+    counted_once = losses.dropDuplicates(["output_id", "logged_at"])
+    report = perplexity_report(counted_once, ["run_id", window])
     start = F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, unix_seconds(window.start))")
-    figures = report.select("run_id", start.alias("window_start"), "n", "total_weight", "perplexity")
+    figures = report.select(
+        "run_id", start.alias("window_start"), "n", "total_weight", "perplexity"
+    )
 
     table = window_table(output_path)
     writer = figures.writeStream.outputMode("update")
@@ -59,7 +65,8 @@ def monitor_perplexity(
 
 def perplexity_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's perplexity in ten-minute windows, after streaming the whole evaluation log."""
-    return monitor_perplexity(spark, table_path(data_dir, "eval_outputs"), scratch_dir(spark, "monitor"))
+    log_path = table_path(data_dir, "eval_outputs")
+    return monitor_perplexity(spark, log_path, scratch_dir(spark, "monitor"))
 
 
 def _without_copies(batch: pa.RecordBatch) -> Iterator[Sequence]:

@@ -22,7 +22,7 @@ from sightloom.plans.visual_words.photos import VisualWordModel, train_visual_wo
 from sightloom.session import pin, scratch_dir, task_count
 from sightloom.sources import storage
 from sightloom.sources.keyed_table import KeyedTable
-from sightloom.sources.tables import table_path
+from sightloom.sources.tables import table_path, table_paths
 from sightloom.sources.weights import load_weights
 from sightloom.streaming.runner import Pace
 
@@ -85,13 +85,13 @@ def classify_uploads(
 
 def embedding_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logits, scores and class of every ready-made vector, after streaming them all."""
-    inputs = (table_path(data_dir, name) for name in ("embeddings", "model_weights"))
+    inputs = table_paths(data_dir, "embeddings", "model_weights")
     return score_vectors(spark, *inputs, scratch_dir(spark, "vector-scores"))
 
 
 def upload_label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked class names of every upload, after streaming the whole request log."""
-    inputs = (table_path(data_dir, name) for name in ("web_requests", "model_weights"))
+    inputs = table_paths(data_dir, "web_requests", "model_weights")
     return label_uploads(spark, *inputs, scratch_dir(spark, "upload-labels"))
 
 
@@ -99,7 +99,8 @@ def upload_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply to every upload, by a forest on 500 visual words learned from the class photos."""
     output_path = scratch_dir(spark, "upload-forest")
     model_path = f"{output_path}/model"
-    train_visual_words(spark, table_path(data_dir, "image_files"), model_path, "forest", FOREST_WORDS)
+    photos = table_path(data_dir, "image_files")
+    train_visual_words(spark, photos, model_path, "forest", FOREST_WORDS)
     return classify_uploads(spark, table_path(data_dir, "web_requests"), model_path, output_path)
 
 

@@ -14,7 +14,7 @@ from sightloom.operators.joins import lookup_join, union_all
 from sightloom.operators.ordering import with_position, with_previous
 from sightloom.session import pin, scratch_dir
 from sightloom.sources.keyed_table import KeyedTable
-from sightloom.sources.tables import read_table, table_path
+from sightloom.sources.tables import is_narrow, read_table, table_paths
 from sightloom.streaming.runner import Pace
 
 _ORDER = ("sent_at", "request_id")
@@ -52,13 +52,13 @@ def track_selection_changes(
     """Keep a table of the commands that show other pictures than the command before them.
 
     A late command can turn its successor into a change or stop it being one. So all commands are
-    kept in the table, not in a state row that a busy session would outgrow, and each batch judges
+    kept in the table, not in a state row that a busy session would outgrow, and each batch flags
     again those from its own earliest command of each session on.
     """
     table = command_table(output_path)
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.upsert(_judge(pin(batch), table.read(batch.sparkSession).drop("is_change")))
+        table.upsert(_flag_changes(pin(batch), table.read(batch.sparkSession).drop("is_change")))
 
     commands = _commands(spark, requests_path, rules_path, pace)
     pace.run(commands.writeStream.foreachBatch(merge), output_path)
@@ -72,15 +72,17 @@ def current_selection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selection_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commands that changed a selection, after streaming the whole request log."""
-    return track_selection_changes(spark, *_inputs(data_dir), scratch_dir(spark, "selection-changes"))
+    return track_selection_changes(spark, *_inputs(data_dir), scratch_dir(spark, "changes"))
 
 
-def _inputs(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "web_requests"), table_path(data_dir, "agent_rules")
+def _inputs(data_dir: str) -> list[str]:
+    return table_paths(data_dir, "web_requests", "agent_rules")
 
 
 def _commands(spark: SparkSession, requests_path: str, rules_path: str, pace: Pace) -> DataFrame:
     requests = pace.read(spark, requests_path, "web_requests").filter("endpoint = 'gallery'")
+    if is_narrow(read_table(spark, requests_path, "web_requests")):
+        requests = requests.repartition(spark.sparkContext.defaultParallelism)
     links = gallery_rule(read_table(spark, rules_path, "agent_rules"))["entries"]
     return parse_requests(requests.dropna(subset=["session_id", "sent_at"])).select(
         "request_id",
@@ -95,14 +97,14 @@ def _last_of_session(commands: DataFrame) -> DataFrame:
     return commands.groupBy("session_id").agg(last).select("session_id", "last.*")
 
 
-def _judge(arrived: DataFrame, history: DataFrame) -> DataFrame:
+def _flag_changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
     """Flag the new commands and the older arrivals that come after them in their session."""
     place = F.struct(*_ORDER)
     starts = arrived.groupBy("session_id").agg(F.min(place).alias("start"))
     touched = lookup_join(history, starts, ["session_id"])
     later = union_all(arrived, touched.filter(place >= F.col("start")).drop("start")).distinct()
     anchors = _last_of_session(touched.filter(place < F.col("start")))
-    stretch = union_all(later.withColumn("open", F.lit(True)), anchors.withColumn("open", F.lit(False)))
+    stretch = later.withColumn("open", F.lit(True)).unionByName(anchors, allowMissingColumns=True)
 
     numbered = with_position(stretch, ["session_id", *_ORDER])
     unchanged = F.col("session_id").eqNullSafe(F.col("prev_session_id")) & (

@@ -48,14 +48,14 @@ _PICTURES = [
     ("test/_odd: one/a*b?.jpeg", encode(np.full((1, 1, 1), 9, np.uint8)), [None]),
     ("test/ring_aster/tall.png", encode(_random.integers(0, 256, (402, 2, 3), np.uint8)), []),
     ("test/ring_aster/flat.png", encode(np.full((40, 50, 3), 77, np.uint8)), _tags(("z", inf))),
-    ("test/ring_aster/copy.png", _NOISE, _tags(("\U0001f33c", 0.1), ("￮", 0.1), ("", -1.0))),
+    ("test/ring_aster/copy.png", _NOISE, _tags(("\U0001f33c", 0.1), ("\uffee", 0.1), ("", -1.0))),
     ("train/ring_aster/cut_nohash_1.png", _NOISE[:-1], None),
     ("../outside.png", _NOISE, None),
 ]
 
 _CAPTIONS = [
-    (None, ["it's a_b   x²", None, "", " \t", "<S> <UNK>"]),
-    ("test/ring_aster/tall.png", ["é \U0001f33c\U0001f33c ￮￮", "a " * 700]),
+    (None, ["it's a_b \u00a0\u2003x\u00b2", None, "", " \t", "<S> <UNK>"]),
+    ("test/ring_aster/tall.png", ["e\u0301 \U0001f33c\U0001f33c \uffee\uffee", "a " * 700]),
     ("train/ring_aster/cut_nohash_1.png", ["A cut-off picture."]),
     ("test/ring_aster/flat.png", []),
     ("test/ring_aster/flat.png", [""]),
@@ -170,6 +170,6 @@ ODD_ROWS = {
     ],
     "documents": [
         {"doc_id": ID + number, "text": text}
-        for number, text in enumerate((None, "", "﻿a\tb  \r\n\U0001f33cx é\r(y"))
+        for number, text in enumerate((None, "", "\ufeffa\tb  \r\n\U0001f33cx e\u0301\r(y"))
     ],
 }

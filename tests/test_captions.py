@@ -28,14 +28,16 @@ class Corpus:
         self.entries = sorted(tables.rows("caption_entries"), key=itemgetter("entry_id"))
         n, captions = len(self.entries), []
         for place, entry in enumerate(self.entries):
-            entry["split"] = "train" if place < 17 * n // 20 else "val" if place < 9 * n // 10 else "test"
+            cuts_passed = (place >= 17 * n // 20) + (place >= 9 * n // 10)
+            entry["split"] = ("train", "val", "test")[cuts_passed]
             entry["context"] = next(iter(tables.head_scores.get(entry["filename"], [None])))
             for number, sentence in enumerate(entry["sentences"] or []):
                 if sentence and sentence["raw"] is not None:
                     tokens = brute_force.tokens(sentence["raw"])
                     captions.append({**entry, "caption_no": number, "tokens": tokens})
         counts = Counter(t for c in captions if c["split"] == "train" for t in c["tokens"])
-        self.counts = {w: n for w, n in sorted(counts.items(), key=lambda i: (-i[1], i[0])) if n > 1}
+        ranked = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+        self.counts = {word: count for word, count in ranked if count > 1}
         self.words = [*self.counts, "<UNK>"]
         ids = {word: number for number, word in enumerate(self.words)}
         self.captions = [
@@ -89,7 +91,8 @@ def test_shards_hold_each_split_shuffled_with_its_pictures(spark, tables, corpus
         shards = dataset.read_shards(spark, str(built), split)
         assert f"= {split})" in physical_plan(shards).split("PartitionFilters")[1]
         actual = sorted(rows(shards), key=itemgetter("seq_no"))
-        assert_rows([pick(r, *names) for r in actual], [pick(r, *names) for r in expected], *CAPTION)
+        expected = [pick(row, *names) for row in expected]
+        assert_rows([pick(row, *names) for row in actual], expected, *CAPTION)
         for place, row in enumerate(actual):
             assert row["seq_no"] == place
             assert row["shard"] == ((place + 1) * dataset.SHARDS[split] - 1) // len(actual)
@@ -149,7 +152,8 @@ def test_beam_search_with_the_supplied_model(spark, tables, query, power):
 
 def test_a_file_that_fits_two_patterns_is_captioned_once(spark, tables, tmp_path):
     inputs = tables.path("image_files"), tables.path("model_weights"), str(tmp_path)
-    found = inference.caption_pictures(spark, *inputs, ["**/flat.png", "test/*/fla?.*"], beam_size=1)
+    patterns = ["**/flat.png", "test/*/fla?.*"]
+    found = inference.caption_pictures(spark, *inputs, patterns, beam_size=1)
     assert [row["file_path"] for row in rows(found)] == ["test/ring_aster/flat.png"]
 
 
@@ -198,7 +202,7 @@ def test_recurrent_training_learns_prunes_and_resumes(spark, tables, built, tmp_
         return sorted(rows(log), key=itemgetter("global_step"))
 
     log = train("straight", 18, 6)
-    assert [(row["global_step"], row["kept"]) for row in log] == [(6, False), (12, True), (18, True)]
+    assert {row["global_step"]: row["kept"] for row in log} == {6: False, 12: True, 18: True}
     assert log[-1]["val_perplexity"] < log[0]["val_perplexity"]
     checkpoints = str(tmp_path / "straight/checkpoints")
     assert len(storage.complete_versions(spark, checkpoints)) == 2
@@ -212,5 +216,5 @@ def test_recurrent_training_learns_prunes_and_resumes(spark, tables, built, tmp_
     assert np.array_equal(straight, resumed)
 
     inputs = tables.path("caption_entries"), tables.path("image_files"), checkpoints
-    report = keyed(rows(inference.evaluate_captions(spark, *inputs, str(tmp_path / "log"))), "split")
+    report = keyed(rows(inference.evaluate_captions(spark, *inputs, f"{tmp_path}/log")), "split")
     assert report["val"]["perplexity"] == pytest.approx(log[-1]["val_perplexity"], rel=1e-4)

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from sightloom.operators.arrow import small_frame
-from sightloom.operators.classifiers import TREE_GRID, Classifier, fit_forest, fit_tree
+from sightloom.operators.classifiers import (
+    TREE_GRID,
+    Classifier,
+    choice_at_depth,
+    fit_forest,
+    fit_tree,
+)
 from sightloom.operators.regression import reduce_problem
 from sightloom.plans.numeric import classification, clustering, ingest, regression
 from sightloom.plans.numeric.sql import PARSED_LINES
@@ -137,6 +143,17 @@ def test_a_forest_does_not_depend_on_partitioning_and_survives_saving(spark, tmp
     assert {row["score"] for row in first} <= {3, 4, 5}
 
 
+@pytest.mark.parametrize("impurity", ["gini", "entropy"])
+def test_the_top_of_a_deep_tree_predicts_like_a_shallow_tree(spark, impurity):
+    x = np.random.default_rng(3).normal(size=(600, 5))
+    labels = (x[:, :3] + x[:, 2:] ** 2).argmax(axis=1)
+    schema = "id int, label int, features array<double>"
+    examples = small_frame(spark, zip(range(600), labels, x), schema)
+    shallow, deep = (fit_tree(examples, ["id"], impurity, depth) for depth in (3, 6))
+    both = rows(shallow.predict(examples).withColumn("top", choice_at_depth(deep.model, 3)))
+    assert all(row["top"] == row["prediction"] for row in both)
+
+
 def test_a_tree_can_learn_a_single_label(spark):
     examples = small_frame(spark, [(7, [0.0]), (7, [1.0])], "label int, features array<double>")
     predicted = fit_tree(examples, ["features"]).predict(examples)

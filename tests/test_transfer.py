@@ -52,7 +52,7 @@ class Descent:
         paths, inputs, labels = self.part(split)
         for path, label, p in zip(paths, labels, brute_force.softmax(inputs @ self.layers[step])):
             guess = {"prediction": self.classes[p.argmax()], "probability": p.max()}
-            yield {"file_path": path, "label": label, **guess, "correct": guess["prediction"] == label}
+            yield dict(file_path=path, label=label, **guess, correct=guess["prediction"] == label)
 
     def curve(self):
         _, inputs, _ = self.part("training")
@@ -62,7 +62,9 @@ class Descent:
                 "step": step,
                 "loss": -np.log(own).mean(),
                 "train_accuracy": share(row["correct"] for row in self.outcomes("training", step)),
-                "validation_accuracy": share(r["correct"] for r in self.outcomes("validation", step)),
+                "validation_accuracy": share(
+                    row["correct"] for row in self.outcomes("validation", step)
+                ),
             }
 
 
@@ -95,7 +97,8 @@ def test_retraining_weighs_labels_alike_and_exports_a_usable_model(spark, tables
     assert_rows(outcomes, descent.outcomes("testing", 199), "file_path")
     assert share(row["correct"] for row in outcomes) >= 0.4
     assert_rows(written(spark, tmp_path / "curve"), descent.curve(), "step")
-    assert len(written(spark, tmp_path / "misclassified")) == sum(not r["correct"] for r in outcomes)
+    wrong = [row for row in outcomes if not row["correct"]]
+    assert_rows(written(spark, tmp_path / "misclassified"), wrong, "file_path")
     assert written_lines(tmp_path / "labels") == descent.classes
     assert "too_few" in caplog.text
 
@@ -105,14 +108,16 @@ def test_retraining_weighs_labels_alike_and_exports_a_usable_model(spark, tables
 
 def test_retraining_on_distorted_photos_is_accurate(spark, tables):
     outcomes = keyed(rows(retrain.transfer_retrain_distorted_job(spark, tables.dir)), "file_path")
-    assert outcomes.keys() == {p for p in tables.photos() if brute_force.stable_split(p) == "testing"}
+    testing = {path for path in tables.photos() if brute_force.stable_split(path) == "testing"}
+    assert outcomes.keys() == testing
     assert share(row["correct"] for row in outcomes.values()) >= 0.4
 
 
 def test_retraining_needs_two_labels(spark, tables, tmp_path):
     files = [row for row in tables.rows("image_files") if "/ring_aster/" in row["file_path"]]
+    one_label = tables.replace(tmp_path, image_files=files)
     with pytest.raises(ValueError, match="two labels"):
-        retrain.transfer_retrain_distorted_job(spark, tables.replace(tmp_path, image_files=files).dir)
+        retrain.transfer_retrain_distorted_job(spark, one_label.dir)
 
 
 def test_rankings(spark, tables):

@@ -46,7 +46,8 @@ def homography(sources, targets):
     """The direct linear fit, for one set of matches or a stack of sets."""
     shrink = np.diag([0.01, 0.01, 1])
     p, q = with_ones(sources / 100), targets / 100
-    halves = [np.concatenate(half, -1) for half in ((p, 0 * p, -q[..., :1] * p), (0 * p, p, -q[..., 1:] * p))]
+    for_x, for_y = (p, 0 * p, -q[..., :1] * p), (0 * p, p, -q[..., 1:] * p)
+    halves = [np.concatenate(half, -1) for half in (for_x, for_y)]
     flat = np.linalg.svd(np.concatenate(halves, -2)).Vh[..., -1, :]
     return np.linalg.inv(shrink) @ flat.reshape(*flat.shape[:-1], 3, 3) @ shrink
 
@@ -66,7 +67,7 @@ def stills(tables):
 
 @pytest.fixture(scope="module")
 def keypoints(tables):
-    usable = f"SELECT * FROM frame_keypoints JOIN {USABLE_KEYPOINTS} USING (video_id, frame_no, kp_no)"
+    usable = f"SELECT * FROM frame_keypoints NATURAL JOIN {USABLE_KEYPOINTS}"
     return distinct(tables.sql(usable), *FRAME, "kp_no")
 
 
@@ -91,7 +92,7 @@ def pairs(tables, stills, keypoints):
                 misses = np.linalg.norm(with_ones(ends[:, :2]) @ maps - ends[:, 2:], axis=2)
                 count = (misses <= 5).sum(axis=1).max()
             count *= count >= max(4, len(ends) / 2)
-            found[video, later] = {"video_id": video, "pair_no": pair_no, "ends": ends, "count": count}
+            found[video, later] = dict(video_id=video, pair_no=pair_no, ends=ends, count=count)
     return found
 
 
@@ -183,10 +184,11 @@ def test_a_ratio_of_exactly_one_percent_makes_no_key_frame(spark):
 
 def test_key_frame_tags_and_their_summary(spark, tables, stills, chosen, tmp_path):
     keys = list(chosen[0])
-    files = [{"file_path": str(n), "concepts": stills[key]["concepts"]} for n, key in enumerate(keys)]
-    tags = tables.replace(tmp_path, image_files=files).sql(f"FROM {PICTURE_TAGS} ORDER BY -score, tag")
+    files = [{**stills[key], "file_path": str(number)} for number, key in enumerate(keys)]
+    as_pictures = tables.replace(tmp_path, image_files=files)
+    tags = as_pictures.sql(f"SELECT * FROM {PICTURE_TAGS} ORDER BY score DESC, tag")
     annotations = [
-        {**dict(zip(FRAME, keys[int(n)])), "tag": row["tag"], "score": row["score"], "rank_no": rank}
+        dict(zip(FRAME, keys[int(n)]), tag=row["tag"], score=row["score"], rank_no=rank)
         for n, own in group(tags, "file_path").items()
         for rank, row in enumerate(own, 1)
     ]
@@ -195,7 +197,7 @@ def test_key_frame_tags_and_their_summary(spark, tables, stills, chosen, tmp_pat
     summary, names = [], ("video_id", "rank_no", "tag", "n_frames", "best_score", "first_frame_no")
     for video, own in group(annotations, "video_id").items():
         figures = [
-            (tag, len(seen), max(row["score"] for row in seen), min(row["frame_no"] for row in seen))
+            (tag, len(seen), max(r["score"] for r in seen), min(r["frame_no"] for r in seen))
             for tag, seen in group(own, "tag").items()
         ]
         leaders = sorted(figures, key=lambda row: (-row[1], -row[2], row[0]))[:5]
@@ -235,7 +237,8 @@ def test_frames_come_back_from_their_files_in_numeric_order(spark, tables, still
 def test_a_planted_map_is_found_in_groups_of_any_size(spark, rule):
     random = np.random.default_rng(6)
     planted = np.array([[0.9, 0.2, 30], [-0.1, 1.1, -8], [2e-4 * rule.perspective, 0, 1]])
-    sizes = {"one task": (12, 9), "many tasks": (400, 300), "too few agree": (400, 150), "tiny": (2, 2)}
+    sizes = {"one task": (12, 9), "many tasks": (400, 300)}
+    sizes |= {"too few agree": (400, 150), "tiny": (2, 2)}
     matches = []
     for name, (total, agreeing) in sizes.items():
         sources = random.random((total, 2)) * 400
@@ -290,5 +293,6 @@ def test_harvest_takes_the_keypoints_inside_the_first_detections(
 def test_a_tree_trained_on_the_harvest_recognises_the_objects(spark, tables, detections):
     actual = keyed(rows(objects.harvest_train_vote(spark, tables.dir)), *DETECTION)
     first = {key for own in group(detections, 0, 2).values() for key in own[:11]}
-    assert {key: row["harvested"] for key, row in actual.items()} == {k: k in first for k in detections}
+    assert actual.keys() == detections.keys()
+    assert {key for key, row in actual.items() if row["harvested"]} == first
     assert share(row["winner"] == row["template_id"] for row in actual.values()) >= 0.7
