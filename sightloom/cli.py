@@ -50,9 +50,11 @@ JOBS = (
     photos.classify_by_visual_words,
     photos.export_descriptors,
     frames.export_frames,
+    frames.detect_frame_keypoints,
     frames.extract_key_frames,
     frames.extract_key_frames_from_pixels,
     frames.annotate_key_frames,
+    objects.build_templates,
     objects.harvest_descriptors,
     objects.recognise_objects,
     dataset.flatten_captions,

@@ -24,9 +24,6 @@ from sightloom.session import pin
 
 MIN_PROBABILITY = 1e-12
 
-# Log probabilities are rounded to multiples of this, which makes their sums exact. Captions that
-# have the same word pairs in another order then tie, instead of being ranked by rounding error.
-_GRAIN = 2.0**-40
 _PICTURES_AT_ONCE = 128
 _CAPTION = "rank_no int, token_ids array<bigint>, logprob double, score double"
 
@@ -135,7 +132,7 @@ def _search(embeddings: np.ndarray, decoder: Decoder, beam: Beam) -> np.ndarray:
 
     def leaders(pools: np.ndarray) -> np.ndarray:
         ids = np.ascontiguousarray(pools["tokens"], ">u4").view(f"S{4 * beam.max_length}")[..., 0]
-        return np.lexsort((ids, -pools["before"], -pools["score"]))[:, : beam.size]
+        return np.lexsort((ids, -_blunt(pools["before"]), -_blunt(pools["score"])))[:, : beam.size]
 
     partial, complete = np.zeros((2, len(embeddings), beam.size), caption)
     partial["tokens"][..., 0], partial["length"] = beam.start_id, 1
@@ -164,6 +161,12 @@ def _search(embeddings: np.ndarray, decoder: Decoder, beam: Beam) -> np.ndarray:
     return np.where(complete["score"][:, :1] > -np.inf, complete, partial)
 
 
+def _blunt(scores: np.ndarray) -> np.ndarray:
+    """Scores to 38 bits, so that equally likely captions tie whatever their rounding errors."""
+    fractions, exponents = np.frexp(scores)
+    return np.ldexp(np.rint(np.ldexp(fractions, 38)), exponents - 38)
+
+
 def _likeliest(log_p: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best words, ties to the lowest id, and their log probabilities."""
     log_p = np.where(log_p < math.log(MIN_PROBABILITY), -np.inf, log_p)
@@ -172,4 +175,4 @@ def _likeliest(log_p: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         words.append(log_p.argmax(axis=1))
         gains.append(log_p[rows, words[-1]])
         log_p[rows, words[-1]] = -np.inf
-    return np.column_stack(words), np.rint(np.column_stack(gains) / _GRAIN) * _GRAIN
+    return np.column_stack(words), np.column_stack(gains)

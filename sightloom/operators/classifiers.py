@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sightloom.functions.vectors import argmax
 from sightloom.operators.arrow import small_frame
-from sightloom.operators.labels import decode_label, encode_label, label_list
+from sightloom.operators.labels import class_list, decode_label, encode_label
 from sightloom.operators.metrics import accuracy_report, confusion_cells, confusion_grid
 from sightloom.operators.sampling import random_split
 from sightloom.session import concurrently, pin, task_count
@@ -200,9 +200,7 @@ def _as_vector(features: str) -> Column:
 
 
 def _encoded(examples: DataFrame) -> tuple[DataFrame, list]:
-    labels = label_list(examples)
-    if not labels:
-        raise ValueError("there are no training rows")
+    labels = class_list(examples)
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(labels))}}
     class_no = encode_label("label", labels).cast("double").alias("class_no", metadata=classes)
     return examples.select("*", class_no, _as_vector("features").alias("vector")), labels

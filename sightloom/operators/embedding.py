@@ -1,20 +1,24 @@
-"""Running a frozen network over a table of pictures."""
+"""Running a frozen network over a table of pictures, and models that are built on one."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from importlib import import_module
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from sightloom.operators.descent import apply_layer
-from sightloom.operators.pictures import map_pictures
+from sightloom.operators.joins import MAX_MODEL_BYTES
+from sightloom.operators.pictures import map_pictures, resize
 from sightloom.operators.softmax import interpret_logits, layer_outputs
-from sightloom.sources.weights import Tensor, load_weights
+from sightloom.sources import storage
+from sightloom.sources.weights import Tensor, load_weights, weights_frame
 
-# Anything that turns height x width x 3 values from 0 to 255 into one vector.
-Network = Callable[[np.ndarray], np.ndarray]
+# Spark's readers skip names with a leading underscore, so this can lie beside a model's table.
+_ONNX_FILE = "_network.onnx"
 
 
 @dataclass(frozen=True)
@@ -23,10 +27,10 @@ class BlockNetwork:
 
     layer: np.ndarray
 
-    @classmethod
-    def load(cls, spark: SparkSession, model_path: str) -> BlockNetwork:
-        """The network in the tensor ``embed`` of a saved model."""
-        return cls(load_weights(spark, model_path, "embed")["embed"].values)
+    @property
+    def width(self) -> int:
+        """The length of an embedding."""
+        return len(self.layer)
 
     def __call__(self, pixels: np.ndarray) -> np.ndarray:
         side = int(np.sqrt(self.layer.shape[1] // 3))
@@ -39,6 +43,76 @@ class BlockNetwork:
         return np.maximum(outputs, 0, out=outputs).mean(axis=0)
 
 
+@dataclass(frozen=True)
+class OnnxNetwork:
+    """A network that takes one picture of a fixed size, with values from -1 to 1.
+
+    Its input may have the channels first or last. It needs the package ``onnxruntime``.
+    """
+
+    graph: bytes
+
+    @property
+    def width(self) -> int:
+        """The length of an embedding."""
+        return len(self(np.zeros((1, 1, 3))))
+
+    def __call__(self, pixels: np.ndarray) -> np.ndarray:
+        session = _onnx_session(self.graph)
+        (port,) = session.get_inputs()
+        channels_last = port.shape[3] == 3
+        size = port.shape[1:3] if channels_last else port.shape[2:]
+        image = resize(pixels.astype(np.float32) * (2 / 255) - 1, *size)
+        batch = image[None] if channels_last else image.transpose(2, 0, 1)[None]
+        return session.run(None, {port.name: batch})[0].ravel().astype(np.float64)
+
+
+@lru_cache(maxsize=1)
+def _onnx_session(graph: bytes):
+    """One session per worker, on the one core that its task has."""
+    runtime = import_module("onnxruntime")
+    options = runtime.SessionOptions()
+    options.intra_op_num_threads = 1
+    return runtime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
+
+
+# Both turn height x width x 3 values from 0 to 255 into one vector.
+Network = BlockNetwork | OnnxNetwork
+
+
+def load_model(
+    spark: SparkSession, path: str, *names: str, optional: Sequence[str] = ()
+) -> tuple[Network, dict[str, Tensor]]:
+    """A saved model's network, which is an ONNX file or the tensor ``embed``, and other tensors."""
+    onnx_path = f"{storage.resolve(spark, path)}/{_ONNX_FILE}"
+    if storage.exists(spark, onnx_path):
+        return load_network(spark, onnx_path), load_weights(spark, path, *names, optional=optional)
+    tensors = load_weights(spark, path, "embed", *names, optional=optional)
+    return BlockNetwork(tensors.pop("embed").values), tensors
+
+
+def load_network(spark: SparkSession, path: str) -> Network:
+    """The network in an ``.onnx`` file or in a saved model."""
+    if path.endswith(".onnx"):
+        return OnnxNetwork(storage.read_bytes(spark, path, MAX_MODEL_BYTES))
+    return load_model(spark, path)[0]
+
+
+def save_model(
+    spark: SparkSession, path: str, network: Network, tensors: Mapping[str, Tensor]
+) -> str:
+    """Export tensors together with the network whose embeddings they take; give the folder."""
+    if isinstance(network, BlockNetwork):
+        tensors = {"embed": Tensor(network.layer), **tensors}
+    with storage.new_version(spark, path) as folder:
+        # The version is finished only once the network is there too.
+        writer = weights_frame(spark, tensors).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        if isinstance(network, OnnxNetwork):
+            storage.write_bytes(spark, f"{folder}/{_ONNX_FILE}", network.graph)
+    return folder
+
+
 def embed_pictures(pictures: DataFrame, network: Network) -> DataFrame:
     """Replace each picture by its ``embedding``, or by a ``defect``."""
     return map_pictures(pictures, lambda pixels: (network(pixels),), "embedding array<double>")
@@ -53,9 +127,9 @@ class PictureClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> PictureClassifier:
-        """The tensors ``embed`` and ``head`` of a saved model."""
-        embed, head = load_weights(spark, model_path, "embed", "head").values()
-        return cls(BlockNetwork(embed.values), head)
+        """The network and the tensor ``head`` of a saved model."""
+        network, tensors = load_model(spark, model_path, "head")
+        return cls(network, tensors["head"])
 
     def classify(self, pictures: DataFrame) -> DataFrame:
         """Replace each picture by the head's ``logits`` and what they mean, or by a ``defect``."""

@@ -39,8 +39,17 @@ def extract_keypoints(pictures: DataFrame) -> DataFrame:
     Every keypoint is kept. A picture without any, or with a ``defect``, gives one row whose
     keypoint columns are null, so that later stages still know of it.
     """
-    found = map_pictures(pictures, _find_keypoints, "places array<float>, values array<smallint>")
-    kept = [name for name in found.columns if name not in ("places", "values")]
+    listed = list_keypoints(pictures).drop("height", "width")
+    return listed.select("*", F.inline_outer("keypoints")).drop("keypoints")
+
+
+def list_keypoints(pictures: DataFrame) -> DataFrame:
+    """Replace each picture by its ``height``, ``width`` and array of ``keypoints``."""
+    found = map_pictures(
+        pictures,
+        lambda pixels: (*pixels.shape[:2], *_find_keypoints(pixels)),
+        "height int, width int, places array<float>, values array<smallint>",
+    )
 
     def keypoint(_: Column, number: Column) -> Column:
         place = (
@@ -52,7 +61,7 @@ def extract_keypoints(pictures: DataFrame) -> DataFrame:
         return F.struct(kp_no, *place, descriptor.alias("descriptor"))
 
     slots = F.array_repeat(F.lit(0), (F.size("places") / 4).cast("int"))
-    return found.select(*kept, F.inline_outer(F.transform(slots, keypoint)))
+    return found.withColumn("keypoints", F.transform(slots, keypoint)).drop("places", "values")
 
 
 def _find_keypoints(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

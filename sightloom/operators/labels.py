@@ -39,6 +39,14 @@ def label_list(df: DataFrame) -> list:
     return sorted(distinct["label"].to_pylist())
 
 
+def class_list(examples: DataFrame) -> list:
+    """The ``label_list`` of training rows, of which there must be some."""
+    labels = label_list(examples)
+    if not labels:
+        raise ValueError("there are no training rows")
+    return labels
+
+
 def label_array(labels: Sequence) -> Column:
     """A list of text or whole-number labels as an array literal."""
     kind = "bigint" if any(isinstance(label, int) for label in labels) else "string"

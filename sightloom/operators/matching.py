@@ -15,9 +15,7 @@ from sightloom.operators.centres import CentreIndex, squared_distances
 from sightloom.operators.grouping import gather
 from sightloom.operators.joins import collect_small
 from sightloom.session import task_count
-
-FRAME = ("video_id", "frame_no")
-KEYPOINT = (*FRAME, "kp_no")
+from sightloom.sources.frames import FRAME, KEYPOINT
 
 # A match is distinct if its distance is below 0.8 times the runner-up's: 64 to 100 when squared.
 _RATIO = (64, 100)

@@ -90,13 +90,17 @@ def shuffle_and_shard(
     return numbered.select(*df.columns, seq_no.alias("seq_no"), shard.cast("int").alias("shard"))
 
 
-def padded_batches(df: DataFrame, order_by: Sequence[str], batch_size: int) -> DataFrame:
-    """Cut ``token_ids`` into batches of inputs, targets and masks, padded to the longest row."""
-    numbered = with_position(df.select(*order_by, "token_ids"), order_by)
-    batched = numbered.withColumn("batch_id", F.expr(f"position div {batch_size}"))
+def with_batch_id(df: DataFrame, order_by: Sequence[str], batch_size: int) -> DataFrame:
+    """Add ``batch_id``, from 0, for consecutive rows. Only the last batch can be smaller."""
+    numbered = with_position(df, order_by)
+    return numbered.withColumn("batch_id", F.expr(f"position div {batch_size}")).drop("position")
+
+
+def padded_batches(batched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn ``token_ids`` into inputs, targets and masks, padded to each batch's longest row."""
     longest = F.max(F.size("token_ids") - 1).over(Window.partitionBy("batch_id"))
     padded = (
         pad_with_zeros(values, F.col("longest")).alias(name)
         for name, values in shift_sequence("token_ids").items()
     )
-    return batched.withColumn("longest", longest).select(*order_by, "batch_id", *padded)
+    return batched.withColumn("longest", longest).select(*keys, "batch_id", *padded)

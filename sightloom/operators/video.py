@@ -14,12 +14,16 @@ from sightloom.operators.consensus import Agreement, fit_maps
 from sightloom.operators.grouping import crowded_groups
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.keypoints import is_usable
-from sightloom.operators.matching import FRAME, Template, match_frames, match_templates
+from sightloom.operators.matching import Template, match_frames, match_templates
 from sightloom.operators.ordering import top_n, with_position, with_previous
 from sightloom.session import concurrently, pin
+from sightloom.sources.frames import FRAME
 
 DETECTION = (*FRAME, "template_id")
 
+# A frame is a key frame below this share of the most matches that any pair of its video has.
+KEY_FRAME_RATIO = 0.01
+
 # How closely matches must agree: an affine map between frames, a homography onto a template.
 FRAME_MOTION = Agreement(perspective=False, tolerance=5.0, min_inliers=4, min_percent=50)
 TEMPLATE_FIT = Agreement(
@@ -61,7 +65,7 @@ def frame_motion(
     return pairs.join(fits, list(FRAME), "left").fillna({"matches": 0, "inliers": 0})
 
 
-def key_frames(motion: DataFrame, threshold: float = 0.01) -> DataFrame:
+def key_frames(motion: DataFrame, threshold: float = KEY_FRAME_RATIO) -> DataFrame:
     """The first pair of each video, and those into which few keypoints carry over.
 
     A pair's ``ratio`` is its ``inliers`` over the most of any pair in its video, or 0 if that is 0.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.functions.text import UNKNOWN_WORD, sentence
-from sightloom.operators.sampling import padded_batches
+from sightloom.operators.sampling import padded_batches, with_batch_id
 from sightloom.operators.vocabulary import Vocabulary
-from sightloom.plans.captions.dataset import CAPTION, tokenised_captions
+from sightloom.plans.captions.dataset import CAPTION, raw_captions, tokenised_captions, with_tokens
 from sightloom.sources.tables import load, spread
 
 BATCH_SIZE = 32
@@ -37,8 +37,29 @@ def caption_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def caption_padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded captions in batches of 32, as zero-padded inputs, targets and masks."""
-    encoded = _model_vocabulary(spark, data_dir).encode(_captions(spark, data_dir), CAPTION)
-    return padded_batches(encoded, CAPTION, BATCH_SIZE)
+    encoded = _model_vocabulary(spark, data_dir).encode(_batches(spark, data_dir), CAPTION)
+    return padded_batches(encoded, CAPTION)
+
+
+def caption_batch_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's shortest, longest and mean caption length, which show what padding costs."""
+    length = F.col("length")
+    return (
+        _batches(spark, data_dir)
+        .withColumn("length", F.size("tokens"))
+        .groupBy("batch_id")
+        .agg(
+            F.count("*").alias("n_captions"),
+            F.min(length).alias("min_length"),
+            F.max(length).alias("max_length"),
+            F.avg(length).alias("mean_length"),
+        )
+    )
+
+
+def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    captions = raw_captions(load(spark, data_dir, "caption_entries")).select(*CAPTION, "raw")
+    return with_tokens(with_batch_id(captions, CAPTION, BATCH_SIZE))
 
 
 def _captions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,13 @@ SELECT entry_id, caption_no, batch_id,
     list_transform(places, lambda i: (i < len(ids))::INT) AS mask
 FROM sized
 """
+
+CAPTION_BATCH_LENGTHS = f"""
+SELECT batch_id, count(*) AS n_captions, min(len(tokens))::INT AS min_length,
+    max(len(tokens))::INT AS max_length, avg(len(tokens)) AS mean_length
+FROM (
+    SELECT *, (row_number() OVER (ORDER BY entry_id, caption_no) - 1) // 32 AS batch_id
+    FROM {TOKENISED_CAPTIONS}
+)
+GROUP BY batch_id
+"""

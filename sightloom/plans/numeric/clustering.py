@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightloom.functions.common import constant
 from sightloom.functions.numeric_lines import LineLayout
+from sightloom.operators.arrow import small_frame
 from sightloom.operators.centres import assign_nearest
 from sightloom.operators.kmeans import fit_kmeans
 from sightloom.session import pin, scratch_dir
@@ -26,6 +27,9 @@ def cluster_points(
 ) -> DataFrame:
     """Cluster points, save the centres, and assign every point with the reloaded model."""
     points = read_points(spark, input_path, "points", model_path, LineLayout(width)).drop("label")
+    if points.isEmpty():
+        schema = "file_path string, line_no long, cluster int, center array<double>, sq_dist double"
+        return small_frame(spark, [], schema)
     fitted = fit_kmeans(points, "features", k, iterations)
     save_weights(spark, f"{model_path}/model", {"centres": Tensor(fitted)})
 

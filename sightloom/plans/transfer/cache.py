@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.functions.numeric_lines import LineLayout, vector_line
-from sightloom.operators.embedding import BlockNetwork, embed_pictures
+from sightloom.operators.embedding import Network, embed_pictures, load_network
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.labels import class_photos
 from sightloom.operators.pictures import set_aside_defects
@@ -34,7 +34,7 @@ def cached_vectors(cache: DataFrame, width: int, version: str = MODEL_VERSION) -
 
 def refresh(
     photos: DataFrame,
-    network: BlockNetwork,
+    network: Network,
     cache_path: str,
     output_path: str,
     version: str = MODEL_VERSION,
@@ -47,7 +47,7 @@ def refresh(
     spark, copy = photos.sparkSession, cache_table(output_path)
     if not copy.exists(spark) and storage.exists(spark, cache_path):
         copy.upsert(read_table(spark, cache_path, "feature_cache"))
-    entries = cached_vectors(copy.read(spark), len(network.layer), version)
+    entries = cached_vectors(copy.read(spark), network.width, version)
     entries = entries.withColumn("status", F.nvl2("vector", F.lit("kept"), F.lit("replaced")))
     known = photos.select("file_path").join(entries, "file_path", "left")
     known = pin(known.fillna({"status": "added"}).select("file_path", "status", "vector"))
@@ -63,11 +63,16 @@ def refresh(
 
 
 def refresh_cache(
-    spark: SparkSession, pictures_path: str, cache_path: str, model_path: str, output_path: str
+    spark: SparkSession,
+    pictures_path: str,
+    cache_path: str,
+    model_path: str,
+    output_path: str,
+    model_version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Bring a copy of the embedding cache up to date for all class photos."""
     photos = class_photos(read_pictures(spark, pictures_path))
-    return refresh(photos, BlockNetwork.load(spark, model_path), cache_path, output_path)
+    return refresh(photos, load_network(spark, model_path), cache_path, output_path, model_version)
 
 
 def feature_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

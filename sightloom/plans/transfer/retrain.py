@@ -11,20 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from sightloom.operators.arrow import small_frame
 from sightloom.operators.augment import Distortion, distort
 from sightloom.operators.descent import PlainDescent
-from sightloom.operators.embedding import BlockNetwork, embed_pictures
+from sightloom.operators.embedding import Network, embed_pictures, load_network, save_model
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.labels import class_photos, label_list, training_labels, with_stable_split
 from sightloom.operators.metrics import is_correct, report_classification
 from sightloom.operators.pictures import decodable, map_pictures, set_aside_defects
 from sightloom.operators.sampling import balanced_batches
 from sightloom.operators.softmax import fit_softmax, learning_curve, with_scores
-from sightloom.plans.transfer.cache import cached_vectors, refresh
+from sightloom.plans.transfer.cache import MODEL_VERSION, cached_vectors, refresh
 from sightloom.session import concurrently, pin, scratch_dir, task_count
 from sightloom.sources import storage
 from sightloom.sources.pictures import read_pictures
 from sightloom.sources.tables import load, table_paths
 from sightloom.sources.text_files import write_labels
-from sightloom.sources.weights import Tensor, save_weights
+from sightloom.sources.weights import Tensor
 
 CACHED_WIDTH = 64
 
@@ -60,15 +60,16 @@ def retrain(
     model_path: str,
     output_path: str,
     settings: RetrainSettings = RetrainSettings(),
+    model_version: str = MODEL_VERSION,
 ) -> DataFrame:
     """Retrain on cached embeddings, with all labels weighing the same; then test and export."""
-    network = BlockNetwork.load(spark, model_path)
+    network = load_network(spark, model_path)
     files = class_photos(read_pictures(spark, pictures_path))
-    vectors = refresh(files, network, cache_path, output_path)
+    vectors = refresh(files, network, cache_path, output_path, model_version)
     photos = settings.split(class_photos(vectors)).withColumnRenamed("vector", "features")
     labels = training_labels(photos)
     training = photos.filter("split = 'training'")
-    layers = settings.fit(training, ["file_path"], labels, len(network.layer), balanced=True)
+    layers = settings.fit(training, ["file_path"], labels, network.width, balanced=True)
     return _test_and_export(photos, network, labels, layers, output_path)
 
 
@@ -87,7 +88,7 @@ def retrain_distorted(
     No draw depends on the weights, so the batches of all steps are distorted and embedded in one
     parallel stage before the descent starts.
     """
-    network = BlockNetwork.load(spark, model_path)
+    network = load_network(spark, model_path)
     files = settings.split(class_photos(read_pictures(spark, pictures_path)))
     photos = set_aside_defects(embed_pictures(files, network), output_path)
     photos = photos.withColumnRenamed("embedding", "features")
@@ -105,13 +106,13 @@ def retrain_distorted(
         ["draw"],
     )
     batches = pin(decodable(embedded).drop("draw"))
-    layers = settings.fit(batches, slot, labels, len(network.layer), balanced=False)
+    layers = settings.fit(batches, slot, labels, network.width, balanced=False)
     return _test_and_export(photos, network, labels, layers, output_path)
 
 
 def _test_and_export(
     photos: DataFrame,
-    network: BlockNetwork,
+    network: Network,
     labels: list[str],
     layers: Mapping[int, np.ndarray],
     output_path: str,
@@ -120,12 +121,11 @@ def _test_and_export(
     tested = with_scores(photos.filter("split = 'testing'"), head)
     tested = tested.withColumn("correct", is_correct())
     tested = pin(tested.select("file_path", "label", "prediction", "probability", "correct"))
-    model = {"embed": Tensor(network.layer), "head": head}
     concurrently(
         spark,
         lambda: report_classification(tested, output_path),
         lambda: storage.write_table(learning_curve(photos, labels, layers), f"{output_path}/curve"),
-        lambda: save_weights(spark, f"{output_path}/model", model),
+        lambda: save_model(spark, f"{output_path}/model", network, {"head": head}),
         lambda: write_labels(spark, f"{output_path}/labels", labels),
     )
     return tested

@@ -12,36 +12,26 @@ from sightloom.functions.vectors import is_finite
 from sightloom.operators import video
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.keypoints import extract_keypoints, quarantine_unusable
-from sightloom.operators.matching import FRAME, KEYPOINT
 from sightloom.operators.ordering import top_n, with_position
 from sightloom.operators.pictures import measure_pictures, set_aside_defects
-from sightloom.session import concurrently, pin, scratch_dir, task_count
+from sightloom.session import concurrently, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.files import scan_files, write_files
+from sightloom.sources.files import write_files
+from sightloom.sources.frames import FRAME, KEYPOINT, read_stills
 from sightloom.sources.tables import read_table, table_path, table_paths
 
-_FRAME_FILE = r"\A(-?[0-9]+)/[^/0-9-]*(-?[0-9]+)\.[A-Za-z]+\z"
-
-
-def read_frame_files(spark: SparkSession, root: str) -> DataFrame:
-    """``video_id, frame_no, content`` of the files ``<video id>/<name><frame number>.<ext>``."""
-    files = scan_files(spark, root, F.col("file_path").rlike(_FRAME_FILE))
-    numbers = (
-        F.regexp_extract("file_path", _FRAME_FILE, group).cast("bigint").alias(name)
-        for group, name in enumerate(FRAME, 1)
-    )
-    return files.select(*numbers, "content")
+# The standard table's stills are thumbnails, in which the usual five pixels let chance matches in.
+_STILL_TOLERANCE = 2.0
 
 
 def export_frames(spark: SparkSession, frames_path: str, output_path: str) -> DataFrame:
     """Write each video's frames as numbered files, and read them back as a timed sequence."""
     frames = read_table(spark, frames_path, "video_frames")
-    stills = _distinct_stills(frames)
     name = F.format_string("%d/frame%d.png", *FRAME).alias("file_path")
-    write_files(stills.select(name, "content"), f"{output_path}/frames")
+    write_files(read_stills(spark, frames_path).select(name, "content"), f"{output_path}/frames")
 
     figures = ("height", "width", "mean_grey")
-    measured = measure_pictures(read_frame_files(spark, f"{output_path}/frames"), *figures)
+    measured = measure_pictures(read_stills(spark, f"{output_path}/frames"), *figures)
     timed = frames.select(*FRAME, "fps").distinct().join(measured, list(FRAME), "left")
     no_file = F.when(F.isnull("height"), "no content")
     timed = timed.withColumn("defect", F.coalesce("defect", no_file))
@@ -52,29 +42,47 @@ def export_frames(spark: SparkSession, frames_path: str, output_path: str) -> Da
     return numbered.select(*FRAME, "seq_no", ts_ms, *figures)
 
 
+def detect_frame_keypoints(spark: SparkSession, frames_path: str, output_path: str) -> DataFrame:
+    """Write the keypoint table that the other video jobs read, from the frames' pixels."""
+    found = _detect(read_stills(spark, frames_path), output_path).dropna(subset=["kp_no"])
+    keypoints = found.select(*KEYPOINT, "x", "y", "descriptor")
+    return storage.write_table(keypoints, f"{output_path}/keypoints")
+
+
 def extract_key_frames(
-    spark: SparkSession, frames_path: str, keypoints_path: str, output_path: str
+    spark: SparkSession,
+    frames_path: str,
+    keypoints_path: str,
+    output_path: str,
+    threshold: float = video.KEY_FRAME_RATIO,
 ) -> DataFrame:
     """Find the key frames from supplied keypoints, and write their stills to a folder per video."""
     frames, keypoints = _read_videos(spark, frames_path, keypoints_path)
-    return concurrently(
+    chosen, _ = concurrently(
         spark,
-        lambda: _write_key_frames(frames, video.frame_motion(frames, keypoints), output_path),
+        lambda: video.key_frames(video.frame_motion(frames, keypoints), threshold),
         lambda: quarantine_unusable(keypoints, output_path),
-    )[0]
+    )
+    _write_key_frames(frames, chosen, output_path)
+    return chosen
 
 
 def extract_key_frames_from_pixels(
-    spark: SparkSession, frames_path: str, output_path: str, tolerance: float = 5.0
+    spark: SparkSession,
+    frames_path: str,
+    output_path: str,
+    threshold: float = video.KEY_FRAME_RATIO,
+    tolerance: float = video.FRAME_MOTION.tolerance,
 ) -> DataFrame:
     """Find and write the key frames, detecting the keypoints in the stills themselves.
 
     A frame whose still cannot be decoded is set aside, so that it does not pass for a cut.
     """
-    frames = read_table(spark, frames_path, "video_frames")
-    keypoints = set_aside_defects(extract_keypoints(_distinct_stills(frames)), output_path, FRAME)
-    rule = replace(video.FRAME_MOTION, tolerance=tolerance)
-    return _write_key_frames(frames, video.frame_motion(keypoints, keypoints, rule), output_path)
+    stills = read_stills(spark, frames_path)
+    keypoints, rule = _detect(stills, output_path), replace(video.FRAME_MOTION, tolerance=tolerance)
+    chosen = video.key_frames(video.frame_motion(keypoints, keypoints, rule), threshold)
+    _write_key_frames(stills, chosen, output_path)
+    return chosen
 
 
 def annotate_key_frames(
@@ -111,7 +119,13 @@ def key_frame_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_frames_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's key frames, found from the stills alone, with their share of matches."""
     frames, output_path = table_path(data_dir, "video_frames"), scratch_dir(spark, "key-frames")
-    return extract_key_frames_from_pixels(spark, frames, output_path)
+    return extract_key_frames_from_pixels(spark, frames, output_path, tolerance=_STILL_TOLERANCE)
+
+
+def frame_keypoint_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keypoints of every video frame's still, in the layout of the keypoint table."""
+    frames = table_path(data_dir, "video_frames")
+    return detect_frame_keypoints(spark, frames, scratch_dir(spark, "frame-keypoints"))
 
 
 def key_frame_annotation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,17 +157,14 @@ def _read_videos(
     return frames, read_table(spark, keypoints_path, "frame_keypoints")
 
 
-def _distinct_stills(frames: DataFrame) -> DataFrame:
-    stills = frames.select(*FRAME, "content").distinct()
-    return stills.repartition(task_count(frames.sparkSession), *FRAME)
+def _detect(stills: DataFrame, output_path: str) -> DataFrame:
+    return set_aside_defects(extract_keypoints(stills), output_path, FRAME)
 
 
-def _write_key_frames(frames: DataFrame, motion: DataFrame, output_path: str) -> DataFrame:
-    chosen = pin(video.key_frames(motion))
+def _write_key_frames(frames: DataFrame, chosen: DataFrame, output_path: str) -> None:
     name = F.format_string("%d/%d_%s.png", "video_id", "pair_no", "ratio").alias("file_path")
     stills = lookup_join(frames.select(*FRAME, "content"), chosen, FRAME).select(name, "content")
     write_files(stills.distinct(), f"{output_path}/key_frames")
-    return chosen
 
 
 def _annotations(spark: SparkSession, frames_path: str, keypoints_path: str) -> DataFrame:

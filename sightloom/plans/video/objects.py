@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from sightloom.functions.numeric_lines import LineLayout, labelled_line
 from sightloom.operators.classifiers import fit_tree
-from sightloom.operators.keypoints import DESCRIPTOR_WIDTH, is_usable, quarantine_unusable
-from sightloom.operators.matching import KEYPOINT, collect_templates, match_templates
+from sightloom.operators.keypoints import (
+    DESCRIPTOR_WIDTH,
+    is_usable,
+    list_keypoints,
+    quarantine_unusable,
+)
+from sightloom.operators.matching import collect_templates, match_templates
 from sightloom.operators.metrics import report_classification, vote
+from sightloom.operators.ordering import with_position
+from sightloom.operators.pictures import set_aside_defects
 from sightloom.operators.video import (
     DETECTION,
     first_detections,
@@ -18,6 +25,8 @@ from sightloom.operators.video import (
 )
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
+from sightloom.sources.frames import KEYPOINT
+from sightloom.sources.pictures import read_pictures
 from sightloom.sources.tables import load, read_table, table_paths
 from sightloom.sources.text_files import well_formed
 
@@ -26,6 +35,20 @@ HARVESTED_FRAMES = 11
 _HARVEST_LAYOUT = LineLayout(DESCRIPTOR_WIDTH, label="-?[0-9]+")
 
 
+def build_templates(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:
+    """Write a template table from one picture per object, numbered in the order of their paths."""
+    described = set_aside_defects(list_keypoints(read_pictures(spark, pictures_path)), output_path)
+    keypoints = F.transform("keypoints", lambda point: point.dropFields("kp_no", "scale", "angle"))
+    templates = with_position(described, ["file_path"], name="template_id").select(
+        "template_id",
+        F.col("file_path").alias("object_name"),
+        "width",
+        "height",
+        keypoints.alias("keypoints"),
+    )
+    return storage.write_table(templates, f"{output_path}/templates")
+
+
 def harvest_descriptors(
     spark: SparkSession,
     keypoints_path: str,

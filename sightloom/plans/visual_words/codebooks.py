@@ -13,9 +13,9 @@ from sightloom.operators.arrow import small_frame
 from sightloom.operators.centres import assign_nearest, bag_of_words
 from sightloom.operators.keypoints import is_usable
 from sightloom.operators.kmeans import fit_kmeans, refine_centres
-from sightloom.operators.matching import FRAME, KEYPOINT
 from sightloom.session import pin, scratch_dir
 from sightloom.sources import storage
+from sightloom.sources.frames import FRAME, KEYPOINT
 from sightloom.sources.tables import load, read_table, table_path
 from sightloom.sources.weights import Tensor, load_weights, save_weights, weights_frame
 
@@ -44,6 +44,8 @@ def train_codebook(
 ) -> DataFrame:
     """Learn visual words from all usable keypoints, and report each word's size and cost."""
     keypoints = pin(_descriptors(spark, keypoints_path).distinct())
+    if keypoints.isEmpty():
+        return small_frame(spark, [], "cluster int, center array<double>, n bigint, cost double")
     centres = learn_codebook(spark, lambda: keypoints, words, model_path)
     usage = (
         assign_nearest(keypoints.select("descriptor"), "descriptor", centres)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,11 +11,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from sightloom.sources import storage
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -100,11 +97,12 @@ def ship_package(spark: SparkSession) -> None:
         # A package that is no folder was loaded from an archive given with --py-files.
         if application in _shipped_to or not package.is_dir():
             return
-        packed = io.BytesIO()
-        with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark serves added files to executors itself, for as long as the application runs.
+        name = f"{package.name}-{uuid.uuid4().hex}.zip"
+        target = Path(SparkFiles.getRootDirectory(), "packages", name)
+        target.parent.mkdir(parents=True, exist_ok=True)
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
             for source in sorted(package.rglob("*.py")):
                 archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-        target = f"{scratch_dir(spark, package.name)}.zip"
-        storage.write_bytes(spark, target, packed.getvalue())
-        spark.sparkContext.addPyFile(storage.qualify(spark, target))
+        spark.sparkContext.addPyFile(target.as_uri())
         _shipped_to.add(application)

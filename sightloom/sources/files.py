@@ -44,7 +44,7 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     def write(batch: pa.RecordBatch) -> Iterator[Sequence]:
         file_system, base = _connect(target)
         names = batch["file_path"].to_pylist()
-        for folder in {posixpath.dirname(f"{base}/{name}") for name in names} | {base + suffix}:
+        for folder in {posixpath.dirname(f"{base}/{name}") for name in names}:
             file_system.create_dir(folder)
         for name, content in zip(names, batch["content"]):
             draft = f"{base}{suffix}/{uuid.uuid4().hex}"
@@ -56,6 +56,8 @@ def write_files(files: DataFrame, root: str) -> DataFrame:
     refusal = F.raise_error(F.concat(F.lit("path leaves the output folder: "), "file_path"))
     checked = F.when(is_confined("file_path"), F.col("file_path")).otherwise(refusal)
     rows = files.filter(F.col("content").isNotNull()).select(checked.alias("file_path"), "content")
+    storage.make_folder(spark, target)
+    storage.make_folder(spark, target + suffix)
     try:
         return pin(map_batches(rows, write, "file_path string, n_bytes bigint"))
     finally:

@@ -52,6 +52,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
         yield status.getPath().toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file; it must not exist yet."""
     file_system, location = _locate(spark, path)
@@ -62,9 +68,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of one small file."""
+def read_bytes(spark: SparkSession, path: str, limit: int = 64 << 20) -> bytes:
+    """The content of one file of at most ``limit`` bytes."""
     file_system, location = _locate(spark, path)
+    if file_system.getFileStatus(location).getLen() > limit:
+        raise ValueError(f"{path} is larger than {limit} bytes")
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -9,7 +9,8 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Callable
-from itertools import groupby, pairwise
+from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 
@@ -144,23 +145,22 @@ def beam_search(
     max_length: int = 20,
     power: float = 0,
 ) -> list[tuple[list[int], float, float]]:
-    """The ids, log probability and score of each caption, best first."""
+    """The ids, log probability and score of each caption, best first. Ties are exact."""
 
     def best(pool: list) -> list:
         return sorted(pool, key=lambda caption: (-caption[2], -caption[3], caption[0]))[:size]
 
-    partial, complete = [([start], 0.0, 0.0, 0.0)], []
+    partial, complete = [([start], 0.0, 0.0, 0.0, Fraction(1))], []
     for _ in range(max_length - 1):
         longer = []
-        for ids, logprob, _, _ in partial:
+        for ids, before, _, _, chance in partial:
             options = sorted(next_words(ids[-1]).items(), key=lambda item: (-item[1], item[0]))
-            gains = [math.log(next_words(before)[after]) for before, after in pairwise(ids)]
-            for word, p in options[:size]:
-                total = math.fsum([*gains, math.log(max(p, 1e-300))])
-                if p >= 1e-12 and word == end:
-                    complete.append(([*ids, word], total, total / (len(ids) + 1) ** power, logprob))
-                elif p >= 1e-12:
-                    longer.append(([*ids, word], total, total, logprob))
+            for word, p in (option for option in options[:size] if option[1] >= 1e-12):
+                product = chance * Fraction(p)
+                logprob = math.log(product)
+                score = logprob / (len(ids) + 1) ** power if word == end else logprob
+                pool = complete if word == end else longer
+                pool.append(([*ids, word], logprob, score, before, product))
         partial, complete = best(longer), best(complete)
     return [caption[:3] for caption in complete or partial]
 

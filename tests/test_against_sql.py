@@ -36,6 +36,7 @@ WITH_LOOKUPS = [
 OTHERS = [
     (dataset.caption_length_stats, captions_sql, "split"),
     (dataset.caption_vocabulary, captions_sql, "word"),
+    (encoding.caption_batch_lengths, captions_sql, "batch_id"),
     (encoding.caption_padded_batches, captions_sql, "entry_id caption_no"),
     (language.request_parameters, chat_sql, "request_id param_name"),
     (replies.gallery_reply_job, chat_sql, "request_id"),

@@ -113,6 +113,41 @@ def test_retraining_on_distorted_photos_is_accurate(spark, tables):
     assert share(row["correct"] for row in outcomes.values()) >= 0.4
 
 
+def channel_means_onnx():
+    """An ONNX model, encoded by hand, that averages each channel of a 3 x 8 x 6 input."""
+
+    def message(*fields):
+        def encode(number, value):
+            if isinstance(value, int):
+                return bytes([number << 3, value])
+            return bytes([number << 3 | 2, len(value)]) + value
+
+        return b"".join(encode(*field) for field in fields)
+
+    def port(name, *sides):
+        shape = message(*((1, message((1, side))) for side in sides))
+        return message((1, name), (2, message((1, message((1, 1), (2, shape))))))
+
+    node = message((1, b"x"), (2, b"y"), (4, b"GlobalAveragePool"))
+    ports = (11, port(b"x", 1, 3, 8, 6)), (12, port(b"y", 1, 3, 1, 1))
+    return message((1, 8), (7, message((1, node), (2, b"g"), *ports)), (8, message((2, 13))))
+
+
+def test_retraining_on_an_onnx_network_without_a_cache(spark, tables, tmp_path):
+    (tmp_path / "net.onnx").write_bytes(channel_means_onnx())
+    files, output = tables.path("image_files"), str(tmp_path / "out")
+    inputs = files, str(tmp_path / "no cache"), str(tmp_path / "net.onnx"), output
+    outcomes = rows(retrain.retrain(spark, *inputs, retrain.RetrainSettings(steps=3), "means"))
+    entries = keyed(rows(cache.cache_table(output).read(spark)), "file_path")
+    for path in tables.photos():
+        means = brute_force.resize(tables.pictures[path], 8, 6).mean(axis=(0, 1)) / 127.5 - 1
+        assert brute_force.numbers(entries[path]["line"], ",", 3) == pytest.approx(means, abs=1e-5)
+
+    ranked = labelling.label_pictures(spark, files, f"{output}/model", output)
+    best = keyed(rows(ranked.filter("rank_no = 1")), "file_path")
+    assert outcomes and all(best[r["file_path"]]["label"] == r["prediction"] for r in outcomes)
+
+
 def test_retraining_needs_two_labels(spark, tables, tmp_path):
     files = [row for row in tables.rows("image_files") if "/ring_aster/" in row["file_path"]]
     one_label = tables.replace(tmp_path, image_files=files)

@@ -9,7 +9,8 @@ import pytest
 
 from sightloom.operators.arrow import small_frame
 from sightloom.operators.consensus import fit_maps
-from sightloom.operators.video import FRAME_MOTION, TEMPLATE_FIT, key_frames
+from sightloom.operators.matching import collect_templates
+from sightloom.operators.video import FRAME_MOTION, TEMPLATE_FIT, key_frames, locate_templates
 from sightloom.plans.photos.sql import PICTURE_TAGS
 from sightloom.plans.video import frames, objects
 from sightloom.plans.video.sql import ADJACENT_FRAME_MATCHES, USABLE_KEYPOINTS
@@ -253,6 +254,22 @@ def test_a_planted_map_is_found_in_groups_of_any_size(spark, rule):
     assert np.allclose(found / found[-1], planted.ravel(), atol=1e-5)
 
 
+def test_an_object_is_found_from_pictures_of_it_and_frame_files(spark, tmp_path):
+    random = np.random.default_rng(8)
+    thing, scene = (brute_force.resize(random.random((n, n, 1)), 5 * n, 5 * n) for n in (14, 30))
+    shown = scene.copy()
+    shown[24:94, 40:110] = thing
+    for name, image in {"things/a": thing, "videos/7/f1": scene, "videos/7/f2": shown}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"{name}.png").write_bytes(brute_force.encode((image * 255).astype(np.uint8)))
+    templates = objects.build_templates(spark, f"{tmp_path}/things", f"{tmp_path}/out")
+    keypoints = frames.detect_frame_keypoints(spark, f"{tmp_path}/videos", f"{tmp_path}/out")
+    (found,) = rows(locate_templates(keypoints, collect_templates(templates)))
+    assert itemgetter(*DETECTION)(found) == (7, 2, 0)
+    assert found["corners_x"] == pytest.approx([40, 110, 110, 40], abs=1)
+    assert found["corners_y"] == pytest.approx([24, 24, 94, 94], abs=1)
+
+
 def test_approximate_template_matches(spark, tables, template_matches):
     result = objects.template_matches_approx(spark, tables.dir)
     exact = set(map(itemgetter(*result.columns), template_matches))
