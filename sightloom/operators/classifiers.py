@@ -1,6 +1,7 @@
 """Decision trees, random forests and naive Bayes from ``pyspark.ml``, with named labels.
 
-Training rows have ``label`` and the numeric array ``features``.
+Training rows have ``label`` and the numeric array ``features``. Tree learners sample rows by their
+position, so rows with unique ``keys`` are first laid out by those, which makes the fit repeatable.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.ml import Model
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 from sightloom.functions.vectors import argmax
 from sightloom.operators.arrow import small_frame
 from sightloom.operators.labels import class_list, decode_label, encode_label
-from sightloom.operators.metrics import accuracy_report, confusion_cells, confusion_grid
+from sightloom.operators.metrics import confusion_counts, confusion_grid, is_correct
 from sightloom.operators.sampling import random_split
 from sightloom.session import concurrently, pin, task_count
 from sightloom.sources import storage
@@ -39,6 +41,7 @@ _MODEL_TYPES = {
     kind.__name__: kind
     for kind in (DecisionTreeClassificationModel, RandomForestClassificationModel, NaiveBayesModel)
 }
+_SETTING = ("impurity", "max_depth")
 _MIN_TASK_ROWS = 1000
 
 
@@ -96,7 +99,7 @@ class TunedTree(NamedTuple):
 
 def fit_tree(
     examples: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[str] = (),
     impurity: str = "gini",
     max_depth: int = 5,
     max_bins: int = 32,
@@ -138,37 +141,42 @@ def tune_tree(
     Trees grow greedily from the root, so a shallow tree is the top of a deeper one. Only the
     deepest tree of each impurity is fitted, and all trials are scored in one pass.
     """
-    spark, (impurities, depths) = examples.sparkSession, zip(*TREE_GRID)
     split = random_split(examples, {"train": 0.7, "test": 0.3}, keys, seed)
     rows, labels = _training_set(split, keys)
-    train = rows.filter("split = 'train'")
-    fits = {name: partial(_tree(name, max(depths), max_bins).fit, train) for name in impurities}
-    grown = dict(zip(fits, concurrently(spark, *fits.values())))
-    choices = F.array(*(choice_at_depth(grown[impurity], depth) for impurity, depth in TREE_GRID))
-    held_out = rows.filter("split = 'test'")
-    outcomes = pin(held_out.select("label", F.posexplode(choices).alias("trial", "choice")))
-    outcomes = outcomes.withColumn("prediction", decode_label("choice", labels))
-
-    reports = {row.trial: row for row in accuracy_report(outcomes, ["trial"]).collect()}
-    n, n_valid = rows.count(), reports[0].n if reports else 0
-    errors = [n_valid - reports[i].n_correct if reports else 0 for i in range(len(TREE_GRID))]
-    best = errors.index(min(errors))
-    trials = small_frame(
-        spark,
-        (
-            (*setting, n, n_valid, wrong, wrong / n_valid if n_valid else None, trial == best)
-            for trial, (setting, wrong) in enumerate(zip(TREE_GRID, errors))
-        ),
-        "impurity string, max_depth int, n bigint, n_valid bigint, errors bigint,"
-        " error_rate double, best boolean",
+    train, held_out = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    deepest = max(depth for _, depth in TREE_GRID)
+    fits = {name: partial(_tree(name, deepest, max_bins).fit, train) for name, _ in TREE_GRID}
+    trees = dict(zip(fits, concurrently(rows.sparkSession, *fits.values())))
+
+    def outcome(impurity: str, depth: int) -> Column:
+        prediction = decode_label(choice_at_depth(trees[impurity], depth), labels)
+        setting = F.lit(impurity).alias("impurity"), F.lit(depth).alias("max_depth")
+        return F.struct(*setting, prediction.alias("prediction"))
+
+    outcomes = held_out.select("label", F.inline(F.array(*starmap(outcome, TREE_GRID))))
+    counts = pin(confusion_counts(outcomes, _SETTING))
+    trials, best = _compare_trials(counts, rows.count())
+    winner = Classifier(_tree(*best, max_bins).fit(rows), labels)
+    return TunedTree(winner, trials, confusion_grid(counts, labels, _SETTING))
+
+
+def _compare_trials(counts: DataFrame, n: int) -> tuple[DataFrame, tuple[str, int]]:
+    """One row per setting from the trials' confusion counts, and the first best setting."""
+    wrong = F.when(is_correct(), 0).otherwise(F.col("n"))
+    totals = counts.groupBy(*_SETTING).agg(F.sum(wrong), F.sum("n"))
+    errors, n_valid = dict.fromkeys(TREE_GRID, 0), 0
+    for impurity, depth, n_wrong, n_valid in totals.collect():
+        errors[impurity, depth] = n_wrong
+    best = min(TREE_GRID, key=errors.get)
+    rows = (
+        (*setting, n, n_valid, n_wrong, n_wrong / n_valid if n_valid else None, setting == best)
+        for setting, n_wrong in errors.items()
     )
-    cells = confusion_cells(outcomes, ["trial"]).select(
-        decode_label("trial", impurities).alias("impurity"),
-        decode_label("trial", depths).cast("int").alias("max_depth"),
-        "cells",
+    schema = (
+        "impurity string, max_depth int, n bigint, n_valid bigint,"
+        " errors bigint, error_rate double, best boolean"
     )
-    winner = Classifier(_tree(*TREE_GRID[best], max_bins).fit(rows), labels)
-    return TunedTree(winner, trials, confusion_grid(cells, labels))
+    return small_frame(counts.sparkSession, rows, schema), best
 
 
 def choice_at_depth(tree: DecisionTreeClassificationModel, depth: int) -> Column:
@@ -207,7 +215,8 @@ def _encoded(examples: DataFrame) -> tuple[DataFrame, list]:
 
 
 def _training_set(examples: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list]:
-    """Tree learners sample rows by position, so the rows are first laid out by their keys."""
+    if not keys:
+        return _encoded(examples)
     tasks = min(task_count(examples.sparkSession), 1 + examples.count() // _MIN_TASK_ROWS)
     return _encoded(pin(examples.repartition(tasks, *keys).sortWithinPartitions(*keys)))
 

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from sightloom.operators.arrow import extend, list_bounds, map_batches, to_matrix
 from sightloom.operators.centres import CentreIndex, squared_distances
 from sightloom.operators.grouping import gather
-from sightloom.operators.joins import collect_small
-from sightloom.session import task_count
+from sightloom.operators.joins import collect_small, lookup_join, salted_join
+from sightloom.operators.ordering import top_n
+from sightloom.session import pin, task_count
 from sightloom.sources.frames import FRAME, KEYPOINT
 
+_PAIR = (*FRAME, "prev_frame_no")
+_PREV_FRAME = ("video_id", "prev_frame_no")
+
 # A match is distinct if its distance is below 0.8 times the runner-up's: 64 to 100 when squared.
 _RATIO = (64, 100)
 # Stands in for the squared distance to a runner-up that does not exist.
@@ -86,39 +90,52 @@ def match_frames(pairs: DataFrame, keypoints: DataFrame, crowded: DataFrame | No
     ``crowded`` frames are cut into pieces: each piece of the later frame meets each of the earlier
     one on its own, and their two best candidates are merged, so the result stays exact.
     """
+    pieces = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"], crowded).drop("n_pieces")
     # Spark takes an array for one element when it estimates sizes, so it must not broadcast these.
-    pieces = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"], crowded).hint("merge")
-    earlier = pieces.withColumnsRenamed(
-        {name: f"prev_{name}" for name in ("frame_no", "piece", "n_pieces", "members")}
+    later = pieces.hint("merge")
+    earlier = later.withColumnsRenamed(
+        {name: f"prev_{name}" for name in ("frame_no", "piece", "members")}
+    )
+    pairs = pairs.select(*_PAIR)
+    if crowded is None:
+        found = _two_best(pairs.join(earlier, [*_PREV_FRAME]).join(later, [*FRAME]))
+    else:
+        found = _merge_pieces(_two_best(_piece_pairs(pairs, later, earlier)))
+    first, second = F.col("sq_dist"), F.col("second_sq_dist")
+    return found.filter(_is_distinct(first, second) & (second < _NO_RUNNER_UP))
+
+
+def _piece_pairs(pairs: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pair up the pieces by number first, so that their arrays never meet under a frame's key."""
+    tasks = task_count(pairs.sparkSession)
+    piece, prev_piece = [*FRAME, "piece"], [*_PREV_FRAME, "prev_piece"]
+    numbers = lookup_join(later.select(*piece), pairs, FRAME).repartition(tasks)
+    numbers = pin(lookup_join(numbers, earlier.select(*prev_piece), _PREV_FRAME).repartition(tasks))
+    return salted_join(numbers, later, piece).join(
+        salted_join(numbers, earlier, prev_piece), numbers.columns
     )
-    tiles, any_split = pairs.select(*FRAME, "prev_frame_no"), crowded is not None
-    later_keys, earlier_keys = list(FRAME), ["video_id", "prev_frame_no"]
-    if any_split:
-        # Pair up the pieces by number first, so that their arrays are spread by piece as well.
-        tiles = tiles.join(pieces.select(*later_keys, "piece"), later_keys)
-        tiles = tiles.join(earlier.select(*earlier_keys, "prev_piece"), earlier_keys)
-        later_keys, earlier_keys = [*later_keys, "piece"], [*earlier_keys, "prev_piece"]
-    tiles = tiles.join(earlier, earlier_keys).join(pieces, later_keys)
-    if any_split:
-        tiles = tiles.repartition(task_count(pairs.sparkSession), *FRAME, "piece", "prev_piece")
-
-    pair = [*FRAME, "prev_frame_no"]
-    partner = ["sq_dist", "prev_kp_no", "prev_x", "prev_y"]
+
+
+def _two_best(tiles: DataFrame) -> DataFrame:
+    """For each of a row's ``members``, the nearest of its ``prev_members`` and the runner-up."""
     added = (
         "kp_no bigint, x float, y float,"
         " sq_dist bigint, prev_kp_no bigint, prev_x float, prev_y float, second_sq_dist bigint"
     )
-    searched = tiles.select(*pair, "members", "prev_members")
-    found = map_batches(searched, _search_tiles, extend(tiles, pair, added))
-    if any_split:
-        distances = F.flatten(F.collect_list(F.array("sq_dist", "second_sq_dist")))
-        merged = found.groupBy(*pair, "kp_no", "x", "y").agg(
-            F.min(F.struct(*partner)).alias("best"),
-            F.sort_array(distances)[1].alias("second_sq_dist"),
-        )
-        found = merged.select(*pair, "kp_no", "x", "y", "best.*", "second_sq_dist")
-    first, second = F.col("sq_dist"), F.col("second_sq_dist")
-    return found.filter(_is_distinct(first, second) & (second < _NO_RUNNER_UP))
+    searched = tiles.select(*_PAIR, "members", "prev_members")
+    return map_batches(searched, _search_tiles, extend(tiles, _PAIR, added))
+
+
+def _merge_pieces(found: DataFrame) -> DataFrame:
+    """A keypoint's two nearest neighbours lie in the two pieces that came closest to it."""
+    keypoint, partner = [*_PAIR, "kp_no", "x", "y"], ["sq_dist", "prev_kp_no", "prev_x", "prev_y"]
+    distances = F.sort_array(F.flatten(F.collect_list(F.array("sq_dist", "second_sq_dist"))))
+    return (
+        top_n(found, 2, partner, keypoint)
+        .groupBy(*keypoint)
+        .agg(F.min(F.struct(*partner)).alias("best"), distances[1].alias("second_sq_dist"))
+        .select(*keypoint, "best.*", "second_sq_dist")
+    )
 
 
 def _is_distinct(first, second):

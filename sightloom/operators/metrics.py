@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sightloom.functions.common import ColumnOrName
 from sightloom.functions.vectors import argmax, is_finite
@@ -39,24 +40,21 @@ def accuracy_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def confusion_cells(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, whose map ``cells`` counts each pair of label and prediction."""
-    counts = predictions.groupBy(*by, F.array("label", "prediction").alias("cell")).count()
-    cells = F.map_from_entries(F.collect_list(F.struct("cell", "count")))
-    return counts.groupBy(*by).agg(cells.alias("cells"))
+def confusion_counts(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number ``n`` of rows for each ``label`` and ``prediction`` that occur together."""
+    return predictions.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
 
 
-def confusion_grid(cells: DataFrame, classes: Sequence) -> DataFrame:
-    """Unfold ``confusion_cells`` into ``label, prediction, n`` for all classes, zeros included."""
-    kind = cells.schema["cells"].dataType.keyType.elementType
-    axis = F.transform(label_array(classes), lambda label: label.cast(kind))
-    count = F.try_element_at("cells", F.array("label", "prediction"))
-    return (
-        cells.withColumn("label", F.explode(axis))
+def confusion_grid(counts: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
+    """Complete each group's ``confusion_counts`` with zeros for all other cells."""
+    axis = label_array(classes).cast(ArrayType(counts.schema["label"].dataType))
+    zeros = (
+        counts.groupBy(*by)
+        .agg(F.lit(0).alias("n"))
+        .withColumn("label", F.explode(axis))
         .withColumn("prediction", F.explode(axis))
-        .withColumn("n", F.coalesce(count, F.lit(0)))
-        .drop("cells")
     )
+    return counts.unionByName(zeros).groupBy(*by, "label", "prediction").agg(F.sum("n").alias("n"))
 
 
 def report_classification(predictions: DataFrame, output_path: str) -> None:
@@ -64,7 +62,7 @@ def report_classification(predictions: DataFrame, output_path: str) -> None:
 
     def write_confusion() -> None:
         seen = predictions.select(F.explode(F.array("label", "prediction")).alias("label"))
-        grid = confusion_grid(confusion_cells(predictions), label_list(seen))
+        grid = confusion_grid(confusion_counts(predictions), label_list(seen))
         storage.write_table(grid, f"{output_path}/confusion_matrix")
 
     concurrently(

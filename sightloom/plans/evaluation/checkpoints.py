@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sightloom.functions import vectors
 from sightloom.operators import metrics
 from sightloom.operators.ordering import with_position
+from sightloom.session import pin
 from sightloom.sources.tables import load
 
 CLASSES = range(10)
@@ -52,9 +53,10 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All hundred cells of the confusion matrix of each run's newest scorable checkpoint."""
     predictions = _predictions(spark, data_dir, is_scorable(), "label")
-    cells = metrics.confusion_cells(predictions, CHECKPOINT)
-    newest = cells.groupBy("run_id").agg(F.max_by("cells", "global_step").alias("cells"))
-    return metrics.confusion_grid(newest, CLASSES)
+    counts = pin(metrics.confusion_counts(predictions, CHECKPOINT))
+    newest = counts.groupBy("run_id").agg(F.max("global_step").alias("global_step"))
+    of_newest = counts.join(newest, [*CHECKPOINT]).drop("global_step")
+    return metrics.confusion_grid(of_newest, CLASSES, ["run_id"])
 
 
 def example_votes(spark: SparkSession, data_dir: str) -> DataFrame:

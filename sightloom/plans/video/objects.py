@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sightloom.functions.numeric_lines import LineLayout, labelled_line
 from sightloom.operators.classifiers import fit_tree
+from sightloom.operators.joins import lookup_join
 from sightloom.operators.keypoints import (
     DESCRIPTOR_WIDTH,
     is_usable,
@@ -27,7 +28,7 @@ from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.frames import KEYPOINT
 from sightloom.sources.pictures import read_pictures
-from sightloom.sources.tables import load, read_table, table_paths
+from sightloom.sources.tables import load, read_table, spread, table_paths
 from sightloom.sources.text_files import well_formed
 
 HARVESTED_FRAMES = 11
@@ -75,7 +76,7 @@ def recognise_objects(
     inside = pin(keypoints_inside(keypoints, detections))
     first = pin(first_detections(detections, frames).select(*DETECTION))
     first = first.withColumn("harvested", F.lit(True))
-    folder = _write_harvest(inside.join(first, list(DETECTION), "semi"), output_path)
+    folder = _write_harvest(lookup_join(inside, first, DETECTION, "semi"), output_path)
 
     outcomes = detections.select(*DETECTION).join(first, list(DETECTION), "left")
     outcomes = outcomes.join(_votes(spark, folder, inside), list(DETECTION), "left")
@@ -134,7 +135,7 @@ def _write_harvest(harvest: DataFrame, output_path: str) -> str:
 
 def _votes(spark: SparkSession, harvest_folder: str, inside: DataFrame) -> DataFrame:
     """``n, winner, pct`` of each detection, by a tree trained on the written harvest."""
-    lines = spark.read.text(storage.literal(harvest_folder)).toDF("line")
+    lines = spread(spark.read.text(storage.literal(harvest_folder))).toDF("line")
     # Template ids are taken from the text, because a double cannot hold every 64-bit id.
     lines = lines.withColumn("template_id", F.substring_index("line", ",", 1).cast("bigint"))
     examples = well_formed(lines, _HARVEST_LAYOUT)
@@ -142,6 +143,6 @@ def _votes(spark: SparkSession, harvest_folder: str, inside: DataFrame) -> DataF
     if examples.isEmpty():
         voters = inside.groupBy(*DETECTION).agg(F.count("*").alias("n"))
         return voters.selectExpr("*", "cast(null as bigint) winner", "cast(null as double) pct")
-    tree = fit_tree(examples, ["features", "label"])
+    tree = fit_tree(examples)
     tallies = vote(tree.predict(inside, "descriptor"), DETECTION, tree.labels)
     return tallies.select(*DETECTION, "n", "winner", F.array_max("pct").alias("pct"))

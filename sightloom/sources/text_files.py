@@ -27,8 +27,9 @@ LINE = ("file_path", "line_no")
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, line_no, line`` of a text file, or of all files below a folder.
 
-    Large files are still read in parallel splits. A first pass counts each split's lines, and the
-    running totals turn a line's index in its split into its number in the file, from 1.
+    Large files are still read in parallel splits, and the splits' running line counts turn a line's
+    index into its number in the file, from 1. The scan is pinned for that: where Spark cuts a file
+    depends on the size of the cluster at the moment.
     """
     path = storage.qualify(spark, storage.resolve(spark, path))
     folder = path.rpartition("/")[0] if storage.is_file(spark, path) else path
@@ -38,6 +39,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("index"),
         F.col("value").alias("line"),
     )
+    scan = pin(scan)
     splits = scan.groupBy("uri", "split").agg(F.max("index").alias("last"), F.count("*").alias("n"))
     lines_so_far = F.sum("n").over(Window.partitionBy("uri").orderBy("split"))
     offsets = splits.withColumns(
