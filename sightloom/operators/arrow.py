@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ def map_batches(
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keep_heap()
+        tune_worker()
         for batch in filter(len, batches):
             for columns in expand(batch):
                 yield _as_batch(columns, layout)
@@ -32,13 +34,14 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
-def keep_heap() -> None:
-    """Stop the C allocator from returning NumPy's temporaries to the system after every use.
-
-    Freeing one large block raises glibc's thresholds for the life of the process. Without that,
-    page faults take about half the time of work on small pictures.
-    """
+@cache
+def tune_worker() -> None:
+    """Remove two fixed costs from this Python worker; it needs doing only once."""
+    # Freeing one large block makes glibc keep NumPy's temporaries instead of returning them to the
+    # system. Otherwise page faults take about half the time of work on small pictures.
     np.empty(30 << 20, np.uint8)
+    # Spark collects garbage after every task. This keeps the imported modules out of those scans.
+    gc.freeze()
 
 
 def extend(df: DataFrame, kept: Sequence[str], added: str) -> StructType:

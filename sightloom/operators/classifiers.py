@@ -31,7 +31,7 @@ from sightloom.operators.arrow import small_frame
 from sightloom.operators.labels import class_list, decode_label, encode_label
 from sightloom.operators.metrics import confusion_counts, confusion_grid, is_correct
 from sightloom.operators.sampling import random_split
-from sightloom.session import concurrently, pin, task_count
+from sightloom.session import concurrently, pin, shuffle_partitions
 from sightloom.sources import storage
 
 # The settings that tuning tries, in the order in which ties are decided.
@@ -217,7 +217,7 @@ def _encoded(examples: DataFrame) -> tuple[DataFrame, list]:
 def _training_set(examples: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list]:
     if not keys:
         return _encoded(examples)
-    tasks = min(task_count(examples.sparkSession), 1 + examples.count() // _MIN_TASK_ROWS)
+    tasks = min(shuffle_partitions(examples.sparkSession), 1 + examples.count() // _MIN_TASK_ROWS)
     return _encoded(pin(examples.repartition(tasks, *keys).sortWithinPartitions(*keys)))
 
 

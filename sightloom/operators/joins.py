@@ -49,8 +49,6 @@ def lookup_join(
     table = pin(table)
     if size_in_bytes(table) <= small_table_bytes(table.sparkSession):
         return facts.join(F.broadcast(table), list(keys), how)
-    if facts.isStreaming:
-        return facts.join(table, list(keys), how)
     return salted_join(facts, table, keys, how)
 
 
@@ -71,18 +69,15 @@ def salted_join(
         .limit(_HOT_KEYS)
         .select(*keys, pieces.cast("int").alias("_pieces"))
     )
-    salts = F.coalesce(F.col("_pieces"), F.lit(1))
-    salted = facts.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    # A null key matches nothing, so its rows can go anywhere.
+    n_salts = F.coalesce(F.col("_pieces"), F.lit(1))
+    # The salt is the row's input partition, which stays the same when a task is retried. A null
+    # key matches nothing, so its rows can use any salt.
     has_null = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    salted = salted.withColumn(
-        "_salt", F.when(has_null, F.spark_partition_id()).otherwise(F.col("_salt"))
-    )
-    repeated = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % n_salts)
+    all_salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_pieces")
+    repeated = table.join(hot, keys, "left").withColumn("_salt", all_salts).drop("_pieces")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(*parts: DataFrame) -> DataFrame:

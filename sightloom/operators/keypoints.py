@@ -14,10 +14,13 @@ from sightloom.sources import storage
 
 DESCRIPTOR_WIDTH = 128
 
+# The usual detector settings: blur levels per octave, the first level's blur, and the limits
+# beyond which an extremum is too faint or too much like an edge.
 _LEVELS = 3
 _BASE_SIGMA = 1.6
 _MIN_CONTRAST = 0.04 / _LEVELS
 _MAX_EDGE_RATIO = 10.0
+# Octaves end below this many pixels. Gradients are sampled this many sigmas apart.
 _MIN_SIDE = 12
 _PATCH_SPACING = 0.75
 

@@ -85,8 +85,8 @@ def top_n(
 ) -> DataFrame:
     """The first ``n`` rows of each group, ranked from 1.
 
-    Spark applies such a limit before the shuffle as well, so each task passes on at most ``n``
-    rows of a group, however large the group is.
+    Spark applies a limit of up to 1,000 before the shuffle as well, so each task passes on at most
+    ``n`` rows of a group, however large the group is.
     """
     rank = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
     return df.withColumn(name, rank).filter(F.col(name) <= n)

@@ -25,8 +25,8 @@ def random_split(
 def ordered_split(df: DataFrame, shares: Mapping[str, int], order_by: str) -> DataFrame:
     """Add ``split``: consecutive stretches of the unique column ``order_by``, in whole ``shares``.
 
-    Only that column is sorted. The values at the cuts then become plain comparisons, so a filter
-    on one split reaches the scan.
+    Only that column is sorted. The values at the cuts then become plain comparisons, so the rows
+    themselves are neither shuffled nor joined.
     """
     numbered = with_position(df.select(order_by), [order_by])
     n, whole = numbered.count(), sum(shares.values())

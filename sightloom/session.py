@@ -49,10 +49,14 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "2048"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The configured number of tasks. Use it where a result depends on the layout of the rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a compute-heavy stage should have."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    """How many tasks a compute-heavy stage should have: at least one for every current core."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -103,6 +103,7 @@ def _flag_changes(arrived: DataFrame, history: DataFrame) -> DataFrame:
     starts = arrived.groupBy("session_id").agg(F.min(place).alias("start"))
     touched = lookup_join(history, starts, ["session_id"])
     later = union_all(arrived, touched.filter(place >= F.col("start")).drop("start")).distinct()
+    # The command just before each session's stretch is only there to be compared with.
     anchors = _last_of_session(touched.filter(place < F.col("start")))
     stretch = later.withColumn("open", F.lit(True)).unionByName(anchors, allowMissingColumns=True)
 
