@@ -17,7 +17,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def constant(value: object, data_type: str) -> Column:
-    """A literal of nested lists, sent to the JVM in one call instead of one per element."""
+    """A literal of lists and dicts, sent to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

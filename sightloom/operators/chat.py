@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,33 +41,45 @@ def gallery_rule(rules: DataFrame) -> Column:
     return bind("parameters", first_fit)
 
 
-def match_intents(utterances: DataFrame, rules: DataFrame, min_score: float = 0.2) -> DataFrame:
-    """Each ``request_id``'s best ``intent`` and ``score``: the word overlap with a phrase of it.
+def best_intent(rules: DataFrame, min_score: float = 0.2) -> Column:
+    """``struct<intent, score>`` for a row's ``utterance``, by its word overlap with a phrase.
 
-    Utterances meet only the phrases with which they share a word.
+    The expression holds an index from words to example phrases, so an utterance meets only the
+    phrases with which it shares a word, and nothing is joined or shuffled.
     """
-    phrase_words = (
-        rules.filter(F.col("kind") == "intent")
-        .select("rule_id", "rule_name", F.posexplode("entries").alias("phrase_no", "phrase"))
-        .withColumn("words", F.array_distinct(words("phrase")))
-        .withColumns({"phrase_size": F.size("words"), "word": F.explode("words")})
-        .drop("phrase", "words")
-    )
-    said = utterances.select("request_id", F.array_distinct(words("utterance")).alias("words"))
-    said = said.select("request_id", F.size("words").alias("size"), "words")
-    said = said.select("request_id", "size", F.explode_outer("words").alias("word"))
-
-    shared = F.count("phrase_no")
-    similarity = F.coalesce(shared / (F.col("size") + F.col("phrase_size") - shared), F.lit(0.0))
-    best = F.max(F.struct("score", -F.col("rule_id"), "rule_name"))
-    intent = F.when(best["score"] >= min_score, best["rule_name"]).otherwise(FALLBACK_INTENT)
-    return (
-        lookup_join(said, phrase_words, ["word"], "left")
-        .groupBy("request_id", "size", "rule_id", "rule_name", "phrase_no", "phrase_size")
-        .agg(similarity.alias("score"))
-        .groupBy("request_id")
-        .agg(intent.alias("intent"), best["score"].alias("score"))
-    )
+    examples = rules.filter(F.col("kind") == "intent").withColumn("phrase", F.explode("entries"))
+    examples = examples.select("rule_id", "rule_name", _distinct_words("phrase").alias("words"))
+    phrases = collect_small(examples, "the set of example phrases").sort_by("rule_id").to_pylist()
+    numbers = defaultdict(list)
+    for number, phrase in enumerate(phrases):
+        for word in phrase["words"]:
+            numbers[word].append(number)
+    index = constant(numbers, "map<string, array<int>>")
+    sizes = constant([len(phrase["words"]) for phrase in phrases], "array<int>")
+    intents = constant([phrase["rule_name"] for phrase in phrases], "array<string>")
+
+    def best_phrase(said: Column) -> Column:
+        def best_of(hits: Column) -> Column:
+            def merit(number: Column) -> Column:
+                shared = F.size(hits) - F.size(F.array_remove(hits, number))
+                score = shared / (F.size(said) + sizes[number] - shared)
+                return F.struct(score.alias("score"), (-number).alias("earliness"))
+
+            return F.array_max(F.transform(F.array_distinct(hits), merit))
+
+        hits = F.transform(said, lambda word: F.coalesce(index[word], F.array()))
+        return bind(F.flatten(hits), best_of)
+
+    def verdict(best: Column) -> Column:
+        intent = F.when(best["score"] >= min_score, intents[-best["earliness"]])
+        score = F.coalesce(best["score"], F.lit(0.0))
+        return F.struct(intent.otherwise(FALLBACK_INTENT).alias("intent"), score.alias("score"))
+
+    return bind(bind(_distinct_words("utterance"), best_phrase), verdict)
+
+
+def _distinct_words(text: str) -> Column:
+    return F.array_distinct(words(text))
 
 
 def resolve_entities(utterances: DataFrame, rules: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ from sightloom.operators.ordering import first_per_key
 from sightloom.session import pin, task_count
 
 _ENDS = ("from_x", "from_y", "to_x", "to_y")
-# A few trials settle most groups, so the others run only where those found nothing.
-_FIRST_TRIALS = 24
+# A few trials settle most groups, so after this many only the unsolved groups go on.
+_TRIAL_STAGES = (24, 200)
+# Groups are searched together up to about this many tests of a match against a map.
+_TESTS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,13 @@ def fit_maps(
     """
 
     def search(batch: pa.RecordBatch) -> Sequence:
-        return list(zip(*((len(ends), *_search(ends, rule)) for ends in _groups(batch))))
+        ends, bounds = _ends(batch), list_bounds(batch["members"])
+        sizes = np.diff(bounds)
+        inliers, maps = np.zeros(len(batch), np.int64), np.zeros((len(batch), 3, 3))
+        for size in np.unique(sizes[sizes >= rule.min_inliers]):
+            alike = np.flatnonzero(sizes == size)
+            inliers[alike], maps[alike] = _search(ends[bounds[alike, None] + np.arange(size)], rule)
+        return sizes, inliers, maps.reshape(-1, 9)
 
     crowded = None
     if may_be_crowded:
@@ -85,15 +93,14 @@ def _fit_across_pieces(pieces: DataFrame, keys: Sequence[str], rule: Agreement)
 
     def propose(batch: pa.RecordBatch) -> Sequence:
         def maps(ends: np.ndarray) -> np.ndarray:
-            trials = _fit(ends[_samples(len(ends), rule)], rule)
-            polished = _polish(trials[_support(trials, ends, rule).argmax()], ends, rule)[1]
-            return np.concatenate([polished.ravel(), trials.ravel()])
+            trials = _fit(ends[:, _samples(ends.shape[1], rule)], rule)
+            return np.append(_refine_best(trials, ends, rule)[1], trials)
 
-        return [[maps(ends) for ends in _groups(batch)]]
+        return [[maps(ends) for ends in _one_by_one(batch)]]
 
     def count(batch: pa.RecordBatch) -> Sequence:
-        trials = (maps.values.to_numpy().reshape(-1, 3, 3) for maps in batch["maps"])
-        return [[_support(maps, ends, rule) for maps, ends in zip(trials, _groups(batch))]]
+        trials = (maps.values.to_numpy().reshape(1, -1, 3, 3) for maps in batch["maps"])
+        return [[_support(maps, ends, rule)[0] for maps, ends in zip(trials, _one_by_one(batch))]]
 
     samples = first_per_key(pieces, keys, "piece").select(*keys, "members")
     proposals = pin(add_columns(samples, propose, "maps array<double>", drop=["members"]))
@@ -110,24 +117,27 @@ def _fit_across_pieces(pieces: DataFrame, keys: Sequence[str], rule: Agreement)
     return best.select(*keys, "matches", "inliers", chosen)
 
 
-def _groups(batch: pa.RecordBatch) -> list[np.ndarray]:
+def _ends(batch: pa.RecordBatch) -> np.ndarray:
     members = batch["members"].flatten()
-    ends = np.column_stack([members.field(name).to_numpy() for name in _ENDS])
-    return np.split(ends.astype(np.float64), list_bounds(batch["members"])[1:-1])
+    return np.column_stack([members.field(name).to_numpy() for name in _ENDS]).astype(np.float64)
 
 
-def _search(ends: np.ndarray, rule: Agreement) -> tuple[int, np.ndarray | None]:
-    best = (0, None)
-    if len(ends) < rule.min_inliers:
-        return best
-    for samples in filter(len, np.split(_samples(len(ends), rule), [_FIRST_TRIALS])):
-        trials = _fit(ends[samples], rule)
-        inliers, fitted = _polish(trials[_support(trials, ends, rule).argmax()], ends, rule)
-        if inliers > best[0]:
-            best = (inliers, fitted.ravel())
-        if rule.accepts(inliers, len(ends)):
-            break
-    return best
+def _one_by_one(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return np.split(_ends(batch)[None], list_bounds(batch["members"])[1:-1], axis=1)
+
+
+def _search(ends: np.ndarray, rule: Agreement) -> tuple[np.ndarray, np.ndarray]:
+    """The inliers and the best map of equally large groups, given as groups x matches x 4."""
+    groups, size, _ = ends.shape
+    inliers, maps = np.zeros(groups, np.int64), np.zeros((groups, 3, 3))
+    for samples in filter(len, np.split(_samples(size, rule), _TRIAL_STAGES)):
+        unsolved = np.flatnonzero(~rule.accepts(inliers, size))
+        at_once = max(1, _TESTS_AT_ONCE // (len(samples) * size))
+        for start in range(0, len(unsolved), at_once):
+            some = unsolved[start : start + at_once]
+            trials = _fit(ends[some][:, samples], rule)
+            inliers[some], maps[some] = _refine_best(trials, ends[some], rule)
+    return inliers, maps
 
 
 @lru_cache(maxsize=512)
@@ -140,54 +150,69 @@ def _samples(count: int, rule: Agreement) -> np.ndarray:
     return drawn + np.arange(size)
 
 
-def _fit(ends: np.ndarray, rule: Agreement) -> np.ndarray:
-    """The least-squares map of each set of matches; a slight ridge copes with degenerate sets."""
-    sets, count, _ = ends.shape
+def _fit(ends: np.ndarray, rule: Agreement, counted: np.ndarray | None = None) -> np.ndarray:
+    """The least-squares map of each set of matches, or of those of a set that are ``counted``.
+
+    A slight ridge copes with sets whose points coincide or lie on a line.
+    """
+    *stack, count, _ = ends.shape
+    ends = ends.reshape(-1, count, 4)
     centre = ends.mean(axis=1, keepdims=True)
     scale = np.maximum(abs(ends - centre).mean(axis=(1, 2), keepdims=True), 1e-6)
     source, target = np.split((ends - centre) / scale, 2, axis=2)
+
     unknowns = 8 if rule.perspective else 6
-    system = np.zeros((sets, count, 2, unknowns))
+    system = np.zeros((len(ends), count, 2, unknowns))
     system[:, :, 0, 0:2] = system[:, :, 1, 3:5] = source
     system[:, :, 0, 2] = system[:, :, 1, 5] = 1
     if rule.perspective:
         system[..., 6:] = -target[..., None] * source[:, :, None]
-    system = system.reshape(sets, 2 * count, unknowns)
+    if counted is not None:
+        system *= counted.reshape(-1, count, 1, 1)
+    system = system.reshape(-1, 2 * count, unknowns)
     normal = system.mT @ system + 1e-10 * count * np.eye(unknowns)
-    maps = np.tile(np.eye(3).ravel(), (sets, 1))
-    maps[:, :unknowns] = np.linalg.solve(normal, system.mT @ target.reshape(sets, -1, 1))[..., 0]
-    maps = maps.reshape(sets, 3, 3)
+    solved = np.linalg.solve(normal, system.mT @ target.reshape(-1, 2 * count, 1))
+
+    maps = np.tile(np.eye(3), (len(ends), 1, 1))
+    maps.reshape(-1, 9)[:, :unknowns] = solved[..., 0]
     # Back from centred, scaled coordinates to pixels: first on the source side, then the target's.
     maps[:, :, :2] /= scale
     maps[:, :, 2] -= (maps[:, :, :2] * centre[..., :2]).sum(axis=2)
     maps[:, :2] = maps[:, :2] * scale + centre[..., 2:].mT * maps[:, 2:]
-    return maps
+    return maps.reshape(*stack, 3, 3)
 
 
 def _misses(maps: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The squared distance by which each map misses each match."""
-    mapped = maps[..., :2] @ ends[:, :2].T + maps[..., 2:]
+    """The squared distance by which each of a group's maps misses each of its matches."""
+    source, target = np.split(ends.mT[:, None], 2, axis=2)
+    mapped = maps[..., :2] @ source + maps[..., 2:]
     with np.errstate(all="ignore"):
-        return ((mapped[..., :2, :] / mapped[..., 2:, :] - ends[:, 2:].T) ** 2).sum(axis=-2)
+        return ((mapped[:, :, :2] / mapped[:, :, 2:] - target) ** 2).sum(axis=2)
 
 
 def _support(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> np.ndarray:
-    support = (_misses(maps, ends) <= rule.tolerance**2).sum(axis=1)
-    if rule.max_condition:
-        contenders = np.flatnonzero(support >= rule.min_inliers)
-        if len(contenders):
-            support[contenders] *= np.linalg.cond(maps[contenders]) < rule.max_condition
+    """How many of a group's matches agree with each of its maps; none with a collapsed one."""
+    support = (_misses(maps, ends) <= rule.tolerance**2).sum(axis=2)
+    contenders = support >= rule.min_inliers
+    if rule.max_condition and contenders.any():
+        support[contenders] *= np.linalg.cond(maps[contenders]) < rule.max_condition
     return support
 
 
-def _polish(start: np.ndarray, ends: np.ndarray, rule: Agreement) -> tuple[int, np.ndarray]:
-    """Refit to the supporters within a shrinking distance; keep the last best-supported map."""
-    maps, fitted_to = [start], None
-    for widening in (4, 2, 1, 1):
-        close = _misses(maps[-1], ends) <= (widening * rule.tolerance) ** 2
-        if close.any() and not np.array_equal(close, fitted_to):
-            maps.append(_fit(ends[None, close], rule)[0])
-            fitted_to = close
-    maps = np.stack(maps[::-1])
+def _best(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> tuple[np.ndarray, np.ndarray]:
     support = _support(maps, ends, rule)
-    return int(support.max()), maps[support.argmax()]
+    return support.max(axis=1), maps[np.arange(len(maps)), support.argmax(axis=1)]
+
+
+def _refine_best(
+    trials: np.ndarray, ends: np.ndarray, rule: Agreement
+) -> tuple[np.ndarray, np.ndarray]:
+    """Refit each group's best trial to the matches within a shrinking distance of it.
+
+    Gives the support and the map of the last fit that has the most support.
+    """
+    fits = [_best(trials, ends, rule)[1]]
+    for widening in (4, 2, 1, 1):
+        close = _misses(fits[-1][:, None], ends) <= (widening * rule.tolerance) ** 2
+        fits.append(_fit(ends, rule, close))
+    return _best(np.stack(fits[::-1], axis=1), ends, rule)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions.vectors import is_complete, is_finite
+from sightloom.operators.centres import CentreIndex
 from sightloom.operators.pictures import grey, map_pictures, resize
 from sightloom.sources import storage
 
@@ -67,6 +68,20 @@ def list_keypoints(pictures: DataFrame) -> DataFrame:
     return found.withColumn("keypoints", F.transform(slots, keypoint)).drop("places", "values")
 
 
+def picture_histograms(pictures: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Replace each picture by ``histogram``, the share of its descriptors nearest to each centre.
+
+    The keypoints never leave the task, so this suits scoring, where nobody else needs them.
+    """
+    index = CentreIndex(centres)
+
+    def compute(pixels: np.ndarray) -> tuple[np.ndarray]:
+        words = index.nearest(_find_keypoints(pixels)[1].reshape(-1, DESCRIPTOR_WIDTH))
+        return (np.bincount(words, minlength=len(centres)) / max(len(words), 1),)
+
+    return map_pictures(pictures, compute, "histogram array<double>")
+
+
 def _find_keypoints(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The picture's ``x, y, scale, angle`` quadruples and its descriptors, both flattened."""
     height, width, _ = pixels.shape

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightloom.operators.chat import match_intents, parse_requests, resolve_entities
+from sightloom.operators.chat import best_intent, parse_requests, resolve_entities
 from sightloom.plans.chat.replies import read_requests
 from sightloom.session import scratch_dir
 from sightloom.sources.tables import load, spread, table_path
@@ -21,7 +21,8 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intent_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intent whose example phrase is most like each utterance, or the fallback."""
-    return match_intents(_utterances(spark, data_dir), load(spark, data_dir, "agent_rules"))
+    best = best_intent(load(spark, data_dir, "agent_rules"))
+    return _utterances(spark, data_dir).withColumn("best", best).select("request_id", "best.*")
 
 
 def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,6 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _utterances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dropping copies partitions the rows by request, which the later aggregates reuse."""
+    """Dropping copies partitions the rows by request, which a later aggregate reuses."""
     requests = parse_requests(spread(load(spark, data_dir, "web_requests")))
     return requests.groupBy("request_id").agg(F.first("utterance").alias("utterance")).dropna()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +23,12 @@ def load_codebook(spark: SparkSession, path: str) -> np.ndarray:
     return load_weights(spark, path, "codebook")["codebook"].values
 
 
-def learn_codebook(
-    spark: SparkSession, descriptors: Callable[[], DataFrame], words: int, model_path: str
-) -> np.ndarray:
+def learn_codebook(descriptors: DataFrame, words: int, model_path: str) -> np.ndarray:
     """The codebook saved below ``model_path``; it is fitted only if no earlier run finished one."""
+    spark = descriptors.sparkSession
 
     def fit_and_save(path: str) -> None:
-        model = {"codebook": Tensor(fit_kmeans(descriptors(), "descriptor", words))}
+        model = {"codebook": Tensor(fit_kmeans(descriptors, "descriptor", words))}
         lines = weights_frame(spark, model).select(vector_line("weights"))
         storage.write_lines(lines, f"{model_path}/centre_lines")
         save_weights(spark, path, model)
@@ -46,7 +43,7 @@ def train_codebook(
     keypoints = pin(_descriptors(spark, keypoints_path).distinct())
     if keypoints.isEmpty():
         return small_frame(spark, [], "cluster int, center array<double>, n bigint, cost double")
-    centres = learn_codebook(spark, lambda: keypoints, words, model_path)
+    centres = learn_codebook(keypoints, words, model_path)
     usage = (
         assign_nearest(keypoints.select("descriptor"), "descriptor", centres)
         .groupBy("cluster")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from sightloom.functions.numeric_lines import labelled_line
 from sightloom.operators.centres import assign_nearest, bag_of_words
 from sightloom.operators.classifiers import Classifier, fit_forest, fit_naive_bayes, tune_tree
-from sightloom.operators.keypoints import extract_keypoints
+from sightloom.operators.keypoints import extract_keypoints, list_keypoints, picture_histograms
 from sightloom.operators.labels import class_photos, encode_label, label_list
 from sightloom.operators.metrics import is_correct, report_classification
 from sightloom.operators.pictures import decodable, quarantine_defects, set_aside_defects
@@ -44,11 +43,13 @@ class VisualWordModel:
         )
         return cls(*parts)
 
-    def predict(self, keypoints: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The ``histogram`` and ``prediction`` of each picture of stored, extracted keypoints."""
-        assigned = _assign(keypoints, keys, self.centres)
-        histograms = _histograms(keypoints, assigned, keys, self.centres)
-        return self.classifier.predict(histograms, "histogram")
+    def predict(self, pictures: DataFrame) -> DataFrame:
+        """Replace each picture by its ``histogram`` and ``prediction``, or by a ``defect``."""
+        blank = F.array_repeat(F.lit(0.0), len(self.centres))
+        counted = picture_histograms(pictures, self.centres)
+        filled = counted.withColumn("features", F.coalesce("histogram", blank))
+        prediction = F.when(F.isnull("defect"), F.col("prediction")).alias("prediction")
+        return self.classifier.predict(filled).select(*counted.columns, prediction)
 
 
 def train_visual_words(
@@ -59,34 +60,20 @@ def train_visual_words(
     Descriptors, codebook, histograms and classifier are stored one after the other. A run on the
     same ``model_path`` goes on after the last stage that was finished.
     """
-
-    def extract() -> DataFrame:
-        return extract_keypoints(read_class_photos(spark, train_path, "train"))
-
-    def count_words() -> DataFrame:
-        assigned = pin(_assign(keypoints, PHOTO, centres))
-        counted = pin(_histograms(keypoints, assigned, PHOTO, centres))
-        label_id = encode_label("label", label_list(counted))
-        lines = counted.select(labelled_line(label_id, "histogram"))
-        cost = assigned.agg(F.sum("sq_dist").alias("cost"))
-        concurrently(
-            spark,
-            lambda: quarantine_defects(extracted, model_path),
-            lambda: storage.write_table(cost, f"{model_path}/codebook_cost"),
-            lambda: storage.write_lines(lines, f"{model_path}/histogram_lines"),
-        )
-        return counted
-
-    def fit_and_save(path: str) -> None:
-        examples = histograms.withColumnRenamed("histogram", "features")
-        fit(examples, model_path).save(spark, path)
-
     fit = _LEARNERS[learner]
-    extracted = storage.materialize(spark, f"{model_path}/descriptors", extract)
-    keypoints = decodable(extracted)
-    centres = learn_codebook(spark, lambda: keypoints.dropna(subset=["kp_no"]), words, model_path)
-    histograms = storage.materialize(spark, f"{model_path}/histograms", count_words)
-    storage.run_once(spark, f"{model_path}/classifier", fit_and_save)
+    keypoints = storage.materialize(
+        spark,
+        f"{model_path}/descriptors",
+        lambda: extract_keypoints(read_class_photos(spark, train_path, "train")),
+    )
+    centres = learn_codebook(keypoints.dropna(subset=["kp_no"]), words, model_path)
+    histograms = storage.materialize(
+        spark, f"{model_path}/histograms", lambda: _count_words(keypoints, centres, model_path)
+    )
+    examples = histograms.withColumnRenamed("histogram", "features")
+    storage.run_once(
+        spark, f"{model_path}/classifier", lambda path: fit(examples, model_path).save(spark, path)
+    )
     return histograms
 
 
@@ -100,32 +87,26 @@ def classify_by_visual_words(
 ) -> DataFrame:
     """Train on one root, predict the photos of both, and report on the test photos."""
     histograms = train_visual_words(spark, train_path, model_path, learner, words)
-    report_path = f"{model_path}/test"
-    extracted = extract_keypoints(read_class_photos(spark, test_path, "test"))
-    model, keypoints = concurrently(
-        spark,
-        lambda: VisualWordModel.load(spark, model_path),
-        lambda: set_aside_defects(extracted, report_path),
-    )
-    columns = (*PHOTO, "histogram", "prediction")
-    tested = pin(model.predict(keypoints, PHOTO).select(*columns))
+    model, report_path = VisualWordModel.load(spark, model_path), f"{model_path}/test"
+    predicted = model.predict(read_class_photos(spark, test_path, "test"))
+    tested = set_aside_defects(predicted, report_path)
     report_classification(tested.drop("histogram"), report_path)
-    return model.classifier.predict(histograms, "histogram").select(*columns).unionByName(tested)
+    return model.classifier.predict(histograms, "histogram").drop("score").unionByName(tested)
 
 
 def export_descriptors(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:
     """Write the descriptors of all class photos as ``label,vector`` lines, by root and label."""
     photos = class_photos(read_pictures(spark, pictures_path))
-    keypoints = set_aside_defects(extract_keypoints(photos), output_path)
-    labels = label_list(keypoints)
-    keypoints = keypoints.withColumn("label_id", encode_label("label", labels))
-    lines = keypoints.dropna(subset=["kp_no"]).select(
+    listed = set_aside_defects(list_keypoints(photos), output_path)
+    labels = label_list(listed)
+    listed = listed.withColumn("label_id", encode_label("label", labels))
+    lines = listed.withColumn("descriptor", F.explode("keypoints.descriptor")).select(
         "root", "label", labelled_line("label_id", "descriptor")
     )
     storage.write_lines(lines, f"{output_path}/descriptors", ["root", "label"])
     write_labels(spark, f"{output_path}/labels", labels)
-    per_photo = keypoints.groupBy("file_path", "label", "label_id")
-    return per_photo.agg(F.count("kp_no").alias("n_descriptors"))
+    n_descriptors = F.size("keypoints").cast("bigint").alias("n_descriptors")
+    return listed.select("file_path", "label", "label_id", n_descriptors)
 
 
 def visual_words_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,16 +133,22 @@ def keypoint_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return decodable(extract_keypoints(load_pictures(spark, data_dir))).dropna(subset=["kp_no"])
 
 
-def _assign(keypoints: DataFrame, keys: Sequence[str], centres: np.ndarray) -> DataFrame:
-    descriptors = keypoints.dropna(subset=["kp_no"]).select(*keys, "descriptor")
-    return assign_nearest(descriptors, "descriptor", centres)
-
-
-def _histograms(
-    keypoints: DataFrame, assigned: DataFrame, keys: Sequence[str], centres: np.ndarray
-) -> DataFrame:
-    pictures = keypoints.filter(F.zeroifnull("kp_no") == 0).select(*keys)
-    return bag_of_words(pictures, assigned, keys, len(centres)).drop("n")
+def _count_words(keypoints: DataFrame, centres: np.ndarray, model_path: str) -> DataFrame:
+    """The training histograms. Their text form, the cost and the bad files are written too."""
+    descriptors = keypoints.dropna(subset=["kp_no"]).select("file_path", "descriptor")
+    assigned = pin(assign_nearest(descriptors, "descriptor", centres))
+    photos = decodable(keypoints).filter(F.zeroifnull("kp_no") == 0).select(*PHOTO)
+    histograms = pin(bag_of_words(photos, assigned, ["file_path"], len(centres)).drop("n"))
+    label_id = encode_label("label", label_list(histograms))
+    lines = histograms.select(labelled_line(label_id, "histogram"))
+    cost = assigned.agg(F.sum("sq_dist").alias("cost"))
+    concurrently(
+        keypoints.sparkSession,
+        lambda: quarantine_defects(keypoints, model_path),
+        lambda: storage.write_table(cost, f"{model_path}/codebook_cost"),
+        lambda: storage.write_lines(lines, f"{model_path}/histogram_lines"),
+    )
+    return histograms
 
 
 def _fit_tuned_tree(examples: DataFrame, model_path: str) -> Classifier:

@@ -14,12 +14,10 @@ from pyspark.sql import functions as F
 from sightloom.functions.requests import fill_template
 from sightloom.functions.vectors import is_finite_vector, ranked_labels
 from sightloom.operators.embedding import PictureClassifier
-from sightloom.operators.keypoints import extract_keypoints
-from sightloom.operators.pictures import decodable
 from sightloom.operators.softmax import with_scores
 from sightloom.plans.chat.uploads import decoded_uploads
 from sightloom.plans.visual_words.photos import VisualWordModel, train_visual_words
-from sightloom.session import pin, scratch_dir, task_count
+from sightloom.session import scratch_dir, task_count
 from sightloom.sources import storage
 from sightloom.sources.keyed_table import KeyedTable
 from sightloom.sources.tables import table_path, table_paths
@@ -73,10 +71,7 @@ def classify_uploads(
     model = VisualWordModel.load(spark, model_path)
 
     def reply(uploads: DataFrame) -> DataFrame:
-        keypoints = pin(extract_keypoints(uploads))
-        predicted = model.predict(decodable(keypoints), ["request_id"])
-        statuses = keypoints.select("request_id", _status()).distinct()
-        answers = statuses.join(predicted.select("request_id", "prediction"), "request_id", "left")
+        answers = model.predict(uploads).select("request_id", _status(), "prediction")
         return answers.withColumn("reply", fill_template(PREDICTION_REPLY))
 
     columns = "prediction string, reply string"

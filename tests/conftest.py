@@ -20,6 +20,7 @@ def pytest_addoption(parser):
 def spark():
     # A zone with daylight saving shows up any result that wrongly depends on the session's zone.
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
