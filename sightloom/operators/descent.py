@@ -68,13 +68,14 @@ def descend(
     optimiser: PlainDescent | Adam,
     steps: Iterable[int],
 ) -> Iterator[Progress]:
-    """Run the steps, reporting after each.
+    """Run the steps on the batches of ``blocks`` in turn, reporting after each.
 
     ``gradient(block, parameters, step)`` gives the total weight, loss and gradient of the block's
-    rows in that step's batch, or None if it has none. An empty batch changes nothing.
+    rows, or None if it uses none of them. A step without rows changes nothing.
     """
     for step in steps:
-        totals = blocks.reduce(partial(gradient, parameters=parameters, step=step))
+        measure = partial(gradient, parameters=parameters, step=step)
+        totals = blocks.reduce(measure, batch=step % blocks.n_batches)
         if totals is None:
             yield Progress(step, None, parameters)
             continue

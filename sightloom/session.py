@@ -20,6 +20,11 @@ DEFAULT_SETTINGS = {
     # Over TCP, delayed acknowledgements add some 40 ms to a Python task; training runs hundreds.
     "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # For streams that run long: free each batch's checkpoints, and keep the state off the heap.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 SMALL_TABLE_SETTING = "spark.sightloom.smallTableBytes"
