@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ _MAX_EDGE_RATIO = 10.0
 # Octaves end below this many pixels. Gradients are sampled this many sigmas apart.
 _MIN_SIDE = 12
 _PATCH_SPACING = 0.75
+_NEIGHBOURHOOD = np.array(list(np.ndindex(3, 3, 3))) - 1
 
 
 def is_usable() -> Column:
@@ -115,30 +116,47 @@ def _blur_band(sigma: float, strip: int = 32) -> np.ndarray:
     return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+@lru_cache(maxsize=1024)
+def _strip_rows(size: int, strip: int, reach: int) -> np.ndarray:
+    rows = np.arange(0, size, strip)[:, None] + np.arange(reach) - (reach - strip) // 2
+    return rows.clip(0, size - 1)
+
+
 def _blur(image: np.ndarray, sigma: float) -> np.ndarray:
     """Gaussian blur, as matrix products over strips of rows and then of columns."""
     band = _blur_band(sigma)
-    strip, reach = band.shape
     for _ in range(2):
-        size = len(image)
-        rows = np.arange(0, size, strip)[:, None] + np.arange(reach) - (reach - strip) // 2
-        strips = band @ image.take(rows, axis=0, mode="clip")
-        image = strips.reshape(-1, image.shape[1])[:size].T
+        strips = band @ image.take(_strip_rows(len(image), *band.shape), axis=0)
+        image = strips.reshape(-1, image.shape[1])[: len(image)].T
     return np.ascontiguousarray(image)
 
 
+def _extreme_cells(dog: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The inner cells that are not faint and that none of their 26 neighbours passes."""
+    values, margin = dog.ravel(), steps.sum()
+
+    def shifted(step: int) -> np.ndarray:
+        return values[margin + step : len(values) - margin + step]
+
+    # Nearly all cells lie on a slope along some axis, and are ruled out before any gathering.
+    plausible = abs(shifted(0)) > _MIN_CONTRAST / 2
+    for step in steps:
+        plausible &= (shifted(0) > shifted(-step)) == (shifted(0) >= shifted(step))
+    at = np.flatnonzero(plausible) + margin
+    around = values[at[:, None] + _NEIGHBOURHOOD @ steps]
+    at = at[(values[at] == around.max(axis=1)) | (values[at] == around.min(axis=1))]
+    cells = np.column_stack(np.unravel_index(at, dog.shape))
+    return cells[((cells > 0) & (cells + 1 < dog.shape)).all(axis=1)]
+
+
 def _stable_extrema(dog: np.ndarray) -> np.ndarray:
     """Sub-pixel ``level, y, x`` of the scale-space extrema that are neither faint nor edges."""
-    inner = dog[1:-1, 1:-1, 1:-1]
-    is_extreme = np.zeros(inner.shape, bool)
-    for pick in (np.maximum, np.minimum):
-        around = pick(pick(dog[:-2], dog[1:-1]), dog[2:])
-        around = pick(pick(around[:, :-2], around[:, 1:-1]), around[:, 2:])
-        is_extreme |= inner == pick(pick(around[..., :-2], around[..., 1:-1]), around[..., 2:])
-    flat = np.flatnonzero(is_extreme & (abs(inner) > _MIN_CONTRAST / 2))
-    cells = np.column_stack(np.unravel_index(flat, inner.shape)) + 1
-
     values, steps = dog.ravel(), np.array([dog[0].size, dog.shape[2], 1])
+    cells = _extreme_cells(dog, steps)
+    if not len(cells):
+        return cells
+
+    # Fit a parabola through each cell's neighbourhood, and move to its peak.
     at = (cells @ steps)[:, None]
     centre, ahead, behind = values[at], values[at + steps], values[at - steps]
     slope = (ahead - behind) / 2
@@ -161,33 +179,37 @@ def _sigma(spots: np.ndarray) -> np.ndarray:
     return _BASE_SIGMA * 2 ** (spots[:, 0] / _LEVELS)
 
 
-def _gradient_votes(
-    octave: np.ndarray, spots: np.ndarray, angles: np.ndarray, side: int, bins: int
-) -> np.ndarray:
-    """Gradient strength per spot, cell of a rotated ``side`` x ``side`` grid and direction."""
+def _patches(octave: np.ndarray, spots: np.ndarray, angles: np.ndarray, side: int) -> np.ndarray:
+    """A square of samples around each spot, turned by its angle and spaced by its scale."""
     _, height, width = octave.shape
-    line = np.arange(side + 2, dtype=np.float32) - (side + 1) / 2
+    line = np.arange(side, dtype=np.float32) - (side - 1) / 2
     turn = (_PATCH_SPACING * _sigma(spots) * np.exp(1j * angles)).astype(np.complex64)
-    grid = turn[:, None, None] * (line + 1j * line[:, None])
-    y = np.clip(grid.imag + spots[:, 1, None, None], 0, height - 1.01)
-    x = np.clip(grid.real + spots[:, 2, None, None], 0, width - 1.01)
+    grid = turn[:, None] * (line + 1j * line[:, None]).ravel()
+    y = (grid.imag + spots[:, 1:2]).clip(0, height - 1.01)
+    x = (grid.real + spots[:, 2:3]).clip(0, width - 1.01)
     top, left = np.floor(y), np.floor(x)
-    level = np.rint(spots[:, 0, None, None]).astype(np.intp)
-    values = octave.ravel()
+    level = np.rint(spots[:, :1]).astype(np.intp)
     at = (level * height + top.astype(np.intp)) * width + left.astype(np.intp)
-    down, right = y - top, x - left
-    upper = values[at] * (1 - right) + values[at + 1] * right
-    lower = values[at + width] * (1 - right) + values[at + width + 1] * right
-    patch = upper + (lower - upper) * down
-
-    dy = (patch[:, 2:, 1:-1] - patch[:, :-2, 1:-1]).ravel()
-    dx = (patch[:, 1:-1, 2:] - patch[:, 1:-1, :-2]).ravel()
-    strength, direction = np.sqrt(dx * dx + dy * dy), np.arctan2(dy, dx) * (bins / (2 * np.pi))
-    below = np.floor(direction)
-    votes, first = np.zeros(strength.size * bins, np.float32), np.arange(strength.size) * bins
-    votes[first + below.astype(np.int8) % bins] = strength * (1 - direction + below)
-    votes[first + (below.astype(np.int8) + 1) % bins] = strength * (direction - below)
-    return votes.reshape(len(spots), side * side, bins)
+    a, b, c, d = (octave.ravel()[step:].take(at) for step in (0, 1, width, width + 1))
+    upper, lower = a + (b - a) * (x - left), c + (d - c) * (x - left)
+    return (upper + (lower - upper) * (y - top)).reshape(-1, side, side)
+
+
+def _direction_histograms(patches: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
+    """Gradient strength by direction, summed over a patch's inner points per row of weights."""
+    dy = (patches[:, 2:, 1:-1] - patches[:, :-2, 1:-1]).ravel()
+    dx = (patches[:, 1:-1, 2:] - patches[:, 1:-1, :-2]).ravel()
+    strength = np.sqrt(dx * dx + dy * dy)
+    direction = (np.arctan2(-dy, -dx) + np.pi) * (bins / (2 * np.pi))
+    # A gradient is shared between its two nearest bins. One spare bin stands in for the first.
+    below = np.minimum(np.floor(direction), bins - 1)
+    votes = np.zeros((len(patches), weights.shape[1], bins + 1), np.float32)
+    at = np.arange(0, votes.size, bins + 1) + below.astype(np.intp)
+    votes.ravel()[at] = strength * (1 - direction + below)
+    votes.ravel()[at + 1] = strength * (direction - below)
+    histograms = weights @ votes
+    histograms[..., 0] += histograms[..., bins]
+    return histograms[..., :bins]
 
 
 @cache
@@ -204,8 +226,9 @@ def _cell_weights(side: int, cells: int, sigma: float) -> np.ndarray:
 def _orient(octave: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One copy of a spot, with its angle, for each dominant gradient direction around it."""
     bins = 36
-    votes = _gradient_votes(octave, spots, np.zeros(len(spots)), 11, bins)
-    histogram = (_cell_weights(11, 1, 1.5 / _PATCH_SPACING) @ votes)[:, 0]
+    upright = _patches(octave, spots, np.zeros(len(spots)), 13)
+    weights = _cell_weights(11, 1, 1.5 / _PATCH_SPACING)
+    histogram = _direction_histograms(upright, weights, bins)[:, 0]
     previous, following = np.arange(bins) - 1, (np.arange(bins) + 1) % bins
     for _ in range(2):
         histogram = (histogram[:, previous] + 2 * histogram + histogram[:, following]) / 4
@@ -218,8 +241,8 @@ def _orient(octave: np.ndarray, spots: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _describe(octave: np.ndarray, spots: np.ndarray, angles: np.ndarray) -> np.ndarray:
     """4 x 4 histograms of 8 directions, damped against changes of lighting, from 0 to 255."""
-    votes = _gradient_votes(octave, spots, angles, 16, 8)
-    values = (_cell_weights(16, 4, 8.0) @ votes).reshape(len(spots), DESCRIPTOR_WIDTH)
+    patches, weights = _patches(octave, spots, angles, 18), _cell_weights(16, 4, 8.0)
+    values = _direction_histograms(patches, weights, 8).reshape(-1, DESCRIPTOR_WIDTH)
     for length, ceiling in ((1, 0.2), (512, 255)):
         norms = np.linalg.norm(values, axis=1, keepdims=True)
         values = np.minimum(values * length / np.maximum(norms, 1e-12), ceiling)

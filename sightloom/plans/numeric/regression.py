@@ -52,47 +52,49 @@ def fit_lines(
     n_train: int = 200,
 ) -> DataFrame:
     """Fit ``y`` against ``x`` on the first observations of each CSV file, and test on the rest."""
-    lines = pin(_with_fields(read_dataset_lines(spark, input_path, "stopping"), x, y))
-    usable = F.col("x").isNotNull() & F.col("label").isNotNull()
-    rejected = lines.filter(~usable & (F.col("line_no") > 1))
-    storage.quarantine(rejected.select(*LINE, "line"), output_path, "lines")
+    lines = _with_fields(read_dataset_lines(spark, input_path, "stopping"), x, y)
+    lines = pin(lines.withColumn("line", F.when(~F.col("observed"), F.col("line"))))
+    rejected = lines.filter("not observed and line_no > 1").select(*LINE, "line")
+    storage.quarantine(rejected, output_path, "lines")
+    fits = _fit_first(lines.filter("observed"), n_train)
+    report = _costs(lookup_join(lines, fits, ["file_path"], "left"))
+    return storage.write_table(report, f"{output_path}/fits")
+
 
-    observations = lines.filter(usable).drop("line")
+def _fit_first(observations: DataFrame, n_train: int) -> DataFrame:
+    """Each file's least-squares line through its first observations, and where those end."""
     sloped = F.min("x") < F.max("x")
-    fits = (
+    return (
         top_n(observations, n_train, ["line_no"], ["file_path"])
         .groupBy("file_path")
         .agg(
             F.max("line_no").alias("last_train_line"),
-            F.when(sloped, F.regr_slope("label", "x")).alias("slope"),
-            F.when(sloped, F.regr_intercept("label", "x")).alias("intercept"),
+            F.when(sloped, F.regr_slope("y", "x")).alias("slope"),
+            F.when(sloped, F.regr_intercept("y", "x")).alias("intercept"),
         )
     )
-    squared = (F.col("slope") * F.col("x") + F.col("intercept") - F.col("label")) ** 2
-    in_train = F.col("line_no") <= F.col("last_train_line")
-    train_size, test_size = F.count_if(usable & in_train), F.count_if(usable & ~in_train)
-    test_sse = F.sum(F.when(~in_train, squared))
-    train_cost = F.try_divide(F.sum(F.when(in_train, squared)), 2 * train_size)
-    test_cost = F.try_divide(test_sse, 2 * test_size)
-    report = (
-        lookup_join(lines.drop("line"), fits, ["file_path"], "left")
-        .groupBy("file_path")
-        .agg(
-            train_size.alias("n_train"),
-            test_size.alias("n_test"),
-            F.max("slope").alias("slope"),
-            F.max("intercept").alias("intercept"),
-            train_cost.alias("train_cost"),
-            test_cost.alias("test_cost"),
-            test_sse.alias("test_sse"),
-            F.abs(train_cost - test_cost).alias("cost_gap"),
-        )
+
+
+def _costs(fitted_lines: DataFrame) -> DataFrame:
+    """Each file's fit, with half the mean squared error of its training and test observations."""
+    squared = (F.col("slope") * F.col("x") + F.col("intercept") - F.col("y")) ** 2
+    early = F.col("line_no") <= F.col("last_train_line")
+    trains, tests = F.col("observed") & early, F.col("observed") & ~early
+    train_cost, test_cost = (F.avg(F.when(part, squared)) / 2 for part in (trains, tests))
+    return fitted_lines.groupBy("file_path").agg(
+        F.count_if(trains).alias("n_train"),
+        F.count_if(tests).alias("n_test"),
+        F.max("slope").alias("slope"),
+        F.max("intercept").alias("intercept"),
+        train_cost.alias("train_cost"),
+        test_cost.alias("test_cost"),
+        F.sum(F.when(tests, squared)).alias("test_sse"),
+        F.abs(train_cost - test_cost).alias("cost_gap"),
     )
-    return storage.write_table(report, f"{output_path}/fits")
 
 
 def _with_fields(lines: DataFrame, x: str, y: str) -> DataFrame:
-    """Add the numbers ``x`` and ``label`` from the columns that each file's own header names."""
+    """Add the numbers ``x`` and ``y`` from the columns that each file's own header names."""
     fields = F.split("line", ",")
     headers = lines.filter("line_no = 1").select("file_path", fields.alias("header"))
 
@@ -104,7 +106,8 @@ def _with_fields(lines: DataFrame, x: str, y: str) -> DataFrame:
     return (
         lookup_join(lines, headers, ["file_path"], "left")
         .withColumn("fields", fields)
-        .select(*LINE, "line", number(x).alias("x"), number(y).alias("label"))
+        .select(*LINE, "line", number(x).alias("x"), number(y).alias("y"))
+        .withColumn("observed", F.isnotnull("x") & F.isnotnull("y"))
     )
 
 

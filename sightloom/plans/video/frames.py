@@ -17,7 +17,7 @@ from sightloom.operators.pictures import measure_pictures, set_aside_defects
 from sightloom.session import concurrently, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.files import write_files
-from sightloom.sources.frames import FRAME, KEYPOINT, read_stills
+from sightloom.sources.frames import FRAME, KEYPOINT, read_distinct_stills, read_stills
 from sightloom.sources.tables import read_table, table_path, table_paths
 
 # The standard table's stills are thumbnails, in which the usual five pixels let chance matches in.
@@ -28,7 +28,8 @@ def export_frames(spark: SparkSession, frames_path: str, output_path: str) -> Da
     """Write each video's frames as numbered files, and read them back as a timed sequence."""
     frames = read_table(spark, frames_path, "video_frames")
     name = F.format_string("%d/frame%d.png", *FRAME).alias("file_path")
-    write_files(read_stills(spark, frames_path).select(name, "content"), f"{output_path}/frames")
+    stills = read_distinct_stills(spark, frames_path)
+    write_files(stills.select(name, "content"), f"{output_path}/frames")
 
     figures = ("height", "width", "mean_grey")
     measured = measure_pictures(read_stills(spark, f"{output_path}/frames"), *figures)
@@ -44,7 +45,7 @@ def export_frames(spark: SparkSession, frames_path: str, output_path: str) -> Da
 
 def detect_frame_keypoints(spark: SparkSession, frames_path: str, output_path: str) -> DataFrame:
     """Write the keypoint table that the other video jobs read, from the frames' pixels."""
-    found = _detect(read_stills(spark, frames_path), output_path).dropna(subset=["kp_no"])
+    found = _detect(spark, frames_path, output_path).dropna(subset=["kp_no"])
     keypoints = found.select(*KEYPOINT, "x", "y", "descriptor")
     return storage.write_table(keypoints, f"{output_path}/keypoints")
 
@@ -78,10 +79,10 @@ def extract_key_frames_from_pixels(
 
     A frame whose still cannot be decoded is set aside, so that it does not pass for a cut.
     """
-    stills = read_stills(spark, frames_path)
-    keypoints, rule = _detect(stills, output_path), replace(video.FRAME_MOTION, tolerance=tolerance)
+    keypoints = _detect(spark, frames_path, output_path)
+    rule = replace(video.FRAME_MOTION, tolerance=tolerance)
     chosen = video.key_frames(video.frame_motion(keypoints, keypoints, rule), threshold)
-    _write_key_frames(stills, chosen, output_path)
+    _write_key_frames(read_stills(spark, frames_path), chosen, output_path)
     return chosen
 
 
@@ -157,7 +158,8 @@ def _read_videos(
     return frames, read_table(spark, keypoints_path, "frame_keypoints")
 
 
-def _detect(stills: DataFrame, output_path: str) -> DataFrame:
+def _detect(spark: SparkSession, frames_path: str, output_path: str) -> DataFrame:
+    stills = read_distinct_stills(spark, frames_path)
     return set_aside_defects(extract_keypoints(stills), output_path, FRAME)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightloom.session import task_count
 from sightloom.sources.files import scan_files
-from sightloom.sources.tables import is_table, read_table
+from sightloom.sources.tables import is_narrow, is_table, read_table
 
 FRAME = ("video_id", "frame_no")
 KEYPOINT = (*FRAME, "kp_no")
@@ -15,14 +15,22 @@ KEYPOINT = (*FRAME, "kp_no")
 _FRAME_FILE = r"\A(-?[0-9]+)/[^/0-9-]*(-?[0-9]+)\.[A-Za-z]+\z"
 
 
+def read_distinct_stills(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_stills``, but each frame once, and spread over enough tasks for costly work."""
+    stills = read_stills(spark, path)
+    if not is_table(spark, path):
+        return stills
+    distinct = stills.distinct()
+    return distinct.repartition(task_count(spark), *FRAME) if is_narrow(stills) else distinct
+
+
 def read_stills(spark: SparkSession, path: str) -> DataFrame:
-    """``video_id, frame_no, content`` of each distinct frame, dealt out evenly to tasks.
+    """``video_id, frame_no, content`` of the frames.
 
     ``path`` is a frame table or a tree of files ``<video id>/<name><frame number>.<extension>``.
     """
     if is_table(spark, path):
-        stills = read_table(spark, path, "video_frames").select(*FRAME, "content").distinct()
-        return stills.repartition(task_count(spark), *FRAME)
+        return read_table(spark, path, "video_frames").select(*FRAME, "content")
     numbers = (
         F.regexp_extract("file_path", _FRAME_FILE, group).try_cast("bigint").alias(name)
         for group, name in enumerate(FRAME, 1)

@@ -151,6 +151,17 @@ ODD_ROWS = {
             )
         )
     ],
+    "agent_rules": [
+        dict(zip(("rule_id", "kind", "rule_name", "rule_value", "entries"), rule))
+        for rule in (
+            (-3, "gallery", "animals", None, ["never"]),
+            (-2, "gallery", "animals", "Otter", ['a "quoted" \\ link', "\U0001f33c"]),
+            (-1, "intent", "wordless", None, ["", "?!"]),
+            (ID, "intent", "shadowed", None, ["There, hello there!"]),
+            (ID + 1, "intent", "without phrases", None, []),
+            (ID + 2, "entity", "place", "pond", ["water dog water water", "WATER"]),
+        )
+    ],
     "eval_outputs": [
         {
             "output_id": ID + number,
