@@ -7,9 +7,12 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from importlib import import_module
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.sql import DataFrame, SparkSession
+
 from sightloom.plans.captions import dataset, inference, next_word
 from sightloom.plans.captions import training as caption_training
 from sightloom.plans.chat import replies, uploads
@@ -21,9 +24,21 @@ from sightloom.plans.transfer import cache, labelling, retrain
 from sightloom.plans.video import frames, objects
 from sightloom.plans.visual_words import codebooks, photos
 from sightloom.session import build_session
+from sightloom.sources import storage
 from sightloom.streaming import monitor, scoring, selection
 
+
+def run_query(
+    spark: SparkSession, name: str, data_path: str, output_path: str | None = None
+) -> DataFrame:
+    """Run a query, such as plans.corpus.counts.word_counts, on a folder of the standard tables."""
+    module, _, function = name.rpartition(".")
+    result = getattr(import_module(f"sightloom.{module}"), function)(spark, data_path)
+    return storage.write_table(result, output_path) if output_path else result
+
+
 JOBS = (
+    run_query,
     counts.count_initials,
     ingest.ingest_vector_files,
     clustering.cluster_points,
@@ -82,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=about)
         command.set_defaults(job=job)

@@ -90,30 +90,41 @@ def match_frames(pairs: DataFrame, keypoints: DataFrame, crowded: DataFrame | No
     ``crowded`` frames are cut into pieces: each piece of the later frame meets each of the earlier
     one on its own, and their two best candidates are merged, so the result stays exact.
     """
-    pieces = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"], crowded).drop("n_pieces")
-    # Spark takes an array for one element when it estimates sizes, so it must not broadcast these.
-    later = pieces.hint("merge")
-    earlier = later.withColumnsRenamed(
-        {name: f"prev_{name}" for name in ("frame_no", "piece", "members")}
-    )
+    pieces = gather(keypoints, FRAME, ["kp_no", "x", "y", "descriptor"], crowded)
     pairs = pairs.select(*_PAIR)
-    if crowded is None:
-        found = _two_best(pairs.join(earlier, [*_PREV_FRAME]).join(later, [*FRAME]))
-    else:
-        found = _merge_pieces(_two_best(_piece_pairs(pairs, later, earlier)))
+    later, earlier = _both_roles(pieces.filter("n_pieces = 1"))
+    found = _two_best(pairs.join(earlier, [*_PREV_FRAME]).join(later, [*FRAME]))
+    if crowded is not None:
+        found = found.unionByName(_merge_pieces(_two_best(_piece_pairs(pairs, pieces, crowded))))
     first, second = F.col("sq_dist"), F.col("second_sq_dist")
     return found.filter(_is_distinct(first, second) & (second < _NO_RUNNER_UP))
 
 
-def _piece_pairs(pairs: DataFrame, later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Pair up the pieces by number first, so that their arrays never meet under a frame's key."""
-    tasks = task_count(pairs.sparkSession)
-    piece, prev_piece = [*FRAME, "piece"], [*_PREV_FRAME, "prev_piece"]
-    numbers = lookup_join(later.select(*piece), pairs, FRAME).repartition(tasks)
-    numbers = pin(lookup_join(numbers, earlier.select(*prev_piece), _PREV_FRAME).repartition(tasks))
-    return salted_join(numbers, later, piece).join(
-        salted_join(numbers, earlier, prev_piece), numbers.columns
-    )
+def _both_roles(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces, named as those of a pair's later frame and as those of its earlier frame."""
+    # Spark takes an array for one element when it estimates sizes, so it must not broadcast these.
+    later = pieces.drop("n_pieces").hint("merge")
+    names = {name: f"prev_{name}" for name in ("frame_no", "piece", "members")}
+    return later, later.withColumnsRenamed(names)
+
+
+def _piece_pairs(pairs: DataFrame, pieces: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each later piece beside each earlier piece, for the pairs that have a crowded frame."""
+    frame = ["video_id", "either"]
+    sides = pairs.withColumn("either", F.explode(F.array("frame_no", "prev_frame_no")))
+    affected = lookup_join(sides, crowded.select(*FRAME).toDF(*frame), frame, "semi")
+    affected = pin(affected.select(*_PAIR).distinct())
+    later, earlier = _both_roles(pieces)
+    later = pin(lookup_join(later, affected, FRAME))
+    earlier = pin(lookup_join(earlier, affected, _PREV_FRAME))
+
+    # The pieces are paired up by number first, so that their arrays never meet under one key.
+    piece, prev_piece = [*_PAIR, "piece"], [*_PAIR, "prev_piece"]
+    numbers = lookup_join(later.select(*piece), earlier.select(*prev_piece), _PAIR)
+    numbers = pin(numbers.repartition(task_count(pairs.sparkSession)))
+    with_later = salted_join(numbers, later.hint("merge"), piece)
+    with_earlier = salted_join(numbers, earlier.hint("merge"), prev_piece)
+    return with_later.join(with_earlier.hint("merge"), numbers.columns)
 
 
 def _two_best(tiles: DataFrame) -> DataFrame:

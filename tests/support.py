@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cached_property
 from operator import itemgetter
@@ -142,6 +142,16 @@ def assert_rows(
         assert is_close(actual[key], row, tolerance), (actual[key], row)
 
 
+def assert_beats_guessing(outcomes: list[dict], tables: Tables, margin: float) -> None:
+    """One row per test photo, and more right than by guessing the commonest training label."""
+    trained, tested = Counter(tables.photos("train/").values()), tables.photos("test/")
+    assert {path: row["label"] for path, row in keyed(outcomes, "file_path").items()} == tested
+    assert all(row["prediction"] in trained for row in outcomes)
+    assert all(row["correct"] == (row["prediction"] == row["label"]) for row in outcomes)
+    guessing = share(label == trained.most_common(1)[0][0] for label in tested.values())
+    assert share(row["correct"] for row in outcomes) >= guessing + margin
+
+
 def share(flags: Iterable[bool]) -> float:
     flags = list(flags)
     return sum(flags) / len(flags)

@@ -165,6 +165,12 @@ def test_fitting_csv_files_from_the_command_line(spark, run_command, tmp_path):
     assert [row["line_no"] for row in written(spark, tmp_path / "out/quarantine/lines")] == [4]
 
 
+def test_saving_a_query_from_the_command_line(spark, tables, run_command, tmp_path):
+    query = "plans.photos.tags.image_top_tags"
+    run_command("run-query", query, tables.dir, "--output-path", tmp_path)
+    assert len(written(spark, tmp_path)) == len(tables.rows("image_files"))
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
