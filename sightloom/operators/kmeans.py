@@ -45,7 +45,7 @@ def fit_kmeans(
         if not blocks.count:
             raise ValueError("there are no vectors to cluster")
         keep = partial(_lowest_hashes, k * _CANDIDATES_PER_CENTRE, seed)
-        candidates = blocks.reduce(lambda block: keep(block["vector"]), keep)
+        candidates = blocks.reduce(lambda block: keep(block["vector"]), keep).astype(np.float64)
         centres = _iterate(blocks, _spread_out(candidates, k, seed), iterations, tolerance).centres
     return centres[np.lexsort(centres.T[::-1])]
 
@@ -64,9 +64,9 @@ def _blocks(df: DataFrame, vector: str, k: int) -> Blocks:
 
 def _lowest_hashes(count: int, seed: int, *parts: np.ndarray) -> np.ndarray:
     """The distinct vectors with the lowest hashes: a uniform sample that merges across tasks."""
-    vectors = np.concatenate(parts, dtype=np.float64)
+    vectors = np.concatenate(parts)
     factors = np.random.default_rng(seed).integers(1 << 64, size=vectors.shape[1], dtype=np.uint64)
-    bits = vectors.view(np.uint64)
+    bits = vectors.astype(np.float64).view(np.uint64)
     hashes = (bits ^ bits >> 32) @ (factors | 1)
     return vectors[np.unique(hashes, return_index=True)[1][:count]]
 

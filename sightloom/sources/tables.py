@@ -76,9 +76,10 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_narrow(scan: DataFrame) -> bool:
-    """Whether a file scan is too small to give every core a row group."""
+    """Whether a file scan has neither a file nor a full row group for every core."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
     size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size < scan.sparkSession.sparkContext.defaultParallelism * _ROW_GROUP_BYTES
+    return size < cores * _ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
 
 
 def spread(scan: DataFrame) -> DataFrame:
