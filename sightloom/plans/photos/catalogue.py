@@ -39,7 +39,10 @@ def scan_class_folders(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def import_pictures(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Turn a tree of JPEG, GIF, BMP or PNG files into a picture table that all jobs can read."""
+    """Turn a tree of JPEG, GIF, BMP or PNG files into a picture table that all jobs can read.
+
+    Files whose names start with an underscore or a dot are skipped.
+    """
     table = storage.write_table(read_any_format(spark, input_path), output_path)
     return table.select("file_path", F.isnotnull("content").alias("ok"))
 

@@ -73,7 +73,7 @@ def nearest_visual_word(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_visual_word_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable keypoint's centre by a search that is faster and now and then wrong."""
+    """Each usable keypoint's centre by a search that skips work and may now and then be wrong."""
     return _assigned(spark, data_dir, _supplied_codebook(spark, data_dir), approximate=True)
 
 

@@ -32,7 +32,8 @@ def read_pictures(spark: SparkSession, path: str, patterns: Sequence[str] = ())
 def read_any_format(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and PNG ``content`` of a tree of JPEG, GIF, BMP or PNG files.
 
-    Spark's own picture source does the decoding. The content is null where that fails.
+    Spark's own picture source does the decoding, and the content is null where that fails. Like all
+    of Spark's readers, it skips names that start with an underscore or a dot.
     """
 
     def to_png(batch: pa.RecordBatch) -> Sequence:

@@ -19,6 +19,7 @@ from tests.support import assert_rows, group, keyed, rows, share, written, writt
 
 FRAME = ("video_id", "frame_no")
 DETECTION = (*FRAME, "template_id")
+MATCHES = "name string, kp_no int, from_x double, from_y double, to_x double, to_y double"
 
 
 def distinct(items, *keys):
@@ -246,14 +247,25 @@ def test_a_planted_map_is_found_in_groups_of_any_size(spark, rule):
         targets = project(planted, sources)
         targets[agreeing:] += random.uniform(40, 400, (total - agreeing, 2))
         matches += [(name, n, *ends) for n, ends in enumerate(np.hstack([sources, targets]))]
-    schema = "name string, kp_no int, from_x double, from_y double, to_x double, to_y double"
-    fits = keyed(rows(fit_maps(small_frame(spark, matches, schema), ["name"], rule)), "name")
+    fits = keyed(rows(fit_maps(small_frame(spark, matches, MATCHES), ["name"], rule)), "name")
     counts = {name: (fit["matches"], fit["inliers"]) for name, fit in fits.items()}
     assert counts == {**sizes, "too few agree": (400, 0), "tiny": (2, 0)}
     found = np.array(fits["many tasks"]["map"])
     assert np.allclose(found / found[-1], planted.ravel(), atol=1e-5)
 
 
+@pytest.mark.parametrize(("rule", "inliers"), [(FRAME_MOTION, 8), (TEMPLATE_FIT, 0)])
+def test_degenerate_matches_show_motion_but_no_object(spark, rule, inliers):
+    shapes = {
+        "one point": lambda n: (5.0, 5.0, 9.0, 9.0),
+        "on a line": lambda n: (30.0 * n, 60.0 * n, 30.0 * n + 7, 60.0 * n),
+        "all onto one point": lambda n: (30.0 * n, 7.0 * n * n, 9.0, 9.0),
+    }
+    matches = [(name, n, *ends(n)) for name, ends in shapes.items() for n in range(8)]
+    fits = rows(fit_maps(small_frame(spark, matches, MATCHES), ["name"], rule))
+    assert [fit["inliers"] for fit in fits] == [inliers] * len(shapes)
+
+
 def test_an_object_is_found_from_pictures_of_it_and_frame_files(spark, tmp_path):
     random = np.random.default_rng(8)
     thing, scene = (brute_force.resize(random.random((n, n, 1)), 5 * n, 5 * n) for n in (14, 30))
