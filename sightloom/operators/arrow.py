@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +16,33 @@ from pyspark.sql.types import StructType
 from sightloom.session import ship_package
 
 
-def map_batches(
+def map_partitions(
     df: DataFrame,
-    expand: Callable[[pa.RecordBatch], Iterable[Sequence]],
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Run ``expand`` on every Arrow batch. It yields output batches as sequences of columns."""
+    """Run ``transform`` on each task's Arrow batches. It yields batches as sequences of columns."""
     ship_package(df.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tune_worker()
-        for batch in filter(len, batches):
-            for columns in expand(batch):
-                yield _as_batch(columns, layout)
+        for columns in transform(filter(len, batches)):
+            yield _as_batch(columns, layout)
 
     return df.mapInArrow(run, schema)
 
 
+def map_batches(
+    df: DataFrame,
+    expand: Callable[[pa.RecordBatch], Iterable[Sequence]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``expand`` on every Arrow batch. It yields output batches as sequences of columns."""
+    return map_partitions(df, lambda batches: chain.from_iterable(map(expand, batches)), schema)
+
+
 @cache
 def tune_worker() -> None:
     """Remove two fixed costs from this Python worker; it needs doing only once."""
