@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightloom.llm import host_rules, packing, pieces, simhash, token_store
+from sightloom.llm import (
+    host_rules,
+    language_model,
+    neighbours,
+    ordinal,
+    packing,
+    pieces,
+    pii,
+    simhash,
+    token_store,
+    toxicity,
+)
+from sightloom.llm.pii_candidates import BASE_KINDS
+from sightloom.llm.pii_examples import made_up_examples
 from sightloom.llm.tokens import tokenizer_file
 from sightloom.session import scratch_dir
 from sightloom.sources import storage
@@ -40,6 +53,31 @@ def grammar_token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic spans. A quarter of the labels is held out of training."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
+    field = toxicity.fit_on_documents(docs, labels)
+    marked = docs.withColumn("held_out", held_out)
+    return toxicity.score_toxicity(marked, field, keep=["doc_id", "held_out"])
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability. A fifth of the documents is held out of training."""
+    held_out = in_fold(1, 5)
+    training = read_corpus_table(spark, data_dir, "documents").filter(~held_out)
+    model = language_model.fit_language_model(training)
+    marked = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    return language_model.score_documents(marked, model, keep=["doc_id", "held_out"])
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is a multiple of a hundred."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    queries = vectors.filter(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries, k=10)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
@@ -70,3 +108,36 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the rules that it breaks, and whether it and its host are kept."""
     return host_rules.apply_quality_rules(read_documents(spark, data_dir), keep=["doc_id"])
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be better than junk.
+
+    The two labels make three grades: 0 for junk, 1 for sound but toxic prose and 2 for clean prose.
+    A quarter of the ratings is held out of training.
+    """
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    ratings = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
+    model = ordinal.fit_ordinal(docs, ratings.withColumn("grade", grade))
+    marked = docs.withColumn("held_out", held_out)
+    return ordinal.grade_documents(marked, model, min_grade=1, keep=["doc_id", "held_out"])
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the base."""
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("bigint")
+
+    model = pii.fit_pii_model(made_up_examples(spark))
+    return pii.find_pii(read_documents(spark, data_dir), model, keep=["doc_id"]).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
