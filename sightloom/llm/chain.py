@@ -41,11 +41,9 @@ class Chain:
             chain.weights[-2] = -_MAX_SCORE
             return chain
         chain.weights[-2] = np.log(tags.sum() / (len(tags) - tags.sum() + 1))
-        starts = np.flatnonzero(firsts)
-        starts = starts[np.unique(starts // _BATCH_WORDS, return_index=True)[1]]
-        squares = np.ones_like(chain.weights)
-        for low, high in islice(cycle(pairwise([*starts, len(tags)])), max(steps, len(starts))):
-            slope = chain.gradient(features[:, low:high], firsts[low:high], tags[low:high])
+        batches, squares = batches_of(firsts), np.ones_like(chain.weights)
+        for part in islice(cycle(batches), max(steps, len(batches))):
+            slope = chain.gradient(features[:, part], firsts[part], tags[part])
             squares += slope * slope
             chain.weights[:] += rate * slope / np.sqrt(squares)
         return chain
@@ -74,6 +72,13 @@ class Chain:
         return slope
 
 
+def batches_of(firsts: np.ndarray) -> list[slice]:
+    """Stretches of whole sequences with about the same number of words."""
+    starts = np.flatnonzero(firsts)
+    starts = starts[np.unique(starts // _BATCH_WORDS, return_index=True)[1]]
+    return [slice(*bounds) for bounds in pairwise([*starts, len(firsts)])]
+
+
 def _sweep(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """Every ``x[t] = (a[t] * x[t - 1] + b[t]) / (c[t] * x[t - 1] + 1)``, starting from 0.
 

@@ -57,9 +57,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic spans. A quarter of the labels is held out of training."""
     docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
-    field = toxicity.fit_on_documents(docs, labels)
+    tagger = toxicity.fit_on_documents(docs, labels)
     marked = docs.withColumn("held_out", held_out)
-    return toxicity.score_toxicity(marked, field, keep=["doc_id", "held_out"])
+    return toxicity.score_toxicity(marked, tagger, keep=["doc_id", "held_out"])
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

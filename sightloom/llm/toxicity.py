@@ -2,19 +2,21 @@
 
 The field learns from labelled words. Where only whole documents are labelled, word labels are
 derived first: a word in a toxic document is toxic if it, or its stem, is found in toxic documents
-far too often for chance and hardly ever in clean ones.
+far too often for chance and seldom in clean ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sightloom.llm.chain import Chain
+from sightloom.llm.boosting import sigmoid
+from sightloom.llm.chain import Chain, batches_of
 from sightloom.llm.labelled import SampleBounds, labelled_sample, sample_chunks
 from sightloom.llm.texts import annotate
 from sightloom.llm.words import Words, mix
@@ -22,19 +24,35 @@ from sightloom.llm.words import Words, mix
 _FEATURE_BITS = 20
 _STEM_LENGTHS = (4, 5, 6, 7, 8)
 
-# A document's score combines this many of its words, so that length alone does not raise it.
-_LEADING_WORDS = 3
+# A document's score weighs only its three highest marginals, so length alone does not raise it.
+# Until labels say otherwise, these are their weights, followed by the bias.
+_PRIOR_POOLING = np.array([6.0, 3.0, 2.0, -5.0])
+_LEADING_WORDS = len(_PRIOR_POOLING) - 1
 
 # A cue needs this share of its uses in toxic documents. One document gives it at most so many.
-_MIN_PURITY = 0.85
+_MIN_PURITY = 0.7
 _USES_PER_DOCUMENT = 3
 
 _MINHASHES = 8
 
 
+@dataclass(frozen=True)
+class Tagger:
+    """The field, and the weights that pool a document's highest marginals into its log odds."""
+
+    field: Chain
+    pooling: np.ndarray
+
+    def scores(self, marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """How likely each document is toxic on account of its words; 0 if none is suspect."""
+        unexplained = sigmoid(self.pooling[-1])
+        chances = sigmoid(_leading(marginals, bounds) @ self.pooling)
+        return np.round((chances - unexplained) / (1 - unexplained), 12).clip(0, 1)
+
+
 def fit_on_spans(
     docs: DataFrame, labels: DataFrame, label: str = "spans", sample: SampleBounds = SampleBounds()
-) -> Chain:
+) -> Tagger:
     """Fit the field to a bounded sample of documents with marked spans.
 
     ``label`` is an array of ``start`` and ``end`` in code points, empty for a clean document. Words
@@ -53,7 +71,7 @@ def fit_on_spans(
 
 def fit_on_documents(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", sample: SampleBounds = SampleBounds()
-) -> Chain:
+) -> Tagger:
     """Fit the field to a bounded sample of documents labelled 0 or 1.
 
     Near copies count once, or every rare word of a much-copied toxic text would look toxic. If the
@@ -72,23 +90,22 @@ def fit_on_documents(
 
 
 def score_toxicity(
-    docs: DataFrame, field: Chain, threshold: float = 0.3, keep: Sequence[str] | None = None
+    docs: DataFrame, tagger: Tagger, threshold: float = 0.3, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Add ``score``, ``predicted`` and ``toxic_spans`` to every row, without a shuffle.
 
-    Forward-backward runs over each whole text. ``score`` is the chance that one of the three words
-    with the highest marginals is toxic, and ``predicted`` is 1 from ``threshold`` upwards. A span is
-    a run of words whose marginals reach the threshold, as ``start`` and ``end`` in code points. A
-    null or wordless text scores 0 and has no spans. Equal texts get equal scores.
+    Forward-backward runs over each whole text. ``score`` pools its words' marginals into a
+    probability, and ``predicted`` is 1 from ``threshold`` upwards. A span is a run of words whose
+    marginals reach the threshold, as ``start`` and ``end`` in code points. A null or wordless text
+    scores 0 and has no spans. Equal texts get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(field)
+    shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def score(texts: pa.StringArray) -> list:
         words = Words(texts)
         firsts = _firsts(words.text_no)
-        marginals, _ = shared.value.marginals(_features(_feature_hashes(words)), firsts)
-        leading = (np.sort(part)[-_LEADING_WORDS:] for part in np.split(marginals, words.bounds[1:-1]))
-        scores = np.round([1 - np.prod(1 - part) for part in leading], 9)
+        marginals, _ = shared.value.field.marginals(_features(_feature_hashes(words)), firsts)
+        scores = shared.value.scores(marginals, words.bounds)
         spans = _spans(words, firsts, marginals >= threshold)
         return [scores, (scores >= threshold).astype(np.int32), spans]
 
@@ -112,11 +129,34 @@ def _firsts(text_no: np.ndarray) -> np.ndarray:
     return np.diff(text_no, prepend=-1) != 0
 
 
-def _fit(hashes: np.ndarray, firsts: np.ndarray, tags: np.ndarray) -> Chain:
-    return Chain.fit(_features(hashes), firsts, tags, 1 << _FEATURE_BITS)
-
-
-def _untrained() -> Chain:
+def _fit(hashes: np.ndarray, firsts: np.ndarray, tags: np.ndarray) -> Tagger:
+    """Fit the field to the tags, then the pooling to whether each document has any."""
+    features = _features(hashes)
+    field, pooling = Chain.fit(features, firsts, tags, 1 << _FEATURE_BITS), _PRIOR_POOLING
+    if not tags.any():
+        return Tagger(field, pooling)
+    parts = [field.marginals(features[:, part], firsts[part])[0] for part in batches_of(firsts)]
+    bounds = np.append(np.flatnonzero(firsts), len(firsts))
+    leading, toxic = _leading(np.concatenate(parts), bounds), np.maximum.reduceat(tags, bounds[:-1])
+    for _ in range(50):
+        chances = sigmoid(leading @ pooling)
+        curvature = leading.T * (chances * (1 - chances)) @ leading + np.eye(len(pooling))
+        step = np.linalg.solve(curvature, leading.T @ (toxic - chances) + _PRIOR_POOLING - pooling)
+        pooling = pooling + step / max(1, np.linalg.norm(step))
+    return Tagger(field, np.append(pooling[:-1].clip(0), pooling[-1]))
+
+
+def _leading(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each document's highest marginals in falling order, followed by a 1."""
+    rows = np.zeros((len(bounds) - 1, _LEADING_WORDS + 1))
+    rows[:, -1] = 1
+    for row, part in zip(rows, np.split(marginals, bounds[1:-1])):
+        highest = np.sort(part)[::-1][:_LEADING_WORDS]
+        row[: len(highest)] = highest
+    return rows
+
+
+def _untrained() -> Tagger:
     return _fit(np.empty((1, 0), np.uint32), np.empty(0, bool), np.empty(0, bool))
 
 
