@@ -38,8 +38,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts stay, and so does everything if there are no labels.
     """
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    field = toxicity.fit_on_documents(*labelled)
-    scored = toxicity.score_toxicity(_numbered(spread(docs)), field)
+    tagger = toxicity.fit_on_documents(*labelled)
+    scored = toxicity.score_toxicity(_numbered(spread(docs)), tagger)
     return _restored(scored.filter(F.col("predicted") == 0), docs)
 
 
