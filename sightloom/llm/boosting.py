@@ -29,12 +29,19 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Take Newton steps on the logistic loss, splitting between quantiles of each feature."""
         levels = np.linspace(0, 1, _BINS)
         edges = np.array([np.quantile(np.unique(column), levels) for column in rows.T])
-        binned = np.array([np.searchsorted(edge[:-1], column) for edge, column in zip(edges, rows.T)])
+        binned = np.array(
+            [np.searchsorted(edge[:-1], column) for edge, column in zip(edges, rows.T)]
+        )
         scores, trees = np.zeros(len(rows)), []
         for _ in range(n_trees):
             chances = sigmoid(scores)

@@ -63,8 +63,8 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Measure every document, judge it and its host, and add the verdicts.
 
-    Besides ``MEASURES``, each row gets its ``failed_rules``; ``base_failed``, for being too short or
-    mostly repeats; its ``host`` with that host's shrunk ``host_rate`` and ``host_kept``; and
+    Besides ``MEASURES``, each row gets its ``failed_rules``; ``base_failed``, for being too short
+    or mostly repeats; its ``host`` with that host's shrunk ``host_rate`` and ``host_kept``; and
     ``kept``, if it breaks no rule and its host is kept. A value exactly at a limit passes.
 
     A null or empty text has no words and is too short. A row with a null or blank ``source`` has no
@@ -92,7 +92,7 @@ def apply_quality_rules(
 
 
 def host_verdicts(judged: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host`` of rows with ``failed_rules``: its counts, posterior failure rate and verdict."""
+    """Per ``host`` of rows with ``failed_rules``: its counts, shrunk failure rate and verdict."""
     hosts = pin(
         judged.filter(F.col("host").isNotNull())
         .groupBy("host")

@@ -102,7 +102,9 @@ def score_documents(
         return [*mixing.code_lengths(texts), *_look_up(texts, common)]
 
     rows = docs.select(F.struct(*map(named, carried(docs, keep, _OUTPUTS))).alias("row"), "text")
-    added = "bits double, n_bytes bigint, n_tokens bigint, n_common bigint, gain double, rest string"
+    added = (
+        "bits double, n_bytes bigint, n_tokens bigint, n_common bigint, gain double, rest string"
+    )
     scored = annotate(rows, score, added, ["row"], CHUNK_BYTES)
     scored = pin(scored.withColumn("row_no", F.monotonically_increasing_id()))
 

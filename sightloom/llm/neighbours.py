@@ -87,9 +87,9 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest indexed rows found for each usable query, other than the query's own id.
 
-    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance. Ties go to the
-    smaller ``vec_id``. A query with fewer candidates gets fewer rows. A greater ``breadth`` raises
-    the recall; a task gets about ``block_rows`` queries at a time.
+    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact distance. Ties go to
+    the smaller ``vec_id``. A query with fewer candidates gets fewer rows. A greater ``breadth``
+    raises the recall; a task gets about ``block_rows`` queries at a time.
     """
     return _merge(index, queries, k, block_rows, lambda graph, at: graph.search(at, 2 * k, breadth))
 
@@ -117,7 +117,9 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
 
 
-def _merge(index: DataFrame, queries: DataFrame, k: int, block_rows: int, find: _Finder) -> DataFrame:
+def _merge(
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int, find: _Finder
+) -> DataFrame:
     ship_package(index.sparkSession)
     queries = pin(usable_vectors(queries))
     n_blocks = max(1, -(-queries.count() // block_rows))
@@ -157,7 +159,9 @@ def _shard_hits(shard: dict, block: pa.Table, k: int, find: _Finder) -> pa.Table
     counts = np.minimum(np.diff(bounds)[nodes], k + 1)
     within = np.arange(counts.sum()) - np.repeat(bounds_of(counts)[:-1], counts)
     vec_ids = ids[np.repeat(bounds[nodes], counts) + within]
-    query_ids, scores = np.repeat(block["vec_id"].to_numpy()[rows], counts), np.repeat(scores, counts)
+    query_ids, scores = np.repeat(
+        block["vec_id"].to_numpy()[rows], counts
+    ), np.repeat(scores, counts)
 
     order = np.lexsort((vec_ids, scores, query_ids))
     order = order[(vec_ids != query_ids)[order]]

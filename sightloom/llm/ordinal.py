@@ -127,7 +127,9 @@ def grade_documents(
         tail = tails[:, grades >= min_grade].max(axis=1, initial=0)
         return [expected, tail, tail >= min_probability]
 
-    return annotate(docs, grade, "expected_grade double, tail_probability double, kept boolean", keep)
+    return annotate(
+        docs, grade, "expected_grade double, tail_probability double, kept boolean", keep
+    )
 
 
 def penalised_loss(

@@ -116,8 +116,8 @@ def pack_documents(
     unfilled bins at its end goes into sequences with a null ``size_class``, which are full or have
     a power of two as their length.
 
-    A null or empty text is its end id alone. Rows with a null or repeated ``doc_id`` are each packed
-    as a document. Other columns are ignored, and no documents give no sequences.
+    A null or empty text is its end id alone. Rows with a null or repeated ``doc_id`` are each
+    packed as a document. Other columns are ignored, and no documents give no sequences.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

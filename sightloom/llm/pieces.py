@@ -121,7 +121,7 @@ class PieceModel:
         return spark.sparkContext.broadcast(cls(read_vocabulary(spark, path)))
 
     def encode(self, texts: pa.StringArray, markers: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end and each text's bounds, with begin and end ids if asked."""
+        """The ids of all texts end to end and each text's bounds, with or without markers."""
         spaced = pc.binary_join_element_wise(" ", pc.replace_substring(texts, _SPACE, " "), "")
         encoded = self._cache.encode(pc.if_else(pc.equal(texts, ""), "", spaced))
         if markers:
@@ -179,7 +179,9 @@ class PieceModel:
         encoder = PrefixTableEncoder(pieces, self._byte_ids)
         probe = "  ﬁ\t\U0010fffd " + "".join(list(pieces)[::37])
         if encoder.encode(f" {probe}") != model.encode(probe):
-            raise ValueError("only BPE models with byte fallback and no normalisation are supported")
+            raise ValueError(
+                "only BPE models with byte fallback and no normalisation are supported"
+            )
 
         can_cut = np.ones((256, 256), bool)
         # Not inside a character, and not between bytes that follow each other in some piece.
@@ -214,7 +216,7 @@ def encode_pieces(
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text of ``token_ids``. Null ids give an empty text; unknown ones fail."""
+    """Add ``decoded``, the text of ``token_ids``. Null gives an empty text; unknown ids fail."""
     ship_package(rows.sparkSession)
     model = PieceModel.broadcast(rows.sparkSession, model_path)
 

@@ -121,7 +121,9 @@ def redact_pii(docs: DataFrame, model: PiiModel, keep: Sequence[str] | None = No
 
     def rewrite(texts: pa.StringArray) -> list[list]:
         found = (base + added for base, added in _search(texts, model))
-        return [[redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]]
+        return [
+            [redact(text.as_py(), spans) if spans else None for text, spans in zip(texts, found)]
+        ]
 
     return annotate(docs, rewrite, "redacted string", keep)
 

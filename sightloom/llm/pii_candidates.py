@@ -30,15 +30,19 @@ _INTERNATIONAL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _AT = r"(?: ?[\[(<{]at[\])>}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(<{]dot[\])>}] ?| dot |\.)"
+_LABEL = r"[\w-]{1,63}+"
 
 # Loose patterns that would rather propose too much. A pattern with a group proposes that group.
 _GENERATORS = [
     (kind, re.compile(pattern))
     for kind, pattern in (
-        ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,5}}"),
+        ("email", rf"(?i)(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,5}}"),
         ("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}[0-9a-f]{1,4}+(?![\w:])"),
         ("card", r"(?<![0-9])[0-9]{13,19}+(?![0-9])"),
-        ("card", r"(?<![0-9])(?=([0-9]{4}(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}))(?![0-9]))"),
+        (
+            "card",
+            r"(?<![0-9])(?=([0-9]{4}(?:(?:[ .-][0-9]{4}){3}|[ .-][0-9]{6}[ .-][0-9]{5}))(?![0-9]))",
+        ),
         ("phone", r"(?<![\w+(])\+?\(?[0-9](?:[ ()./-]{0,2}[0-9]){6,14}(?![0-9])"),
         ("phone", r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
         ("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
@@ -50,7 +54,10 @@ _GENERATORS = [
 ]
 
 # Every span lies within a line that holds one of these, so other lines need no closer look.
-HINT = r"[0-9@:=]|A[KS]IA|[\[(<{][Aa][Tt][\])>}]| [Aa][Tt] [^ .]+(?:\.[^ \n]| ?[\[(<{ ][Dd][Oo][Tt])"
+HINT = (
+    r"[0-9@:=]|A[KS]IA|"
+    r"[\[(<{][Aa][Tt][\])>}]| [Aa][Tt] [^ .]+(?:\.[^ \n]| ?[\[(<{ ][Dd][Oo][Tt])"
+)
 
 # Words that tell what a nearby value is. The last two groups announce things that are not personal.
 _CUES = [
@@ -73,7 +80,9 @@ _CUE_REACH = 32
 # How the access keys of widely used services begin.
 _KEY_PREFIX = re.compile(r"A[KS]IA|gh[pous]_|xox[abp]-|sk[-_]|AIza|eyJ")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(r"[0-9+][ ()./:-]{0,2}$"), re.compile(r"[ ()./:-]{0,2}[0-9]")
+_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(
+    r"[0-9+][ ()./:-]{0,2}$"
+), re.compile(r"[ ()./:-]{0,2}[0-9]")
 
 
 def digits_of(value: str) -> str:
@@ -117,7 +126,7 @@ def base_spans(text: str) -> list[Span]:
 
 
 def propose(text: str) -> list[Span]:
-    """All generators' candidates. They overlap, and one stretch may be proposed as several kinds."""
+    """All generators' candidates. They overlap, and one stretch may come as several kinds."""
     found, hint, position = {}, re.compile(HINT), 0
     while match := hint.search(text, position):
         start = text.rfind("\n", 0, match.start()) + 1

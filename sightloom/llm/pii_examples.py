@@ -64,26 +64,58 @@ _DIGESTS = _like("|".join("%" * size for size in (18, 24, 32, 40, 64)))
 
 # The kind of a value or None for a look-alike, how it is made, and what may be written before it.
 _RECIPES: list[tuple[str | None, _Maker, str]] = [
-    ("email", _like("*.*@*.com|*##@*.*.org|* [at] * [dot] com|*(at)*.net|* at * dot com"), "||email: "),
-    ("ip", _like("2001:db8:%%%%::%%%|2%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%|fe80::%%%:%%%%"), "|client "),
+    (
+        "email",
+        _like("*.*@*.com|*##@*.*.org|* [at] * [dot] com|*(at)*.net|* at * dot com"),
+        "||email: ",
+    ),
+    (
+        "ip",
+        _like("2001:db8:%%%%::%%%|2%%%:%%%:%%%%:%%:%%%%:%%%%:%%%:%%%%|fe80::%%%:%%%%"),
+        "|client ",
+    ),
     ("card", _card, "|||card |Visa: |credit card number |Karte "),
     ("phone", _like("(!##) !##-####|!##-!##-####|!##.!##.####|+1 (!##) !##-####"), "||call |Tel. "),
-    ("phone", _like("0!# ########|0! ## ## ## ##|0!# #### ####|+!# !## ### ###"), "|phone: |mobile "),
+    (
+        "phone",
+        _like("0!# ########|0! ## ## ## ##|0!# #### ####|+!# !## ### ###"),
+        "|phone: |mobile ",
+    ),
     ("phone", _like("!#########|!##-####|0!##/######"), "phone: |call me on |Tel. |fax "),
     ("national_id", _like("###-##-####"), "|SSN: |social security number "),
     ("national_id", _like("#########|### ## ####"), "SSN |ssn: |national id "),
     ("bank_account", _bank_account, "|IBAN |IBAN: |account "),
     ("birth_date", _DATES, "born |born on |DOB: |date of birth: |geboren am "),
-    ("secret", _like(f"AKIA{'^' * 16}|ghp_{'?' * 36}|sk-{'?' * 32}|AIza{'?' * 35}"), "||key: |id = "),
+    (
+        "secret",
+        _like(f"AKIA{'^' * 16}|ghp_{'?' * 36}|sk-{'?' * 32}|AIza{'?' * 35}"),
+        "||key: |id = ",
+    ),
     ("secret", _DIGESTS, 'token = "|api_key=|password=|secret: |Bearer |auth token '),
-    ("secret", _like("????????|*##!?|????????????????|*_*#"), 'password: |pwd=|password = "|secret='),
+    (
+        "secret",
+        _like("????????|*##!?|????????????????|*_*#"),
+        'password: |pwd=|password = "|secret=',
+    ),
     (None, _DIGESTS, "commit |sha256: |md5=|checksum |hash: "),
     (None, _like("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%"), "|uuid: |id="),
     (None, _DATES, "||published |updated: |on "),
-    (None, _like("#########|##########|################|###-##-####"), "order |invoice no. |tracking "),
+    (
+        None,
+        _like("#########|##########|################|###-##-####"),
+        "order |invoice no. |tracking ",
+    ),
     (None, _like("978-#-###-#####-#|978##########|17###########|!######|!#######"), "|ISBN |ref "),
-    (None, _like("!########|19##-20##|19## 19## 20## 20##|## ## ## ## ## ## ## ##|! ### ###"), "|total "),
-    (None, _like("#.#######|!#.##############|!.#.##|!.##.#.####|3##.4##.5##.6##|1#:##:##"), "|version "),
+    (
+        None,
+        _like("!########|19##-20##|19## 19## 20## 20##|## ## ## ## ## ## ## ##|! ### ###"),
+        "|total ",
+    ),
+    (
+        None,
+        _like("#.#######|!#.##############|!.#.##|!.##.#.####|3##.4##.5##.6##|1#:##:##"),
+        "|version ",
+    ),
     (None, _like("^^##^^^^####^^^^|*-*-*-20##|*_*_*_v#|*/*/*#/*"), "|serial |part |file "),
     (None, _like("**|*_*|https://*.org/*|*.*|*-*"), "note: |name=|color = |see |url: |type: "),
     (None, _like("* at *.com|* at *.*"), "|look |available "),

@@ -1,7 +1,7 @@
 """A hierarchical navigable small-world graph over one shard (Malkov and Yashunin, 2018).
 
-Nodes come in random order, and each layer holds the first one in ``links`` of the nodes of the layer
-below. Node 0 is therefore in every layer, and every search starts there.
+Nodes come in random order, and each layer holds the first one in ``links`` of the nodes of the
+layer below. Node 0 is therefore in every layer, and every search starts there.
 """
 
 from __future__ import annotations
@@ -36,7 +36,9 @@ class SmallWorld:
         """
         centred = vectors - np.median(vectors, axis=0)
         shapes = _layer_shapes(len(vectors), links)
-        return cls(vectors, [_link(centred[:size], links, width, breadth) for size, width in shapes])
+        return cls(
+            vectors, [_link(centred[:size], links, width, breadth) for size, width in shapes]
+        )
 
     def flatten(self) -> np.ndarray:
         """All layers' neighbours in one array."""
@@ -84,7 +86,9 @@ class SmallWorld:
             for _ in range(_EXPANDED_AT_ONCE):
                 nearest = is_open.argmax(axis=1, keepdims=True)
                 around = layer[nodes[rows, nearest][:, 0]]
-                found.append(np.where(is_open[rows, nearest] & ~visited[rows, around], around, NONE))
+                found.append(
+                    np.where(is_open[rows, nearest] & ~visited[rows, around], around, NONE)
+                )
                 visited[rows, found[-1]], is_open[rows, nearest] = True, False
             found = np.hstack(found)
             new = np.nonzero(found != NONE)
@@ -153,7 +157,9 @@ def _diverse(
     block = max(1, _STEP_VALUES // 8 // (candidates.shape[1] * vectors.shape[1]))
     for low in range(0, len(candidates), block):
         part = candidates[low : low + block]
-        rows, offsets = np.arange(len(part)), vectors[part] - vectors[owners[low : low + block], None]
+        rows, offsets = np.arange(len(part)), vectors[part] - vectors[
+            owners[low : low + block], None
+        ]
         distances, free = _squared(offsets), part != NONE
         clear = free.copy()
         for place in range(count):
