@@ -80,12 +80,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or scratch_dir(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = storage.materialize(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
+        docs = storage.materialize(
+            spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir)
+        )
     return docs
 
 
 def _numbered(docs: DataFrame, *needed: str) -> DataFrame:
-    """Name the columns that a stage does not read by position, so no operator output replaces one."""
+    """Name the columns that a stage does not read by position, so that no output replaces one."""
     names = ("text", *needed)
     return docs.toDF(*(name if name in names else f"_{n}" for n, name in enumerate(docs.columns)))
 
