@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightloom.functions.common import bind, constant
 from sightloom.functions.requests import parse_body
 from sightloom.functions.text import words
-from sightloom.operators.joins import collect_small, lookup_join
+from sightloom.operators.joins import MAX_LITERAL_BYTES, collect_small, lookup_join
 
 FALLBACK_INTENT = "fallback"
 
@@ -31,7 +31,8 @@ def gallery_rule(rules: DataFrame) -> Column:
 
     The rules become part of the expression, so routing needs no join and suits any stream.
     """
-    table = collect_small(rules.filter(F.col("kind") == "gallery"), "the set of gallery rules")
+    gallery = rules.filter(F.col("kind") == "gallery")
+    table = collect_small(gallery, "the set of gallery rules", MAX_LITERAL_BYTES)
     ordered = constant(table.sort_by("rule_id").to_pylist(), _RULES)
 
     def first_fit(given: Column) -> Column:
@@ -49,7 +50,8 @@ def best_intent(rules: DataFrame, min_score: float = 0.2) -> Column:
     """
     examples = rules.filter(F.col("kind") == "intent").withColumn("phrase", F.explode("entries"))
     examples = examples.select("rule_id", "rule_name", _distinct_words("phrase").alias("words"))
-    phrases = collect_small(examples, "the set of example phrases").sort_by("rule_id").to_pylist()
+    table = collect_small(examples, "the set of example phrases", MAX_LITERAL_BYTES)
+    phrases = table.sort_by("rule_id").to_pylist()
     numbers = defaultdict(list)
     for number, phrase in enumerate(phrases):
         for word in phrase["words"]:

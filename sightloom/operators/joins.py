@@ -16,6 +16,12 @@ from sightloom.session import block_rows, pin, small_table_bytes, task_count
 # The most that a model, a label list or a set of templates may weigh; every task gets a copy.
 MAX_MODEL_BYTES = 512 << 20
 
+# The most that rules or labels may weigh if they become part of an expression.
+MAX_LITERAL_BYTES = 1 << 20
+
+# A bitmap of key hashes has at most this many rows of 64 bits, so it can always be broadcast.
+_BITMAP_WORDS = 1 << 20
+
 # Any key outside the thousand commonest has less than a thousandth of the rows.
 _HOT_KEYS = 1000
 
@@ -30,34 +36,63 @@ def size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes(df))).collect()[0][0] or 0
 
 
-def collect_small(df: DataFrame, what: str) -> pa.Table:
+def collect_small(df: DataFrame, what: str, max_bytes: int | None = None) -> pa.Table:
     """Fetch a table that every task needs whole, after checking that it is small enough."""
-    size = size_in_bytes(df)
-    if size > MAX_MODEL_BYTES:
-        raise ValueError(f"{what} takes {size} bytes; at most {MAX_MODEL_BYTES} are supported")
+    size, max_bytes = size_in_bytes(df), max_bytes or MAX_MODEL_BYTES
+    if size > max_bytes:
+        raise ValueError(f"{what} takes {size} bytes; at most {max_bytes} are supported")
     return df.toArrow()
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures little enough to be broadcast."""
+    return size_in_bytes(table) <= small_table_bytes(table.sparkSession)
+
+
 def lookup_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    selective: bool = False,
 ) -> DataFrame:
     """Join many rows per key to a ``table`` of few rows per key.
 
     The table is computed once and measured. A small one is broadcast, so that the facts stay where
-    they are; a large one goes through ``salted_join``.
+    they are; a large one goes through ``salted_join``. Call an inner or semi join ``selective`` if
+    many heavy facts have no partner: only the ``likely_partners`` are then shuffled.
     """
     table = pin(table)
-    if size_in_bytes(table) <= small_table_bytes(table.sparkSession):
+    if is_small(table):
         return facts.join(F.broadcast(table), list(keys), how)
+    if selective:
+        facts = likely_partners(facts, table, keys)
     return salted_join(facts, table, keys, how)
 
 
+def likely_partners(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose key hashes like one in ``table``: all that match, found without a shuffle."""
+    return _probe(facts, _key_bitmap(table, keys), keys, "semi")
+
+
+def drop_copies(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of heavy rows, of which those with equal keys are copies.
+
+    The repeated keys are found from the key columns alone. Only rows whose key hashes like one of
+    those are shuffled; the price is a second scan.
+    """
+    repeated = _key_bitmap(scan.groupBy(*keys).count().filter("count > 1"), keys)
+    suspects = _probe(scan, repeated, keys, "semi").dropDuplicates(list(keys))
+    return _probe(scan, repeated, keys, "anti").unionByName(suspects)
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """A shuffle join that deals each hot key of ``facts`` out to several tasks.
 
-    Only the hot keys' rows of ``table`` are repeated. ``how`` is inner, left, semi or anti.
+    Only the hot keys' rows of ``table`` are repeated. ``how`` is inner, left, semi or anti. The
+    keys of ``facts`` are read twice, so pin facts whose keys are costly to compute.
     """
     spark, keys = facts.sparkSession, list(keys)
     pieces = F.least(F.ceil(F.col("count") / block_rows(spark)), F.lit(task_count(spark)))
@@ -85,6 +120,22 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _bitmap_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    hashed = F.xxhash64(*keys)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    return F.shiftrightunsigned(hashed, 6) % _BITMAP_WORDS, bit
+
+
+def _key_bitmap(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    word, bit = _bitmap_place(keys)
+    return F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+
+def _probe(rows: DataFrame, bitmap: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    word, bit = _bitmap_place(keys)
+    return rows.join(bitmap, (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+
+
 def _bytes(value: Column, data_type: DataType) -> Column:
     word = F.lit(8).cast("bigint")
     if isinstance(data_type, StringType | BinaryType):

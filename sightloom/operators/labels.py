@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sightloom.functions import paths
 from sightloom.functions.common import ColumnOrName, as_column, constant
-from sightloom.operators.joins import collect_small
+from sightloom.operators.joins import MAX_LITERAL_BYTES, collect_small
 
 MIN_PHOTOS_PER_CLASS = 20
 SPLITS = ("training", "testing", "validation")
@@ -35,7 +35,7 @@ def with_stable_split(
 
 def label_list(df: DataFrame) -> list:
     """The distinct values of ``label`` in ascending order. A model has one output for each."""
-    distinct = collect_small(df.select("label").distinct(), "the label list")
+    distinct = collect_small(df.select("label").distinct(), "the label list", MAX_LITERAL_BYTES)
     return sorted(distinct["label"].to_pylist())
 
 
@@ -78,7 +78,8 @@ def census(photos: DataFrame) -> DataFrame:
 
 def training_labels(photos: DataFrame) -> list[str]:
     """The labels that have training photos. Fails below two labels and warns of unfit ones."""
-    classes = collect_small(census(photos), "the label list").sort_by("label").to_pylist()
+    counted = collect_small(census(photos), "the census of labels", 4 * MAX_LITERAL_BYTES)
+    classes = counted.sort_by("label").to_pylist()
     if len(classes) < 2:
         raise ValueError(f"training needs photos of at least two labels, found {len(classes)}")
     for row in classes:

@@ -6,12 +6,14 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import Broadcast, SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -29,6 +31,10 @@ DEFAULT_SETTINGS = {
 
 SMALL_TABLE_SETTING = "spark.sightloom.smallTableBytes"
 BLOCK_ROWS_SETTING = "spark.sightloom.blockRows"
+TABLE_BUCKETS_SETTING = "spark.sightloom.tableBuckets"
+
+# Smaller values travel faster inside a task than as a broadcast.
+_BROADCAST_BYTES = 1 << 19
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -54,6 +60,11 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, "2048"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """The number of hash buckets that a new keyed table gets."""
+    return int(spark.conf.get(TABLE_BUCKETS_SETTING, "16"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured number of tasks. Use it where a result depends on the layout of the rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -91,6 +102,21 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def shared_with_tasks(
+    context: SparkContext, value: Any, n_bytes: int
+) -> Iterator[Broadcast | SimpleNamespace]:
+    """A holder whose ``value`` the jobs of this block can read, and which is freed after them."""
+    if n_bytes < _BROADCAST_BYTES:
+        yield SimpleNamespace(value=value)
+        return
+    shared = context.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -10,10 +10,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_SUCCESS"
+_EXPIRED = "_EXPIRED"
 _VERSION_GLOB = "v[0-9][0-9][0-9][0-9][0-9]*"
 
 
@@ -86,6 +88,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     file_system.delete(location, True)
 
 
+def version_folder(path: str, number: int) -> str:
+    """Where a version of ``path`` lies."""
+    return f"{path}/v{number:05d}"
+
+
 def version_number(folder: str) -> int | None:
     """The number of a version folder, or None for any other folder."""
     match = re.search(r"/v([0-9]+)$", folder)
@@ -93,12 +100,19 @@ def version_number(folder: str) -> int | None:
 
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
-    """The finished version folders below ``path``, oldest first."""
-    markers = find(spark, path, f"{_VERSION_GLOB}/{MARKER}")
-    folders = [marker.removesuffix(f"/{MARKER}") for marker in markers]
+    """The finished version folders below ``path`` that have not expired, oldest first."""
+    markers = find(spark, path, f"{_VERSION_GLOB}/{{{MARKER},{_EXPIRED}}}")
+    marked = [marker.rpartition("/") for marker in markers]
+    expired = {folder for folder, _, name in marked if name == _EXPIRED}
+    folders = {folder for folder, _, _ in marked} - expired
     return sorted(filter(version_number, folders), key=version_number)
 
 
+def expire(spark: SparkSession, folder: str) -> None:
+    """Withdraw a version: no reader sees it any more, and its owner may delete it."""
+    write_bytes(spark, f"{folder}/{_EXPIRED}", b"")
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest finished version folder below ``path``, if there is one."""
     versions = complete_versions(spark, path)
@@ -114,10 +128,16 @@ def resolve(spark: SparkSession, path: str) -> str:
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Hand out the next free version folder, and mark it finished if the block succeeds."""
-    used = (version_number(folder) or 0 for folder in find(spark, path, _VERSION_GLOB))
-    folder = f"{path}/v{max(used, default=0) + 1:05d}"
+def new_version(spark: SparkSession, path: str, after: int | None = None) -> Iterator[str]:
+    """Hand out the next free version folder, and mark it finished if the block succeeds.
+
+    A writer that knows the newest version passes its number as ``after``, which spares a listing.
+    """
+    if after is None:
+        used = (version_number(folder) or 0 for folder in find(spark, path, _VERSION_GLOB))
+        after = max(used, default=0)
+    folders = (version_folder(path, number) for number in count(after + 1))
+    folder = next(folder for folder in folders if not exists(spark, folder))
     yield folder
     if not exists(spark, f"{folder}/{MARKER}"):
         write_bytes(spark, f"{folder}/{MARKER}", b"")
