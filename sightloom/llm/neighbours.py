@@ -12,7 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions.draws import uniform_index
@@ -33,21 +33,27 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 _Finder = Callable[[SmallWorld, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """One ``embedding`` for each ``vec_id``, in double precision, with its ``dimensions``.
+def deal_vectors(
+    rows: DataFrame, part_rows: int, name: str, seed: int = 0
+) -> tuple[DataFrame, int]:
+    """Deal the usable vectors by id into parts of about ``part_rows``; also give their number.
 
-    Left out are null ids and vectors that are null, empty, zero or hold a null or non-finite
-    component. Of the usable vectors of one id, the lexicographically smallest counts.
+    Each ``vec_id`` gets one ``embedding`` in double precision, its ``dimensions``, and its part in
+    the column ``name``. Left out are null ids and vectors that are null, empty, zero or hold a null
+    or non-finite component. Of the usable vectors of one id, the lexicographically smallest counts.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    return (
-        rows.filter(usable)
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
+    vectors = rows.filter(usable).select(F.col("vec_id").cast("bigint").alias("vec_id"), vector)
+    n_parts = max(1, -(-vectors.count() // part_rows))
+    dealt = (
+        vectors.groupBy("vec_id")
         .agg(F.min(vector).cast("array<double>").alias("embedding"))
         .withColumn("dimensions", F.size(vector))
+        .withColumn(name, uniform_index(n_parts, seed, name, "vec_id"))
     )
+    return dealt, n_parts
 
 
 def build_index(
@@ -57,12 +63,13 @@ def build_index(
 
     Equal vectors of a shard become one node that lists all their ids. Vectors of different lengths
     get separate graphs and are never compared. No usable vectors give an empty index.
+    ``deal_vectors`` tells which vectors are usable and what becomes of repeated ids; other columns
+    are ignored.
     """
     if links < 2:
         raise ValueError("a node needs at least two links")
     ship_package(rows.sparkSession)
-    vectors = usable_vectors(rows)
-    n_shards = max(1, -(-vectors.count() // shard_rows))
+    sharded, n_shards = deal_vectors(rows, shard_rows, "shard", seed)
 
     def build(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
         tune_worker()
@@ -78,7 +85,8 @@ def build_index(
         names = [field.split()[0] for field in INDEX.split(",")]
         return pa.table([pa.repeat(value, 1) for value in values], names=names)
 
-    sharded = vectors.withColumn("shard", uniform_index(n_shards, seed, "shard", "vec_id"))
+    # A shard is little data but much work, so its tasks must not be merged by size.
+    sharded = sharded.repartition(2 * n_shards, "shard")
     return pin(sharded.groupBy("shard", "dimensions").applyInArrow(build, INDEX))
 
 
@@ -121,8 +129,7 @@ def _merge(
     index: DataFrame, queries: DataFrame, k: int, block_rows: int, find: _Finder
 ) -> DataFrame:
     ship_package(index.sparkSession)
-    queries = pin(usable_vectors(queries))
-    n_blocks = max(1, -(-queries.count() // block_rows))
+    blocks, n_blocks = deal_vectors(queries, block_rows, "block")
     last_shard = index.agg(F.max("shard")).first()[0] or 0
 
     def answer(shards: pa.Table, block: pa.Table) -> pa.Table:
@@ -131,15 +138,14 @@ def _merge(
             return _HITS.empty_table()
         return _shard_hits(shards.to_pylist()[0], block, k, find)
 
-    def every(last: int):
+    def every(last: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(last)).cast("array<bigint>"))
 
     keys = ["shard", "dimensions", "block"]
-    blocks = queries.withColumn("block", uniform_index(n_blocks, 0, "block", "vec_id"))
     hits = (
         index.withColumn("block", every(n_blocks - 1))
         .groupBy(*keys)
-        .cogroup(blocks.withColumn("shard", every(last_shard)).groupBy(*keys))
+        .cogroup(pin(blocks).withColumn("shard", every(last_shard)).groupBy(*keys))
         .applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
     )
     ranked = top_n(hits, k, ["score", "vec_id"], ["query_id"], "rank")
