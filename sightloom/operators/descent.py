@@ -5,14 +5,14 @@ A layer is a matrix with one row per output unit: the unit's input weights, then
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from sightloom.operators.blocks import Blocks
+from sightloom.session import shared_with_tasks
 
 Parameters = dict[str, np.ndarray]
 
@@ -51,15 +51,21 @@ class Adam:
 
     def update(self, parameters: Parameters, gradient: Parameters, step: int) -> Parameters:
         """The parameters after one step."""
-        rate = self.rate * (1 - 0.999 ** (step + 1)) ** 0.5 / (1 - 0.9 ** (step + 1))
-        updated = {}
+        updated = {name: layer.copy() for name, layer in parameters.items()}
         for name, slope in gradient.items():
-            mean, square = self._moments.get(name, (0, 0))
-            mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            self._moments[name] = mean, square
-            updated[name] = parameters[name] - rate * mean / (np.sqrt(square) + 1e-8)
+            self.move(name, updated[name], slope, step)
         return updated
 
+    def move(self, name: Hashable, values: np.ndarray, slope: np.ndarray, step: int) -> None:
+        """Take one step on the part of a model called ``name``, in place."""
+        if name not in self._moments:
+            self._moments[name] = np.zeros((2, *values.shape), values.dtype)
+        mean, square = self._moments[name]
+        mean += 0.1 * (slope - mean)
+        square += 0.001 * (slope * slope - square)
+        rate = self.rate * (1 - 0.999 ** (step + 1)) ** 0.5 / (1 - 0.9 ** (step + 1))
+        values -= rate * mean / (np.sqrt(square) + 1e-8)
+
 
 def descend(
     blocks: Blocks,
@@ -73,9 +79,14 @@ def descend(
     ``gradient(block, parameters, step)`` gives the total weight, loss and gradient of the block's
     rows, or None if it uses none of them. A step without rows changes nothing.
     """
+    n_bytes = sum(layer.nbytes for layer in parameters.values())
     for step in steps:
-        measure = partial(gradient, parameters=parameters, step=step)
-        totals = blocks.reduce(measure, batch=step % blocks.n_batches)
+        with shared_with_tasks(blocks.context, parameters, n_bytes) as shared:
+            totals = blocks.reduce(
+                lambda block: gradient(block, shared.value, step),
+                batch=step % blocks.n_batches,
+                result_bytes=n_bytes,
+            )
         if totals is None:
             yield Progress(step, None, parameters)
             continue

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from sightloom.functions import draws
 from sightloom.functions.paths import MAX_PHOTOS_PER_CLASS
 from sightloom.functions.text import pad_with_zeros, shift_sequence
+from sightloom.operators.joins import lookup_join
 from sightloom.operators.ordering import with_position
 
 
@@ -59,7 +61,12 @@ def balanced_batches(
     """One row of ``df`` per ``step`` and ``slot``: a uniform ``label``, then a uniform member.
 
     The member is the one at ``pick_index`` modulo the label's size, in the order of ``order_by``.
+    With a negative ``batch_size`` nothing is drawn: every step has every row, in that order.
     """
+    if batch_size < 0:
+        every = with_position(df, ["label", order_by], name="slot")
+        step = F.explode(F.slice(F.sequence(F.lit(0), F.lit(steps)), 1, steps))
+        return every.withColumn("step", step).withColumn("pick_index", F.lit(None).cast("bigint"))
     members = with_position(df, [order_by], ["label"])
     classes = with_position(df.groupBy("label").count(), ["label"], name="class_no")
     slots = df.sparkSession.range(steps * batch_size).select(
@@ -74,6 +81,21 @@ def balanced_batches(
     return picks.join(members, ["label", "position"]).drop("position")
 
 
+def deal_batches(
+    df: DataFrame, keys: Sequence[str], min_size: int, seed: int, max_batches: int = sys.maxsize
+) -> tuple[DataFrame, int]:
+    """Deal all rows at random into equal batches of at least ``min_size``; also give their number.
+
+    Adds ``batch`` and ``key``, a row's place in the shuffled order. Only the keys are sorted.
+    """
+    drawn = df.select(*keys, draws.keyed_hash(seed, "batches", *keys).alias("_draw"))
+    places = with_position(drawn, ["_draw", *keys], name="key").drop("_draw")
+    n_rows = places.count()
+    n_batches = min(max(1, n_rows // min_size), max_batches)
+    batch = F.expr(f"key * {n_batches} div {max(1, n_rows)}")
+    return lookup_join(df, places, keys).withColumn("batch", batch), n_batches
+
+
 def shuffle_and_shard(
     df: DataFrame, shards: Mapping[str, int], keys: Sequence[str], seed: int
 ) -> DataFrame:

@@ -52,8 +52,11 @@ def refresh(
     known = photos.select("file_path").join(entries, "file_path", "left")
     known = pin(known.fillna({"status": "added"}).select("file_path", "status", "vector"))
 
-    wanted = known.filter("status != 'kept'").drop("vector")
-    missing = lookup_join(photos.select("file_path", "content"), wanted, ["file_path"])
+    files, wanted = photos.select("file_path", "content"), known.filter("status != 'kept'")
+    if entries.isEmpty():
+        missing = files.withColumn("status", F.lit("added"))
+    else:
+        missing = lookup_join(files, wanted.drop("vector"), ["file_path"], selective=True)
     fresh = set_aside_defects(embed_pictures(missing, network), output_path)
     fresh = fresh.withColumnRenamed("embedding", "vector")
     if not fresh.isEmpty():

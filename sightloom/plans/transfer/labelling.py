@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightloom.functions.vectors import ranked_labels
 from sightloom.operators.chat import parse_requests
 from sightloom.operators.embedding import PictureClassifier
 from sightloom.operators.joins import lookup_join
@@ -13,6 +12,7 @@ from sightloom.operators.labels import class_photos, encode_label
 from sightloom.operators.metrics import misclassified
 from sightloom.operators.ordering import with_position
 from sightloom.operators.pictures import decodable, set_aside_defects
+from sightloom.operators.softmax import label_rankings
 from sightloom.session import scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.pictures import load_pictures, read_pictures
@@ -26,10 +26,7 @@ def label_pictures(
     classifier = PictureClassifier.load(spark, model_path)
     scored = classifier.classify(read_pictures(spark, pictures_path))
     scored = set_aside_defects(scored.select("file_path", "scores", "defect"), output_path)
-    ranking = F.posexplode(ranked_labels("scores", classifier.head.names)).alias("place", "entry")
-    rankings = scored.select("file_path", ranking).select(
-        "file_path", "entry.*", (F.col("place") + 1).alias("rank_no")
-    )
+    rankings = label_rankings(scored, ["file_path"], classifier.head.names)
     return storage.write_table(rankings, f"{output_path}/rankings")
 
 

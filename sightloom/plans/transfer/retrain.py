@@ -31,9 +31,10 @@ CACHED_WIDTH = 64
 
 @dataclass(frozen=True)
 class RetrainSettings:
-    """How the photos are split and the layer is trained."""
+    """How the photos are split and the layer is trained. A ``batch_size`` of 0 takes all rows."""
 
     steps: int = 200
+    batch_size: int = 100
     rate: float = 0.01
     log_every: int = 10
     validation_pct: float = 10.0
@@ -49,7 +50,15 @@ class RetrainSettings:
         """The layer after each logged step."""
         descent = PlainDescent(self.rate)
         return fit_softmax(
-            examples, keys, labels, width, descent, self.steps, balanced, self.log_every
+            examples,
+            keys,
+            labels,
+            width,
+            descent,
+            self.steps,
+            balanced,
+            self.log_every,
+            self.batch_size,
         )
 
 
@@ -80,7 +89,6 @@ def retrain_distorted(
     output_path: str,
     settings: RetrainSettings = RetrainSettings(),
     distortion: Distortion = Distortion(),
-    batch_size: int = 100,
     seed: int = 0,
 ) -> DataFrame:
     """Retrain on balanced batches of freshly distorted photos; test on undistorted ones.
@@ -96,7 +104,9 @@ def retrain_distorted(
 
     slot = ["step", "slot"]
     population = photos.filter("split = 'training'").select("file_path", "label")
-    picks = balanced_batches(population, "file_path", settings.steps, batch_size, seed)
+    picks = balanced_batches(
+        population, "file_path", settings.steps, settings.batch_size or -1, seed
+    )
     drawn = lookup_join(files.select("file_path", "content"), picks, ["file_path"])
     drawn = drawn.repartition(task_count(spark), *slot)
     embedded = map_pictures(
@@ -153,5 +163,7 @@ def softmax_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     if not labels:
         schema = "step int, loss double, train_accuracy double, validation_accuracy double"
         return small_frame(spark, [], schema)
-    layers = RetrainSettings().fit(training, ["file_path"], labels, CACHED_WIDTH, balanced=False)
+    layers = RetrainSettings(batch_size=0).fit(
+        training, ["file_path"], labels, CACHED_WIDTH, balanced=False
+    )
     return learning_curve(entries, labels, layers)

@@ -159,3 +159,21 @@ def share(flags: Iterable[bool]) -> float:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffles_of(df: DataFrame, column: str) -> list[int]:
+    """Run ``df`` and give the number of rows of each shuffle that carries ``column``."""
+
+    def walk(node) -> Iterable[int]:
+        name = node.nodeName()
+        if name == "Exchange" and f"{column}#" in node.output().toString():
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if name == "AdaptiveSparkPlan":
+            yield from walk(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from walk(node.plan())
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    df.collect()
+    return list(walk(df._jdf.queryExecution().executedPlan()))

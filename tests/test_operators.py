@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from sightloom.operators.arrow import small_frame
 from sightloom.operators.grouping import crowded_groups, gather
 from sightloom.operators.ordering import top_n, with_position, with_previous
 from sightloom.plans.photos import catalogue
+from sightloom.session import pin
 from tests import brute_force
-from tests.support import assert_rows, group, keyed, physical_plan, rows
+from tests.support import assert_rows, group, keyed, physical_plan, rows, shuffles_of
 
 
 @pytest.fixture
@@ -81,6 +83,57 @@ def test_gathered_arrays_stay_short_and_lose_nothing(skewed):
     assert ids == [number for number in range(6000) if number % 6 != 1]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_selective_lookup_shuffles_only_the_payloads_that_match(spark, skewed):
+    facts = pin(skewed.selectExpr("id", "sha1(string(id)) as payload"))
+    joined = joins.lookup_join(facts, spark.range(5950, 6100), ["id"], selective=True)
+    assert shuffles_of(joined, "payload") == [50]
+    assert_rows(joined, rows(facts.filter("id >= 5950")), "id")
+
+
+def test_dropping_copies_shuffles_only_the_repeated_rows(spark):
+    table = pin(spark.range(0, 1010, 1, 2).selectExpr("id % 1000 as id", "id % 10 as payload"))
+    distinct = joins.drop_copies(table, ["id"])
+    assert shuffles_of(distinct, "first") == [20]
+    assert_rows(distinct, rows(table.distinct()), "id")
+
+
+def test_a_step_reads_only_its_batch_and_an_epoch_every_row(spark):
+    def deal(parts):
+        return sampling.deal_batches(spark.range(0, 350, 1, parts), ["id"], min_size=100, seed=0)
+
+    (dealt, n_batches), (again, _) = deal(1), deal(5)
+    assert_rows(again, rows(dealt), "id")
+    context = spark.sparkContext
+    with blocks.Blocks(dealt, 50, n_batches) as cached:
+        context.setLocalProperty("spark.jobGroup.id", "steps")
+        batches = [cached.reduce(lambda block: block["id"].tolist(), batch=n) for n in range(3)]
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert [len(batch) for batch in batches] == [117, 117, 116]
+    assert sorted(sum(batches, [])) == list(range(350))
+    status = context.statusTracker()
+    stages = [max(status.getJobInfo(job).stageIds) for job in status.getJobIdsForGroup("steps")]
+    assert [status.getStageInfo(stage).numTasks for stage in stages] == [2, 2, 2]
+
+
+def test_large_results_are_summed_in_tasks(spark):
+    def add_in_task(left, right):
+        assert TaskContext.get() is not None
+        return left + right
+
+    with blocks.Blocks(spark.range(100).toDF("key"), 20) as cached:
+        assert cached.reduce(
+            lambda block: block["key"].sum(), add_in_task, result_bytes=1 << 27
+        ) == 4950
+
+
+def test_a_negative_batch_size_gives_every_row(spark):
+    table = spark.range(7).selectExpr("id", "id % 2 as label")
+    picks = rows(sampling.balanced_batches(table, "id", steps=2, batch_size=-1, seed=0))
+    assert keyed(picks, "step", "id").keys() == {*np.ndindex(2, 7)}
+    assert keyed(picks, "step", "slot").keys() == {*np.ndindex(2, 7)}
+
+
 def test_an_oversized_model_is_refused_before_it_is_fetched(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_MODEL_BYTES", 1000)
     table = spark.range(1).selectExpr("array(named_struct('text', repeat('x', 2000))) as nested")

@@ -93,7 +93,9 @@ def test_training_curve(spark, tables):
 def test_retraining_weighs_labels_alike_and_exports_a_usable_model(spark, tables, tmp_path, caplog):
     descent = Descent({row["file_path"]: row["vector"] for row in refreshed_vectors(tables)}, True)
     inputs = [tables.path(name) for name in ("image_files", "feature_cache", "model_weights")]
-    outcomes = rows(retrain.retrain(spark, *inputs, str(tmp_path)))
+    outcomes = rows(
+        retrain.retrain(spark, *inputs, str(tmp_path), retrain.RetrainSettings(batch_size=0))
+    )
     assert_rows(outcomes, descent.outcomes("testing", 199), "file_path")
     assert share(row["correct"] for row in outcomes) >= 0.4
     assert_rows(written(spark, tmp_path / "curve"), descent.curve(), "step")
@@ -106,6 +108,16 @@ def test_retraining_weighs_labels_alike_and_exports_a_usable_model(spark, tables
     assert ranked.count() == len(tables.pictures) * len(descent.classes)
 
 
+def test_retraining_in_batches_comes_close_to_full_batches(spark, tables):
+    descent = Descent({row["file_path"]: row["vector"] for row in refreshed_vectors(tables)}, True)
+    outcomes = keyed(rows(retrain.transfer_retrain_job(spark, tables.dir)), "file_path")
+    for row in descent.outcomes("testing", 199):
+        assert outcomes[row["file_path"]]["probability"] == pytest.approx(
+            row["probability"], abs=0.02
+        )
+    assert share(row["correct"] for row in outcomes.values()) >= 0.4
+
+
 def test_retraining_on_distorted_photos_is_accurate(spark, tables):
     outcomes = keyed(rows(retrain.transfer_retrain_distorted_job(spark, tables.dir)), "file_path")
     testing = {path for path in tables.photos() if brute_force.stable_split(path) == "testing"}
