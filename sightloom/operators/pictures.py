@@ -25,8 +25,8 @@ from sightloom.sources.png import PictureError, decode_png
 
 IMAGE = "image struct<height int, width int, channels int, dtype string, data binary>"
 
-# The shares of red, green and blue in a grey value.
-GREY_WEIGHTS = np.array([0.299, 0.587, 0.114])
+# The shares of red, green and blue in a grey value, by method.
+GREY_WEIGHTS = {"luma": np.array([0.299, 0.587, 0.114]), "mean": np.full(3, 1 / 3)}
 
 _BATCH_BYTES = 4 << 20
 
@@ -94,9 +94,9 @@ def transform_pictures(
     return map_pictures(pictures, lambda *given: (pack(change(*given)),), IMAGE, arguments)
 
 
-def grey_features(pictures: DataFrame, side: int) -> DataFrame:
-    """Square grey images with values from 0 to 1."""
-    return transform_pictures(pictures, lambda pixels: grey_square(pixels, side))
+def grey_features(pictures: DataFrame, side: int, method: str = "luma") -> DataFrame:
+    """Square grey images with values from 0 to 1, by one of the methods in ``GREY_WEIGHTS``."""
+    return transform_pictures(pictures, lambda pixels: grey_square(pixels, side, method))
 
 
 def center_crop_or_pad(pictures: DataFrame, height: int, width: int) -> DataFrame:
@@ -138,6 +138,7 @@ MEASURES = {
         lambda pixels: pixels[pixels.shape[0] // 2, pixels.shape[1] // 2].astype(np.float64),
     ),
     "mean_grey": ("double", lambda pixels: grey(pixels).mean()),
+    "grey_row_means": ("array<double>", lambda pixels: grey(pixels).mean(axis=(1, 2))),
     "rms": ("double", _rms),
     "pixel_sha1": ("string", lambda pixels: hashlib.sha1(pixels.tobytes()).hexdigest()),
 }
@@ -152,14 +153,14 @@ def measure_pictures(pictures: DataFrame, *names: str, with_image: bool = False)
     )
 
 
-def grey(pixels: np.ndarray) -> np.ndarray:
+def grey(pixels: np.ndarray, method: str = "luma") -> np.ndarray:
     """One unrounded grey channel."""
-    return pixels / 1.0 if pixels.shape[2] == 1 else pixels @ GREY_WEIGHTS[:, None]
+    return pixels / 1.0 if pixels.shape[2] == 1 else pixels @ GREY_WEIGHTS[method][:, None]
 
 
-def grey_square(pixels: np.ndarray, side: int) -> np.ndarray:
+def grey_square(pixels: np.ndarray, side: int, method: str = "luma") -> np.ndarray:
     """Grey values from 0 to 1, resized to ``side`` x ``side`` x 1."""
-    return (resize(grey(pixels), side, side) / 255).astype(np.float32)
+    return (resize(grey(pixels, method), side, side) / 255).astype(np.float32)
 
 
 def resize(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from sightloom.operators.vocabulary import token_counts
 from sightloom.session import pin
 from sightloom.sources import storage
 from sightloom.sources.tables import load, spread
+from sightloom.sources.text_files import read_lines
 
 
 def initial_counts(texts: DataFrame, column: str) -> DataFrame:
@@ -18,9 +21,14 @@ def initial_counts(texts: DataFrame, column: str) -> DataFrame:
     return tokens.groupBy(F.substring("token", 1, 1).alias("initial")).agg(F.count("*").alias("n"))
 
 
-def count_initials(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Count the tokens of text files by first character, and write ``(initial,n)`` lines."""
-    counts = pin(initial_counts(spark.read.text(storage.resolve(spark, input_path)), "value"))
+def count_initials(
+    spark: SparkSession, input_path: str, output_path: str, more_paths: Sequence[str] = ()
+) -> DataFrame:
+    """Count the tokens of text files by first character, and write ``(initial,n)`` lines.
+
+    Each input is a file, a glob pattern, or a folder with all its sub-folders.
+    """
+    counts = pin(initial_counts(read_lines(spark, [input_path, *more_paths]), "line"))
     storage.write_lines(counts.select(F.format_string("(%s,%d)", "initial", "n")), output_path)
     return counts
 

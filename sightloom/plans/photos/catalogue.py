@@ -39,12 +39,24 @@ def scan_class_folders(spark: SparkSession, input_path: str) -> DataFrame:
 
 
 def import_pictures(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Turn a tree of JPEG, GIF, BMP or PNG files into a picture table that all jobs can read.
+    """Turn a tree of JPEG, GIF, BMP or PNG files into a picture table with a row for every file."""
+    table = storage.write_table(read_any_format(spark, input_path), output_path)
+    return measure_pictures(table, "height").select("file_path", F.isnull("defect").alias("ok"))
+
 
-    Files whose names start with an underscore or a dot are skipped.
+def ingest_class_folders(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Decode a tree of class folders into a labelled picture table, and account for every file.
+
+    The training and labelling jobs read the table at ``pictures`` below the output folder. Files
+    that do not decode are quarantined. The result gives each file's size and mean colours.
     """
-    table = storage.write_table(read_any_format(spark, input_path), output_path)
-    return table.select("file_path", F.isnotnull("content").alias("ok"))
+    files = read_any_format(spark, input_path).withColumn("label", paths.label_of("file_path"))
+    table = storage.write_table(files, f"{output_path}/pictures")
+    figures = ("height", "width", "channel_means", "grey_row_means")
+    measured = pin(measure_pictures(table, *figures))
+    quarantine_defects(measured, output_path)
+    report = measured.select("file_path", "label", F.isnull("defect").alias("ok"), *figures)
+    return report.withColumnRenamed("grey_row_means", "row_means")
 
 
 def export_picture_tree(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:

@@ -6,13 +6,17 @@ such as ``_DSC0001.jpg``. The scan here lists each level's folders in parallel a
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +28,7 @@ from sightloom.session import pin, task_count
 from sightloom.sources import storage
 
 _BATCH_BYTES = 16 << 20
+_LISTED_AT_ONCE = 10_000
 
 
 def is_confined(path: ColumnOrName) -> Column:
@@ -69,47 +74,84 @@ def scan_files(spark: SparkSession, root: str, wanted: Column | None = None) ->
 
     ``wanted`` is a condition on ``file_path``; other files are never opened.
     """
-    source = storage.qualify(spark, root)
+    names = list_files(spark, root)
+    return read_files(names if wanted is None else names.filter(wanted), root)
+
+
+def read_files(names: DataFrame, root: str, head_bytes: int | None = None) -> DataFrame:
+    """``file_path`` and ``content``, or just its head, of the named files below ``root``."""
+    source = storage.qualify(names.sparkSession, root)
 
     def read(batch: pa.RecordBatch) -> Iterator[Sequence]:
         file_system, base = _connect(source)
         rows, size = [], 0
         for number, name in enumerate(batch["file_path"].to_pylist(), 1):
             with file_system.open_input_file(f"{base}/{name}") as stream:
-                rows.append((name, stream.read()))
+                rows.append((name, stream.read(head_bytes)))
             size += len(rows[-1][1])
             if size >= _BATCH_BYTES or number == len(batch):
                 yield list(zip(*rows))
                 rows, size = [], 0
 
-    names = _list_tree(spark, source)
-    if wanted is not None:
-        names = names.filter(wanted)
-    dealt = names.repartition(task_count(spark), "file_path")
+    dealt = names.select("file_path").repartition(task_count(names.sparkSession), "file_path")
     return map_batches(dealt, read, "file_path string, content binary")
 
 
-def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path``, relative to ``root``, and ``n_bytes`` of every file in a tree."""
+    source = storage.qualify(spark, root)
+
     def children(batch: pa.RecordBatch) -> Iterator[Sequence]:
-        file_system, base = _connect(root)
-        for folder in batch["file_path"].to_pylist():
-            selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True)
-            entries = file_system.get_file_info(selector)
-            yield [
-                [posixpath.join(folder, entry.base_name) for entry in entries],
-                [entry.type == fs.FileType.Directory for entry in entries],
-            ]
+        file_system, base = _connect(source)
+        found = (
+            (posixpath.join(folder, name), size)
+            for folder in batch["file_path"].to_pylist()
+            for name, size in _entries(file_system, f"{base}/{folder}")
+        )
+        while rows := list(islice(found, _LISTED_AT_ONCE)):
+            yield list(zip(*rows))
 
     levels, folders = [], small_frame(spark, [("",)], "file_path string")
     while True:
-        levels.append(pin(map_batches(folders, children, "file_path string, is_folder boolean")))
-        folders = levels[-1].filter("is_folder").select("file_path")
+        levels.append(pin(map_batches(folders, children, "file_path string, n_bytes bigint")))
+        folders = levels[-1].filter(F.isnull("n_bytes")).select("file_path")
         remaining = folders.count()
         if not remaining:
-            return union_all(*levels).filter("not is_folder").select("file_path")
+            return union_all(*levels).dropna()
         folders = folders.repartition(min(remaining, task_count(spark)))
 
 
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, ArrayLike]) -> None:
+    """Write named arrays as one NumPy archive, without passing them through the JVM."""
+    file_system, location = _connect(storage.qualify(spark, path))
+    file_system.create_dir(posixpath.dirname(location))
+    with file_system.open_output_stream(location) as stream:
+        np.savez(stream, **arrays)
+
+
+def read_arrays(spark: SparkSession, path: str, max_bytes: int) -> dict[str, np.ndarray]:
+    """The arrays that ``write_arrays`` wrote, if they take at most ``max_bytes``."""
+    file_system, location = _connect(storage.qualify(spark, path))
+    with file_system.open_input_file(location) as stream:
+        if stream.size() > max_bytes:
+            raise ValueError(f"{path} is larger than {max_bytes} bytes")
+        return dict(np.load(stream))
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """A folder's names with their sizes, which are None for folders.
+
+    Mounted folders are streamed. For other stores Arrow offers only a whole folder's listing.
+    """
+    if not isinstance(file_system, fs.LocalFileSystem):
+        listed = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from ((entry.base_name, entry.size if entry.is_file else None) for entry in listed)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as listed:
+            for entry in listed:
+                yield entry.name, entry.stat().st_size if entry.is_file() else None
+
+
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)

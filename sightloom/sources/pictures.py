@@ -6,36 +6,84 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.functions import paths
 from sightloom.operators.arrow import add_columns
+from sightloom.operators.joins import lookup_join, union_all
 from sightloom.operators.labels import class_photos
+from sightloom.session import pin, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.files import scan_files
+from sightloom.sources.files import list_files, read_files, write_files
 from sightloom.sources.png import encode_png
 from sightloom.sources.tables import is_table, read_table, spread, table_path
 
+# Files in the formats other than PNG that Spark's picture source decodes.
+_OTHER_FORMAT = r"(?i)\.(jpe?g|gif|bmp)\z"
+
+# In hexadecimal, the start of an 8-bit PNG file that has no palette and is not interlaced.
+_PLAIN_PNG = r"\A89504E470D0A1A0A.{32}080[0246]000000"
+_PNG_HEADER_BYTES = 29
+
+# Paths that Spark's readers pass over or cannot open.
+_AWKWARD_PATH = r"(\A|/)[_.]|:|\._COPYING_(/|\z)"
+
 
 def read_pictures(spark: SparkSession, path: str, patterns: Sequence[str] = ()) -> DataFrame:
-    """``file_path`` and ``content`` of all files, or once each of those that fit a pattern."""
+    """``file_path`` and ``content`` of all files, or once each of those that fit a pattern.
+
+    JPEG, GIF and BMP files of a tree arrive as PNG, or as null if they cannot be decoded.
+    """
     wanted = paths.matches_any("file_path", patterns) if patterns else F.lit(True)
     if is_table(spark, path):
         table = spread(read_table(spark, path, "image_files"))
         return table.filter(wanted).select("file_path", "content")
-    if not storage.exists(spark, path):
-        raise FileNotFoundError(path)
-    return scan_files(spark, path, wanted)
+    return _read_tree(spark, path, wanted, F.col("file_path").rlike(_OTHER_FORMAT))
 
 
 def read_any_format(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and PNG ``content`` of a tree of JPEG, GIF, BMP or PNG files.
+    """``file_path`` and PNG ``content`` of every file in a tree, whatever its name says it is.
 
-    Spark's own picture source does the decoding, and the content is null where that fails. Like all
-    of Spark's readers, it skips names that start with an underscore or a dot.
+    Spark's own picture source decodes all but plain PNG files; the content is null where that
+    fails.
     """
-
+    return _read_tree(spark, root, F.lit(True), F.lit(True))
+
+
+def _read_tree(spark: SparkSession, root: str, wanted: Column, convert: Column) -> DataFrame:
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(root)
+    names = list_files(spark, root).filter(wanted)
+    converted = convert & (F.col("n_bytes") > 0)
+    # A name can mislead, and a plain PNG file is judged by the same decoder as in a table.
+    heads = read_files(names.filter(converted), root, _PNG_HEADER_BYTES)
+    heads = pin(heads.select("file_path", F.hex("content").rlike(_PLAIN_PNG).alias("is_png")))
+    is_png, awkward = F.col("is_png"), F.col("file_path").rlike(_AWKWARD_PATH)
+    n_direct, n_awkward = heads.filter(~is_png).agg(
+        F.count_if(~awkward), F.count_if(awkward)
+    ).first()
+    pngs = heads.filter(is_png).select("file_path")
+
+    parts = [read_files(names.filter(~converted).select("file_path").union(pngs), root)]
+    if n_direct:
+        decoded = _decode_tree(spark, root, wanted & convert & ~awkward)
+        parts.append(lookup_join(decoded, pngs, ["file_path"], "anti"))
+    if n_awkward:
+        parts.append(_decode_copies(read_files(heads.filter(~is_png & awkward), root)))
+    return union_all(*parts)
+
+
+def _decode_copies(files: DataFrame) -> DataFrame:
+    """Show files to Spark's picture source under their paths spelled in hexadecimal."""
+    folder = scratch_dir(files.sparkSession, "renamed-pictures")
+    spelled = F.regexp_replace(F.hex("file_path"), "(.{200})(?=.)", "$1-/")
+    write_files(files.withColumn("file_path", spelled), folder)
+    original = F.unhex(F.translate("file_path", "-/", "")).cast("string")
+    return _decode_tree(files.sparkSession, folder, F.lit(True)).withColumn("file_path", original)
+
+
+def _decode_tree(spark: SparkSession, root: str, wanted: Column) -> DataFrame:
     def to_png(batch: pa.RecordBatch) -> Sequence:
         def convert(image: dict) -> bytes | None:
             if image["height"] < 1:
@@ -49,8 +97,11 @@ def read_any_format(spark: SparkSession, root: str) -> DataFrame:
 
     root = storage.qualify(spark, root)
     images = spark.read.format("image").load(storage.literal(root), recursiveFileLookup=True)
-    named = images.select(paths.relative_to(root, "image.origin").alias("file_path"), "image")
-    return add_columns(named, to_png, "content binary", drop=["image"])
+    # A condition on the file's metadata is applied to the listing, so no other file is opened.
+    named = images.select(
+        paths.relative_to(root, "_metadata.file_path").alias("file_path"), "image"
+    )
+    return add_columns(named.filter(wanted), to_png, "content binary", drop=["image"])
 
 
 def load_pictures(spark: SparkSession, data_dir: str) -> DataFrame:

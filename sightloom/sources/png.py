@@ -44,7 +44,7 @@ def encode_png(pixels: np.ndarray) -> bytes:
     rows = np.pad(pixels.reshape(height, -1), ((0, 0), (1, 0)))
     chunks = (
         b"IHDR" + _HEADER.pack(width, height, 8, 2, 0, 0, 0),
-        b"IDAT" + zlib.compress(rows.tobytes()),
+        b"IDAT" + zlib.compress(rows.tobytes(), zlib.Z_BEST_SPEED),
         b"IEND",
     )
     return _SIGNATURE + b"".join(
@@ -83,11 +83,21 @@ def _inflate(packed: bytes, size: int) -> np.ndarray:
 
 
 def _unfilter(filters: np.ndarray, residuals: np.ndarray) -> np.ndarray:
-    """Undo the row filters one anti-diagonal at a time, whose pixels do not need each other."""
+    """Undo the row filters. Sub and Up are running sums, along a row and down the rows.
+
+    Average and Paeth are undone one anti-diagonal at a time, whose pixels do not need each other.
+    """
     if not filters.any():
         return residuals
     if filters.max() > 4:
         raise PictureError("damaged pixel data")
+    if filters.max() <= 2:
+        pixels = residuals.copy()
+        pixels[filters == 1] = residuals[filters == 1].cumsum(axis=1, dtype=np.uint8)
+        for kind, above, row in zip(filters[1:].tolist(), pixels, pixels[1:]):
+            if kind == 2:
+                row += above
+        return pixels
     height, width, samples = residuals.shape
     padded = np.zeros((height + 1, width + 1, samples), np.int16)
     padded[1:, 1:] = residuals

@@ -13,6 +13,10 @@ SCHEMAS = {
         "rule_id bigint, kind string, rule_name string, rule_value string,"
         " entries array<string>, reply string"
     ),
+    "caption_checkpoints": (
+        "run_name string, global_step bigint,"
+        " tensor string, row_no bigint, row_name string, weights array<double>"
+    ),
     "caption_entries": (
         "entry_id bigint, imgid bigint, filename string, sentences array<struct<raw string>>"
     ),
@@ -27,6 +31,7 @@ SCHEMAS = {
         "video_id bigint, frame_no bigint, kp_no bigint, x float, y float,"
         " descriptor array<smallint>"
     ),
+    "full_frames": "video_id bigint, frame_no bigint, content binary",
     "image_files": f"file_path string, content binary, {_CONCEPTS}",
     "lookup_docs": (
         "record_id bigint, collection_name string, doc_name string, prerequisite string,"
@@ -37,6 +42,7 @@ SCHEMAS = {
         "template_id bigint, object_name string, width int, height int,"
         " keypoints array<struct<x float, y float, descriptor array<smallint>>>"
     ),
+    "template_pictures": "template_id bigint, object_name string, content binary",
     "text_lines": "file_path string, line_no bigint, dataset string, line string",
     "video_frames": f"video_id bigint, frame_no bigint, fps double, content binary, {_CONCEPTS}",
     "web_requests": (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sightloom.functions.numeric_lines import NUMBER, LineLayout
 from sightloom.functions.paths import relative_to
 from sightloom.operators.joins import lookup_join
+from sightloom.operators.ordering import with_position
 from sightloom.session import pin
 from sightloom.sources import storage
 from sightloom.sources.tables import is_table, read_table, spread
@@ -24,6 +25,12 @@ LAYOUTS = {
 LINE = ("file_path", "line_no")
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``line`` of some text files, glob patterns, and folders with all their sub-folders."""
+    sources = [storage.resolve(spark, path) for path in paths]
+    return spark.read.text(sources, recursiveFileLookup=True).toDF("line")
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, line_no, line`` of a text file, or of all files below a folder.
 
@@ -88,17 +95,16 @@ def read_labels(spark: SparkSession, path: str) -> list[str]:
     return text.split("\n")[:-1]
 
 
-def write_word_counts(words: DataFrame, path: str) -> None:
-    """Write a vocabulary as one file of ``word count`` lines in the order of ``word_id``."""
-    ordered = words.repartition(1).sortWithinPartitions("word_id")
+def write_word_counts(words: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write a vocabulary as ``word count`` lines in the order of ``word_id``, part after part."""
+    parts = words.repartition(1) if single_file else words.repartitionByRange("word_id")
+    ordered = parts.sortWithinPartitions("word_id")
     storage.write_lines(ordered.select(F.concat_ws(" ", "word", "word_count")), path)
 
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
-    """``word, word_count, word_id`` of a vocabulary file; the id is the line number from 0."""
+    """``word, word_count, word_id`` of a vocabulary; the id counts its parts' lines from 0."""
     fields = F.split("line", " ")
-    return read_numbered_lines(spark, path).select(
-        fields[0].alias("word"),
-        F.get(fields, 1).try_cast("bigint").alias("word_count"),
-        (F.col("line_no") - 1).alias("word_id"),
+    return with_position(read_numbered_lines(spark, path), LINE, name="word_id").select(
+        fields[0].alias("word"), F.get(fields, 1).try_cast("bigint").alias("word_count"), "word_id"
     )
