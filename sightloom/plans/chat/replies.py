@@ -12,7 +12,7 @@ from sightloom.operators.joins import lookup_join
 from sightloom.operators.ordering import first_per_key
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.tables import read_table, table_paths
+from sightloom.sources.tables import read_table, spread, table_paths
 
 # The wording of the answers, and the sources they name.
 PREREQUISITE_REPLY = "Prerequisites for tutorial {asked}: {prerequisite}"
@@ -27,11 +27,15 @@ IMAGE_SOURCE = "image database"
 def read_requests(
     spark: SparkSession, requests_path: str, output_path: str, wanted: Column
 ) -> DataFrame:
-    """Parse each wanted request once, and quarantine the chat bodies that are not JSON."""
-    log = read_table(spark, requests_path, "web_requests").filter(wanted)
-    parsed = parse_requests(log.select("request_id", "endpoint", "body").distinct())
+    """Each wanted request once, parsed; the chat bodies that are not JSON are quarantined.
+
+    Copies are dropped after parsing, when a row no longer carries its body.
+    """
+    log = spread(read_table(spark, requests_path, "web_requests")).filter(wanted)
+    parsed = parse_requests(log.select("request_id", "endpoint", "body"))
     broken = ~F.col("is_json") & ~F.col("endpoint").eqNullSafe("upload")
-    parsed = pin(parsed.drop("utterance").withColumn("body", F.when(broken, F.col("body"))))
+    parsed = parsed.drop("utterance").withColumn("body", F.when(broken, F.col("body")))
+    parsed = pin(parsed.dropDuplicates(["request_id"]))
     storage.quarantine(parsed.filter(broken).select("request_id", "body"), output_path, "bodies")
     return parsed.select("request_id", "endpoint", "parameters")
 

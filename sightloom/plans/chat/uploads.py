@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.functions.requests import decode_payload, encode_payload
+from sightloom.operators.joins import drop_copies
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.files import write_files
@@ -14,8 +15,8 @@ from sightloom.sources.tables import read_table, table_path
 
 def decoded_uploads(requests: DataFrame) -> DataFrame:
     """Each distinct upload with its ``content``; ``ok`` tells whether it has any."""
-    uploads = requests.filter("endpoint = 'upload'").select("request_id", "body").distinct()
-    decoded = uploads.withColumn("content", decode_payload("body"))
+    uploads = requests.filter("endpoint = 'upload'").select("request_id", "body")
+    decoded = drop_copies(uploads, ["request_id"]).withColumn("content", decode_payload("body"))
     return decoded.withColumn("ok", F.isnotnull("content"))
 
 

@@ -2,67 +2,104 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightloom.operators.arrow import small_frame
-from sightloom.operators.joins import union_all
 from sightloom.operators.ordering import first_per_key
+from sightloom.session import table_buckets
 from sightloom.sources import storage
 
-_SNAPSHOT = "_SNAPSHOT"
+_MANIFEST = "_manifest.json"
 
 
-@dataclass(frozen=True)
+def hashed(*columns: str) -> Callable[[int], Column]:
+    """Buckets by the hash of some columns."""
+    return lambda n_buckets: F.pmod(F.xxhash64(*columns), F.lit(n_buckets))
+
+
+@dataclass
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the versions written after it.
+    """A table with one row per key, partitioned into buckets that are read and compacted apart.
 
     An upsert writes only its own rows, all or nothing, and repeating it changes nothing. That makes
-    the table a safe sink for a stream, which may deliver its last batch again after a restart.
+    the table a safe sink for a stream, which may deliver its last batch again after a restart. Each
+    version's manifest names the versions that every bucket still needs. There is one writer.
+
+    ``bucket`` gives a row's bucket, a whole number that is the same for all rows of a key, from the
+    table's number of hash buckets. By default it hashes the keys.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 16
+    bucket: Callable[[int], Column] | None = None
+    _written: dict | None = field(default=None, init=False, repr=False)
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any upsert has finished."""
-        return storage.latest_version(spark, self.path) is not None
+        return self._manifest(spark)["version"] > 0
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which have distinct keys."""
-        spark = rows.sparkSession
-        with storage.new_version(spark, self.path) as folder:
-            rows.write.parquet(folder)
-        if len(self._live_versions(spark)) > self.snapshot_every:
-            merged = self.read(spark)
-            with storage.new_version(spark, self.path) as folder:
-                merged.write.parquet(folder)
-                storage.write_bytes(spark, f"{folder}/{_SNAPSHOT}", b"")
+        live = self._write(rows, replaced=())
+        crowded = [bucket for bucket in live if len(live[bucket]) > self.snapshot_every]
+        if crowded:
+            self._write(self._read(rows.sparkSession, crowded), replaced=crowded)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The newest row of every key."""
-        versions = [
-            spark.read.schema(self.schema).parquet(storage.literal(folder))
-            for folder in self._live_versions(spark)
-        ]
-        if len(versions) < 2:
-            return versions[0] if versions else small_frame(spark, [], self.schema)
-        *changes, snapshot = versions
-        aged = union_all(*(rows.withColumn("_age", F.lit(n)) for n, rows in enumerate(changes)))
-        newest = first_per_key(aged, self.keys, "_age").drop("_age")
-        unchanged = snapshot.join(aged, list(self.keys), "anti")
-        return unchanged.unionByName(newest).select(*snapshot.columns)
-
-    def _live_versions(self, spark: SparkSession) -> list[str]:
-        """Newest first, back to the last snapshot."""
-        live = []
-        for folder in reversed(storage.complete_versions(spark, self.path)):
-            live.append(folder)
-            if storage.exists(spark, f"{folder}/{_SNAPSHOT}"):
-                break
+        return self._read(spark, None)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The newest rows of just the buckets that ``rows`` belong to."""
+        buckets = rows.select(self._bucket_of(self._manifest(rows.sparkSession))).distinct()
+        return self._read(rows.sparkSession, [str(number) for (number,) in buckets.collect()])
+
+    def _manifest(self, spark: SparkSession) -> dict:
+        if self._written:
+            return self._written
+        if folder := storage.latest_version(spark, self.path):
+            return json.loads(storage.read_bytes(spark, f"{folder}/{_MANIFEST}"))
+        return {"version": 0, "n_buckets": table_buckets(spark), "live": {}}
+
+    def _bucket_of(self, manifest: dict) -> Column:
+        return (self.bucket or hashed(*self.keys))(manifest["n_buckets"])
+
+    def _write(self, rows: DataFrame, replaced: Iterable[str]) -> dict[str, list[int]]:
+        spark, manifest = rows.sparkSession, self._manifest(rows.sparkSession)
+        live = manifest["live"] | dict.fromkeys(replaced, [])
+        placed = rows.withColumn("bucket", self._bucket_of(manifest)).hint("rebalance", "bucket")
+        with storage.new_version(spark, self.path, after=manifest["version"]) as folder:
+            placed.write.partitionBy("bucket").parquet(f"{folder}/rows")
+            version = storage.version_number(folder)
+            for part in storage.find(spark, f"{folder}/rows", "bucket=*"):
+                bucket = part.rpartition("=")[2]
+                live[bucket] = [*live.get(bucket, ()), version]
+            manifest = manifest | {"version": version, "live": live}
+            storage.write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(manifest).encode())
+        self._written = manifest
         return live
+
+    def _read(self, spark: SparkSession, buckets: Iterable[str] | None) -> DataFrame:
+        live, oldest, later = self._manifest(spark)["live"], [], []
+        for bucket in live if buckets is None else buckets:
+            folders = (storage.version_folder(self.path, number) for number in live.get(bucket, ()))
+            parts = [storage.literal(f"{folder}/rows/bucket={bucket}") for folder in folders]
+            oldest += parts[:1]
+            later += parts[1:]
+        if not oldest:
+            return small_frame(spark, [], self.schema)
+        snapshot = spark.read.schema(self.schema).parquet(*oldest)
+        if not later:
+            return snapshot
+        changes = spark.read.schema(self.schema).parquet(*later)
+        version = F.regexp_extract("_metadata.file_path", r"/v([0-9]+)/rows/[^/]+/[^/]+$", 1)
+        newest = first_per_key(changes.withColumn("_age", -version.cast("int")), self.keys, "_age")
+        unchanged = snapshot.join(changes, list(self.keys), "anti")
+        return unchanged.unionByName(newest.drop("_age")).select(*snapshot.columns)

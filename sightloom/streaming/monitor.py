@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightloom.operators.arrow import map_batches
+from sightloom.operators.joins import likely_partners
 from sightloom.operators.metrics import perplexity_report
 from sightloom.plans.evaluation.checkpoints import weighted_losses
-from sightloom.session import scratch_dir
+from sightloom.session import pin, scratch_dir
 from sightloom.sources.keyed_table import KeyedTable
 from sightloom.sources.tables import table_path
 from sightloom.streaming.runner import Pace
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
+_WINDOW = ("run_id", "window_start")
 
 
 def window_table(output_path: str) -> KeyedTable:
@@ -26,7 +23,15 @@ def window_table(output_path: str) -> KeyedTable:
         "run_id bigint, window_start timestamp_ntz,"
         " n bigint, total_weight double, perplexity double"
     )
-    return KeyedTable(f"{output_path}/windows", schema, ("run_id", "window_start"))
+    return KeyedTable(f"{output_path}/windows", schema, _WINDOW, bucket=_day)
+
+
+def seen_table(output_path: str) -> KeyedTable:
+    """The loss of every output counted so far, in one bucket for each day."""
+    schema = (
+        "output_id bigint, run_id bigint, window_start timestamp_ntz, weight double, loss double"
+    )
+    return KeyedTable(f"{output_path}/seen", schema, ("output_id",), bucket=_day)
 
 
 def monitor_perplexity(
@@ -39,28 +44,31 @@ def monitor_perplexity(
 ) -> DataFrame:
     """Keep each run's perplexity per time window up to date.
 
-    By default a row counts however late it is, and the state grows with the log. A stream that
-    runs for long should set ``max_late_hours``: older rows are then ignored and their state freed.
+    A row counts once, however late it is. The stream itself has no state: rows seen so far lie in a
+    table by day, and a batch reads only its own days to recompute the windows that it touches. With
+    ``max_late_hours``, a watermark makes the stream ignore rows that are later than that.
     """
     outputs = pace.read(spark, log_path, "eval_outputs").dropna(subset=["logged_at"])
     # Log times are UTC without a zone. Going by the epoch keeps the session's zone out of it.
     instant = F.expr(f"timestamp_seconds(cast(logged_at - {_EPOCH} as decimal(20, 6)))")
-    losses = weighted_losses(outputs, "run_id", "logged_at")
-    losses = map_batches(losses, _without_copies, losses.schema).withColumn("logged_at", instant)
+    losses = weighted_losses(outputs, "run_id", "logged_at").withColumn("logged_at", instant)
     if max_late_hours is not None:
         losses = losses.withWatermark("logged_at", f"{max_late_hours} hours")
-    window = F.window("logged_at", f"{window_seconds} seconds")
-    counted_once = losses.dropDuplicates(["output_id", "logged_at"])
-    report = perplexity_report(counted_once, ["run_id", window])
-    start = F.expr(f"{_EPOCH} + make_dt_interval(0, 0, 0, unix_seconds(window.start))")
-    figures = report.select(
-        "run_id", start.alias("window_start"), "n", "total_weight", "perplexity"
-    )
+        losses = losses.dropDuplicates(["output_id", "logged_at"])
+    seconds = F.unix_seconds("logged_at")
+    since_epoch = F.make_dt_interval(secs=seconds - F.pmod(seconds, F.lit(window_seconds)))
+    losses = losses.withColumn("window_start", F.expr(_EPOCH) + since_epoch).drop("logged_at")
+    seen, windows = seen_table(output_path), window_table(output_path)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        arrived = pin(batch.dropDuplicates(["output_id"]))
+        seen.upsert(arrived)
+        touched = likely_partners(seen.read_around(arrived), arrived, _WINDOW)
+        report = perplexity_report(touched, _WINDOW)
+        windows.upsert(report.select(*_WINDOW, "n", "total_weight", "perplexity"))
 
-    table = window_table(output_path)
-    writer = figures.writeStream.outputMode("update")
-    pace.run(writer.foreachBatch(lambda changed, _: table.upsert(changed)), output_path)
-    return table.read(spark)
+    pace.run(losses.writeStream.foreachBatch(merge), output_path)
+    return windows.read(spark)
 
 
 def perplexity_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +77,5 @@ def perplexity_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor_perplexity(spark, log_path, scratch_dir(spark, "monitor"))
 
 
-def _without_copies(batch: pa.RecordBatch) -> Iterator[Sequence]:
-    """A stream's ``dropDuplicates`` has no map-side step, so a flood of copies is thinned here."""
-    yield batch.take(np.unique(batch["output_id"].to_numpy(), return_index=True)[1]).columns
+def _day(_: int) -> Column:
+    return F.unix_date(F.col("window_start").cast("date"))

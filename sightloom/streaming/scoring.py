@@ -17,7 +17,7 @@ from sightloom.operators.embedding import PictureClassifier
 from sightloom.operators.softmax import with_scores
 from sightloom.plans.chat.uploads import decoded_uploads
 from sightloom.plans.visual_words.photos import VisualWordModel, train_visual_words
-from sightloom.session import scratch_dir, task_count
+from sightloom.session import scratch_dir
 from sightloom.sources import storage
 from sightloom.sources.keyed_table import KeyedTable
 from sightloom.sources.tables import table_path, table_paths
@@ -116,7 +116,10 @@ def _answer_uploads(
     table = KeyedTable(f"{output_path}/results", schema, ("request_id",))
 
     def merge(batch: DataFrame, _: int) -> None:
-        uploads = decoded_uploads(batch).drop("body").repartition(task_count(spark), "request_id")
+        uploads = decoded_uploads(batch).drop("body")
+        # Only a batch of too few splits to keep the cores busy is worth dealing out.
+        if batch.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+            uploads = uploads.repartition(cores, "request_id")
         table.upsert(answer(uploads))
 
     requests = pace.read(spark, requests_path, "web_requests").filter("endpoint = 'upload'")

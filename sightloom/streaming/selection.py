@@ -13,7 +13,7 @@ from sightloom.operators.chat import gallery_rule, parse_requests
 from sightloom.operators.joins import lookup_join, union_all
 from sightloom.operators.ordering import with_position, with_previous
 from sightloom.session import pin, scratch_dir
-from sightloom.sources.keyed_table import KeyedTable
+from sightloom.sources.keyed_table import KeyedTable, hashed
 from sightloom.sources.tables import is_narrow, read_table, table_paths
 from sightloom.streaming.runner import Pace
 
@@ -27,12 +27,14 @@ def selection_table(output_path: str) -> KeyedTable:
 
 
 def command_table(output_path: str) -> KeyedTable:
-    """Every command, and whether it changed its session's selection."""
+    """Every command, and whether it changed its session's selection, in buckets by session."""
     schema = (
         "request_id bigint, session_id string, sent_at timestamp_ntz, links array<string>,"
         " is_change boolean"
     )
-    return KeyedTable(f"{output_path}/commands", schema, ("request_id",))
+    return KeyedTable(
+        f"{output_path}/commands", schema, ("request_id",), bucket=hashed("session_id")
+    )
 
 
 def track_selections(
@@ -53,12 +55,14 @@ def track_selection_changes(
 
     A late command can turn its successor into a change or stop it being one. So all commands are
     kept in the table, not in a state row that a busy session would outgrow, and each batch flags
-    again those from its own earliest command of each session on.
+    again those from its own earliest command of each session on. It reads only the buckets of its
+    own sessions.
     """
     table = command_table(output_path)
 
     def merge(batch: DataFrame, _: int) -> None:
-        table.upsert(_flag_changes(pin(batch), table.read(batch.sparkSession).drop("is_change")))
+        arrived = pin(batch)
+        table.upsert(_flag_changes(arrived, table.read_around(arrived).drop("is_change")))
 
     commands = _commands(spark, requests_path, rules_path, pace)
     pace.run(commands.writeStream.foreachBatch(merge), output_path)

@@ -48,6 +48,11 @@ def test_monitor(spark, tables, tmp_path):
 
     actual = run_in_pieces(job, tables, "eval_outputs", tmp_path)
     assert_rows(actual, tables.sql(sql.PERPLEXITY_MONITOR_STREAM), "run_id", "window_start")
+    assert not (tmp_path / "output/progress/state").exists()
+    around = monitor.seen_table(f"{tmp_path}/output").read_around(
+        actual.orderBy("window_start").limit(1)
+    )
+    assert len({Path(file).parent.name for file in around.inputFiles()}) == 1
 
 
 def test_monitor_with_a_lateness_limit_ignores_only_older_rows(spark, tables, tmp_path):
