@@ -30,7 +30,7 @@ def score_captions(
     captions: DataFrame, keys: Sequence[str], counts: DataFrame, n_words: int
 ) -> DataFrame:
     """Each caption's ``n_targets``, summed ``loss`` and ``perplexity``; unseen pairs count 0."""
-    pairs = lookup_join(_pairs(captions, keys), counts, _PAIR, "left")
+    pairs = pin(lookup_join(pin(_pairs(captions, keys)), counts, _PAIR, "left"))
     loss = F.sum(-F.log(_smoothed(n_words)))
     return (
         lookup_join(pairs, _totals(counts), _HISTORY, "left")

@@ -16,9 +16,10 @@ from sightloom.operators.beam import Beam, search_transitions
 from sightloom.operators.embedding import PictureClassifier
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.pictures import decodable
-from sightloom.operators.vocabulary import Vocabulary, require_markers
+from sightloom.operators.vocabulary import Vocabulary
 from sightloom.plans.captions.dataset import (
     CAPTION,
+    pictures_named_by,
     split_entries,
     tokenised_captions,
     training_words,
@@ -47,8 +48,9 @@ class ContextCorpus:
 
         def with_context() -> DataFrame:
             classifier = PictureClassifier.load(spark, classifier_path)
-            labelled = decodable(classifier.classify(read_pictures(spark, pictures_path)))
-            contexts = labelled.select("file_path", "prediction").toDF("filename", "context")
+            pictures = pictures_named_by(entries, read_pictures(spark, pictures_path))
+            labelled = decodable(classifier.classify(pictures))
+            contexts = labelled.select("filename", F.col("prediction").alias("context"))
             return lookup_join(entries, contexts, ["filename"])
 
         pictured, words = concurrently(spark, with_context, lambda: training_words(entries))
@@ -100,18 +102,20 @@ def next_word_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_word_captions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted model's best non-blank sentence for each test entry.
 
-    The sentence depends on the context alone, so the search runs once per context.
+    The sentence depends on the context alone, so the search runs once per context. It is null
+    where the search finds none, as with too few training captions to start and end a sentence.
     """
     corpus = ContextCorpus.read(spark, *_inputs(data_dir))
     ids = corpus.vocabulary.special_ids
-    require_markers(list(ids))
+    tests = corpus.entries.filter("split = 'test'").select("entry_id", "context")
+    if not {START_WORD, END_WORD} <= ids.keys():
+        return tests.selectExpr("*", "string(null) as sentence", "double(null) as logprob")
     beam = Beam(ids[START_WORD], ids[END_WORD])
     blank = (F.col("prev_id") == beam.start_id) & (F.col("next_id") == beam.end_id)
     best = search_transitions(corpus.transitions().filter(~blank), beam).filter("rank_no = 0")
     sentences = corpus.vocabulary.decode(best, ["context"]).select(
         "context", sentence("tokens").alias("sentence"), "logprob"
     )
-    tests = corpus.entries.filter("split = 'test'").select("entry_id", "context")
     captioned = lookup_join(tests, sentences, ["context"], "left")
     return captioned.select("entry_id", "context", "sentence", "logprob")
 

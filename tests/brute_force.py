@@ -138,14 +138,18 @@ def tokens(caption: str) -> list[str]:
 
 
 def beam_search(
-    next_words: Callable[[int], dict[int, float]],
+    next_words: Callable[..., dict[int, float]],
     start: int,
     end: int,
     size: int = 4,
     max_length: int = 20,
     power: float = 0,
+    stateful: bool = False,
 ) -> list[tuple[list[int], float, float]]:
-    """The ids, log probability and score of each caption, best first. Ties are exact."""
+    """The ids, log probability and score of each caption, best first. Ties are exact.
+
+    ``next_words`` gets the last id, or all ids so far if the model is ``stateful``.
+    """
 
     def best(pool: list) -> list:
         return sorted(pool, key=lambda caption: (-caption[2], -caption[3], caption[0]))[:size]
@@ -154,7 +158,8 @@ def beam_search(
     for _ in range(max_length - 1):
         longer = []
         for ids, before, _, _, chance in partial:
-            options = sorted(next_words(ids[-1]).items(), key=lambda item: (-item[1], item[0]))
+            chances = next_words(tuple(ids) if stateful else ids[-1])
+            options = sorted(chances.items(), key=lambda item: (-item[1], item[0]))
             for word, p in (option for option in options[:size] if option[1] >= 1e-12):
                 product = chance * Fraction(p)
                 logprob = math.log(product)

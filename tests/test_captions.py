@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from operator import itemgetter
 
@@ -13,12 +13,22 @@ from sightloom.operators.recurrent import RecurrentSettings
 from sightloom.operators.vocabulary import Vocabulary
 from sightloom.plans.captions import dataset, inference, next_word, training
 from sightloom.sources import storage
+from sightloom.sources.tables import load
 from sightloom.sources.weights import load_weights
 from tests import brute_force
-from tests.support import assert_rows, group, keyed, physical_plan, rows, written, written_lines
+from tests.support import (
+    assert_rows,
+    group,
+    keyed,
+    physical_plan,
+    rows,
+    shuffles_of,
+    written,
+    written_lines,
+)
 
 CAPTION = ("entry_id", "caption_no")
-SMALL_MODEL = RecurrentSettings(units=16, steps_per_epoch=5)
+SMALL_MODEL = RecurrentSettings(units=16, batch_size=256)
 
 
 class Corpus:
@@ -209,6 +219,7 @@ def test_recurrent_training_learns_prunes_and_resumes(spark, tables, built, tmp_
 
     train("resumed", 7, 100)
     assert [row["global_step"] for row in train("resumed", 18, 100)] == [18]
+    assert train("resumed", 18, 100) == []
     straight, resumed = (
         load_weights(spark, str(tmp_path / name / "checkpoints"), "cell")["cell"].values
         for name in ("straight", "resumed")
@@ -218,3 +229,166 @@ def test_recurrent_training_learns_prunes_and_resumes(spark, tables, built, tmp_
     inputs = tables.path("caption_entries"), tables.path("image_files"), checkpoints
     report = keyed(rows(inference.evaluate_captions(spark, *inputs, f"{tmp_path}/log")), "split")
     assert report["val"]["perplexity"] == pytest.approx(log[-1]["val_perplexity"], rel=1e-4)
+    newest = inference.evaluate_newest_checkpoints(spark, *inputs, f"{tmp_path}/steps").first()
+    assert newest[:3] == ("straight", 18, True)
+    assert newest.perplexity == pytest.approx(report["val"]["perplexity"])
+    assert inference.caption_with_checkpoint(
+        spark, *inputs[1:], str(tmp_path), ["**/flat.png"]
+    ).count()
+
+
+def test_five_checkpoints_are_retained_across_a_resume(spark, tables, built, tmp_path):
+    inputs = str(built), tables.path("model_weights"), str(tmp_path)
+    for steps in (4, 7):
+        training.train_caption_model(spark, *inputs, steps, 1, settings=SMALL_MODEL)
+    retained = storage.complete_versions(spark, f"{tmp_path}/checkpoints")
+    assert list(map(storage.version_number, retained)) == [3, 4, 5, 6, 7]
+    assert (tmp_path / "checkpoints/v00001/_SUCCESS").exists()
+
+
+def test_training_loses_none_of_many_words(spark, tables, tmp_path):
+    words = [f"w{number}" for number in range(12_500)]
+    sentences = [{"raw": " ".join(words[start : start + 50])} for start in range(0, len(words), 50)]
+    entries = [
+        {"entry_id": n, "filename": next(iter(tables.pictures)), "sentences": sentences}
+        for n in range(3)
+    ]
+    wordy, settings = tables.replace(tmp_path, caption_entries=entries), RecurrentSettings(4, 2)
+    inputs = wordy.path("caption_entries"), wordy.path("image_files"), f"{tmp_path}/dataset"
+    dataset.build_caption_dataset(spark, *inputs)
+    network, output = wordy.path("model_weights"), f"{tmp_path}/model"
+    training.train_caption_model(spark, inputs[2], network, output, 1, settings=settings)
+    saved = load_weights(spark, f"{output}/checkpoints", "word_vectors")["word_vectors"]
+    assert saved.names == ["</S>", "<S>", *sorted(words), "<UNK>"]
+    with pytest.raises(ValueError, match="too large"):
+        RecurrentSettings().start(100_000, 64)
+
+
+def test_the_training_query_runs_a_whole_epoch_at_full_size(
+    spark, tables, corpus, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(training, "scratch_dir", lambda *_: str(tmp_path))
+    log = rows(training.caption_recurrent_training_job(spark, tables.dir).orderBy("global_step"))
+    assert log[-1]["global_step"] == math.ceil(len(group(corpus.captions, "split")["train"]) / 32)
+    assert log[-1]["val_perplexity"] < log[0]["val_perplexity"]
+    assert [row["kept"] for row in log[-6:]] == [False] + [True] * 5
+    assert load_weights(
+        spark, f"{tmp_path}/model/checkpoints", "cell"
+    )["cell"].values.shape == (2048, 1025)
+
+
+def test_each_example_is_distorted_anew_in_each_epoch(spark, tables, built):
+    shards = dataset.read_shards(spark, str(built), "train")
+    network = training.load_network(spark, tables.path("model_weights"))
+    first, again, second = (
+        keyed(rows(training.distorted_examples(shards, network, 0, epoch, range(3, 9))), "seq_no")
+        for epoch in (0, 0, 1)
+    )
+    assert sorted(first) == list(range(3, 9)) and first == again
+    assert all(first[number] != second[number] for number in first)
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_picture_bytes_cross_one_shuffle_on_their_way_to_the_shards(
+    spark, tables, built, request, large
+):
+    if large:
+        request.getfixturevalue("as_if_large")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    examples = dataset.read_shards(spark, str(built), "val", "test")
+    pictures = load(spark, tables.dir, "image_files").selectExpr("file_path as filename", "content")
+    joined = dataset.with_pictures(examples.drop("content"), pictures)
+    assert len(shuffles_of(joined, "content")) == 1
+    assert_rows(joined.select(*examples.columns), rows(examples), *CAPTION)
+
+
+def test_without_training_captions_the_counted_model_gives_null_sentences(spark, tables, tmp_path):
+    entries = [{"entry_id": n, "filename": next(iter(tables.pictures))} for n in range(10)]
+    [row] = next_word.next_word_captions(
+        spark, tables.replace(tmp_path, caption_entries=entries).dir
+    ).collect()
+    assert (row.entry_id, row.sentence, row.logprob) == (9, None, None)
+
+
+class SavedModel:
+    """A run's newest checkpoint, which replays a caption from its start for every next word."""
+
+    def __init__(self, tables, saved):
+        self.step = max(row["global_step"] for row in saved)
+        newest = sorted(group(saved, "global_step")[self.step], key=itemgetter("row_no"))
+        tensors, self.embeddings = group(newest, "tensor"), tables.embeddings
+        self.layers = {
+            name: np.array([row["weights"] for row in own]) for name, own in tensors.items()
+        }
+        self.words = [row["row_name"] for row in tensors["words"]]
+        self.state = cache(self.state)
+
+    def state(self, path, ids):
+        if ids:
+            (memory, output), given = self.state(path, ids[:-1]), self.layers["words"][ids[-1]]
+        else:
+            given = brute_force.layer(self.layers["picture"], self.embeddings[path])
+            memory = output = np.zeros_like(given)
+        gates = ("input_gate", "candidate", "forget_gate", "output_gate")
+        i, j, f, o = (
+            brute_force.layer(self.layers[gate], np.append(given, output)) for gate in gates
+        )
+        memory = memory / (1 + np.exp(-f - 1)) + np.tanh(j) / (1 + np.exp(-i))
+        return memory, np.tanh(memory) / (1 + np.exp(-o))
+
+    def next_words(self, path, ids):
+        logits = brute_force.layer(self.layers["logits"], self.state(path, ids)[1])
+        return dict(enumerate(brute_force.softmax(logits).tolist()))
+
+
+@pytest.fixture(scope="module")
+def saved_models(tables):
+    runs = group(tables.rows("caption_checkpoints"), "run_name")
+    return {name: SavedModel(tables, saved) for name, saved in runs.items()}
+
+
+def test_recurrent_captions_equal_a_plain_stateful_search(spark, tables, saved_models):
+    found, model = group(
+        rows(inference.recurrent_captions(spark, tables.dir)), "file_path"
+    ), saved_models["main"]
+    assert found.keys() == tables.pictures.keys()
+    for path in sorted(found)[::25]:
+        markers = map(model.words.index, ["<S>", "</S>"])
+        expected = brute_force.beam_search(partial(model.next_words, path), *markers, stateful=True)
+        own = sorted(found[path], key=itemgetter("rank_no"))
+        assert [row["token_ids"] for row in own] == [ids for ids, _, _ in expected]
+        assert [row["logprob"] for row in own] == pytest.approx([score for _, _, score in expected])
+
+
+def test_newest_checkpoints_are_scored_on_the_validation_captions(
+    spark, tables, corpus, saved_models
+):
+    def report(name, model):
+        captions, losses = group(corpus.captions, "split")["val"], []
+        for caption in captions:
+            ids = tuple(
+                model.words.index(t if t in model.words else "<UNK>") for t in caption["tokens"]
+            )
+            chances = (
+                model.next_words(caption["filename"], ids[:n])[ids[n]] for n in range(1, len(ids))
+            )
+            losses += [-math.log(chance) for chance in chances]
+        figures = {
+            "n_captions": len(captions), "n_targets": len(losses), "mean_loss": np.mean(losses)
+        }
+        figures["perplexity"] = math.exp(figures["mean_loss"])
+        run = {"run_name": name, "global_step": model.step, "evaluated": model.step >= 5}
+        return run | (figures if run["evaluated"] else dict.fromkeys(figures))
+
+    expected = [report(*run) for run in saved_models.items()]
+    assert_rows(inference.newest_checkpoint_evaluation_job(spark, tables.dir), expected, "run_name")
+
+
+def test_without_a_checkpoint_evaluation_waits_and_captioning_fails(spark, tables, tmp_path):
+    inputs = tables.path("image_files"), f"{tmp_path}/none yet", f"{tmp_path}/out"
+    assert inference.evaluate_newest_checkpoints(
+        spark, tables.path("caption_entries"), *inputs
+    ).isEmpty()
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        inference.caption_with_checkpoint(spark, *inputs)

@@ -11,7 +11,7 @@ from sightloom import cli
 from sightloom.operators.arrow import small_frame
 from sightloom.plans.captions.dataset import flatten_captions
 from sightloom.plans.chat import replies, uploads
-from sightloom.plans.photos.catalogue import import_pictures
+from sightloom.plans.photos.catalogue import decode_pictures, import_pictures, ingest_class_folders
 from sightloom.sources import storage
 from sightloom.sources.files import scan_files, write_files
 from sightloom.sources.keyed_table import KeyedTable
@@ -50,6 +50,19 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
         assert sorted(map(tuple, table.read(spark).collect())) == sorted(expected.items())
 
 
+def test_a_small_upsert_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "id bigint, value int", ["id"], snapshot_every=2)
+    table.upsert(spark.range(200).withColumn("value", F.lit(0)))
+    for value in (1, 2):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)))
+    assert [
+        len(list(version.glob("rows/bucket=*"))) for version in sorted(tmp_path.iterdir())
+    ] == [16, 1, 1, 1]
+    [file] = table.read_around(spark.range(1)).inputFiles()
+    assert "/v00004/" in file
+    assert dict(table.read(spark).collect()) == dict.fromkeys(range(200), 0) | {0: 2}
+
+
 def test_files_come_back_as_written(spark, tmp_path):
     files = {"_a/.b": b"1", "é [x]/deep/c d:%20.png": b"\x00\xff", "empty": b""}
     for _ in range(2):
@@ -80,7 +93,11 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_caption_files_in_all_layouts_are_numbered_in_order(spark, tmp_path):
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+def test_caption_files_in_all_layouts_are_numbered_in_order(
+    spark, tmp_path, monkeypatch, whole_bytes
+):
+    monkeypatch.setattr("sightloom.sources.captions._WHOLE_FILE_BYTES", whole_bytes)
     entries = [{"imgid": n, "sentences": [{"raw": None}, {"raw": f"No. {n}"}]} for n in range(6)]
     files = {
         "a.json": "\ufeff" + json.dumps({"name": "x", "images": entries[:2]}, indent=2),
@@ -94,6 +111,17 @@ def test_caption_files_in_all_layouts_are_numbered_in_order(spark, tmp_path):
     assert captions[0]["tokens"] == ["<S>", "no", ".", "0", "</S>"]
 
 
+def test_supplied_entry_ids_survive_beside_missing_ones(spark, tmp_path):
+    entries = [
+        {"entry_id": id_, "imgid": n, "sentences": [{"raw": ""}]}
+        for n, id_ in enumerate([70, None, 50])
+    ]
+    captions = flatten_captions(
+        spark, make_tree(tmp_path, {"a.json": json.dumps({"images": entries})})
+    )
+    assert dict(captions.select("imgid", "entry_id").collect()) == {0: 70, 1: 71, 2: 50}
+
+
 def test_a_cut_off_caption_file_fails_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         flatten_captions(spark, make_tree(tmp_path, {"a.json": '{"images": [{"imgid": 1}, {"img'}))
@@ -118,6 +146,28 @@ def test_jpeg_files_are_imported_as_a_picture_table(spark, tmp_path):
     assert np.allclose(brute_force.decode(table["lossy.jpg"]), pixels, atol=3)
 
 
+def test_every_file_of_a_tree_is_decoded_or_quarantined(spark, tmp_path):
+    pixels, java = np.full((16, 24, 3), (200, 90, 10), np.uint8), spark._jvm.java.io
+    png, image_io = brute_force.encode(pixels), spark._jvm.javax.imageio.ImageIO
+    stream = java.ByteArrayOutputStream()
+    image_io.write(image_io.read(java.ByteArrayInputStream(png)), "jpg", stream)
+    names = ["a/é [1]+%.JPG", "a/_DSC0001.jpg", ".b/" + "c" * 150 + ".jpeg", "a/12:30.jpg"]
+    good = dict.fromkeys(names, bytes(stream.toByteArray())) | {
+        "a/_DSC0002.png": png, "a/b.png": png
+    }
+    bad = {"a/empty.jpg": b"", "a/_broken.jpg": b"?", "a/broken.jpg": b"?", "notes.txt": b"?"}
+    root = make_tree(tmp_path / "in", good | bad)
+    for job in (decode_pictures, ingest_class_folders):
+        report = keyed(rows(job(spark, root, f"{tmp_path}/out")), "file_path")
+        assert {
+            name: row["width"] for name, row in report.items()
+        } == dict.fromkeys(good, 24) | dict.fromkeys(bad)
+        assert keyed(
+            written(spark, tmp_path / "out/quarantine/undecodable"), "file_path"
+        ).keys() == bad.keys()
+    assert read_pictures(spark, f"{tmp_path}/out/pictures").count() == len(good | bad)
+
+
 def test_gallery_answers_are_written_as_json(spark, tables, tmp_path):
     inputs = tables.path("web_requests"), tables.path("agent_rules"), str(tmp_path)
     answers = rows(replies.answer_gallery_requests(spark, *inputs))
@@ -155,6 +205,16 @@ def test_counting_initials_from_the_command_line(run_command, tmp_path):
     assert sorted(written_lines(tmp_path / "out")) == ["((,1)", "(T,1)", "(t,3)"]
 
 
+def test_counting_initials_covers_sub_folders_and_further_patterns(run_command, tmp_path):
+    make_tree(
+        tmp_path, {"in/a.txt": "a", "in/deep/er/b.txt": "b", "more/c.txt": "c", "more/d.md": "d"}
+    )
+    run_command(
+        "count-initials", tmp_path / "in", tmp_path / "out", "--more-paths", tmp_path / "more/*.txt"
+    )
+    assert sorted(written_lines(tmp_path / "out")) == ["(a,1)", "(b,1)", "(c,1)"]
+
+
 def test_fitting_csv_files_from_the_command_line(spark, run_command, tmp_path):
     files = {"a.csv": "v,d\n1,3\n2,5\nv,d\n3,9\n", "b.csv": "d,road,v\n0,wet,0\n6,dry,2\n"}
     folder = make_tree(tmp_path / "in", files)
