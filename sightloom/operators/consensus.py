@@ -7,10 +7,11 @@ to its supporters by least squares. A map is a 3 x 3 matrix up to scale, stored
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,16 @@ from pyspark.sql import functions as F
 from sightloom.operators.arrow import add_columns, list_bounds
 from sightloom.operators.grouping import crowded_groups, gather
 from sightloom.operators.joins import lookup_join
-from sightloom.operators.ordering import first_per_key
+from sightloom.operators.ordering import with_position
 from sightloom.session import pin, task_count
 
 _ENDS = ("from_x", "from_y", "to_x", "to_y")
 # A few trials settle most groups, so after this many only the unsolved groups go on.
 _TRIAL_STAGES = (24, 200)
+_N_STAGES = len(_TRIAL_STAGES) + 1
+# Each refit takes the matches within so many tolerances of the map before it.
+_WIDENINGS = (4, 2, 1, 1)
+_MIN_SCALE = 1e-6
 # Groups are searched together up to about this many tests of a match against a map.
 _TESTS_AT_ONCE = 50_000
 
@@ -41,6 +46,11 @@ class Agreement:
     max_condition: float | None = None
     trials: int = 1500
 
+    @property
+    def unknowns(self) -> int:
+        """How many numbers determine a map."""
+        return 8 if self.perspective else 6
+
     def accepts(self, inliers, matches):
         """Whether the inliers are enough. Takes numbers or columns."""
         return (inliers >= self.min_inliers) & (inliers * 100 >= matches * self.min_percent)
@@ -85,36 +95,109 @@ def fit_maps(
 
 
 def _fit_across_pieces(pieces: DataFrame, keys: Sequence[str], rule: Agreement) -> DataFrame:
-    """The search for groups too large for one task.
+    """The very search of ``_search``, for groups too large for one task.
 
-    One piece, a fair sample, proposes the trial maps. Every piece then counts its supporters of
-    every map, so the winner is chosen by all matches of the group.
+    Trials are drawn by position in the whole group. Everything else that the search needs of the
+    matches is a sum over them, either of supporters or of normal equations, so each piece adds its
+    part. The stages of trials are refined side by side, and the first accepted one wins.
     """
-
-    def propose(batch: pa.RecordBatch) -> Sequence:
-        def maps(ends: np.ndarray) -> np.ndarray:
-            trials = _fit(ends[:, _samples(ends.shape[1], rule)], rule)
-            return np.append(_refine_best(trials, ends, rule)[1], trials)
-
-        return [[maps(ends) for ends in _one_by_one(batch)]]
-
-    def count(batch: pa.RecordBatch) -> Sequence:
-        trials = (maps.values.to_numpy().reshape(1, -1, 3, 3) for maps in batch["maps"])
-        return [[_support(maps, ends, rule)[0] for maps, ends in zip(trials, _one_by_one(batch))]]
-
-    samples = first_per_key(pieces, keys, "piece").select(*keys, "members")
-    proposals = pin(add_columns(samples, propose, "maps array<double>", drop=["members"]))
-    offered = lookup_join(pieces, proposals, keys).withColumn("matches", F.size("members"))
-    counted = add_columns(offered, count, "support array<bigint>", drop=["members", "maps"])
-    winners = (
-        counted.select(*keys, "matches", F.posexplode("support").alias("trial", "inliers"))
-        .groupBy(*keys, "trial")
-        .agg(F.sum("matches").alias("matches"), F.sum("inliers").alias("inliers"))
-        .withColumn("merit", F.struct(-F.col("inliers"), "trial"))
+    keys = list(keys)
+
+    def advance(groups: DataFrame, tally: Callable, conclude: Callable) -> DataFrame:
+        """Sum ``tally`` over each group's pieces, and let ``conclude`` make new maps of the sum."""
+
+        def of_pieces(batch: pa.RecordBatch) -> Sequence:
+            given = zip(_Group.of(batch), _one_by_one(batch))
+            return [[tally(group, ends).ravel().astype(float) for group, ends in given]]
+
+        def of_groups(batch: pa.RecordBatch) -> Sequence:
+            given = zip(_Group.of(batch), batch["sums"].to_numpy(zero_copy_only=False))
+            inliers, maps = zip(*(conclude(group, sums.copy()) for group, sums in given))
+            return inliers, [found.ravel() for found in maps]
+
+        offered = lookup_join(pieces.select(*keys, "members"), groups, keys)
+        sums = (
+            add_columns(offered, of_pieces, "parts array<double>", drop=["members", "maps"])
+            .select(*keys, F.posexplode("parts").alias("place", "part"))
+            .groupBy(*keys, "place")
+            .agg(F.sum("part").alias("total"))
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "total")))["total"].alias("sums"))
+        )
+        added, replaced = "inliers bigint, maps array<double>", ["sums", "inliers", "maps"]
+        return pin(add_columns(groups.join(sums, keys), of_groups, added, replaced))
+
+    def supporters(group: _Group, ends: np.ndarray) -> np.ndarray:
+        return _agreeing(group.maps[None], ends, rule)
+
+    def best_of_stages(group: _Group, sums: np.ndarray) -> tuple[int, np.ndarray]:
+        support = _unless_collapsed(sums, group.maps, rule)
+        stages = np.split(np.arange(len(support)), _TRIAL_STAGES)
+        best = [stage[support[stage].argmax()] for stage in stages if len(stage)]
+        return 0, group.maps[np.pad(best, (0, _N_STAGES - len(best)), "edge")]
+
+    def equations(widening: int, group: _Group, ends: np.ndarray) -> np.ndarray:
+        close = _misses(group.maps[None, :_N_STAGES], ends) <= (widening * rule.tolerance) ** 2
+        placed = ((ends - group.centre) / group.scale).repeat(_N_STAGES, axis=0)
+        return _normal_equations(placed, rule, close)
+
+    def refit(group: _Group, sums: np.ndarray) -> tuple[int, np.ndarray]:
+        summed = sums.reshape(_N_STAGES, rule.unknowns, -1)
+        return 0, np.vstack([_solve(summed, group.matches, group.centre, group.scale), group.maps])
+
+    def winner(group: _Group, sums: np.ndarray) -> tuple[int, np.ndarray]:
+        support = _unless_collapsed(sums, group.maps, rule).reshape(-1, _N_STAGES)
+        stage = rule.accepts(support.max(axis=0), group.matches).argmax()
+        fit = support[:, stage].argmax()
+        return int(support[fit, stage]), group.maps[fit * _N_STAGES + stage]
+
+    groups = advance(_trial_maps(pieces, keys, rule), supporters, best_of_stages)
+    for widening in _WIDENINGS:
+        groups = advance(groups, partial(equations, widening), refit)
+    groups = advance(groups, supporters, winner)
+    return groups.select(*keys, "matches", "inliers", F.col("maps").alias("map"))
+
+
+class _Group(NamedTuple):
+    """A large group's size, the centre and scale of its matches, and its maps, newest first."""
+
+    matches: int
+    centre: np.ndarray
+    scale: float
+    maps: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Iterator[_Group]:
+        columns = (batch[name].to_numpy(zero_copy_only=False) for name in cls._fields)
+        for matches, centre, scale, maps in zip(*columns):
+            yield cls(matches, centre.reshape(1, 1, 4), scale, maps.reshape(-1, 3, 3))
+
+
+def _trial_maps(pieces: DataFrame, keys: list[str], rule: Agreement) -> DataFrame:
+    """The columns of ``_Group``, with the map of every trial. Only sampled matches are gathered."""
+
+    def drawn(batch: pa.RecordBatch) -> Sequence:
+        return [[np.unique(_samples(count, rule)) for count in batch["matches"].to_pylist()]]
+
+    def fitted(batch: pa.RecordBatch) -> Sequence:
+        def maps(count: int, ends: np.ndarray) -> np.ndarray:
+            samples = _samples(count, rule)
+            return fit_map(ends[:, np.unique(samples).searchsorted(samples)], rule).ravel()
+
+        return [list(map(maps, batch["matches"].to_pylist(), _one_by_one(batch)))]
+
+    matches = with_position(pieces.select(*keys, F.inline("members")), ["kp_no"], keys)
+    spread = F.sqrt(sum(map(F.var_pop, _ENDS)) / len(_ENDS))
+    groups = matches.groupBy(*keys).agg(
+        F.count("*").alias("matches"),
+        F.array(*map(F.avg, _ENDS)).alias("centre"),
+        F.greatest(spread, F.lit(_MIN_SCALE)).alias("scale"),
     )
-    chosen = F.slice("maps", F.col("trial") * 9 + 1, 9).alias("map")
-    best = first_per_key(winners, keys, "merit").join(proposals, list(keys))
-    return best.select(*keys, "matches", "inliers", chosen)
+    wanted = add_columns(groups.select(*keys, "matches"), drawn, "positions array<bigint>")
+    wanted = wanted.select(*keys, F.explode("positions").alias("position"))
+    members = F.sort_array(F.collect_list(F.struct("position", *_ENDS))).alias("members")
+    sampled = matches.join(wanted, [*keys, "position"], "semi").groupBy(*keys).agg(members)
+    return pin(add_columns(groups.join(sampled, keys), fitted, "maps array<double>", ["members"]))
 
 
 def _ends(batch: pa.RecordBatch) -> np.ndarray:
@@ -135,7 +218,7 @@ def _search(ends: np.ndarray, rule: Agreement) -> tuple[np.ndarray, np.ndarray]:
         at_once = max(1, _TESTS_AT_ONCE // (len(samples) * size))
         for start in range(0, len(unsolved), at_once):
             some = unsolved[start : start + at_once]
-            trials = _fit(ends[some][:, samples], rule)
+            trials = fit_map(ends[some][:, samples], rule)
             inliers[some], maps[some] = _refine_best(trials, ends[some], rule)
     return inliers, maps
 
@@ -150,36 +233,45 @@ def _samples(count: int, rule: Agreement) -> np.ndarray:
     return drawn + np.arange(size)
 
 
-def _fit(ends: np.ndarray, rule: Agreement, counted: np.ndarray | None = None) -> np.ndarray:
-    """The least-squares map of each set of matches, or of those of a set that are ``counted``.
-
-    A slight ridge copes with sets whose points coincide or lie on a line.
-    """
+def fit_map(ends: np.ndarray, rule: Agreement, counted: np.ndarray | None = None) -> np.ndarray:
+    """The least-squares map of each set of matches, or of those of a set that are ``counted``."""
     *stack, count, _ = ends.shape
     ends = ends.reshape(-1, count, 4)
     centre = ends.mean(axis=1, keepdims=True)
-    scale = np.maximum(abs(ends - centre).mean(axis=(1, 2), keepdims=True), 1e-6)
-    source, target = np.split((ends - centre) / scale, 2, axis=2)
+    offsets = ends - centre
+    scale = np.maximum(np.sqrt((offsets**2).mean(axis=(1, 2), keepdims=True)), _MIN_SCALE)
+    equations = _normal_equations(offsets / scale, rule, counted)
+    return _solve(equations, count, centre, scale).reshape(*stack, 3, 3)
 
-    unknowns = 8 if rule.perspective else 6
-    system = np.zeros((len(ends), count, 2, unknowns))
+
+def _normal_equations(ends: np.ndarray, rule: Agreement, counted: np.ndarray | None) -> np.ndarray:
+    """For each set of centred, scaled matches, a matrix with the right-hand side as last column."""
+    source, target = np.split(ends, 2, axis=2)
+    system = np.zeros((*source.shape, rule.unknowns + 1))
     system[:, :, 0, 0:2] = system[:, :, 1, 3:5] = source
     system[:, :, 0, 2] = system[:, :, 1, 5] = 1
+    system[..., -1] = target
     if rule.perspective:
-        system[..., 6:] = -target[..., None] * source[:, :, None]
+        system[..., 6:8] = -target[..., None] * source[:, :, None]
     if counted is not None:
-        system *= counted.reshape(-1, count, 1, 1)
-    system = system.reshape(-1, 2 * count, unknowns)
-    normal = system.mT @ system + 1e-10 * count * np.eye(unknowns)
-    solved = np.linalg.solve(normal, system.mT @ target.reshape(-1, 2 * count, 1))
-
-    maps = np.tile(np.eye(3), (len(ends), 1, 1))
-    maps.reshape(-1, 9)[:, :unknowns] = solved[..., 0]
+        system *= counted.reshape(len(ends), -1, 1, 1)
+    system = system.reshape(len(ends), -1, rule.unknowns + 1)
+    return (system.mT @ system)[:, :-1]
+
+
+def _solve(
+    equations: np.ndarray, count: int, centre: np.ndarray, scale: np.ndarray | float
+) -> np.ndarray:
+    """The maps in pixels. A slight ridge copes with points that coincide or lie on a line."""
+    unknowns = equations.shape[1]
+    normal = equations[..., :-1] + 1e-10 * count * np.eye(unknowns)
+    maps = np.tile(np.eye(3), (len(equations), 1, 1))
+    maps.reshape(-1, 9)[:, :unknowns] = np.linalg.solve(normal, equations[..., -1:])[..., 0]
     # Back from centred, scaled coordinates to pixels: first on the source side, then the target's.
     maps[:, :, :2] /= scale
     maps[:, :, 2] -= (maps[:, :, :2] * centre[..., :2]).sum(axis=2)
     maps[:, :2] = maps[:, :2] * scale + centre[..., 2:].mT * maps[:, 2:]
-    return maps.reshape(*stack, 3, 3)
+    return maps
 
 
 def _misses(maps: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -190,9 +282,13 @@ def _misses(maps: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return ((mapped[:, :, :2] / mapped[:, :, 2:] - target) ** 2).sum(axis=2)
 
 
-def _support(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> np.ndarray:
-    """How many of a group's matches agree with each of its maps; none with a collapsed one."""
-    support = (_misses(maps, ends) <= rule.tolerance**2).sum(axis=2)
+def _agreeing(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> np.ndarray:
+    """How many of a group's matches agree with each of its maps."""
+    return (_misses(maps, ends) <= rule.tolerance**2).sum(axis=2)
+
+
+def _unless_collapsed(support: np.ndarray, maps: np.ndarray, rule: Agreement) -> np.ndarray:
+    """Take all support from the maps that squash the plane."""
     contenders = support >= rule.min_inliers
     if rule.max_condition and contenders.any():
         support[contenders] *= np.linalg.cond(maps[contenders]) < rule.max_condition
@@ -200,7 +296,7 @@ def _support(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> np.ndarray:
 
 
 def _best(maps: np.ndarray, ends: np.ndarray, rule: Agreement) -> tuple[np.ndarray, np.ndarray]:
-    support = _support(maps, ends, rule)
+    support = _unless_collapsed(_agreeing(maps, ends, rule), maps, rule)
     return support.max(axis=1), maps[np.arange(len(maps)), support.argmax(axis=1)]
 
 
@@ -212,7 +308,7 @@ def _refine_best(
     Gives the support and the map of the last fit that has the most support.
     """
     fits = [_best(trials, ends, rule)[1]]
-    for widening in (4, 2, 1, 1):
+    for widening in _WIDENINGS:
         close = _misses(fits[-1][:, None], ends) <= (widening * rule.tolerance) ** 2
-        fits.append(_fit(ends, rule, close))
+        fits.append(fit_map(ends, rule, close))
     return _best(np.stack(fits[::-1], axis=1), ends, rule)

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions import geometry
 from sightloom.functions.common import constant
-from sightloom.operators.consensus import Agreement, fit_maps
+from sightloom.operators.consensus import Agreement, fit_map, fit_maps
 from sightloom.operators.grouping import crowded_groups
-from sightloom.operators.joins import lookup_join
+from sightloom.operators.joins import collect_small, lookup_join
 from sightloom.operators.keypoints import is_usable
 from sightloom.operators.matching import Template, match_frames, match_templates
 from sightloom.operators.ordering import top_n, with_position, with_previous
+from sightloom.operators.pictures import decodable, grey, map_pictures
 from sightloom.session import concurrently, pin
 from sightloom.sources.frames import FRAME
+from sightloom.sources.png import decode_png
 
 DETECTION = (*FRAME, "template_id")
 
@@ -111,6 +114,33 @@ def _source_of(u: Column, v: Column) -> Column:
     )
 
 
+def with_likeness(detections: DataFrame, stills: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add ``likeness``: how well a template's grey values correlate with those inside its outline.
+
+    Details that merely resemble a template's can agree on a map; the whole picture then does not.
+    """
+    table = collect_small(templates.select("template_id", "content"), "the set of templates")
+    files = stills.sparkSession.sparkContext.broadcast(dict(zip(*table.to_pydict().values())))
+
+    def correlate(pixels: np.ndarray, template_id: int, xs: list, ys: list) -> tuple[float]:
+        thing = grey(decode_png(files.value[template_id]))[:, :, 0]
+        height, width = thing.shape
+        corners = np.array([[0, width, width, 0], [0, 0, height, height], xs, ys]).T
+        rows, columns = np.indices(thing.shape).reshape(2, -1)
+        placed = fit_map(corners, TEMPLATE_FIT) @ [columns, rows, np.ones(thing.size)]
+        x, y = np.rint(placed[:2] / placed[2])
+        inside = (x >= 0) & (y >= 0) & (x < pixels.shape[1]) & (y < pixels.shape[0])
+        seen = grey(pixels)[y[inside].astype(int), x[inside].astype(int), 0]
+        if len(seen) < 2 or not (seen.std() and thing.ravel()[inside].std()):
+            return (0.0,)
+        return (np.corrcoef(thing.ravel()[inside], seen)[0, 1],)
+
+    shown = lookup_join(stills, detections, FRAME, selective=True)
+    arguments = ["template_id", "corners_x", "corners_y"]
+    measured = decodable(map_pictures(shown, correlate, "likeness double", arguments))
+    return measured.dropDuplicates([*DETECTION])
+
+
 def first_detections(detections: DataFrame, count: int) -> DataFrame:
     """The earliest ``count`` detections of each template in each video."""
     return top_n(detections, count, ["frame_no"], ["video_id", "template_id"]).drop("rank_no")

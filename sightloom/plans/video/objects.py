@@ -10,6 +10,7 @@ from sightloom.operators.classifiers import fit_tree
 from sightloom.operators.joins import lookup_join
 from sightloom.operators.keypoints import (
     DESCRIPTOR_WIDTH,
+    extract_keypoints,
     is_usable,
     list_keypoints,
     quarantine_unusable,
@@ -23,10 +24,11 @@ from sightloom.operators.video import (
     first_detections,
     keypoints_inside,
     locate_templates,
+    with_likeness,
 )
 from sightloom.session import concurrently, pin, scratch_dir
 from sightloom.sources import storage
-from sightloom.sources.frames import KEYPOINT
+from sightloom.sources.frames import FRAME, KEYPOINT, read_distinct_stills, read_stills
 from sightloom.sources.pictures import read_pictures
 from sightloom.sources.tables import load, read_table, spread, table_paths
 from sightloom.sources.text_files import well_formed
@@ -38,18 +40,37 @@ _HARVEST_LAYOUT = LineLayout(DESCRIPTOR_WIDTH, label="-?[0-9]+")
 
 def build_templates(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:
     """Write a template table from one picture per object, numbered in the order of their paths."""
-    described = set_aside_defects(list_keypoints(read_pictures(spark, pictures_path)), output_path)
-    keypoints = F.transform("keypoints", lambda point: point.dropFields("kp_no", "scale", "angle"))
+    described = _described(read_pictures(spark, pictures_path), output_path, "file_path")
     templates = with_position(described, ["file_path"], name="template_id").select(
-        "template_id",
-        F.col("file_path").alias("object_name"),
-        "width",
-        "height",
-        keypoints.alias("keypoints"),
+        "template_id", F.col("file_path").alias("object_name"), "width", "height", "keypoints"
     )
     return storage.write_table(templates, f"{output_path}/templates")
 
 
+def detect_objects_from_pixels(
+    spark: SparkSession,
+    frames_path: str,
+    template_pictures_path: str,
+    output_path: str,
+    min_likeness: float = 0.6,
+) -> DataFrame:
+    """Outline every template object in every frame that shows it, from the pictures of both.
+
+    An outline whose pixels correlate with the template below ``min_likeness`` is a look-alike.
+    """
+    pictures = read_table(spark, template_pictures_path, "template_pictures")
+    stills = read_distinct_stills(spark, frames_path)
+    templates, keypoints = concurrently(
+        spark,
+        lambda: collect_templates(_described(pictures, f"{output_path}/templates", "template_id")),
+        lambda: set_aside_defects(extract_keypoints(stills), output_path, FRAME),
+    )
+    detections = locate_templates(keypoints.dropna(subset=["kp_no"]), templates)
+    compared = with_likeness(detections, read_stills(spark, frames_path), pictures)
+    confirmed = compared.filter(F.col("likeness") >= min_likeness).select(*detections.columns)
+    return storage.write_table(confirmed, f"{output_path}/detections")
+
+
 def harvest_descriptors(
     spark: SparkSession,
     keypoints_path: str,
@@ -92,6 +113,12 @@ def template_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_templates(load(spark, data_dir, "frame_keypoints").filter(is_usable()), templates)
 
 
+def template_detections_from_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of every template picture in every full-size frame that shows it."""
+    inputs = table_paths(data_dir, "full_frames", "template_pictures")
+    return detect_objects_from_pixels(spark, *inputs, scratch_dir(spark, "detections"))
+
+
 def template_matches_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keypoints that match a template keypoint, by an approximate neighbour search."""
     templates = collect_templates(load(spark, data_dir, "object_templates"))
@@ -110,6 +137,13 @@ def harvest_train_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return recognise_objects(spark, *_object_tables(data_dir), scratch_dir(spark, "recognition"))
 
 
+def _described(pictures: DataFrame, output_path: str, key: str) -> DataFrame:
+    """Replace each decodable picture by its size and keypoints, as a template table has them."""
+    described = set_aside_defects(list_keypoints(pictures), output_path, [key])
+    keypoints = F.transform("keypoints", lambda point: point.dropFields("kp_no", "scale", "angle"))
+    return described.withColumn("keypoints", keypoints)
+
+
 def _object_tables(data_dir: str) -> list[str]:
     return table_paths(data_dir, "frame_keypoints", "object_templates")
 

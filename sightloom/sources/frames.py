@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightloom.operators.joins import drop_copies
 from sightloom.session import task_count
 from sightloom.sources.files import scan_files
 from sightloom.sources.tables import is_narrow, is_table, read_table
@@ -20,7 +21,7 @@ def read_distinct_stills(spark: SparkSession, path: str) -> DataFrame:
     stills = read_stills(spark, path)
     if not is_table(spark, path):
         return stills
-    distinct = stills.distinct()
+    distinct = drop_copies(stills, FRAME)
     return distinct.repartition(task_count(spark), *FRAME) if is_narrow(stills) else distinct
 
 

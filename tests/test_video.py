@@ -9,11 +9,13 @@ import pytest
 
 from sightloom.operators.arrow import small_frame
 from sightloom.operators.consensus import fit_maps
+from sightloom.operators.keypoints import _find_keypoints
 from sightloom.operators.matching import collect_templates
 from sightloom.operators.video import FRAME_MOTION, TEMPLATE_FIT, key_frames, locate_templates
 from sightloom.plans.photos.sql import PICTURE_TAGS
 from sightloom.plans.video import frames, objects
 from sightloom.plans.video.sql import ADJACENT_FRAME_MATCHES, USABLE_KEYPOINTS
+from sightloom.sources.png import decode_png
 from tests import brute_force
 from tests.support import assert_rows, group, keyed, rows, share, written, written_lines
 
@@ -282,6 +284,44 @@ def test_an_object_is_found_from_pictures_of_it_and_frame_files(spark, tmp_path)
     assert found["corners_y"] == pytest.approx([24, 24, 94, 94], abs=1)
 
 
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [(frames.adjacent_frame_motion, FRAME), (objects.template_detections, DETECTION)],
+)
+def test_splitting_groups_between_tasks_changes_no_row(spark, tables, request, query, key):
+    whole = rows(query(spark, tables.dir))
+    request.getfixturevalue("as_if_large")
+    assert_rows(query(spark, tables.dir), whole, *key, tolerance=1e-5)
+
+
+def test_frame_keypoints_are_those_of_each_distinct_still(spark, tables, stills):
+    found = keyed(rows(frames.frame_keypoint_extraction(spark, tables.dir)), *FRAME, "kp_no")
+    for frame in list(stills)[::20]:
+        pixels = brute_force.decode(stills[frame]["content"])
+        places = [] if pixels is None else _find_keypoints(pixels)[0].reshape(-1, 4)[:, :2].tolist()
+        assert [
+            [found[key]["x"], found[key]["y"]] for key in sorted(found) if key[:2] == frame
+        ] == places
+
+
+def test_outlines_from_pixels_lay_each_template_on_its_likeness(spark, tables):
+    shown = distinct(tables.rows("full_frames"), *FRAME)
+    templates = keyed(tables.rows("template_pictures"), "template_id")
+
+    def likeness(row):
+        pictures = templates[row["template_id"]], shown[row["video_id"], row["frame_no"]]
+        thing, scene = (brute_force.grey(decode_png(one["content"]))[..., 0] for one in pictures)
+        height, width = thing.shape
+        corners = np.array([(0, 0), (width, 0), (width, height), (0, height)])
+        placement = homography(corners, np.column_stack([row["corners_x"], row["corners_y"]]))
+        x, y = np.rint(project(placement, np.argwhere(thing >= 0)[:, ::-1])).astype(int).T
+        inside = (x >= 0) & (y >= 0) & (x < scene.shape[1]) & (y < scene.shape[0])
+        return np.corrcoef(thing.ravel()[inside], scene[y[inside], x[inside]])[0, 1]
+
+    found = keyed(rows(objects.template_detections_from_pixels(spark, tables.dir)), *DETECTION)
+    assert len(found) >= len(shown) / 3 and min(map(likeness, found.values())) > 0.8
+
+
 def test_approximate_template_matches(spark, tables, template_matches):
     result = objects.template_matches_approx(spark, tables.dir)
     exact = set(map(itemgetter(*result.columns), template_matches))
