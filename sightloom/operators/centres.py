@@ -133,13 +133,13 @@ def bag_of_words(
 ) -> DataFrame:
     """Add each item's number of descriptors ``n`` and their share in each of ``size`` clusters.
 
-    An item without descriptors gets a ``histogram`` of zeros. Counts stay sparse until after the
-    last shuffle.
+    A row of ``assigned`` is one descriptor, or as many as its ``count`` says. An item without
+    descriptors gets a ``histogram`` of zeros. Counts stay sparse until after the last shuffle.
     """
     entry = F.struct(F.col("cluster").alias("index"), F.col("count").alias("value"))
     counted = (
         assigned.groupBy(*keys, "cluster")
-        .count()
+        .agg(F.sum("count" if "count" in assigned.columns else F.lit(1)).alias("count"))
         .groupBy(*keys)
         .agg(F.sum("count").alias("n"), F.collect_list(entry).alias("counts"))
     )

@@ -136,7 +136,11 @@ def keypoint_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_words(keypoints: DataFrame, centres: np.ndarray, model_path: str) -> DataFrame:
     """The training histograms. Their text form, the cost and the bad files are written too."""
     descriptors = keypoints.dropna(subset=["kp_no"]).select("file_path", "descriptor")
-    assigned = pin(assign_nearest(descriptors, "descriptor", centres))
+    assigned = pin(
+        assign_nearest(descriptors, "descriptor", centres)
+        .groupBy("file_path", "cluster")
+        .agg(F.count("*").alias("count"), F.sum("sq_dist").alias("sq_dist"))
+    )
     photos = decodable(keypoints).filter(F.zeroifnull("kp_no") == 0).select(*PHOTO)
     histograms = pin(bag_of_words(photos, assigned, ["file_path"], len(centres)).drop("n"))
     label_id = encode_label("label", label_list(histograms))
