@@ -48,6 +48,7 @@ JOBS = (
     classification.search_tree_grid,
     catalogue.scan_class_folders,
     catalogue.import_pictures,
+    catalogue.ingest_class_folders,
     catalogue.export_picture_tree,
     catalogue.decode_pictures,
     features.prepare_pictures,
@@ -55,6 +56,7 @@ JOBS = (
     photo_training.score_pixel_softmax,
     photo_training.train_on_fixed_filters,
     photo_training.train_conv_network,
+    photo_training.score_conv_export,
     cache.refresh_cache,
     retrain.retrain,
     retrain.retrain_distorted,
@@ -70,6 +72,7 @@ JOBS = (
     frames.extract_key_frames_from_pixels,
     frames.annotate_key_frames,
     objects.build_templates,
+    objects.detect_objects_from_pixels,
     objects.harvest_descriptors,
     objects.recognise_objects,
     dataset.flatten_captions,
@@ -77,7 +80,9 @@ JOBS = (
     caption_training.train_caption_model,
     next_word.train_next_word_model,
     inference.evaluate_captions,
+    inference.evaluate_newest_checkpoints,
     inference.caption_pictures,
+    inference.caption_with_checkpoint,
     replies.answer_tutorial_questions,
     replies.answer_picture_questions,
     replies.answer_gallery_requests,

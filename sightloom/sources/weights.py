@@ -27,7 +27,14 @@ def load_weights(
     spark: SparkSession, path: str, *names: str, optional: Sequence[str] = ()
 ) -> dict[str, Tensor]:
     """The named tensors of a saved model in the order asked for, then the optional ones it has."""
-    rows = read_table(spark, path, "model_weights").filter(F.col("tensor").isin(*names, *optional))
+    return collect_tensors(read_table(spark, path, "model_weights"), path, names, optional)
+
+
+def collect_tensors(
+    rows: DataFrame, path: str, names: Sequence[str], optional: Sequence[str] = ()
+) -> dict[str, Tensor]:
+    """Like ``load_weights``, for rows that were already read from ``path``."""
+    rows = rows.filter(F.col("tensor").isin(*names, *optional))
     table = collect_small(rows, "the model").sort_by("row_no")
     tensors = {}
     for name in (*names, *optional):
