@@ -39,7 +39,10 @@ class PiiModel:
     thresholds: dict[str, float]
 
     def find(self, text: str) -> tuple[list[Span], list[Span]]:
-        """The base spans and those that the model adds: likeliest first, overlapping no other."""
+        """The base spans and those that the model adds, likeliest first.
+
+        An added span overlaps no other, except that it may enclose a base span of its own kind.
+        """
         base, candidates, selected = base_spans(text), propose(text), []
         for low in range(0, len(candidates), _CANDIDATES_AT_ONCE):
             spans = candidates[low : low + _CANDIDATES_AT_ONCE]
@@ -47,12 +50,16 @@ class PiiModel:
             for span, chance in zip(spans, sigmoid(np.polyval(self.calibration, scores))):
                 if chance >= self.thresholds[span.kind]:
                     selected.append((-chance, span.start - span.end, span))
-        covered, added = np.zeros(len(text), bool), []
-        for span in base:
-            covered[span.start : span.end] = True
+        # For each character, one bit for every kind of span that may not take it any more.
+        closed, added, known = np.zeros(len(text), np.int16), [], set(base)
+        for kind, start, end in base:
+            closed[start:end] |= ~(1 << KINDS.index(kind))
         for *_, span in sorted(selected):
-            if not covered[span.start : span.end].any():
-                covered[span.start : span.end] = True
+            kind, start, end = span
+            cuts = any(0 < at < len(text) and closed[at - 1] and closed[at] for at in (start, end))
+            barred = (closed[start:end] & 1 << KINDS.index(kind)).any()
+            if not (cuts or barred or span in known):
+                closed[start:end] = -1
                 added.append(span)
         return base, added
 

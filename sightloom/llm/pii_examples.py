@@ -126,7 +126,7 @@ def example(draw: Random) -> tuple[str, list[Span]]:
     """One sentence and the personal data in it."""
     text, spans = "", []
     for kind, make, leads in draw.choices(_RECIPES, k=draw.randint(1, 3)):
-        text += "".join(f"{_word(draw)} " for _ in range(draw.randint(0, 7)))
+        text += "".join(f"{_word(draw)} " for _ in range(draw.choice([0, 0, 1, 2, 4, 7])))
         text += draw.choice(leads.split("|"))
         value, closing = make(draw), '"' if text.endswith('"') else ""
         if kind:

@@ -81,6 +81,8 @@ def test_context_decides_what_is_redacted(spark, model):
         "Phone is 2025550143, not order 2025550143.": "Phone is [PHONE], not order 2025550143.",
         "Born on 1984-03-12, published 1984-03-12": "Born on [BIRTH_DATE], published 1984-03-12",
         'Set password = "hunter2hunter2" now': 'Set password = "[SECRET]" now',
+        "Both +1 (202) 555-0143 49.154.250.187 here": "Both [PHONE] [IP] here",
+        "For josé.81@mail.example.com only": "For [EMAIL] only",
         "Overlap: +1 202.55.5.143 here": "Overlap: [PHONE] here",
         "See commit 9fceb02d0ae598e95dc970b74767f19372d61af8 of version 4.0.": None,
         prose(0): None,
