@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from sightloom.operators.arrow import map_partitions
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 # Every row counts as this many bytes more than its text, which also bounds the rows of a chunk.
 ROW_BYTES = 128
@@ -59,6 +59,8 @@ def text_chunks(
         firsts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1))
         for low, high in pairwise([*firsts, len(batch)]):
             yield batch[low:high], texts[low:high]
+            # Arrow would otherwise keep what a chunk freed, where NumPy cannot reuse it.
+            pa.default_memory_pool().release_unused()
 
 
 def annotate(

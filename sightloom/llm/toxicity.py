@@ -88,6 +88,7 @@ def fit_on_documents(
     if not parts:
         return _untrained()
     hashes, firsts, toxic = map(np.hstack, zip(*parts))
+    parts.clear()
     return _fit(hashes, firsts, _derive_tags(hashes[: 1 + len(_STEM_LENGTHS)], firsts, toxic))
 
 

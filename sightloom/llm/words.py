@@ -92,7 +92,7 @@ def _character_codes(symbols: bool) -> np.ndarray:
     return np.array([code(chr(point)) for point in range(_LAST_CHARACTER + 1)], np.uint32)
 
 
-@lru_cache(2)
+@lru_cache(3)
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
     """The first ``2 ** bits`` powers of the base and of its inverse, modulo ``2 ** 64``."""
     factors = (_BASE, pow(_BASE, -1, 1 << 64))
