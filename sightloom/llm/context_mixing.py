@@ -116,9 +116,8 @@ class MixingModel:
         """Each order's slot for each bit, the bits of the byte before that bit, and the bit."""
         marked = (windows & 255).view(np.int64) | 256
         known = marked >> np.arange(8, -1, -1)[:, None]
-        contexts = (
-            windows >> 8 & _MASKS[:-1, None]
-        ) << 3 | np.arange(_N_ORDERS, dtype="u8")[:, None]
+        orders = np.arange(_N_ORDERS, dtype=np.uint64)[:, None]
+        contexts = (windows >> 8 & _MASKS[:-1, None]) << 3 | orders
         # The 15 slots of half a byte lie side by side, which saves most trips to memory.
         halves = mix(contexts[:, None] << 5 | known[[0, 4]].view(np.uint64), 0)
         halves = (halves >> (65 - len(self.counts).bit_length())).view(np.int64)

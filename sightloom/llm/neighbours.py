@@ -165,9 +165,8 @@ def _shard_hits(shard: dict, block: pa.Table, k: int, find: _Finder) -> pa.Table
     counts = np.minimum(np.diff(bounds)[nodes], k + 1)
     within = np.arange(counts.sum()) - np.repeat(bounds_of(counts)[:-1], counts)
     vec_ids = ids[np.repeat(bounds[nodes], counts) + within]
-    query_ids, scores = np.repeat(
-        block["vec_id"].to_numpy()[rows], counts
-    ), np.repeat(scores, counts)
+    query_ids = np.repeat(block["vec_id"].to_numpy()[rows], counts)
+    scores = np.repeat(scores, counts)
 
     order = np.lexsort((vec_ids, scores, query_ids))
     order = order[(vec_ids != query_ids)[order]]

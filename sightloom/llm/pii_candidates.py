@@ -81,9 +81,8 @@ _CUE_REACH = 32
 # How the access keys of widely used services begin.
 _KEY_PREFIX = re.compile(r"A[KS]IA|gh[pous]_|xox[abp]-|sk[-_]|AIza|eyJ")
 _DIGIT_GROUP = re.compile(r"[0-9]+")
-_NUMBER_BEFORE, _NUMBER_AFTER = re.compile(
-    r"[0-9+][ ()./:-]{0,2}$"
-), re.compile(r"[ ()./:-]{0,2}[0-9]")
+_NUMBER_BEFORE = re.compile(r"[0-9+][ ()./:-]{0,2}$")
+_NUMBER_AFTER = re.compile(r"[ ()./:-]{0,2}[0-9]")
 
 
 def digits_of(value: str) -> str:

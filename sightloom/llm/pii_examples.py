@@ -19,6 +19,7 @@ from sightloom.operators.arrow import map_batches
 SPANS = "array<struct<kind string, start bigint, end bigint>>"
 
 # In a template, each of these marks stands for a random character of its set, and * for a word.
+# Alternatives are parted by |.
 _MARKS = {
     "#": string.digits,
     "!": "23456789",

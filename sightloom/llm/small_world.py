@@ -157,9 +157,8 @@ def _diverse(
     block = max(1, _STEP_VALUES // 8 // (candidates.shape[1] * vectors.shape[1]))
     for low in range(0, len(candidates), block):
         part = candidates[low : low + block]
-        rows, offsets = np.arange(len(part)), vectors[part] - vectors[
-            owners[low : low + block], None
-        ]
+        rows = np.arange(len(part))
+        offsets = vectors[part] - vectors[owners[low : low + block], None]
         distances, free = _squared(offsets), part != NONE
         clear = free.copy()
         for place in range(count):

@@ -63,10 +63,9 @@ def fit_on_spans(
         words = Words(texts)
         (starts, ends), tags = words.offsets(), np.zeros(len(words), bool)
         for (low, high), spans in zip(pairwise(words.bounds), rows["label"].to_pylist()):
+            own = slice(low, high)
             for span in spans:
-                tags[low:high] |= (
-                    starts[low:high] < span["end"]
-                ) & (ends[low:high] > span["start"])
+                tags[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
         parts.append((_feature_hashes(words), _firsts(words.text_no), tags))
     return _fit(*map(np.hstack, zip(*parts))) if parts else _untrained()
 
@@ -192,9 +191,8 @@ def _derive_tags(cue_hashes: np.ndarray, firsts: np.ndarray, toxic: np.ndarray)
         uses = np.minimum(uses, _USES_PER_DOCUMENT)
         total, hits = np.bincount(cue_no, uses), np.bincount(cue_no, uses * (found >> 32 & 1))
         purity = np.clip(hits / total, 1e-9, 1 - 1e-9)
-        evidence = hits * np.log(purity / chance) + (total - hits) * np.log(
-            (1 - purity) / (1 - chance)
-        )
+        evidence = hits * np.log(purity / chance)
+        evidence += (total - hits) * np.log((1 - purity) / (1 - chance))
         # Of all the cues that are used so often, less than one is expected to pass by chance.
         rivals = len(total) - np.searchsorted(np.sort(total), total)
         tags |= np.isin(hashes, cues[(purity >= _MIN_PURITY) & (evidence > np.log(rivals) + 2)])

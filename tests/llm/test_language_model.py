@@ -85,9 +85,8 @@ def test_the_baseline_is_exact_however_few_counts_are_broadcast(spark, max_commo
     fitted = fit_language_model(frame(spark, training), BITS, max_common_tokens)
     assert len(fitted.common) <= max_common_tokens + 1
     docs = [*ODD_DOCUMENTS, *[(5, prose(5))] * 2, (5, "same id"), (None, "anan")]
-    scored, baseline = rows(
-        score_documents(frame(spark, docs), fitted)
-    ), plain_baseline(dict(training).values())
+    scored = rows(score_documents(frame(spark, docs), fitted))
+    baseline = plain_baseline(dict(training).values())
     assert len(scored) == len(docs)
     for row in scored:
         assert baseline_of(row) == baseline(row["text"])

@@ -48,9 +48,8 @@ def test_recall_among_clusters_noise_and_a_much_copied_vector(spark, tmp_path):
     table = frame(spark, vectors.items(), VECTORS)
     neighbours.build_index(table, shard_rows=2000).write.parquet(f"{tmp_path}/index")
     index, queries = spark.read.parquet(f"{tmp_path}/index"), table.filter("vec_id % 50 = 0")
-    assert sorted(
-        np.frombuffer(b"".join(row["vec_ids"] for row in rows(index)), "<i8")
-    ) == [*vectors]
+    indexed = np.frombuffer(b"".join(row["vec_ids"] for row in rows(index)), "<i8")
+    assert sorted(indexed) == list(vectors)
 
     expected = list(plain_search(vectors, range(0, 6000, 50)))
     found = neighbours.search(index, queries)
