@@ -60,17 +60,15 @@ def _read_tree(spark: SparkSession, root: str, wanted: Column, convert: Column)
     heads = read_files(names.filter(converted), root, _PNG_HEADER_BYTES)
     heads = pin(heads.select("file_path", F.hex("content").rlike(_PLAIN_PNG).alias("is_png")))
     is_png, awkward = F.col("is_png"), F.col("file_path").rlike(_AWKWARD_PATH)
-    n_direct, n_awkward = heads.filter(~is_png).agg(
-        F.count_if(~awkward), F.count_if(awkward)
-    ).first()
-    pngs = heads.filter(is_png).select("file_path")
+    pngs, others = heads.filter(is_png).select("file_path"), heads.filter(~is_png)
+    n_direct, n_awkward = others.agg(F.count_if(~awkward), F.count_if(awkward)).first()
 
     parts = [read_files(names.filter(~converted).select("file_path").union(pngs), root)]
     if n_direct:
         decoded = _decode_tree(spark, root, wanted & convert & ~awkward)
         parts.append(lookup_join(decoded, pngs, ["file_path"], "anti"))
     if n_awkward:
-        parts.append(_decode_copies(read_files(heads.filter(~is_png & awkward), root)))
+        parts.append(_decode_copies(read_files(others.filter(awkward), root)))
     return union_all(*parts)
 
 

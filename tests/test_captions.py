@@ -232,9 +232,8 @@ def test_recurrent_training_learns_prunes_and_resumes(spark, tables, built, tmp_
     newest = inference.evaluate_newest_checkpoints(spark, *inputs, f"{tmp_path}/steps").first()
     assert newest[:3] == ("straight", 18, True)
     assert newest.perplexity == pytest.approx(report["val"]["perplexity"])
-    assert inference.caption_with_checkpoint(
-        spark, *inputs[1:], str(tmp_path), ["**/flat.png"]
-    ).count()
+    found = inference.caption_with_checkpoint(spark, *inputs[1:], str(tmp_path), ["**/flat.png"])
+    assert {row["file_path"] for row in rows(found)} == {"test/ring_aster/flat.png"}
 
 
 def test_five_checkpoints_are_retained_across_a_resume(spark, tables, built, tmp_path):
@@ -272,9 +271,8 @@ def test_the_training_query_runs_a_whole_epoch_at_full_size(
     assert log[-1]["global_step"] == math.ceil(len(group(corpus.captions, "split")["train"]) / 32)
     assert log[-1]["val_perplexity"] < log[0]["val_perplexity"]
     assert [row["kept"] for row in log[-6:]] == [False] + [True] * 5
-    assert load_weights(
-        spark, f"{tmp_path}/model/checkpoints", "cell"
-    )["cell"].values.shape == (2048, 1025)
+    cell = load_weights(spark, f"{tmp_path}/model/checkpoints", "cell")["cell"]
+    assert cell.values.shape == (4 * 512, 2 * 512 + 1)
 
 
 def test_each_example_is_distorted_anew_in_each_epoch(spark, tables, built):
@@ -305,9 +303,8 @@ def test_picture_bytes_cross_one_shuffle_on_their_way_to_the_shards(
 
 def test_without_training_captions_the_counted_model_gives_null_sentences(spark, tables, tmp_path):
     entries = [{"entry_id": n, "filename": next(iter(tables.pictures))} for n in range(10)]
-    [row] = next_word.next_word_captions(
-        spark, tables.replace(tmp_path, caption_entries=entries).dir
-    ).collect()
+    uncaptioned = tables.replace(tmp_path, caption_entries=entries)
+    [row] = next_word.next_word_captions(spark, uncaptioned.dir).collect()
     assert (row.entry_id, row.sentence, row.logprob) == (9, None, None)
 
 
@@ -349,9 +346,8 @@ def saved_models(tables):
 
 
 def test_recurrent_captions_equal_a_plain_stateful_search(spark, tables, saved_models):
-    found, model = group(
-        rows(inference.recurrent_captions(spark, tables.dir)), "file_path"
-    ), saved_models["main"]
+    found = group(rows(inference.recurrent_captions(spark, tables.dir)), "file_path")
+    model = saved_models["main"]
     assert found.keys() == tables.pictures.keys()
     for path in sorted(found)[::25]:
         markers = map(model.words.index, ["<S>", "</S>"])
@@ -387,8 +383,7 @@ def test_newest_checkpoints_are_scored_on_the_validation_captions(
 
 def test_without_a_checkpoint_evaluation_waits_and_captioning_fails(spark, tables, tmp_path):
     inputs = tables.path("image_files"), f"{tmp_path}/none yet", f"{tmp_path}/out"
-    assert inference.evaluate_newest_checkpoints(
-        spark, tables.path("caption_entries"), *inputs
-    ).isEmpty()
+    captions = tables.path("caption_entries")
+    assert inference.evaluate_newest_checkpoints(spark, captions, *inputs).isEmpty()
     with pytest.raises(FileNotFoundError, match="no checkpoint"):
         inference.caption_with_checkpoint(spark, *inputs)

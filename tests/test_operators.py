@@ -122,9 +122,8 @@ def test_large_results_are_summed_in_tasks(spark):
         return left + right
 
     with blocks.Blocks(spark.range(100).toDF("key"), 20) as cached:
-        assert cached.reduce(
-            lambda block: block["key"].sum(), add_in_task, result_bytes=1 << 27
-        ) == 4950
+        total = cached.reduce(lambda block: block["key"].sum(), add_in_task, result_bytes=1 << 27)
+        assert total == 4950
 
 
 def test_a_negative_batch_size_gives_every_row(spark):

@@ -55,9 +55,8 @@ def test_a_small_upsert_reads_and_compacts_only_its_bucket(spark, tmp_path):
     table.upsert(spark.range(200).withColumn("value", F.lit(0)))
     for value in (1, 2):
         table.upsert(spark.range(1).withColumn("value", F.lit(value)))
-    assert [
-        len(list(version.glob("rows/bucket=*"))) for version in sorted(tmp_path.iterdir())
-    ] == [16, 1, 1, 1]
+    versions = sorted(tmp_path.iterdir())
+    assert [len(list(version.glob("rows/bucket=*"))) for version in versions] == [16, 1, 1, 1]
     [file] = table.read_around(spark.range(1)).inputFiles()
     assert "/v00004/" in file
     assert dict(table.read(spark).collect()) == dict.fromkeys(range(200), 0) | {0: 2}
@@ -162,9 +161,8 @@ def test_every_file_of_a_tree_is_decoded_or_quarantined(spark, tmp_path):
         assert {
             name: row["width"] for name, row in report.items()
         } == dict.fromkeys(good, 24) | dict.fromkeys(bad)
-        assert keyed(
-            written(spark, tmp_path / "out/quarantine/undecodable"), "file_path"
-        ).keys() == bad.keys()
+        set_aside = written(spark, tmp_path / "out/quarantine/undecodable")
+        assert keyed(set_aside, "file_path").keys() == bad.keys()
     assert read_pictures(spark, f"{tmp_path}/out/pictures").count() == len(good | bad)
 
 

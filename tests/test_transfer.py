@@ -6,6 +6,8 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
+from sightloom.operators.arrow import small_frame
+from sightloom.operators.sampling import deal_batches
 from sightloom.plans.chat.sql import REQUEST_PARAMETERS
 from sightloom.plans.transfer import cache, labelling, retrain
 from tests import brute_force
@@ -29,18 +31,20 @@ def refreshed_vectors(tables):
 
 
 class Descent:
-    """Two hundred full-batch steps on the training vectors."""
+    """Two hundred steps on the training vectors: on all, or on each path's batch in turn."""
 
-    def __init__(self, vectors, balanced):
+    def __init__(self, vectors, balanced, batch_of=None):
         self.vectors = vectors
-        _, inputs, labels = self.part("training")
+        paths, inputs, labels = self.part("training")
         self.classes = sorted(set(labels))
         self.targets = np.array([[label == name for name in self.classes] for label in labels])
         weights = self.targets @ (1 / self.targets.sum(0)) if balanced else np.ones(len(labels))
         layer, self.layers = np.zeros((65, len(self.classes))), []
-        for _ in range(200):
+        batches = np.array([batch_of[path] if batch_of else 0 for path in paths])
+        for step in range(200):
+            used = batches == step % (batches.max() + 1)
             errors = (brute_force.softmax(inputs @ layer) - self.targets) * weights[:, None]
-            layer = layer - 0.01 * inputs.T @ errors / weights.sum()
+            layer = layer - 0.01 * inputs[used].T @ errors[used] / (weights.sum() * used.mean())
             self.layers.append(layer)
 
     def part(self, split):
@@ -108,14 +112,14 @@ def test_retraining_weighs_labels_alike_and_exports_a_usable_model(spark, tables
     assert ranked.count() == len(tables.pictures) * len(descent.classes)
 
 
-def test_retraining_in_batches_comes_close_to_full_batches(spark, tables):
-    descent = Descent({row["file_path"]: row["vector"] for row in refreshed_vectors(tables)}, True)
-    outcomes = keyed(rows(retrain.transfer_retrain_job(spark, tables.dir)), "file_path")
-    for row in descent.outcomes("testing", 199):
-        assert outcomes[row["file_path"]]["probability"] == pytest.approx(
-            row["probability"], abs=0.02
-        )
-    assert share(row["correct"] for row in outcomes.values()) >= 0.4
+def test_retraining_takes_batches_of_at_least_a_hundred_in_turn(spark, tables):
+    vectors = {row["file_path"]: row["vector"] for row in refreshed_vectors(tables)}
+    paths = [(path,) for path in vectors if brute_force.stable_split(path) == "training"]
+    dealt, _ = deal_batches(small_frame(spark, paths, "path string"), ["path"], 100, seed=0)
+    descent = Descent(vectors, True, dict(dealt.select("path", "batch").collect()))
+    outcomes = rows(retrain.transfer_retrain_job(spark, tables.dir))
+    assert_rows(outcomes, descent.outcomes("testing", 199), "file_path")
+    assert share(row["correct"] for row in outcomes) >= 0.4
 
 
 def test_retraining_on_distorted_photos_is_accurate(spark, tables):

@@ -299,9 +299,8 @@ def test_frame_keypoints_are_those_of_each_distinct_still(spark, tables, stills)
     for frame in list(stills)[::20]:
         pixels = brute_force.decode(stills[frame]["content"])
         places = [] if pixels is None else _find_keypoints(pixels)[0].reshape(-1, 4)[:, :2].tolist()
-        assert [
-            [found[key]["x"], found[key]["y"]] for key in sorted(found) if key[:2] == frame
-        ] == places
+        own = (found[key] for key in sorted(found) if key[:2] == frame)
+        assert [[row["x"], row["y"]] for row in own] == places
 
 
 def test_outlines_from_pixels_lay_each_template_on_its_likeness(spark, tables):
