@@ -2,6 +2,9 @@
 
 Nodes come in random order, and each layer holds the first one in ``links`` of the nodes of the
 layer below. Node 0 is therefore in every layer, and every search starts there.
+
+Nodes are inserted in waves that are small beside the graph so far (Manohar et al., 2024), which
+lets a wave's searches share their array operations.
 """
 
 from __future__ import annotations
@@ -16,9 +19,15 @@ NONE = -1
 # The arrays of one step hold about this many numbers.
 _STEP_VALUES = 1 << 21
 
+# Distances are taken this many numbers at a time, which stay in the processor's cache.
+_CACHED_VALUES = 1 << 15
+
 # A search expands this many of its nearest open nodes in one step.
 _EXPANDED_AT_ONCE = 4
 
+# A wave adds an eighth to the graph, but no more than this many nodes.
+_LARGEST_WAVE = 256
+
 
 @dataclass(frozen=True)
 class SmallWorld:
@@ -29,16 +38,24 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, links: int, breadth: int) -> SmallWorld:
-        """Link each node to ``links`` of its ``breadth`` nearest predecessors, and those back.
+        """Insert each node: search for its ``breadth`` nearest, and link ``links`` both ways.
 
-        A node keeps at most ``links`` neighbours, or twice as many in the bottom layer. A shard is
-        bounded, so its predecessors are ranked by matrix products, not by searching the graph.
+        A node keeps at most ``links`` neighbours, or twice as many in the bottom layer.
         """
-        centred = vectors - np.median(vectors, axis=0)
         shapes = _layer_shapes(len(vectors), links)
-        return cls(
-            vectors, [_link(centred[:size], links, width, breadth) for size, width in shapes]
-        )
+        graph, size = cls(vectors, [np.full(shape, NONE, np.int32) for shape in shapes]), 1
+        while size < len(vectors):
+            added = min(1 + size // 8, _LARGEST_WAVE, graph._queries_at_once, len(vectors) - size)
+            wave = np.arange(size, size + added)
+            top = sum(size < len(layer) for layer in graph.layers) - 1
+            # Every layer is searched before any is linked, so no search meets a half-made node.
+            found = graph._descend(vectors[wave], top, breadth)
+            for layer, (nodes, _) in zip(graph.layers, found):
+                new = wave[wave < len(layer)]
+                candidates = np.hstack([nodes[: len(new)], _companions(vectors, new, links)])
+                _link(vectors, layer, new, _diverse(vectors, new, candidates, links))
+            size += added
+        return graph
 
     def flatten(self) -> np.ndarray:
         """All layers' neighbours in one array."""
@@ -53,18 +70,27 @@ class SmallWorld:
 
     def search(self, queries: np.ndarray, k: int, breadth: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest nodes found for each query, and their squared distances."""
-        per_query = _EXPANDED_AT_ONCE * self.layers[0].shape[1] * queries.shape[1]
-        block = max(1, _STEP_VALUES // max(per_query, len(self.vectors) // 8))
-        results = []
-        for part in np.array_split(queries, -(-len(queries) // block)):
-            nodes = np.zeros((len(part), 1), np.int64)
-            distances = _squared(self.vectors[nodes] - part[:, None])
-            for level in reversed(range(len(self.layers))):
-                width = _EXPANDED_AT_ONCE if level else max(k, breadth)
-                nodes, distances = self._explore(self.layers[level], part, nodes, distances, width)
-            results.append((nodes[:, :k], distances[:, :k]))
+        parts = np.array_split(queries, -(-len(queries) // self._queries_at_once))
+        found = (self._descend(part, 0, max(k, breadth))[0] for part in parts)
+        results = [(nodes[:, :k], distances[:, :k]) for nodes, distances in found]
         return tuple(map(np.concatenate, zip(*results)))
 
+    @property
+    def _queries_at_once(self) -> int:
+        per_query = _EXPANDED_AT_ONCE * self.layers[0].shape[1] * self.vectors.shape[1]
+        return max(1, _STEP_VALUES // max(per_query, len(self.vectors) // 8))
+
+    def _descend(
+        self, queries: np.ndarray, top: int, breadth: int
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ``breadth`` nearest nodes found, and their distances, in the layers 0 to ``top``."""
+        nodes = np.zeros((len(queries), 1), np.int64)
+        found = [(nodes, _squared(self.vectors[nodes] - queries[:, None]))]
+        for level in reversed(range(len(self.layers))):
+            width = breadth if level <= top else _EXPANDED_AT_ONCE
+            found.insert(0, self._explore(self.layers[level], queries, *found[0], width))
+        return found[: top + 1]
+
     def _explore(
         self,
         layer: np.ndarray,
@@ -93,13 +119,22 @@ class SmallWorld:
             found = np.hstack(found)
             new = np.nonzero(found != NONE)
             measured = np.full(found.shape, np.inf)
-            measured[new] = _squared(self.vectors[found[new]] - queries[new[0]])
+            measured[new] = self._distances(found[new], queries, new[0])
             distances = np.hstack([distances, measured])
             best = rows, np.argsort(distances, axis=1, kind="stable")[:, :width]
             distances, nodes = distances[best], np.hstack([nodes, found])[best]
             is_open = np.hstack([is_open, found != NONE])[best]
         return nodes, distances
 
+    def _distances(self, nodes: np.ndarray, queries: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """The squared distance of each node to the query whose number stands in ``asking``."""
+        distances, block = np.empty(len(nodes)), max(1, _CACHED_VALUES // queries.shape[1])
+        for low in range(0, len(nodes), block):
+            offsets = self.vectors.take(nodes[low : low + block], axis=0)
+            offsets -= queries.take(asking[low : low + block], axis=0)
+            distances[low : low + block] = _squared(offsets)
+        return distances
+
 
 def _layer_shapes(n_nodes: int, links: int) -> list[tuple[int, int]]:
     shapes = [(n_nodes, 2 * links)]
@@ -112,60 +147,55 @@ def _squared(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...d,...d->...", differences, differences)
 
 
-def _link(vectors: np.ndarray, links: int, width: int, breadth: int) -> np.ndarray:
-    """The neighbours of one layer."""
-    forward = _diverse(vectors, _nearest_predecessors(vectors, breadth), links)
-    later, places = np.nonzero(forward != NONE)
-    earlier = forward[later, places]
-    owners, others = np.concatenate([later, earlier]), np.concatenate([earlier, later])
-    # A node that more than ``breadth`` others chose considers those that ranked it highest.
-    order = np.lexsort((np.tile(places, 2), owners))
-    owners, others = owners[order], others[order]
-    places = np.arange(len(owners)) - np.searchsorted(owners, owners)
-    fits = places < max(breadth, width)
-    candidates = np.full((len(vectors), max(breadth, width)), NONE, np.int32)
-    candidates[owners[fits], places[fits]] = others[fits]
-
-    neighbours = candidates[:, :width].copy()
-    crowded = np.flatnonzero((candidates[:, width:] != NONE).any(axis=1))
-    neighbours[crowded] = _diverse(vectors, candidates[crowded], width, crowded)
-    return neighbours
-
-
-def _nearest_predecessors(vectors: np.ndarray, breadth: int) -> np.ndarray:
-    nearest, norms = np.full((len(vectors), breadth), NONE, np.int32), _squared(vectors)
-    block = max(1, _STEP_VALUES // len(vectors))
-    for low in range(0, len(vectors), block):
-        high = min(low + block, len(vectors))
-        ranks = norms[:high] - 2 * (vectors[low:high] @ vectors[:high].T)
-        ranks[:, low:][np.triu_indices(high - low)] = np.inf
-        best = np.argpartition(ranks, min(breadth, high) - 1, axis=1)[:, :breadth]
-        nearest[low:high, :high] = np.where(best < np.arange(low, high)[:, None], best, NONE)
-    return nearest
+def _companions(vectors: np.ndarray, wave: np.ndarray, count: int) -> np.ndarray:
+    """Each node's nearest among the earlier ones of its wave, which no search can find yet."""
+    offsets = vectors[wave] - np.median(vectors[wave], axis=0)
+    ranks = _squared(offsets) - 2 * offsets @ offsets.T
+    ranks[np.triu_indices(len(wave))] = np.inf
+    nearest = wave[np.argsort(ranks, axis=1)[:, :count]]
+    return np.where(nearest < wave[:, None], nearest, NONE)
+
+
+def _link(vectors: np.ndarray, layer: np.ndarray, new: np.ndarray, chosen: np.ndarray) -> None:
+    """Link new nodes to their chosen ones and back. A node left with too many chooses again."""
+    layer[new, : chosen.shape[1]] = chosen
+    rows, places = np.nonzero(chosen != NONE)
+    order = np.argsort(chosen[rows, places], kind="stable")
+    sources, targets = new[rows[order]], chosen[rows, places][order]
+    owners, firsts, owner_no = np.unique(targets, return_index=True, return_inverse=True)
+    degrees = (layer[owners] != NONE).sum(axis=1)
+    places = degrees[owner_no] + np.arange(len(targets)) - firsts[owner_no]
+
+    width = layer.shape[1]
+    candidates = np.full((len(owners), max(width, places.max() + 1)), NONE, np.int32)
+    candidates[:, :width] = layer[owners]
+    candidates[owner_no, places] = sources
+    layer[owners] = candidates[:, :width]
+    degrees += np.bincount(owner_no)
+    for degree in np.unique(degrees[degrees > width]):
+        full = degrees == degree
+        layer[owners[full]] = _diverse(vectors, owners[full], candidates[full, :degree], width)
 
 
 def _diverse(
-    vectors: np.ndarray, candidates: np.ndarray, count: int, owners: np.ndarray | None = None
+    vectors: np.ndarray, owners: np.ndarray, candidates: np.ndarray, count: int
 ) -> np.ndarray:
-    """Choose ``count`` of each node's candidates, nearest first.
+    """Choose up to ``count`` of each owner's candidates, nearest first.
 
-    A candidate that is nearer to a chosen one than to the node comes only after all others. That
+    A candidate that is nearer to a chosen one than to the owner comes only after all others. That
     keeps the links that lead out of a tight cluster.
     """
-    owners = np.arange(len(candidates)) if owners is None else owners
-    chosen = np.full((len(candidates), count), NONE, np.int32)
-    block = max(1, _STEP_VALUES // 8 // (candidates.shape[1] * vectors.shape[1]))
-    for low in range(0, len(candidates), block):
-        part = candidates[low : low + block]
-        rows = np.arange(len(part))
-        offsets = vectors[part] - vectors[owners[low : low + block], None]
-        distances, free = _squared(offsets), part != NONE
-        clear = free.copy()
-        for place in range(count):
-            allowed = np.where(clear.any(axis=1, keepdims=True), clear, free)
-            best = rows, np.where(allowed, distances, np.inf).argmin(axis=1)
-            chosen[low : low + block, place] = np.where(free[best], part[best], NONE)
-            free[best] = False
-            along = (offsets @ offsets[best][:, :, None])[:, :, 0]
-            clear &= free & (2 * along <= distances[best][:, None])
-    return chosen
+    chosen, n_candidates = [], candidates.shape[1]
+    block = max(1, _STEP_VALUES // 4 // (n_candidates * max(n_candidates, vectors.shape[1])))
+    for low in range(0, len(owners), block):
+        part, centres = candidates[low : low + block], vectors[owners[low : low + block], None]
+        distances = np.where(part != NONE, _squared(vectors[part] - centres), np.inf)
+        order = np.arange(len(part))[:, None], np.argsort(distances, axis=1, kind="stable")
+        part, distances = part[order], distances[order]
+        offsets = vectors[part] - centres
+        hides = offsets @ offsets.mT > distances[:, :, None] / 2
+        hidden = part == NONE
+        for place in range(n_candidates - 1):
+            hidden[:, place + 1 :] |= hides[:, place, place + 1 :] & ~hidden[:, place, None]
+        chosen.append(part[order[0], np.argsort(hidden, axis=1, kind="stable")[:, :count]])
+    return np.concatenate(chosen)

@@ -73,3 +73,17 @@ def test_no_vectors_give_no_neighbours(spark):
     empty, some = frame(spark, [], VECTORS), frame(spark, [(1, [1.0])], VECTORS)
     assert neighbours.search(neighbours.build_index(empty), some).count() == 0
     assert neighbours.search(neighbours.build_index(some), empty).count() == 0
+
+
+def test_insertion_measures_few_of_the_earlier_nodes_and_leaves_each_findable(monkeypatch):
+    measured, measure = [], SmallWorld._distances
+
+    def counted(graph, nodes, *queries):
+        measured.append(len(nodes))
+        return measure(graph, nodes, *queries)
+
+    monkeypatch.setattr(SmallWorld, "_distances", counted)
+    vectors = np.random.default_rng(2).normal(size=(6000, 4))
+    graph = SmallWorld.build(vectors, links=8, breadth=24)
+    assert 24 < sum(measured) / len(vectors) < 300
+    assert graph.search(vectors, 1, 24)[0].ravel().tolist() == list(range(len(vectors)))
