@@ -11,6 +11,8 @@ from itertools import cycle, islice, pairwise
 
 import numpy as np
 
+STEPS = 200
+
 _MAX_SCORE = 30.0
 _BATCH_WORDS = 1 << 15
 
@@ -28,7 +30,7 @@ class Chain:
         firsts: np.ndarray,
         tags: np.ndarray,
         n_features: int,
-        steps: int = 200,
+        steps: int = STEPS,
         rate: float = 1.0,
     ) -> Chain:
         """Maximise the likelihood of ``tags`` by Adagrad, on batches of whole sequences.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sightloom.llm.boosting import sigmoid
-from sightloom.llm.chain import Chain, batches_of
+from sightloom.llm.chain import STEPS, Chain, batches_of
 from sightloom.llm.labelled import SampleBounds, labelled_sample, sample_chunks
 from sightloom.llm.texts import annotate
 from sightloom.llm.words import Words, mix
@@ -126,7 +126,9 @@ def _feature_hashes(words: Words) -> np.ndarray:
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> (32 - _FEATURE_BITS)
+    """Turn the hashes into feature numbers, in place."""
+    hashes >>= 32 - _FEATURE_BITS
+    return hashes
 
 
 def _firsts(text_no: np.ndarray) -> np.ndarray:
@@ -139,9 +141,9 @@ def _fit(hashes: np.ndarray, firsts: np.ndarray, tags: np.ndarray) -> Tagger:
     field, pooling = Chain.fit(features, firsts, tags, 1 << _FEATURE_BITS), _PRIOR_POOLING
     if not tags.any():
         return Tagger(field, pooling)
-    parts = [field.marginals(features[:, part], firsts[part])[0] for part in batches_of(firsts)]
     bounds = np.append(np.flatnonzero(firsts), len(firsts))
-    leading, toxic = _leading(np.concatenate(parts), bounds), np.maximum.reduceat(tags, bounds[:-1])
+    leading = _leading(_held_out_marginals(features, firsts, tags), bounds)
+    toxic = np.maximum.reduceat(tags, bounds[:-1])
     for _ in range(50):
         chances = sigmoid(leading @ pooling)
         curvature = leading.T * (chances * (1 - chances)) @ leading + np.eye(len(pooling))
@@ -150,6 +152,22 @@ def _fit(hashes: np.ndarray, firsts: np.ndarray, tags: np.ndarray) -> Tagger:
     return Tagger(field, np.append(pooling[:-1].clip(0), pooling[-1]))
 
 
+def _held_out_marginals(features: np.ndarray, firsts: np.ndarray, tags: np.ndarray) -> np.ndarray:
+    """Each word's marginal by a field fitted to the other half of the documents.
+
+    A field remembers the harmless uses of a suspect word in its own documents. Pooled from those,
+    one such word would seem to prove a new document toxic.
+    """
+    marginals, odd = np.zeros(len(tags), np.float32), np.logical_xor.accumulate(firsts)
+    for seen in (odd, ~odd):
+        half = features.compress(seen, axis=1), firsts[seen], tags[seen]
+        field, unseen = Chain.fit(*half, 1 << _FEATURE_BITS, STEPS // 2), np.flatnonzero(~seen)
+        for part in batches_of(firsts[unseen]):
+            words = unseen[part]
+            marginals[words] = field.marginals(features[:, words], firsts[words])[0]
+    return marginals
+
+
 def _leading(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each document's highest marginals in falling order, followed by a 1."""
     rows = np.zeros((len(bounds) - 1, _LEADING_WORDS + 1))

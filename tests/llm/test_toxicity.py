@@ -72,6 +72,14 @@ def test_document_labels_teach_spans_despite_a_much_copied_toxic_text(spark):
     assert scores[0] > 0.9 and max(scores[1:]) < 0.05 and scores[3:] == [0, 0]
 
 
+def test_pooling_is_not_fitted_to_tags_that_the_field_has_learned_by_heart():
+    # Every word has a feature of its own, so nothing learned about it carries over.
+    words = np.arange(400)
+    features, firsts, tags = words[None], words % 10 == 0, words % 30 == 0
+    assert Chain.fit(features, firsts, tags, 400).marginals(features, firsts)[0][tags].min() > 0.8
+    assert toxicity._held_out_marginals(features, firsts, tags).max() < 0.2
+
+
 def test_marked_spans_teach_a_word_that_offends_only_in_context(spark):
     marked = {"you potato ": [(4, 10)], "a potato ": [], "you there ": []}
     leads = list(marked) * 30
