@@ -15,6 +15,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,9 @@ _RATE = 0.05
 _BATCH_WINDOWS = 1024
 _FIRST_STRETCH = 1 << 10
 
+# After so many bytes a task hands its counts in and starts afresh, well before one could overflow.
+_BYTES_PER_MODEL = 1 << 29
+
 # Vectors are summed in stripes of so many values, from at most so many tasks at a time.
 _STRIPE = 1 << 17
 _FAN_IN = 128
@@ -67,7 +71,11 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The zeros and ones of every hash slot, and the gated weights followed by the refining map."""
+    """The zeros and ones of every hash slot, and the gated weights followed by the refining map.
+
+    A task counts in 32-bit integers, since a float that is past 2 ** 24 would ignore a rare
+    window's share. Only the sum over all tasks is held as 32-bit floats.
+    """
 
     counts: np.ndarray
     weights: np.ndarray
@@ -77,7 +85,7 @@ class MixingModel:
         """A model that gives every bit even odds."""
         weights = np.zeros(_N_WEIGHTS, np.float32)
         weights[:_N_MIXING] = 1.5 / _N_ORDERS
-        return cls(np.zeros(((1 << table_bits) + 16, 2), np.float32), weights)
+        return cls(np.zeros(((1 << table_bits) + 16, 2), np.uint32), weights)
 
     def code_lengths(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """For each text of a chunk, the bits that the model needs and the bytes that it models."""
@@ -109,7 +117,7 @@ class MixingModel:
         for low in range(0, len(distinct), _BATCH_WINDOWS):
             batch = slice(low, low + _BATCH_WINDOWS)
             slots, _, bits = self._slots(distinct[batch])
-            amounts = np.broadcast_to(repeats[batch].astype(np.float32), slots.shape)
+            amounts = np.broadcast_to(repeats[batch].astype(self.counts.dtype), slots.shape)
             np.add.at(self.counts.ravel(), (2 * slots + bits).ravel(), amounts.ravel())
 
     def _slots(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,8 +135,9 @@ class MixingModel:
 
     def _predict(self, windows: np.ndarray) -> _Prediction:
         slots, known, bits = self._slots(windows)
-        pairs = self.counts.view(np.complex64).ravel().take(slots)
-        zeros, ones = pairs.real + _PRIOR_COUNT, pairs.imag + _PRIOR_COUNT
+        pairs = self.counts.view(np.uint64).ravel().take(slots).view(self.counts.dtype)
+        pairs = pairs.astype(np.float32, copy=False)
+        zeros, ones = pairs[..., ::2] + _PRIOR_COUNT, pairs[..., 1::2] + _PRIOR_COUNT
         inputs = np.log(ones / zeros)
 
         seen = zeros[3::2] + ones[3::2]
@@ -179,19 +188,11 @@ def fit_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
     """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        model, squares, n_seen = MixingModel.untrained(table_bits), np.zeros(_N_WEIGHTS), 0
-        for rows, texts in text_chunks(batches, CHUNK_BYTES):
-            task, (windows, _) = rows["task"][0].as_py(), text_windows(texts)
-            # A stretch is no longer than the text counted so far, so its predictions have a basis.
-            while len(windows):
-                stretch, windows = np.split(windows, [max(n_seen, _FIRST_STRETCH)])
-                model.learn(stretch, squares)
-                n_seen += len(stretch)
-        if n_seen:
-            parts = [model.weights * squares, squares, model.counts.ravel()]
-            vector = np.concatenate(parts, dtype=np.float32)
+        chunks = text_chunks(batches, CHUNK_BYTES)
+        for rows, first in chunks:
+            vector = _learn_afresh(chain([first], (texts for _, texts in chunks)), table_bits)
             for low in range(0, len(vector), _STRIPE):
-                yield [low], [task], [vector[low : low + _STRIPE].tobytes()]
+                yield [low], rows["task"][:1], [vector[low : low + _STRIPE].tobytes()]
 
     texts = docs.select("text", F.spark_partition_id().alias("task"))
     stripes = map_partitions(texts, learn, "stripe bigint, task int, values binary")
@@ -204,6 +205,22 @@ def fit_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
     return MixingModel(counts.reshape(-1, 2), weights)
 
 
+def _learn_afresh(chunks: Iterator[pa.StringArray], table_bits: int) -> np.ndarray:
+    """What a new model learns from the next chunks, as a vector that can be added to others."""
+    model, squares, n_seen = MixingModel.untrained(table_bits), np.zeros(_N_WEIGHTS), 0
+    for texts in chunks:
+        windows, _ = text_windows(texts)
+        # A stretch is no longer than the text counted so far, so its predictions have a basis.
+        while len(windows):
+            stretch, windows = np.split(windows, [max(n_seen, _FIRST_STRETCH)])
+            model.learn(stretch, squares)
+            n_seen += len(stretch)
+        if n_seen >= _BYTES_PER_MODEL:
+            break
+    parts = [model.weights * squares, squares, model.counts.ravel()]
+    return np.concatenate(parts, dtype=np.float32)
+
+
 def _sum_stripes(stripes: DataFrame, n_tasks: int) -> np.ndarray:
     def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         parts = (np.frombuffer(values.as_buffer(), np.float32) for values in rows["values"])

@@ -79,6 +79,20 @@ def test_every_training_bit_is_counted_under_any_layout(spark, model, monkeypatc
     assert model.counts.sum(dtype=np.float64) == 6 * 8 * n_bytes
 
 
+def test_a_large_count_still_grows_by_one():
+    busy, (windows, _) = MixingModel.untrained(BITS), text_windows(pa.array(["one rare line"]))
+    busy.counts[:] = 1 << 26
+    busy.learn(windows, np.zeros(len(busy.weights)))
+    assert (busy.counts - (1 << 26)).sum() == 6 * 8 * len(windows)
+
+
+def test_starting_afresh_loses_no_chunk(monkeypatch):
+    monkeypatch.setattr(context_mixing, "_BYTES_PER_MODEL", 10)
+    chunks, n_counts = iter([pa.array(["abcd"])] * 3), MixingModel.untrained(BITS).counts.size
+    totals = [context_mixing._learn_afresh(chunks, BITS)[-n_counts:].sum() for _ in range(2)]
+    assert totals == [6 * 8 * 12, 6 * 8 * 6]
+
+
 @pytest.mark.parametrize("max_common_tokens", [0, 100])
 def test_the_baseline_is_exact_however_few_counts_are_broadcast(spark, max_common_tokens):
     training = TRAINING + ODD_DOCUMENTS[:6] + ODD_DOCUMENTS[7:9]
