@@ -23,9 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightloom.llm.texts import bytes_of, text_chunks
+from sightloom.llm.texts import bytes_of, map_texts, text_chunks
 from sightloom.llm.words import mix
-from sightloom.operators.arrow import map_partitions
 
 # At most 2 ** 16 rows fit a chunk, which lets a window and its row share one 64-bit number.
 CHUNK_BYTES = 3 << 20
@@ -195,7 +194,7 @@ def fit_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
                 yield [low], rows["task"][:1], [vector[low : low + _STRIPE].tobytes()]
 
     texts = docs.select("text", F.spark_partition_id().alias("task"))
-    stripes = map_partitions(texts, learn, "stripe bigint, task int, values binary")
+    stripes = map_texts(texts, learn, "stripe bigint, task int, values binary")
     total = _sum_stripes(stripes, texts.rdd.getNumPartitions())
     model = MixingModel.untrained(table_bits)
     if not len(total):

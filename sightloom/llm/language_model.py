@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.llm.context_mixing import CHUNK_BYTES, MixingModel, fit_mixing_model
-from sightloom.llm.texts import annotate, bounds_of, carried, named, text_chunks
-from sightloom.operators.arrow import map_partitions
+from sightloom.llm.texts import annotate, bounds_of, carried, map_texts, named, text_chunks
 from sightloom.operators.joins import salted_join
 from sightloom.session import pin
 
@@ -51,7 +50,7 @@ def count_tokens(docs: DataFrame) -> DataFrame:
             yield pc.value_counts(_words(texts).flatten()).flatten()
             yield [END], [len(texts)]
 
-    counts = map_partitions(docs.select("text"), count, "token string, count bigint")
+    counts = map_texts(docs.select("text"), count, "token string, count bigint")
     return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 

@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.llm.segments import CHUNK_BYTES
-from sightloom.llm.texts import text_chunks
+from sightloom.llm.texts import map_texts, text_chunks
 from sightloom.llm.tokens import DocumentEncoder
-from sightloom.operators.arrow import map_partitions
 
 SEQUENCES = (
     "sequence_id bigint, size_class int, n_tokens bigint, token_ids binary, pieces array<struct<"
@@ -135,7 +134,7 @@ def pack_documents(
 
     # Each task numbers its sequences from its first row number, far from any other task's.
     rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
-    return map_partitions(rows, pack, SEQUENCES)
+    return map_texts(rows, pack, SEQUENCES)
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:

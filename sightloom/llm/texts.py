@@ -19,6 +19,9 @@ CHUNK_BYTES = 1 << 18
 # Every row counts as this many bytes more than its text, which also bounds the rows of a chunk.
 ROW_BYTES = 128
 
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -49,14 +52,30 @@ def binary_column(items: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(items)])
 
 
+def map_texts(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``map_partitions`` for rows that hold whole texts.
+
+    A batch is held several times over on its way to Python, so a session that has set no limit on
+    the bytes of an Arrow batch is given one of ``BATCH_BYTES``, and keeps it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return map_partitions(rows, transform, schema)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES, column: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, pa.StringArray]]:
-    """Slices of about ``chunk_bytes`` and their texts, with nulls as empty. No text is cut."""
+    """Even slices of about ``chunk_bytes`` and their whole texts, with nulls as empty."""
     for batch in batches:
         texts = _valid(batch[column].cast(pa.string()).fill_null(""))
-        starts = bounds_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)[:-1]
-        firsts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1))
+        bounds = bounds_of(pc.binary_length(texts).to_numpy() + ROW_BYTES)
+        n_chunks = -(-bounds[-1] // chunk_bytes)
+        firsts = np.flatnonzero(np.diff(bounds[:-1] * n_chunks // bounds[-1], prepend=-1))
         for low, high in pairwise([*firsts, len(batch)]):
             yield batch[low:high], texts[low:high]
             # Arrow would otherwise keep what a chunk freed, where NumPy cannot reuse it.
@@ -81,7 +100,7 @@ def annotate(
             yield [*rows.columns[: len(kept)], *compute(texts)]
 
     schema = StructType(source.schema.fields[: len(kept)] + outputs.fields)
-    return map_partitions(source, transform, schema).toDF(*kept, *outputs.names)
+    return map_texts(source, transform, schema).toDF(*kept, *outputs.names)
 
 
 def _valid(texts: pa.StringArray) -> pa.StringArray:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from sightloom.llm.grammar import Grammar
 from sightloom.llm.segments import CHUNK_BYTES
-from sightloom.llm.texts import binary_column, bounds_of, text_chunks
+from sightloom.llm.texts import binary_column, bounds_of, map_texts, text_chunks
 from sightloom.llm.tokens import DocumentEncoder
-from sightloom.operators.arrow import map_batches, map_partitions, small_frame
+from sightloom.operators.arrow import map_batches, small_frame
 from sightloom.sources import storage
 
 _PARTS = "part int, part_start bigint"
@@ -70,7 +70,7 @@ def write_token_store(
         .select("doc_id", "text", F.spark_partition_id().alias("part"))
     )
     with storage.new_version(spark, path) as folder:
-        shards = map_partitions(ordered, compress, _SHARDS)
+        shards = map_texts(ordered, compress, _SHARDS)
         shards.write.options(**_ROW_GROUPS).parquet(f"{folder}/shards")
         totals = _read(spark, folder, "shards", _SHARDS).groupBy("part").sum("n_tokens")
         sizes = dict(sorted(totals.collect()))

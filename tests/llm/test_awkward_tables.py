@@ -9,6 +9,7 @@ from sightloom.llm import host_rules, language_model, ordinal, pieces, pii, toxi
 from sightloom.llm.pii_examples import made_up_examples
 from sightloom.llm.queries import PIECE_MODEL
 from sightloom.llm.simhash import with_fingerprints
+from sightloom.llm.texts import BATCH_BYTES, map_texts
 from sightloom.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, frame
 
@@ -69,3 +70,12 @@ def test_broken_utf8_counts_as_replacement_characters(spark):
     docs = spark.sql("select explode(array(cast(x'61ff' as string), 'a�')) as text")
     first, second = with_fingerprints(docs, keep=[]).collect()
     assert first == second
+
+
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    def measure(batches):
+        return (([len(batch)], [batch.nbytes]) for batch in batches)
+
+    docs = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    counts, sizes = zip(*map_texts(docs, measure, "n bigint, size bigint").collect())
+    assert sum(counts) == 3000 and max(sizes) < 1.1 * BATCH_BYTES
