@@ -81,13 +81,14 @@ def build_index(
         graph = SmallWorld.build(distinct[order], links, breadth)
         listed = ids[np.lexsort((ids, nodes))], bounds_of(np.bincount(nodes))
         arrays = (pa.scalar(array.tobytes()) for array in (graph.vectors, graph.flatten(), *listed))
-        values = chain(key, [pa.scalar(links, pa.int32())], arrays)
+        values = chain(key[:2], [pa.scalar(links, pa.int32())], arrays)
         names = [field.split()[0] for field in INDEX.split(",")]
         return pa.table([pa.repeat(value, 1) for value in values], names=names)
 
-    # A shard is little data but much work, so its tasks must not be merged by size.
-    sharded = sharded.repartition(2 * n_shards, "shard")
-    return pin(sharded.groupBy("shard", "dimensions").applyInArrow(build, INDEX))
+    # A shard is little data but much work, so neither hashing nor its size may put two in a task.
+    placed = sharded.withColumn("task", F.col("shard").cast("int"))
+    shards = placed.repartitionById(n_shards, "task").groupBy("shard", "dimensions", "task")
+    return pin(shards.applyInArrow(build, INDEX))
 
 
 def search(

@@ -69,6 +69,13 @@ def test_ties_repeats_and_unusable_vectors(spark):
     assert_rows(found, plain_search(usable, usable), "query_id", "rank")
 
 
+def test_every_shard_is_built_by_a_task_of_its_own(spark):
+    table = frame(spark, [(n, [1.0, float(n)]) for n in range(140)], VECTORS)
+    index = neighbours.build_index(table, shard_rows=20)
+    placed = index.selectExpr("shard", "spark_partition_id()").collect()
+    assert sorted(placed) == [(shard, shard) for shard in range(7)]
+
+
 def test_no_vectors_give_no_neighbours(spark):
     empty, some = frame(spark, [], VECTORS), frame(spark, [(1, [1.0])], VECTORS)
     assert neighbours.search(neighbours.build_index(empty), some).count() == 0
