@@ -23,12 +23,23 @@ _CACHE_BYTES = 48 << 20
 _SEGMENTS_PER_CALL = 10_000
 _SCAN_BYTES = 1 << 18
 
+# A short segment's key is its bytes, filled up with one that UTF-8 never holds. The last filling
+# blanks out the key of any longer segment.
+_KEY_BYTES = 16
+_FILLINGS = np.frombuffer(
+    b"".join(bytes(size).ljust(_KEY_BYTES, b"\xff") for size in [*range(_KEY_BYTES + 1), 0]), "<u8"
+).reshape(-1, 2)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], np.uint64)
+
 
 class SegmentCache:
     """Encodes texts segment by segment, remembering a bounded number of segments.
 
     ``can_cut[a, b]`` tells whether a text's ids are always those of its two parts when it is cut
     between bytes ``a`` and ``b``. ``encode`` gives the ids of segments that are not remembered.
+
+    Most segments are found in the one hash slot of their key. Long ones, and those that came to a
+    taken slot, are in a list that is searched once for each chunk. Both compare whole segments.
     """
 
     def __init__(
@@ -38,14 +49,23 @@ class SegmentCache:
         max_bytes: int = _CACHE_BYTES,
     ):
         self._can_cut, self._encode, self._max_bytes = can_cut.ravel(), encode, max_bytes
-        self._segments, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._slot_bits = max(1, (max_bytes // 32).bit_length())
+        # A free slot names entry 0, whose key no segment has.
+        self._slots = np.zeros(1 << self._slot_bits, np.int32)
+        self._keys, self._ids = _FILLINGS[:1] - 1, pa.array([[]], ID_LISTS)
+        self._listed, self._listed_entries = pa.array([], pa.binary()), np.empty(0, np.int64)
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them."""
+        self._make_room()
         data, bounds = bytes_of(texts)
         cuts = self._cuts(data, bounds)
-        segments = binary_column(data, cuts).dictionary_encode()
-        ids = self._look_up(segments.dictionary).take(segments.indices)
+        keys = _keys_of(data, cuts)
+        entries = self._slots.take(self._slots_of(keys))
+        missed = np.flatnonzero((self._keys.take(entries, axis=0) != keys).view(np.uint16) != 0)
+        others = binary_column(data, cuts).take(missed).dictionary_encode()
+        entries[missed] = self._look_up(others.dictionary).take(others.indices.to_numpy())
+        ids = self._ids.take(entries)
         id_bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return ids.values.to_numpy(), id_bounds.astype(np.int64)
 
@@ -57,23 +77,59 @@ class SegmentCache:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, distinct: pa.BinaryArray) -> pa.ListArray:
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        hashes = keys[:, 0] * _FACTORS[0]
+        hashes += keys[:, 1] * _FACTORS[1]
+        hashes >>= 64 - self._slot_bits
+        return hashes.view(np.int64)
+
+    def _make_room(self) -> None:
         # Common segments are met early, so the older half is the one worth keeping.
-        while len(self._ids) and self._segments.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._ids) // 2
-            self._segments, self._ids = self._segments[:half], self._ids[:half]
-        matches = pc.index_in(self._segments, value_set=distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
-        entries[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        unseen = distinct.filter(entries < 0)
-        entries[entries < 0] = len(self._ids) + np.arange(len(unseen))
+        while (half := len(self._ids) // 2) and (
+            self._keys.nbytes + self._ids.nbytes + self._listed.nbytes > self._max_bytes
+        ):
+            self._slots[self._slots >= half] = 0
+            self._keys, self._ids = self._keys[:half], self._ids[:half]
+            older = slice(np.searchsorted(self._listed_entries, half))
+            self._listed, self._listed_entries = self._listed[older], self._listed_entries[older]
+
+    def _look_up(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """The entries of segments that are in no slot."""
+        matches = pc.index_in(self._listed, value_set=distinct).fill_null(-1).to_numpy()
+        entries = np.zeros(len(distinct), np.int32)
+        entries[matches[matches >= 0]] = self._listed_entries[matches >= 0]
+        if (unseen := entries == 0).any():
+            entries[unseen] = self._remember(distinct.filter(unseen))
+        return entries
+
+    def _remember(self, unseen: pa.BinaryArray) -> np.ndarray:
+        """Encode new segments and give their entries."""
+        entries, texts = len(self._ids) + np.arange(len(unseen)), unseen.cast(pa.string())
         encoded = [
-            self._encode(unseen[low : low + _SEGMENTS_PER_CALL].cast(pa.string()).to_pylist())
+            self._encode(np.asarray(texts[low : low + _SEGMENTS_PER_CALL]).tolist())
             for low in range(0, len(unseen), _SEGMENTS_PER_CALL)
         ]
-        self._segments = pa.concat_arrays([self._segments, unseen])
+        data, bounds = bytes_of(unseen)
+        keys = _keys_of(data, bounds)
         self._ids = pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(entries)
+        self._keys = np.concatenate([self._keys, keys])
+
+        slots = self._slots_of(keys)
+        fits = (np.diff(bounds) <= _KEY_BYTES) & (self._slots[slots] == 0)
+        self._slots[slots[fits]] = entries[fits]
+        unplaced = self._slots[slots] != entries
+        self._listed = pa.concat_arrays([self._listed, unseen.filter(unplaced)])
+        self._listed_entries = np.concatenate([self._listed_entries, entries[unplaced]])
+        return entries
+
+
+def _keys_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Each segment's key, as a row of two 64-bit numbers."""
+    padded = np.concatenate([data, np.zeros(_KEY_BYTES, np.uint8)])
+    heads = np.ndarray(len(data), f"V{_KEY_BYTES}", padded, strides=(1,))[cuts[:-1]]
+    keys = _FILLINGS.take(np.diff(cuts), axis=0, mode="clip")
+    keys |= heads.view("<u8").reshape(-1, 2)
+    return keys
 
 
 def with_marker(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from functools import cached_property
+from itertools import compress, product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,12 +15,21 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from sightloom.llm.segments import ID_LISTS, SegmentCache, with_marker
+from sightloom.llm.texts import binary_column, bytes_of
 from sightloom.sources import storage
 
+_CAPITALS = string.ascii_uppercase
 _PUNCTUATION = ".,;:!?"
 
+_SMALL_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f" [{_SMALL_LETTERS}]+")
+
+# UTF-8 characters that start with a lower byte never combine with the letter before them.
+_FIRST_COMBINING_BYTE = 0xCC
+
 # A word that texts hardly ever hold. It parts the segments that share one call to the library.
 _DIVIDER = " \x7f "
 _SEGMENTS_PER_TEXT = 100
@@ -40,6 +51,35 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return storage.read_bytes(spark, path) if urlparse(path).scheme else Path(path).read_bytes()
 
 
+class _PlainWordEncoder:
+    """The library's model alone, for words that need neither normalising nor splitting.
+
+    Those two steps take most of the library's time. The vocabulary must mark the ends of words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        spellings = {c: "".join(part for part, _ in split(c)) for c in _SMALL_LETTERS}
+        self._spellings = {c: spelling for c, spelling in spellings.items() if c != spelling}
+        ids, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[[n for token, n in ids.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]) -> pa.ListArray:
+        """The ids of words that each start with a space."""
+        found = []
+        for low in range(0, len(words), _SEGMENTS_PER_TEXT):
+            text = "".join(words[low : low + _SEGMENTS_PER_TEXT])
+            for letter, spelling in self._spellings.items():
+                text = text.replace(letter, spelling)
+            found += self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.fromiter(found, np.uint32, len(found))
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+
 class DocumentEncoder:
     """Gives the library's ids for whole texts, without special tokens, plus one end id each.
 
@@ -57,6 +97,8 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts end to end, and each text's bounds in them."""
+        if self._ignores_capitals:
+            texts = _respelled(texts)
         return with_marker(*self._cache.encode(texts), self._end_id)
 
     @cached_property
@@ -75,7 +117,27 @@ class DocumentEncoder:
             return SegmentCache(can_cut, self._encode_each)
         can_cut[:, list(string.whitespace.encode())] = True
         can_cut[np.ix_(list(string.ascii_letters.encode()), list(_PUNCTUATION.encode()))] = True
-        return SegmentCache(can_cut, self._encode_together)
+        return SegmentCache(can_cut, self._encode_by_kind if self._plain else self._encode_together)
+
+    @cached_property
+    def _plain(self) -> _PlainWordEncoder | None:
+        """The shorter way for plain words, if it is right for every two letters."""
+        marks_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not (marks_ends and self._tokenizer.pre_tokenizer and self._ignores_capitals):
+            return None
+        encoder = _PlainWordEncoder(self._tokenizer)
+        probe = [f" {first}{second}" for first, second in product(_SMALL_LETTERS, repeat=2)]
+        return encoder if encoder.encode(probe) == self._encode_together(probe) else None
+
+    @cached_property
+    def _ignores_capitals(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = "".join(f"{gap}{letter}b" for gap in string.whitespace for letter in _CAPITALS)
+        return (
+            self._encodes_words_alone()
+            and not any(text[:1].isalpha() or text.split() != [text] for text in added)
+            and self._ids(probe) == self._ids(" ".join(probe.lower().split()))
+        )
 
     def _encodes_words_alone(self) -> bool:
         by_word = [token for segment in _PROBE for token in self._ids(segment.strip())]
@@ -87,9 +149,16 @@ class DocumentEncoder:
     def _encode_each(self, segments: list[str]) -> pa.ListArray:
         return pa.array(map(self._ids, segments), ID_LISTS)
 
+    def _encode_by_kind(self, segments: list[str]) -> pa.ListArray:
+        plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, segments)), bool)
+        words = self._plain.encode(list(compress(segments, plain.tolist())))
+        others = self._encode_together(list(compress(segments, (~plain).tolist())))
+        places = np.where(plain, np.cumsum(plain), len(words) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([words, others]).take(places)
+
     def _encode_together(self, segments: list[str]) -> pa.ListArray:
         """A call to the library costs as much as a word does, so words share their calls."""
-        [divider], parts = self._ids(_DIVIDER), []
+        [divider], parts = self._ids(_DIVIDER), [pa.array([], ID_LISTS)]
         for low in range(0, len(segments), _SEGMENTS_PER_TEXT):
             group = segments[low : low + _SEGMENTS_PER_TEXT]
             ids = np.array(self._ids(_DIVIDER.join(["", *group, ""])), np.uint32)
@@ -100,3 +169,14 @@ class DocumentEncoder:
             else:
                 parts.append(self._encode_each(group))
         return pa.concat_arrays(parts)
+
+
+def _respelled(texts: pa.StringArray) -> pa.BinaryArray:
+    """The texts with plain spaces and small initials, so that fewer of their words are new."""
+    data, bounds = bytes_of(texts)
+    data = data.copy()
+    data[np.flatnonzero((data >= ord("\t")) & (data <= ord("\r")))] = ord(" ")
+    before, letters, after = data[:-2], data[1:-1], data[2:]
+    initials = (before == ord(" ")) & (letters >= ord("A")) & (letters <= ord("Z"))
+    letters[np.flatnonzero(initials & (after < _FIRST_COMBINING_BYTE))] += ord("a") - ord("A")
+    return binary_column(data, bounds)

@@ -45,6 +45,31 @@ def test_encoding_word_by_word_equals_the_library(word_encoder, word_ids, texts)
     assert split(*word_encoder.encode(pa.array(texts))) == [[*word_ids(text), 7] for text in texts]
 
 
+@MANY
+@given(st.lists(st.text("  aeghinrst" + bytes(range(0xDD, 0x100)).decode("latin-1")), min_size=1))
+def test_plain_words_get_the_same_ids_from_the_model_alone(word_encoder, word_ids, texts):
+    assert word_encoder._plain is not None
+    assert split(*word_encoder.encode(pa.array(texts))) == [[*word_ids(text), 7] for text in texts]
+
+
+def test_capitals_stay_where_they_change_the_ids(word_encoder, word_ids):
+    marked = [f" {letter}{chr(mark)}x" for letter in "AHIJTWY" for mark in range(0x2F0, 0x370)]
+    texts = [*marked, "a <|ENDOFTEXT|> <|endoftext|>", "a ", "Word\fWord word\nÉa Aé 'S", " Z"]
+    assert split(*word_encoder.encode(pa.array(texts))) == [[*word_ids(text), 7] for text in texts]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 2000, 1 << 20])
+def test_segments_that_differ_only_at_their_end_are_told_apart(max_bytes):
+    texts = ["x" * size + end for size in range(20) for end in ("", "\0", "\0\0", "y", "é")]
+    cache = SegmentCache(
+        np.zeros((256, 256), bool),
+        lambda segments: pa.array([list(segment.encode()) for segment in segments], ID_LISTS),
+        max_bytes,
+    )
+    for chunk in (texts, texts[::-1], [""], texts[::3]):
+        assert split(*cache.encode(pa.array(chunk))) == [list(text.encode()) for text in chunk]
+
+
 def test_a_vocabulary_that_keeps_white_space_gets_whole_texts():
     path, texts = tokenizer_file("byte_bpe_50k.json"), ODD_TEXTS[1:-1]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
