@@ -23,6 +23,9 @@ _PASS_SHARE = 1 / 32
 # Passes end once one that may take any pair shortens the sequence by less than this share.
 _MIN_GAIN = 0.01
 
+# Pairs are looked up this many at a time, which stay in the processor's cache.
+_CACHED_KEYS = 1 << 15
+
 _MARK_EVERY = 1024
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -104,17 +107,15 @@ def _replace_frequent_pairs(
     # Two neighbouring symbols, read as one number of twice the width.
     wide = f"<u{2 * symbols.itemsize}"
     keys = np.ndarray(len(symbols) - 1, wide, symbols, strides=symbols.strides).copy()
-    pairs, counts = np.unique(keys, return_counts=True)
-    least = max(_MIN_USES, counts.max() * _PASS_SHARE)
+    pairs, counts = _repeated_pairs(keys)
+    least = max(_MIN_USES, counts.max(initial=0) * _PASS_SHARE)
     frequent = np.flatnonzero(counts >= least)
     pairs = pairs[frequent[np.argsort(counts[frequent], kind="stable")][-room:]]
 
-    priorities = _priorities(keys, pairs)
-    places = _without_overlaps(priorities)
-    chosen = priorities.take(places) - 1
+    places, chosen = _without_overlaps(*_occurrences(keys, pairs))
     pays = np.bincount(chosen, minlength=len(pairs)) >= _MIN_USES
-    paying = pays.take(chosen)
-    places, chosen = places[paying], chosen[paying]
+    paying = np.flatnonzero(pays.take(chosen))
+    places, chosen = places.take(paying), chosen.take(paying)
 
     replaced, stays = symbols.copy(), np.ones(len(symbols), bool)
     replaced[places] = (next_symbol - 1 + np.cumsum(pays)).take(chosen)
@@ -123,24 +124,43 @@ def _replace_frequent_pairs(
     return replaced.take(np.flatnonzero(stays)), rules, least == _MIN_USES
 
 
-def _priorities(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Each key's place in ``pairs`` from 1, or 0. Of two pairs in a hash slot, the rarer waits."""
+def _repeated_pairs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur often enough to pay for a rule, and their counts."""
+    ordered, reach = np.sort(keys), _MIN_USES - 1
+    edges = np.flatnonzero(np.diff(np.pad(ordered[reach:] == ordered[:-reach], 1)))
+    return ordered[edges[::2]], edges[1::2] - edges[::2] + reach
+
+
+def _occurrences(keys: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where any of ``pairs`` occurs, and which one. Of two in a hash slot, the rarer waits."""
     width, bits = 8 * keys.itemsize, min(24, len(pairs).bit_length() + 5)
     factor = keys.dtype.type(_SPREAD >> (64 - width))
-    table = np.zeros(1 << bits, np.int32)
+    table = np.zeros(1 << bits, np.min_scalar_type(len(pairs)))
     table[pairs * factor >> (width - bits)] = np.arange(1, len(pairs) + 1)
-    found = table.take(keys * factor >> (width - bits))
-    found *= np.insert(pairs, 0, 0).take(found) == keys
-    return found
-
-
-def _without_overlaps(priorities: np.ndarray) -> np.ndarray:
-    """The places of pairs that outrank their neighbours, then of those that this leaves free."""
-    ranks = np.pad(priorities * 2, 1)
+    places, numbers = [], []
+    for low in range(0, len(keys), _CACHED_KEYS):
+        part = keys[low : low + _CACHED_KEYS]
+        found = table.take(part * factor >> (width - bits))
+        hits = np.flatnonzero(found != 0)
+        found = found.take(hits).astype(np.int64) - 1
+        real = np.flatnonzero(pairs.take(found) == part.take(hits))
+        places.append(hits.take(real) + low)
+        numbers.append(found.take(real))
+    return np.concatenate(places), np.concatenate(numbers)
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occurrences that outrank their neighbours, then those that this leaves free."""
+    touching = np.diff(places) == 1
     # In a run of one symbol all pairs tie, and every second one can be taken.
-    ranks[1::2] += ranks[1::2] > 0
-    taken = np.zeros(len(ranks), bool)
+    left_wins = ranks[:-1] - ranks[1:] >= places[:-1] & 1
+    free, taken = np.ones(len(places), bool), np.zeros(len(places), bool)
     for _ in range(2):
-        taken[1:-1] |= (ranks[1:-1] > ranks[:-2]) & (ranks[1:-1] > ranks[2:])
-        ranks[1:-1] *= ~(taken[:-2] | taken[1:-1] | taken[2:])
-    return np.flatnonzero(taken[1:-1])
+        rivals, unbeaten = touching & free[:-1] & free[1:], free.copy()
+        unbeaten[1:] &= ~(rivals & left_wins)
+        unbeaten[:-1] &= ~(rivals & ~left_wins)
+        taken |= unbeaten
+        free[1:] &= ~(touching & taken[:-1])
+        free[:-1] &= ~(touching & taken[1:])
+    kept = np.flatnonzero(taken)
+    return places.take(kept), ranks.take(kept)
