@@ -36,6 +36,12 @@ _FOLD = np.frombuffer(
 )
 _MASKS = np.array([(1 << 8 * size) - 1 for size in range(_N_ORDERS + 1)], np.uint64)
 
+# For each byte and each of its bits: the bits before it behind a leading 1, the bit itself, and its
+# place among the 15 slots of its half byte, which lie side by side to save trips to memory.
+_KNOWN = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
+_BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
+_WITHIN = _KNOWN % (1 << np.arange(8) % 4) + (1 << np.arange(8) % 4)
+
 # A gate is the context's reach (three values) and the confidence of orders 3 and 5.
 _LEVELS = 7
 _N_GATES = 3 * _LEVELS * _LEVELS
@@ -50,6 +56,9 @@ _RATE = 0.05
 _BATCH_WINDOWS = 1024
 _FIRST_STRETCH = 1 << 10
 
+# The predictors are consulted for at most so many distinct windows at a time.
+_BLOCK_WINDOWS = 1 << 18
+
 # After so many bytes a task hands its counts in and starts afresh, well before one could overflow.
 _BYTES_PER_MODEL = 1 << 29
 
@@ -58,12 +67,25 @@ _STRIPE = 1 << 17
 _FAN_IN = 128
 
 
+class _Opinion(NamedTuple):
+    """What one predictor says about some windows.
+
+    Windows that agree as far as its context reaches are one *case*. ``case_of`` gives each window's
+    row in the other arrays, which have a column for each bit.
+    """
+
+    case_of: np.ndarray
+    counters: np.ndarray
+    log_odds: np.ndarray
+    confidence: np.ndarray
+
+
 class _Prediction(NamedTuple):
-    """Arrays with an entry for each bit and window; ``inputs`` has those for each order."""
+    """Arrays with an entry for each window and bit; ``inputs`` has those for each order."""
 
     bits: np.ndarray
     logits: np.ndarray
-    inputs: np.ndarray
+    inputs: list[np.ndarray]
     gates: np.ndarray
     cells: np.ndarray
 
@@ -95,66 +117,87 @@ class MixingModel:
         rows = windows.astype(np.uint16)
         windows >>= 16
         distinct, repeats = _runs(windows)
-        batches = np.array_split(distinct, 1 + len(distinct) // _BATCH_WINDOWS)
-        costs = np.concatenate([self.window_bits(batch) for batch in batches])
+        blocks = np.array_split(distinct, 1 + len(distinct) // _BLOCK_WINDOWS)
+        costs = np.concatenate([self.window_bits(block) for block in blocks])
         return np.bincount(rows, np.repeat(costs, repeats), len(texts)), sizes
 
     def window_bits(self, windows: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of the probability of each window's last byte."""
-        bits, logits, *_ = self._predict(windows)
-        wrong = np.clip(logits * (1 - 2 * bits), -30, 30)
-        return np.log2(1 + np.exp(wrong)).sum(axis=0, dtype=np.float64)
+        opinions, costs = self._consult(windows), np.empty(len(windows))
+        for low in range(0, len(windows), _BATCH_WINDOWS):
+            batch = slice(low, low + _BATCH_WINDOWS)
+            bits, logits, *_ = self._mix(windows, opinions, batch)
+            wrong = np.clip(logits * (1 - 2 * bits), -30, 30)
+            costs[batch] = np.einsum("wb->w", np.log2(1 + np.exp(wrong)), dtype=np.float64)
+        return costs
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
         """Predict a stretch of text, correct the weights by Adagrad, and only then count it."""
         distinct, repeats = _runs(np.sort(windows))
-        n_batches = max(1 + len(distinct) // _BATCH_WINDOWS, min(len(distinct), 16))
+        n_blocks = 1 + len(distinct) // _BLOCK_WINDOWS
+        for n in range(n_blocks):
+            self._learn_block(distinct[n::n_blocks], repeats[n::n_blocks], squares)
+
+    def _learn_block(self, windows: np.ndarray, repeats: np.ndarray, squares: np.ndarray) -> None:
+        opinions = self._consult(windows)
+        n_batches = max(1 + len(windows) // _BATCH_WINDOWS, min(len(windows), 16))
         for n in range(n_batches):
-            slope = self._gradient(distinct[n::n_batches], repeats[n::n_batches])
+            batch = slice(n, None, n_batches)
+            slope = _gradient(self._mix(windows, opinions, batch), repeats[batch])
             squares += slope * slope
             self.weights[:] += _RATE * slope / np.sqrt(squares + 1e-6)
-        for low in range(0, len(distinct), _BATCH_WINDOWS):
-            batch = slice(low, low + _BATCH_WINDOWS)
-            slots, _, bits = self._slots(distinct[batch])
-            amounts = np.broadcast_to(repeats[batch].astype(self.counts.dtype), slots.shape)
-            np.add.at(self.counts.ravel(), (2 * slots + bits).ravel(), amounts.ravel())
-
-    def _slots(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each order's slot for each bit, the bits of the byte before that bit, and the bit."""
-        marked = (windows & 255).view(np.int64) | 256
-        known = marked >> np.arange(8, -1, -1)[:, None]
-        orders = np.arange(_N_ORDERS, dtype=np.uint64)[:, None]
-        contexts = (windows >> 8 & _MASKS[:-1, None]) << 3 | orders
-        # The 15 slots of half a byte lie side by side, which saves most trips to memory.
-        halves = mix(contexts[:, None] << 5 | known[[0, 4]].view(np.uint64), 0)
+        for opinion in opinions:
+            amounts = np.bincount(opinion.case_of, repeats).astype(self.counts.dtype)
+            np.add.at(self.counts.ravel(), opinion.counters.ravel(), np.repeat(amounts, 8))
+
+    def _consult(self, windows: np.ndarray) -> list[_Opinion]:
+        """Every predictor's opinion, from the shortest context up."""
+        opinions, cases, case_of = [], windows, np.arange(len(windows))
+        for order in reversed(range(_N_ORDERS)):
+            if opinions:
+                cases, shorter = np.unique(cases & _MASKS[order + 1], return_inverse=True)
+                case_of = shorter.take(case_of)
+            batches = np.array_split(cases, 1 + len(cases) // (4 * _BATCH_WINDOWS))
+            parts = (self._read_counts(batch, order) for batch in batches)
+            opinions.insert(0, _Opinion(case_of, *map(np.concatenate, zip(*parts))))
+        return opinions
+
+    def _read_counts(self, cases: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+        """For each bit: the counter that it raises, its log odds and their confidence."""
+        last, contexts = cases & 255, (cases >> 8 << 3 | order) << 5
+        halves = mix(np.stack([contexts | 1, contexts | 16 | last >> 4], axis=1), 0)
         halves = (halves >> (65 - len(self.counts).bit_length())).view(np.int64)
-        leading = 1 << np.arange(4)[:, None]
-        within = known[:8].reshape(2, 4, -1) & (leading - 1) | leading
-        return (halves[:, :, None] + within).reshape(_N_ORDERS, 8, -1), known[:8], known[1:] & 1
-
-    def _predict(self, windows: np.ndarray) -> _Prediction:
-        slots, known, bits = self._slots(windows)
-        pairs = self.counts.view(np.uint64).ravel().take(slots).view(self.counts.dtype)
-        pairs = pairs.astype(np.float32, copy=False)
-        zeros, ones = pairs[..., ::2] + _PRIOR_COUNT, pairs[..., 1::2] + _PRIOR_COUNT
-        inputs = np.log(ones / zeros)
-
-        seen = zeros[3::2] + ones[3::2]
-        short, long = np.clip(np.log2(seen) / 2 + 1, 0, _LEVELS - 1).astype(np.int64)
+        slots = np.repeat(halves, 4).reshape(-1, 8) + _WITHIN.take(last.view(np.int64), axis=0)
+        pairs = self.counts.view(np.uint64).ravel().take(slots.ravel()).view(self.counts.dtype)
+        pairs = pairs.astype(np.float32, copy=False) + _PRIOR_COUNT
+        zeros, ones = pairs[::2], pairs[1::2]
+        # One level for each factor of four, read from the float's exponent.
+        levels = np.minimum(((zeros + ones).view(np.int32) >> 23) - 125 >> 1, _LEVELS - 1)
+        counters = (2 * slots + _BITS.take(last.view(np.int64), axis=0)).astype(np.uint32)
+        return counters, np.log(ones / zeros).reshape(-1, 8), levels.astype(np.uint8).reshape(-1, 8)
+
+    def _mix(self, windows: np.ndarray, opinions: list[_Opinion], batch: slice) -> _Prediction:
+        windows = windows[batch]
+        inputs = [each.log_odds.take(each.case_of[batch], axis=0) for each in opinions]
+        short, long = (each.confidence.take(each.case_of[batch], axis=0) for each in opinions[3::2])
         reach = (windows >> 32 != 0).astype(np.int64) + (windows >> 40 != 0)
-        gates = (reach * _LEVELS + short) * _LEVELS + long
+        gates = reach[:, None] * _LEVELS**2 + (short * _LEVELS + long).astype(np.int64)
         sets = self.weights[:_N_MIXING].reshape(_N_ORDERS, _N_GATES)
         mixed = sum(weights.take(gates) * values for weights, values in zip(sets, inputs))
 
-        cells = known * _KNOTS + np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1).astype(np.int64)
+        last = (windows & 255).view(np.int64)
+        knots = np.clip(mixed + _KNOTS // 2, 0, _KNOTS - 1).astype(np.int64)
+        cells = (_KNOWN * _KNOTS).take(last, axis=0) + knots
         logits = mixed + self.weights[_N_MIXING:].take(cells)
-        return _Prediction(bits.astype(np.float32), logits, inputs, gates, cells)
+        bits = _BITS.astype(np.float32).take(last, axis=0)
+        return _Prediction(bits, logits, inputs, gates, cells)
+
 
-    def _gradient(self, windows: np.ndarray, repeats: np.ndarray) -> np.ndarray:
-        bits, logits, inputs, gates, cells = self._predict(windows)
-        errors = (bits - (1 + np.tanh(logits / 2)) / 2) * (repeats / repeats.sum())
-        by_order = [np.bincount(gates.ravel(), (errors * x).ravel(), _N_GATES) for x in inputs]
-        return np.concatenate([*by_order, np.bincount(cells.ravel(), errors.ravel(), 256 * _KNOTS)])
+def _gradient(prediction: _Prediction, repeats: np.ndarray) -> np.ndarray:
+    bits, logits, inputs, gates, cells = prediction
+    errors = (bits - (1 + np.tanh(logits / 2)) / 2) * (repeats / repeats.sum())[:, None]
+    by_order = [np.bincount(gates.ravel(), (errors * x).ravel(), _N_GATES) for x in inputs]
+    return np.concatenate([*by_order, np.bincount(cells.ravel(), errors.ravel(), 256 * _KNOTS)])
 
 
 def text_windows(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

@@ -86,6 +86,18 @@ def test_a_large_count_still_grows_by_one():
     assert (busy.counts - (1 << 26)).sum() == 6 * 8 * len(windows)
 
 
+def test_working_in_blocks_changes_neither_counts_nor_costs(model, monkeypatch):
+    def outcome():
+        texts, learner = pa.array([prose(3, 500), "", prose(4)]), MixingModel.untrained(BITS)
+        learner.learn(text_windows(texts)[0], np.zeros(len(learner.weights)))
+        return learner.counts, model.code_lengths(texts)[0]
+
+    counts, costs = outcome()
+    monkeypatch.setattr(context_mixing, "_BLOCK_WINDOWS", 50)
+    block_counts, block_costs = outcome()
+    assert np.array_equal(block_counts, counts) and block_costs == pytest.approx(costs)
+
+
 def test_starting_afresh_loses_no_chunk(monkeypatch):
     monkeypatch.setattr(context_mixing, "_BYTES_PER_MODEL", 10)
     chunks, n_counts = iter([pa.array(["abcd"])] * 3), MixingModel.untrained(BITS).counts.size
