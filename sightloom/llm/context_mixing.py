@@ -1,6 +1,6 @@
 """Online logistic context mixing over the bits of a text (Mahoney, 2005).
 
-Six predictors count the zeros and ones seen after hashed contexts of zero to five bytes. Their log
+Six predictors count the zeros and ones seen after every context of zero to five bytes. Their log
 odds are added with weights that a gate picks by how much the longer contexts have been seen, and an
 adaptive map refines the sum. Weights and map learn online, from text that is predicted before it is
 counted.
@@ -8,23 +8,21 @@ counted.
 The text modelled is each word in lower case followed by a space, then an end mark. Contexts reach
 three bytes back, and up to five within a word. A byte's cost thus depends only on its *window*, the
 byte and its context, so a chunk's equal windows are worked on once.
+
+All counts are exact. This module is what one task does; ``context_table`` spreads it over a corpus.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sightloom.llm.texts import bytes_of, map_texts, text_chunks
-from sightloom.llm.words import mix
+from sightloom.llm.texts import bounds_of, bytes_of
 
 # At most 2 ** 16 rows fit a chunk, which lets a window and its row share one 64-bit number.
 CHUNK_BYTES = 3 << 20
@@ -36,11 +34,9 @@ _FOLD = np.frombuffer(
 )
 _MASKS = np.array([(1 << 8 * size) - 1 for size in range(_N_ORDERS + 1)], np.uint64)
 
-# For each byte and each of its bits: the bits before it behind a leading 1, the bit itself, and its
-# place among the 15 slots of its half byte, which lie side by side to save trips to memory.
+# For each byte and each of its bits: the bits before it behind a leading 1, and the bit itself.
 _KNOWN = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
-_WITHIN = _KNOWN % (1 << np.arange(8) % 4) + (1 << np.arange(8) % 4)
 
 # A gate is the context's reach (three values) and the confidence of orders 3 and 5.
 _LEVELS = 7
@@ -59,23 +55,60 @@ _FIRST_STRETCH = 1 << 10
 # The predictors are consulted for at most so many distinct windows at a time.
 _BLOCK_WINDOWS = 1 << 18
 
-# After so many bytes a task hands its counts in and starts afresh, well before one could overflow.
-_BYTES_PER_MODEL = 1 << 29
+# With so many distinct windows a task hands its counts in and starts afresh, to bound its memory.
+_WINDOWS_PER_MODEL = 1 << 21
+
+
+class Counts(NamedTuple):
+    """One predictor's *cases*, each a context and its next byte, in order, and their running total.
+
+    The cases that share a context and the first bits of the byte lie side by side, so the zeros and
+    ones seen at any bit are differences of the total.
+    """
+
+    cases: np.ndarray
+    totals: np.ndarray
 
-# Vectors are summed in stripes of so many values, from at most so many tasks at a time.
-_STRIPE = 1 << 17
-_FAN_IN = 128
+    @classmethod
+    def of(cls, cases: np.ndarray, amounts: np.ndarray) -> Counts:
+        """The counts of cases that may repeat and come in any order."""
+        order = np.argsort(cases, kind="stable")
+        distinct, repeats = runs(cases.take(order))
+        return cls(distinct, bounds_of(amounts.take(order)).take(bounds_of(repeats)))
+
+    @property
+    def amounts(self) -> np.ndarray:
+        """How often each case was seen."""
+        return np.diff(self.totals)
+
+    def plus(self, cases: np.ndarray, amounts: np.ndarray) -> Counts:
+        """These counts and some more."""
+        return Counts.of(np.append(self.cases, cases), np.append(self.amounts, amounts))
+
+    def zeros_and_ones(self, cases: np.ndarray) -> np.ndarray:
+        """For each case and bit, how often a zero and a one came after the same context and bits."""
+        starts = cases >> 8 << 8
+        first, last = self.cases.searchsorted(np.array([starts.min(), starts.max() + 256]))
+        near, totals = self.cases[first:last], self.totals[first : last + 1]
+        low, high = (totals.take(near.searchsorted(edges)) for edges in (starts, starts + 256))
+        seen = np.empty((2, len(cases), 8), np.float32)
+        for place, shift in enumerate(range(7, -1, -1)):
+            ones_from = (cases >> shift | 1) << shift
+            middle, is_one = totals.take(near.searchsorted(ones_from)), cases >= ones_from
+            seen[0, :, place], seen[1, :, place] = middle - low, high - middle
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return seen
 
 
 class _Opinion(NamedTuple):
     """What one predictor says about some windows.
 
-    Windows that agree as far as its context reaches are one *case*. ``case_of`` gives each window's
-    row in the other arrays, which have a column for each bit.
+    Windows that agree as far as its context reaches are one case. ``case_of`` gives each window's
+    row in the other arrays, of which the last two have a column for each bit.
     """
 
     case_of: np.ndarray
-    counters: np.ndarray
+    cases: np.ndarray
     log_odds: np.ndarray
     confidence: np.ndarray
 
@@ -92,37 +125,27 @@ class _Prediction(NamedTuple):
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The zeros and ones of every hash slot, and the gated weights followed by the refining map.
+    """The counts of every order, and the gated weights followed by the refining map."""
 
-    A task counts in 32-bit integers, since a float that is past 2 ** 24 would ignore a rare
-    window's share. Only the sum over all tasks is held as 32-bit floats.
-    """
-
-    counts: np.ndarray
+    counts: list[Counts]
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, table_bits: int) -> MixingModel:
+    def untrained(cls) -> MixingModel:
         """A model that gives every bit even odds."""
         weights = np.zeros(_N_WEIGHTS, np.float32)
         weights[:_N_MIXING] = 1.5 / _N_ORDERS
-        return cls(np.zeros(((1 << table_bits) + 16, 2), np.uint32), weights)
-
-    def code_lengths(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text of a chunk, the bits that the model needs and the bytes that it models."""
-        windows, sizes = text_windows(texts)
-        windows <<= 16
-        windows |= np.repeat(np.arange(len(texts), dtype=np.uint16), sizes)
-        windows.sort()
-        rows = windows.astype(np.uint16)
-        windows >>= 16
-        distinct, repeats = _runs(windows)
-        blocks = np.array_split(distinct, 1 + len(distinct) // _BLOCK_WINDOWS)
-        costs = np.concatenate([self.window_bits(block) for block in blocks])
-        return np.bincount(rows, np.repeat(costs, repeats), len(texts)), sizes
+        return cls(counts_by_order(np.empty(0, np.uint64), np.empty(0, np.int64)), weights)
 
     def window_bits(self, windows: np.ndarray) -> np.ndarray:
         """Minus the binary logarithm of the probability of each window's last byte."""
+        costs = np.empty(len(windows))
+        for low in range(0, len(windows), _BLOCK_WINDOWS):
+            block = slice(low, low + _BLOCK_WINDOWS)
+            costs[block] = self._block_bits(windows[block])
+        return costs
+
+    def _block_bits(self, windows: np.ndarray) -> np.ndarray:
         opinions, costs = self._consult(windows), np.empty(len(windows))
         for low in range(0, len(windows), _BATCH_WINDOWS):
             batch = slice(low, low + _BATCH_WINDOWS)
@@ -133,7 +156,7 @@ class MixingModel:
 
     def learn(self, windows: np.ndarray, squares: np.ndarray) -> None:
         """Predict a stretch of text, correct the weights by Adagrad, and only then count it."""
-        distinct, repeats = _runs(np.sort(windows))
+        distinct, repeats = runs(np.sort(windows))
         n_blocks = 1 + len(distinct) // _BLOCK_WINDOWS
         for n in range(n_blocks):
             self._learn_block(distinct[n::n_blocks], repeats[n::n_blocks], squares)
@@ -146,9 +169,9 @@ class MixingModel:
             slope = _gradient(self._mix(windows, opinions, batch), repeats[batch])
             squares += slope * slope
             self.weights[:] += _RATE * slope / np.sqrt(squares + 1e-6)
-        for opinion in opinions:
-            amounts = np.bincount(opinion.case_of, repeats).astype(self.counts.dtype)
-            np.add.at(self.counts.ravel(), opinion.counters.ravel(), np.repeat(amounts, 8))
+        for order, opinion in enumerate(opinions):
+            amounts = np.bincount(opinion.case_of, repeats).astype(np.int64)
+            self.counts[order] = self.counts[order].plus(opinion.cases, amounts)
 
     def _consult(self, windows: np.ndarray) -> list[_Opinion]:
         """Every predictor's opinion, from the shortest context up."""
@@ -159,22 +182,15 @@ class MixingModel:
                 case_of = shorter.take(case_of)
             batches = np.array_split(cases, 1 + len(cases) // (4 * _BATCH_WINDOWS))
             parts = (self._read_counts(batch, order) for batch in batches)
-            opinions.insert(0, _Opinion(case_of, *map(np.concatenate, zip(*parts))))
+            opinions.insert(0, _Opinion(case_of, cases, *map(np.concatenate, zip(*parts))))
         return opinions
 
     def _read_counts(self, cases: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-        """For each bit: the counter that it raises, its log odds and their confidence."""
-        last, contexts = cases & 255, (cases >> 8 << 3 | order) << 5
-        halves = mix(np.stack([contexts | 1, contexts | 16 | last >> 4], axis=1), 0)
-        halves = (halves >> (65 - len(self.counts).bit_length())).view(np.int64)
-        slots = np.repeat(halves, 4).reshape(-1, 8) + _WITHIN.take(last.view(np.int64), axis=0)
-        pairs = self.counts.view(np.uint64).ravel().take(slots.ravel()).view(self.counts.dtype)
-        pairs = pairs.astype(np.float32, copy=False) + _PRIOR_COUNT
-        zeros, ones = pairs[::2], pairs[1::2]
+        """For each bit: its log odds and their confidence."""
+        zeros, ones = self.counts[order].zeros_and_ones(cases) + _PRIOR_COUNT
         # One level for each factor of four, read from the float's exponent.
         levels = np.minimum(((zeros + ones).view(np.int32) >> 23) - 125 >> 1, _LEVELS - 1)
-        counters = (2 * slots + _BITS.take(last.view(np.int64), axis=0)).astype(np.uint32)
-        return counters, np.log(ones / zeros).reshape(-1, 8), levels.astype(np.uint8).reshape(-1, 8)
+        return np.log(ones / zeros), levels.astype(np.uint8)
 
     def _mix(self, windows: np.ndarray, opinions: list[_Opinion], batch: slice) -> _Prediction:
         windows = windows[batch]
@@ -221,35 +237,16 @@ def text_windows(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return windows, np.diff(starts)
 
 
-def fit_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
-    """Learn from every byte of ``docs`` in one pass, with ``2 ** table_bits`` hash slots.
+def counts_by_order(
+    windows: np.ndarray, amounts: np.ndarray, orders: slice = slice(None)
+) -> list[Counts]:
+    """The counts of the predictors ``orders``, had they seen each window so many times."""
+    return [Counts.of(windows & mask, amounts) for mask in _MASKS[1:][orders]]
 
-    Each task learns online from its own texts. The tasks' counts are then summed and their weights
-    averaged by how much each learned about them, in a tree of bounded groups. So the weights, and
-    with them the scores, depend slightly on how the rows are laid out.
-    """
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        chunks = text_chunks(batches, CHUNK_BYTES)
-        for rows, first in chunks:
-            vector = _learn_afresh(chain([first], (texts for _, texts in chunks)), table_bits)
-            for low in range(0, len(vector), _STRIPE):
-                yield [low], rows["task"][:1], [vector[low : low + _STRIPE].tobytes()]
-
-    texts = docs.select("text", F.spark_partition_id().alias("task"))
-    stripes = map_texts(texts, learn, "stripe bigint, task int, values binary")
-    total = _sum_stripes(stripes, texts.rdd.getNumPartitions())
-    model = MixingModel.untrained(table_bits)
-    if not len(total):
-        return model
-    weighted, squares, counts = np.split(total, [_N_WEIGHTS, 2 * _N_WEIGHTS])
-    weights = np.divide(weighted, squares, out=model.weights, where=squares > 1e-20)
-    return MixingModel(counts.reshape(-1, 2), weights)
-
-
-def _learn_afresh(chunks: Iterator[pa.StringArray], table_bits: int) -> np.ndarray:
-    """What a new model learns from the next chunks, as a vector that can be added to others."""
-    model, squares, n_seen = MixingModel.untrained(table_bits), np.zeros(_N_WEIGHTS), 0
+def learn_afresh(chunks: Iterator[pa.StringArray]) -> tuple[MixingModel, np.ndarray]:
+    """A new model that has learned from the next chunks, and its weights' summed squared slopes."""
+    model, squares, n_seen = MixingModel.untrained(), np.zeros(_N_WEIGHTS), 0
     for texts in chunks:
         windows, _ = text_windows(texts)
         # A stretch is no longer than the text counted so far, so its predictions have a basis.
@@ -257,27 +254,12 @@ def _learn_afresh(chunks: Iterator[pa.StringArray], table_bits: int) -> np.ndarr
             stretch, windows = np.split(windows, [max(n_seen, _FIRST_STRETCH)])
             model.learn(stretch, squares)
             n_seen += len(stretch)
-        if n_seen >= _BYTES_PER_MODEL:
+        if len(model.counts[-1].cases) >= _WINDOWS_PER_MODEL:
             break
-    parts = [model.weights * squares, squares, model.counts.ravel()]
-    return np.concatenate(parts, dtype=np.float32)
-
-
-def _sum_stripes(stripes: DataFrame, n_tasks: int) -> np.ndarray:
-    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        parts = (np.frombuffer(values.as_buffer(), np.float32) for values in rows["values"])
-        total = sum(part.astype(np.float64) for part in parts).astype(np.float32).tobytes()
-        return pa.table([[key[0].as_py()], [key[1].as_py()], [total]], schema=rows.schema)
-
-    while n_tasks > 1:
-        merged = stripes.withColumn("task", (F.col("task") / _FAN_IN).cast("int"))
-        stripes = merged.groupBy("stripe", "task").applyInArrow(add, stripes.schema)
-        n_tasks = -(-n_tasks // _FAN_IN)
-    values = stripes.toArrow().sort_by("stripe")["values"].to_pylist()
-    return np.frombuffer(b"".join(values), np.float32)
+    return model, squares
 
 
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values of a sorted array and how often each occurs."""
-    firsts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    firsts = np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1]]))
     return ordered[firsts], np.diff(firsts, append=len(ordered))

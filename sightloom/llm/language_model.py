@@ -1,7 +1,7 @@
 """Scoring documents by how predictable they are, beside a word-count baseline.
 
 The score comes from context mixing. The baseline is an additively smoothed unigram model over the
-exact counts of all training tokens, which are a table and never gathered in one place.
+training tokens. The counts of both are exact; they are tables and never gathered in one place.
 """
 
 from __future__ import annotations
@@ -16,7 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightloom.llm.context_mixing import CHUNK_BYTES, MixingModel, fit_mixing_model
+from sightloom.llm.context_mixing import CHUNK_BYTES
+from sightloom.llm.context_table import (
+    CommonCosts,
+    ContextTable,
+    first_rare_band,
+    fit_context_table,
+)
 from sightloom.llm.texts import annotate, bounds_of, carried, map_texts, named, text_chunks
 from sightloom.operators.joins import salted_join
 from sightloom.session import pin
@@ -33,9 +39,10 @@ _COMMON_TOKEN_BYTES = 48
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The mixing model and the training tokens' counts, split into a bounded head and the rest."""
+    """The mixing model and the training tokens' counts, each with a bounded head for all tasks."""
 
-    mixing: MixingModel
+    mixing: ContextTable
+    common_costs: CommonCosts
     common: pa.Table
     rare: DataFrame
     n_tokens: int
@@ -55,26 +62,24 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def fit_language_model(
-    docs: DataFrame, table_bits: int = 22, max_common_tokens: int = 1 << 19
+    docs: DataFrame, head_bits: int = 20, max_common_tokens: int = 1 << 19
 ) -> LanguageModel:
     """Learn from all of ``docs``.
 
-    Every task gets the counts of at most ``max_common_tokens`` short, frequent tokens, and the
-    others are joined. That setting changes the size of the shuffle but no result.
+    Every task gets the costs of at most ``2 ** head_bits`` frequent windows and the counts of at
+    most ``max_common_tokens`` short, frequent tokens, and the others are joined. Those settings
+    change the size of the shuffle but no result.
     """
     # Tokens fall in bands of similar counts, and whole bands are taken while they fit.
     band = F.when(F.octet_length("token") <= _COMMON_TOKEN_BYTES, F.floor(4 * F.log2("count")))
     counts = pin(count_tokens(docs)).withColumn("band", F.coalesce(band, F.lit(-1)))
     bands = counts.groupBy("band").agg(F.count("*"), F.sum("count")).collect()
-    first_rare, n_common = -1, 0
-    for number, size, _ in sorted(bands, reverse=True):
-        n_common += size
-        if n_common > max_common_tokens:
-            first_rare = number
-            break
+    first_rare = first_rare_band(bands, max_common_tokens)
     is_common = (F.col("band") > first_rare) | (F.col("token") == END)
+    mixing = fit_context_table(docs)
     return LanguageModel(
-        mixing=fit_mixing_model(docs, table_bits),
+        mixing=mixing,
+        common_costs=mixing.common_costs(1 << head_bits),
         common=counts.filter(is_common).drop("band").toArrow(),
         rare=counts.filter(~is_common).drop("band"),
         n_tokens=sum(total for _, _, total in bands),
@@ -94,15 +99,16 @@ def score_documents(
     A null or blank text is the end alone. A model of no documents knows no token and needs eight
     bits per byte. The columns in ``keep`` go through one shuffle, so leave the text out if you can.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.mixing, model.common))
+    shared = docs.sparkSession.sparkContext.broadcast((model.common_costs, model.common))
 
     def score(texts: pa.StringArray) -> list:
-        mixing, common = shared.value
-        return [*mixing.code_lengths(texts), *_look_up(texts, common)]
+        costs, common = shared.value
+        return [*costs.look_up(texts), *_look_up(texts, common)]
 
     rows = docs.select(F.struct(*map(named, carried(docs, keep, _OUTPUTS))).alias("row"), "text")
     added = (
-        "bits double, n_bytes bigint, n_tokens bigint, n_common bigint, gain double, rest string"
+        "bits double, n_bytes bigint, windows array<bigint>,"
+        " n_tokens bigint, n_common bigint, gain double, rest string"
     )
     scored = annotate(rows, score, added, ["row"], CHUNK_BYTES)
     scored = pin(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -116,15 +122,24 @@ def score_documents(
             F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"),
         )
     )
+    windows = scored.select("row_no", F.explode("windows").alias("window"))
+    costs = model.mixing.costs(pin(windows.select("window").distinct()))
+    rare_bits = (
+        salted_join(windows, costs, ["window"])
+        .groupBy("row_no")
+        .agg(F.sum("bits").alias("rare_bits"))
+    )
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
     unseen = math.log10(SMOOTHING / (model.n_tokens + SMOOTHING * (model.n_distinct + 1)))
     results = {
         "n_known": F.col("n_common") + F.zeroifnull("n_rare"),
         "train_tokens": F.lit(model.n_tokens).cast("bigint"),
         "base_score": F.col("n_tokens") * unseen + F.col("gain") + F.zeroifnull("rare_gain"),
-        "score": -F.col("bits") * math.log10(2),
-        "bits_per_byte": F.col("bits") / F.col("n_bytes"),
+        "score": -bits * math.log10(2),
+        "bits_per_byte": bits / F.col("n_bytes"),
     }
-    return scored.join(rare, "row_no", "left").withColumns(results).select("row.*", *_OUTPUTS)
+    joined = scored.join(rare, "row_no", "left").join(rare_bits, "row_no", "left")
+    return joined.withColumns(results).select("row.*", *_OUTPUTS)
 
 
 def _words(texts: pa.StringArray) -> pa.ListArray:

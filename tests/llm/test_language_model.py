@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sightloom.llm import context_mixing
-from sightloom.llm.context_mixing import MixingModel, fit_mixing_model, text_windows
+from sightloom.llm import context_mixing, context_table
+from sightloom.llm.context_mixing import MixingModel, counts_by_order, text_windows
+from sightloom.llm.context_table import fit_context_table
 from sightloom.llm.language_model import fit_language_model, score_documents
 from tests.llm.corpus import ODD_DOCUMENTS, ODD_TEXTS, frame, prose, prose_entropy, words
 from tests.support import rows
@@ -42,9 +43,23 @@ def baseline_of(row):
     return [row[name] for name in ("n_tokens", "n_known", "train_tokens", "base_score")]
 
 
+def gathered(table):
+    windows, amounts = np.array(table.counts.collect()).T
+    return MixingModel(counts_by_order(windows.astype(np.uint64), amounts), table.weights)
+
+
+def counts_of(model):
+    return [dict(zip(each.cases.tolist(), each.amounts.tolist())) for each in model.counts]
+
+
+def code_lengths(model, texts):
+    windows, sizes = text_windows(pa.array(texts))
+    return np.bincount(np.repeat(range(len(texts)), sizes), model.window_bits(windows)), sizes
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_mixing_model(frame(spark, TRAINING), BITS)
+    return gathered(fit_context_table(frame(spark, TRAINING)))
 
 
 def test_windows_stay_within_their_text():
@@ -62,47 +77,81 @@ def test_the_next_byte_has_a_distribution(model, context):
 
 def test_unseen_prose_costs_nearly_its_entropy_and_learned_weights_help(model):
     text = prose(7, 3000)
-    bits, sizes = model.code_lengths(pa.array([text, "".join(Random(0).sample(text, len(text)))]))
+    bits, sizes = code_lengths(model, [text, "".join(Random(0).sample(text, len(text)))])
     assert bits[0] / sizes[0] < 1.6 < 5 < bits[1] / sizes[1]
     assert bits[0] == pytest.approx(model.window_bits(np.fromiter(plain_windows(text), "u8")).sum())
     assert 1 < bits[0] / prose_entropy(3000) < 1.06
-    unweighted = MixingModel(model.counts, MixingModel.untrained(BITS).weights)
-    assert bits[0] < unweighted.code_lengths(pa.array([text]))[0][0]
+    unweighted = MixingModel(model.counts, MixingModel.untrained().weights)
+    assert bits[0] < code_lengths(unweighted, [text])[0][0]
 
 
-def test_every_training_bit_is_counted_under_any_layout(spark, model, monkeypatch):
-    monkeypatch.setattr(context_mixing, "_FAN_IN", 2)
-    assert np.array_equal(
-        fit_mixing_model(frame(spark, TRAINING, parts=3), BITS).counts, model.counts
-    )
-    n_bytes = sum(len(list(plain_windows(text))) for _, text in TRAINING)
-    assert model.counts.sum(dtype=np.float64) == 6 * 8 * n_bytes
+def test_every_training_byte_is_counted_under_any_layout(spark, model):
+    windows = [window for _, text in TRAINING for window in plain_windows(text)]
+    expected = [Counter(window % 256**size for window in windows) for size in range(1, 7)]
+    assert counts_of(model) == expected
+    assert counts_of(gathered(fit_context_table(frame(spark, TRAINING, parts=3)))) == expected
+
+
+def test_zeros_and_ones_equal_plain_counting(model):
+    asked = [*plain_windows(prose(8)), *plain_windows("unseen \x00\x7f QQQ")]
+    for size, (counts, plain) in enumerate(zip(model.counts, counts_of(model)), 1):
+        seen, cases = Counter(), [window % 256**size for window in asked]
+        for case, amount in plain.items():
+            seen.update({(shift, case >> shift): amount for shift in range(8)})
+        expected = [
+            [[seen[n, case >> n & ~1 | bit] for n in range(7, -1, -1)] for case in cases]
+            for bit in (0, 1)
+        ]
+        assert counts.zeros_and_ones(np.array(cases, np.uint64)).tolist() == expected
+
+
+def test_an_unseen_context_borrows_no_counts(spark):
+    # Random letters, made up for the test, have very many contexts and none that ends in a digit.
+    draw = Random(0)
+    training = [(n, "".join(draw.choices("abcdefghijklmnop", k=2000))) for n in range(50)]
+    fitted = fit_language_model(frame(spark, training), BITS)
+    docs = [(n, "0" + "".join(draw.sample("123456789", 9))) for n in range(20)]
+    scores = [row["score"] for row in rows(score_documents(frame(spark, docs), fitted))]
+    assert scores == pytest.approx(scores[:1] * len(docs))
 
 
 def test_a_large_count_still_grows_by_one():
-    busy, (windows, _) = MixingModel.untrained(BITS), text_windows(pa.array(["one rare line"]))
-    busy.counts[:] = 1 << 26
+    windows, _ = text_windows(pa.array(["one rare line"]))
+    counts = counts_by_order(windows, np.full(len(windows), 1 << 40))
+    busy = MixingModel(counts, MixingModel.untrained().weights)
     busy.learn(windows, np.zeros(len(busy.weights)))
-    assert (busy.counts - (1 << 26)).sum() == 6 * 8 * len(windows)
+    assert [each.amounts.sum() for each in busy.counts] == [((1 << 40) + 1) * len(windows)] * 6
 
 
 def test_working_in_blocks_changes_neither_counts_nor_costs(model, monkeypatch):
     def outcome():
-        texts, learner = pa.array([prose(3, 500), "", prose(4)]), MixingModel.untrained(BITS)
-        learner.learn(text_windows(texts)[0], np.zeros(len(learner.weights)))
-        return learner.counts, model.code_lengths(texts)[0]
+        texts, learner = [prose(3, 500), "", prose(4)], MixingModel.untrained()
+        learner.learn(text_windows(pa.array(texts))[0], np.zeros(len(learner.weights)))
+        return counts_of(learner), code_lengths(model, texts)[0]
 
     counts, costs = outcome()
     monkeypatch.setattr(context_mixing, "_BLOCK_WINDOWS", 50)
     block_counts, block_costs = outcome()
-    assert np.array_equal(block_counts, counts) and block_costs == pytest.approx(costs)
+    assert block_counts == counts and block_costs == pytest.approx(costs)
 
 
 def test_starting_afresh_loses_no_chunk(monkeypatch):
-    monkeypatch.setattr(context_mixing, "_BYTES_PER_MODEL", 10)
-    chunks, n_counts = iter([pa.array(["abcd"])] * 3), MixingModel.untrained(BITS).counts.size
-    totals = [context_mixing._learn_afresh(chunks, BITS)[-n_counts:].sum() for _ in range(2)]
-    assert totals == [6 * 8 * 12, 6 * 8 * 6]
+    monkeypatch.setattr(context_mixing, "_WINDOWS_PER_MODEL", 10)
+    chunks = (pa.array([text]) for text in ("abcd", "efgh", "ijkl"))
+    models = [context_mixing.learn_afresh(chunks)[0] for _ in range(2)]
+    assert [[each.amounts.sum() for each in m.counts] for m in models] == [[12] * 6, [6] * 6]
+
+
+@pytest.mark.parametrize("head_bits", [0, 8])
+def test_scores_are_whole_however_few_costs_are_broadcast(spark, head_bits, monkeypatch):
+    fitted = fit_language_model(frame(spark, TRAINING), head_bits)
+    assert len(fitted.common_costs.windows) <= 1 << head_bits
+    monkeypatch.setattr(context_table, "_SHARD_WINDOWS", 200)
+    texts = [prose(5), "", prose(100, 200), "xy" * 5000]
+    scored = rows(score_documents(frame(spark, enumerate(texts)), fitted))
+    bits, _ = code_lengths(gathered(fitted.mixing), texts)
+    expected = dict(enumerate(-bits * math.log10(2)))
+    assert {row["doc_id"]: row["score"] for row in scored} == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("max_common_tokens", [0, 100])
@@ -112,11 +161,11 @@ def test_the_baseline_is_exact_however_few_counts_are_broadcast(spark, max_commo
     assert len(fitted.common) <= max_common_tokens + 1
     docs = [*ODD_DOCUMENTS, *[(5, prose(5))] * 2, (5, "same id"), (None, "anan")]
     scored = rows(score_documents(frame(spark, docs), fitted))
-    baseline = plain_baseline(dict(training).values())
+    baseline, mixing = plain_baseline(dict(training).values()), gathered(fitted.mixing)
     assert len(scored) == len(docs)
     for row in scored:
         assert baseline_of(row) == baseline(row["text"])
-        [bits], [size] = fitted.mixing.code_lengths(pa.array([row["text"] or ""]))
+        [bits], [size] = code_lengths(mixing, [row["text"] or ""])
         assert [row["score"], row["bits_per_byte"]] == pytest.approx(
             [-bits * math.log10(2), bits / size]
         )
