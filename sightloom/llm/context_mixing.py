@@ -6,8 +6,8 @@ adaptive map refines the sum. Weights and map learn online, from text that is pr
 counted.
 
 The text modelled is each word in lower case followed by a space, then an end mark. Contexts reach
-three bytes back, and up to five within a word. A byte's cost thus depends only on its *window*, the
-byte and its context, so a chunk's equal windows are worked on once.
+across words, back to the start of the text. A byte's cost thus depends only on its *window*, the
+byte and the five before it, so a chunk's equal windows are worked on once.
 
 All counts are exact. This module is what one task does; ``context_table`` spreads it over a corpus.
 """
@@ -38,9 +38,9 @@ _MASKS = np.array([(1 << 8 * size) - 1 for size in range(_N_ORDERS + 1)], np.uin
 _KNOWN = np.arange(256, 512)[:, None] >> np.arange(8, 0, -1)
 _BITS = np.arange(256)[:, None] >> np.arange(7, -1, -1) & 1
 
-# A gate is the context's reach (three values) and the confidence of orders 3 and 5.
+# A gate is how many context bytes lie in the current word, and the confidence of orders 3 and 5.
 _LEVELS = 7
-_N_GATES = 3 * _LEVELS * _LEVELS
+_N_GATES = _N_ORDERS * _LEVELS * _LEVELS
 
 # The refining map has a cell for each partly known byte and each whole number of log odds.
 _KNOTS = 24
@@ -86,7 +86,7 @@ class Counts(NamedTuple):
         return Counts.of(np.append(self.cases, cases), np.append(self.amounts, amounts))
 
     def zeros_and_ones(self, cases: np.ndarray) -> np.ndarray:
-        """For each case and bit, how often a zero and a one came after the same context and bits."""
+        """For each case and bit, how often a zero and a one followed the same context and bits."""
         starts = cases >> 8 << 8
         first, last = self.cases.searchsorted(np.array([starts.min(), starts.max() + 256]))
         near, totals = self.cases[first:last], self.totals[first : last + 1]
@@ -196,8 +196,7 @@ class MixingModel:
         windows = windows[batch]
         inputs = [each.log_odds.take(each.case_of[batch], axis=0) for each in opinions]
         short, long = (each.confidence.take(each.case_of[batch], axis=0) for each in opinions[3::2])
-        reach = (windows >> 32 != 0).astype(np.int64) + (windows >> 40 != 0)
-        gates = reach[:, None] * _LEVELS**2 + (short * _LEVELS + long).astype(np.int64)
+        gates = _word_bytes(windows)[:, None] * _LEVELS**2 + (short * _LEVELS + long)
         sets = self.weights[:_N_MIXING].reshape(_N_ORDERS, _N_GATES)
         mixed = sum(weights.take(gates) * values for weights, values in zip(sets, inputs))
 
@@ -209,6 +208,14 @@ class MixingModel:
         return _Prediction(bits, logits, inputs, gates, cells)
 
 
+def _word_bytes(windows: np.ndarray) -> np.ndarray:
+    """How many bytes of each window's context follow its last space or end mark."""
+    before = windows.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 1 : _N_ORDERS + 1]
+    parts = (before == _SPACE) | (before == _END)
+    parts[:, -1] = True
+    return parts.argmax(axis=1)
+
+
 def _gradient(prediction: _Prediction, repeats: np.ndarray) -> np.ndarray:
     bits, logits, inputs, gates, cells = prediction
     errors = (bits - (1 + np.tanh(logits / 2)) / 2) * (repeats / repeats.sum())[:, None]
@@ -225,13 +232,11 @@ def text_windows(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     parts = (stream == _SPACE) | (stream == _END)
     stream = stream[~((stream == _SPACE) & np.roll(parts, 1))]
 
-    in_word = (stream != _SPACE) & (stream != _END)
-    fourth = in_word[6:-1] & in_word[5:-2] & in_word[4:-3]
-    sizes = np.uint8(4) + fourth + (fourth & in_word[3:-4])
     starts = np.flatnonzero(stream[6:] == _END)
+    sizes = np.full(len(stream) - 7, _N_ORDERS, np.uint8)
     # No context reaches past the end mark of the text before.
-    sizes[np.minimum(starts[:-1] + 1, len(sizes) - 1)] = 3
-    sizes[starts[:-1]] = 2
+    for place in range(_N_ORDERS - 2):
+        sizes[starts[:-1][np.diff(starts) > place] + place] = place + 2
     windows = np.ndarray(len(sizes), ">u8", stream, strides=(1,)).astype(np.uint64)
     windows &= _MASKS[sizes]
     return windows, np.diff(starts)

@@ -1,8 +1,8 @@
 """A context mixing model of a whole corpus, whose counts are a table that grows with it.
 
 The table has a row for every distinct window, and the counts of shorter contexts are sums of those
-rows. The costs of the commonest windows are worked out once and sent to every task. Any other window
-is taken to the shard of the table that holds its contexts.
+rows. The costs of the commonest windows are worked out once and sent to every task. Any other
+window is taken to the shard of the table that holds its contexts.
 """
 
 from __future__ import annotations

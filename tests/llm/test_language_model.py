@@ -22,8 +22,7 @@ BITS = 16
 def plain_windows(text):
     seen = b"\n"
     for byte in ("".join(f"{word} " for word in words(text, lower=True)) + "\n").encode():
-        reach = len(seen) - max(seen.rfind(b" "), 0)
-        yield int.from_bytes(seen[-min(max(reach, 3), 5) :] + bytes([byte]))
+        yield int.from_bytes(seen[-5:] + bytes([byte]))
         seen += bytes([byte])
 
 
@@ -115,6 +114,14 @@ def test_an_unseen_context_borrows_no_counts(spark):
     assert scores == pytest.approx(scores[:1] * len(docs))
 
 
+def test_word_order_counts_where_words_end_alike(spark):
+    fluent, shuffled = "walking home singing songs " * 20, "walking songs singing home " * 20
+    fitted = fit_language_model(frame(spark, enumerate([fluent] * 20)), BITS)
+    scored = rows(score_documents(frame(spark, enumerate([fluent, shuffled])), fitted))
+    rates = {row["text"]: row["bits_per_byte"] for row in scored}
+    assert rates[fluent] < 0.05 < 1 < rates[shuffled]
+
+
 def test_a_large_count_still_grows_by_one():
     windows, _ = text_windows(pa.array(["one rare line"]))
     counts = counts_by_order(windows, np.full(len(windows), 1 << 40))
