@@ -42,14 +42,19 @@ class PiiModel:
         """The base spans and those that the model adds, likeliest first.
 
         An added span overlaps no other, except that it may enclose a base span of its own kind.
+        A whole secret goes before its pieces.
         """
-        base, candidates, selected = base_spans(text), propose(text), []
+        base, candidates, chances = base_spans(text), propose(text), {}
         for low in range(0, len(candidates), _CANDIDATES_AT_ONCE):
             spans = candidates[low : low + _CANDIDATES_AT_ONCE]
             scores = self.trees.score(np.array([describe(text, span) for span in spans], float))
-            for span, chance in zip(spans, sigmoid(np.polyval(self.calibration, scores))):
-                if chance >= self.thresholds[span.kind]:
-                    selected.append((-chance, span.start - span.end, span))
+            chances.update(zip(spans, sigmoid(np.polyval(self.calibration, scores))))
+        _favour_whole_secrets(chances, self.thresholds["secret"])
+        selected = [
+            (-chance, span.start - span.end, span)
+            for span, chance in chances.items()
+            if chance >= self.thresholds[span.kind]
+        ]
         # For each character, one bit for every kind of span that may not take it any more.
         closed, added, known = np.zeros(len(text), np.int16), [], set(base)
         for kind, start, end in base:
@@ -150,6 +155,21 @@ def _search(texts: pa.StringArray, model: PiiModel) -> Iterator[tuple[list[Span]
         yield model.find(texts[row].as_py()) if hinted else ([], [])
 
 
+def _favour_whole_secrets(chances: dict[Span, float], threshold: float) -> None:
+    """Make a value as likely as its first piece and, if it is then selected, as any of its pieces.
+
+    A piece that was taken first would bar the value and leave the rest of it in clear.
+    """
+    around, secrets = [], (span for span in chances if span.kind == "secret")
+    for piece in sorted(secrets, key=lambda span: (span.start, -span.end)):
+        around = [value for value in around if value.end > piece.start]
+        for value in around:
+            inherits = value.start == piece.start or chances[value] >= threshold
+            if inherits and value.end >= piece.end:
+                chances[value] = max(chances[value], chances[piece])
+        around.append(piece)
+
+
 def _in_order(spans: list[Span]) -> list[Span]:
     return sorted(spans, key=lambda span: (KINDS.index(span.kind), span.start))
 

@@ -49,7 +49,9 @@ _GENERATORS = [
         ("national_id", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
         ("bank_account", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
         ("birth_date", r"(?<![0-9])[0-9]{1,4}+[./-][0-9]{1,2}+[./-][0-9]{2,4}+(?![0-9])"),
-        ("secret", r"[:=] {0,2}[\"']?([^\s\"',;]{5,200}[^\s\"',;.])"),
+        ("secret", r"[:=] {0,2}[\"']?([^\s\"',;]{5,}[^\s\"',;.])"),
+        # A whole URL is one value to the pattern above, so its parameters are proposed apart.
+        ("secret", r"[?&#][\w.-]++=([^\s\"',;&]{5,}[^\s\"',;&.])"),
         ("secret", r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,200}+[0-9]|A[KS]IA)[A-Za-z0-9_+/-]{16,}+"),
     )
 ]

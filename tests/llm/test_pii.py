@@ -4,6 +4,7 @@ Every address, number and credential here is made up for the tests.
 """
 
 import re
+import string
 import time
 from random import Random
 
@@ -92,7 +93,23 @@ def test_context_decides_what_is_redacted(spark, model):
     assert dict(redacted.collect()) == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "+1", ":", "1\n"])
+@pytest.mark.parametrize(
+    "line", ["Set token={}.", 'password = "{}" now', f"https://example.org/{'a/' * 150}?token={{}}"]
+)
+def test_a_long_secret_is_redacted_whole(model, line):
+    # The tokens are random characters, made up for the test.
+    def part(size):
+        return "".join(draw.choices(string.ascii_letters + string.digits, k=size))
+
+    draw = Random(0)
+    for _ in range(10):
+        dotted = f"eyJ{part(33)}.{part(319)}.{part(43)}"
+        encoded = "%2F".join(part(37) for _ in range(10)) + "%3D"
+        for text in map(line.format, (dotted, encoded)):
+            assert pii.redact(text, sum(model.find(text), [])) == line.format("[SECRET]")
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "+1", ":", "1\n", "=.", "?a=", "?a", "."])
 def test_long_runs_take_no_quadratic_time(model, unit):
     started = time.process_time()
     model.find(unit * 100_000 + " 1@")
