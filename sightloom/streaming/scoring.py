@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sightloom.functions.requests import fill_template
 from sightloom.functions.vectors import is_finite_vector, ranked_labels
 from sightloom.operators.embedding import PictureClassifier
+from sightloom.operators.joins import picture_tasks
 from sightloom.operators.softmax import with_scores
 from sightloom.plans.chat.uploads import decoded_uploads
 from sightloom.plans.visual_words.photos import VisualWordModel, train_visual_words
@@ -117,10 +118,8 @@ def _answer_uploads(
 
     def merge(batch: DataFrame, _: int) -> None:
         uploads = decoded_uploads(batch).drop("body")
-        # Only a batch of too few splits to keep the cores busy is worth dealing out.
-        if batch.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
-            uploads = uploads.repartition(cores, "request_id")
-        table.upsert(answer(uploads))
+        # A batch's splits say nothing about its work: one row group may hold nearly all uploads.
+        table.upsert(answer(uploads.repartition(picture_tasks(batch.select("body")), "request_id")))
 
     requests = pace.read(spark, requests_path, "web_requests").filter("endpoint = 'upload'")
     pace.run(requests.writeStream.foreachBatch(merge), output_path)
