@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightloom.operators.joins import drop_copies
+from sightloom.operators.joins import drop_copies, picture_tasks
 from sightloom.session import task_count
 from sightloom.sources.files import scan_files
-from sightloom.sources.tables import is_narrow, is_table, read_table
+from sightloom.sources.tables import is_table, read_table
 
 FRAME = ("video_id", "frame_no")
 KEYPOINT = (*FRAME, "kp_no")
@@ -21,8 +21,8 @@ def read_distinct_stills(spark: SparkSession, path: str) -> DataFrame:
     stills = read_stills(spark, path)
     if not is_table(spark, path):
         return stills
-    distinct = drop_copies(stills, FRAME)
-    return distinct.repartition(task_count(spark), *FRAME) if is_narrow(stills) else distinct
+    tasks = max(task_count(spark), picture_tasks(stills))
+    return drop_copies(stills, FRAME).repartition(tasks, *FRAME)
 
 
 def read_stills(spark: SparkSession, path: str) -> DataFrame:
