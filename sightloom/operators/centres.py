@@ -44,18 +44,25 @@ class CentreIndex:
         """
         result = np.empty(len(vectors), np.int32)
         precision = (vectors.shape[1] + 8) * np.finfo(np.float32).eps
+        # A last input of one lets the product subtract the half norms too.
+        weights = np.vstack([self._rough.T, -self._half_norms])
+        largest = 2 * self._half_norms.max()
         for rows in self._chunks(len(vectors)):
-            rough = vectors[rows].astype(np.float32)
-            closeness = rough @ self._rough.T
-            closeness -= self._half_norms
-            error = precision * (np.einsum("ij,ij->i", rough, rough) + 2 * self._half_norms.max())
-            ruled_out = closeness < (closeness.max(axis=1) - error)[:, None]
-            row, column = np.divmod(np.flatnonzero(~ruled_out), len(self._distinct))
-            contenders = self._distinct[column]
-            if len(row) > len(rough):
-                order = np.lexsort((self.distances(vectors[rows][row], contenders), row))
-                contenders = contenders[order][row.searchsorted(np.arange(len(rough)))]
-            result[rows] = contenders
+            own = vectors[rows]
+            inputs = np.empty((len(own), len(weights)), np.float32)
+            inputs[:, :-1], inputs[:, -1] = own, 1
+            closeness, rough = inputs @ weights, inputs[:, :-1]
+            each, best = np.arange(len(own)), closeness.argmax(axis=1)
+            floor = closeness[each, best] - precision * (np.vecdot(rough, rough) + largest)
+            closeness[each, best] = -np.inf
+            (doubtful,) = (~(closeness[each, closeness.argmax(axis=1)] < floor)).nonzero()
+            if len(doubtful):
+                closeness[doubtful, best[doubtful]] = np.inf
+                row, column = (~(closeness[doubtful] < floor[doubtful, None])).nonzero()
+                exact = self.distances(own[doubtful[row]], self._distinct[column])
+                firsts = row.searchsorted(np.arange(len(doubtful)))
+                best[doubtful] = column[np.lexsort((exact, row))][firsts]
+            result[rows] = self._distinct[best]
         return result
 
     def shortlist(self, vectors: np.ndarray, size: int) -> np.ndarray:

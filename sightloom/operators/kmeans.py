@@ -7,6 +7,7 @@ nearest centre; only those k sums are combined.
 from __future__ import annotations
 
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +105,16 @@ def _cluster_sums(index: CentreIndex, block: Block) -> tuple[np.ndarray, np.ndar
     vectors, k = block["vector"], len(index.centres)
     clusters = index.nearest(vectors)
     sizes = np.bincount(clusters, minlength=k)
-    members = np.split(vectors[clusters.argsort(kind="stable")], sizes.cumsum()[:-1])
-    sums = np.array([own.sum(axis=0, dtype=np.float64) for own in members])
-    return sizes, sums, index.distances(vectors, clusters).sum()
+    # NumPy sorts short integers by radix, which is many times faster.
+    ordered = vectors[clusters.astype(np.min_scalar_type(k)).argsort(kind="stable")]
+    members = (ordered[start:end] for start, end in pairwise([0, *sizes.cumsum().tolist()]))
+    sums = np.array([np.add.reduce(own, dtype=np.float64) for own in members])
+    if vectors.dtype != np.int16:
+        return sizes, sums, index.distances(vectors, clusters).sum()
+    # Descriptors are small whole numbers, so their distances to whole points follow exactly from
+    # sums. Only each centre's offset from such a point is left to floating point.
+    whole = np.rint(index.centres)
+    offsets, moved = index.centres - whole, sums - sizes[:, None] * whole
+    squares = np.einsum("ij,ij->", vectors, vectors, dtype=np.float64)
+    to_whole = squares - np.vdot(whole, sums + moved)
+    return sizes, sums, to_whole + np.vdot(offsets, sizes[:, None] * offsets - 2 * moved)
