@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightloom.llm.pii_candidates import Span, digits_of, iban_remainder, passes_luhn
 from sightloom.operators.arrow import map_batches
+from sightloom.session import pin
 
 SPANS = "array<struct<kind string, start bigint, end bigint>>"
 
@@ -137,9 +138,13 @@ def example(draw: Random) -> tuple[str, list[Span]]:
 
 
 def made_up_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
-    """``count`` rows of ``text`` and ``spans``, the same for the same ``seed``."""
+    """``count`` rows of ``text`` and ``spans``, the same for the same ``seed``.
+
+    They are stored at once. A task that both made and searched them would start a second Python
+    worker, which its executor keeps and lets grow as large as the first in later jobs.
+    """
 
     def write(batch: pa.RecordBatch) -> Iterator[Sequence]:
         yield list(zip(*(example(Random(f"{seed}/{n}")) for n in batch["id"].to_pylist())))
 
-    return map_batches(spark.range(count), write, f"text string, spans {SPANS}")
+    return pin(map_batches(spark.range(count), write, f"text string, spans {SPANS}"))

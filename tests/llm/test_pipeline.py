@@ -57,3 +57,17 @@ def test_each_stage_takes_rows_of_nulls(spark, tmp_path, stage, n_rows):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, make_folder(spark, tmp_path, [])).count() == 0
+
+
+def test_no_task_needs_a_second_python_worker(spark, tmp_path, monkeypatch):
+    kind, inputs = type(spark.range(0)), []
+    map_in_arrow = kind.mapInArrow
+
+    def recording(rows, *arguments):
+        inputs.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(kind, "mapInArrow", recording)
+    assert corpus_pipeline.run(spark, make_folder(spark, tmp_path, [(1, prose(1))])).count()
+    assert inputs
+    assert not [plan for plan in inputs if "InArrow" in plan]
