@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightloom.functions.vectors import densify
-from sightloom.operators.arrow import add_columns, to_matrix
+from sightloom.operators.arrow import add_columns, to_vectors
 
 # Rows are searched in chunks of about this many distances, which stay in the processor's cache.
-_CHUNK_CELLS = 1 << 17
+_CHUNK_CELLS = 1 << 18
 
 
 class CentreIndex:
@@ -127,8 +127,7 @@ def assign_nearest(
     index = CentreIndex(centres)
 
     def compute(batch: pa.RecordBatch) -> Sequence:
-        lists = batch[vector]
-        vectors = to_matrix(lists, lists.type.value_type.to_pandas_dtype())
+        vectors = to_vectors(batch[vector])
         chosen = index.near(vectors) if approximate else index.nearest(vectors)
         return chosen, index.distances(vectors, chosen)
 
@@ -136,19 +135,21 @@ def assign_nearest(
 
 
 def bag_of_words(
-    items: DataFrame, assigned: DataFrame, keys: Sequence[str], size: int
+    items: DataFrame, assigned: DataFrame, keys: Sequence[str], size: int, sums: Sequence[str] = ()
 ) -> DataFrame:
     """Add each item's number of descriptors ``n`` and their share in each of ``size`` clusters.
 
     A row of ``assigned`` is one descriptor, or as many as its ``count`` says. An item without
     descriptors gets a ``histogram`` of zeros. Counts stay sparse until after the last shuffle.
+    Each item also gets its totals of the columns ``sums``, which are null without descriptors.
     """
     entry = F.struct(F.col("cluster").alias("index"), F.col("count").alias("value"))
+    totals = [F.sum(name).alias(name) for name in sums]
     counted = (
         assigned.groupBy(*keys, "cluster")
-        .agg(F.sum("count" if "count" in assigned.columns else F.lit(1)).alias("count"))
+        .agg(F.sum("count" if "count" in assigned.columns else F.lit(1)).alias("count"), *totals)
         .groupBy(*keys)
-        .agg(F.sum("count").alias("n"), F.collect_list(entry).alias("counts"))
+        .agg(F.sum("count").alias("n"), F.collect_list(entry).alias("counts"), *totals)
     )
     shares = F.transform("counts", lambda item: item.withField("value", item["value"] / F.col("n")))
     return (

@@ -1,7 +1,8 @@
 """k-means that starts from given centres, or from ones that no partitioning of the rows changes.
 
 ``pyspark.ml`` offers neither. Each iteration is one pass in which tasks sum their vectors by
-nearest centre; only those k sums are combined.
+nearest centre; only those k sums are combined. A vector is an array, or a binary value with one
+byte for each coordinate.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ def refine_centres(
 
 
 def _blocks(df: DataFrame, vector: str, k: int) -> Blocks:
-    return Blocks(df.select(vector).toDF("vector"), max(1, _TASK_DISTANCES // max(k, 20)))
+    min_task_rows = max(1, _TASK_DISTANCES // max(k, 20))
+    return Blocks(df.select(vector).toDF("vector"), min_task_rows, packed=["vector"])
 
 
 def _lowest_hashes(count: int, seed: int, *parts: np.ndarray) -> np.ndarray:
@@ -109,7 +111,7 @@ def _cluster_sums(index: CentreIndex, block: Block) -> tuple[np.ndarray, np.ndar
     ordered = vectors[clusters.astype(np.min_scalar_type(k)).argsort(kind="stable")]
     members = (ordered[start:end] for start, end in pairwise([0, *sizes.cumsum().tolist()]))
     sums = np.array([np.add.reduce(own, dtype=np.float64) for own in members])
-    if vectors.dtype != np.int16:
+    if vectors.dtype not in (np.uint8, np.int16):
         return sizes, sums, index.distances(vectors, clusters).sum()
     # Descriptors are small whole numbers, so their distances to whole points follow exactly from
     # sums. Only each centre's offset from such a point is left to floating point.

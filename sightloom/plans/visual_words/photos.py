@@ -58,13 +58,16 @@ def train_visual_words(
     """Learn a codebook and a tuned tree, a forest or naive Bayes; return the training histograms.
 
     Descriptors, codebook, histograms and classifier are stored one after the other. A run on the
-    same ``model_path`` goes on after the last stage that was finished.
+    same ``model_path`` goes on after the last stage that was finished. Each descriptor is stored
+    as 128 bytes, one for each of its values.
     """
     fit = _LEARNERS[learner]
     keypoints = storage.materialize(
         spark,
         f"{model_path}/descriptors",
-        lambda: extract_keypoints(read_class_photos(spark, train_path, "train")),
+        lambda: extract_keypoints(
+            read_class_photos(spark, train_path, "train", dealt=True), packed=True
+        ),
     )
     centres = learn_codebook(keypoints.dropna(subset=["kp_no"]), words, model_path)
     histograms = storage.materialize(
@@ -88,7 +91,7 @@ def classify_by_visual_words(
     """Train on one root, predict the photos of both, and report on the test photos."""
     histograms = train_visual_words(spark, train_path, model_path, learner, words)
     model, report_path = VisualWordModel.load(spark, model_path), f"{model_path}/test"
-    predicted = model.predict(read_class_photos(spark, test_path, "test"))
+    predicted = model.predict(read_class_photos(spark, test_path, "test", dealt=True))
     tested = set_aside_defects(predicted, report_path)
     report_classification(tested.drop("histogram"), report_path)
     return model.classifier.predict(histograms, "histogram").drop("score").unionByName(tested)
@@ -136,16 +139,14 @@ def keypoint_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_words(keypoints: DataFrame, centres: np.ndarray, model_path: str) -> DataFrame:
     """The training histograms. Their text form, the cost and the bad files are written too."""
     descriptors = keypoints.dropna(subset=["kp_no"]).select("file_path", "descriptor")
-    assigned = pin(
-        assign_nearest(descriptors, "descriptor", centres)
-        .groupBy("file_path", "cluster")
-        .agg(F.count("*").alias("count"), F.sum("sq_dist").alias("sq_dist"))
-    )
+    # One task found all of a photo's descriptors, so one can count them, after a single shuffle.
+    assigned = assign_nearest(descriptors, "descriptor", centres).repartition("file_path")
     photos = decodable(keypoints).filter(F.zeroifnull("kp_no") == 0).select(*PHOTO)
-    histograms = pin(bag_of_words(photos, assigned, ["file_path"], len(centres)).drop("n"))
+    counted = pin(bag_of_words(photos, assigned, ["file_path"], len(centres), ["sq_dist"]))
+    histograms = counted.drop("n", "sq_dist")
     label_id = encode_label("label", label_list(histograms))
     lines = histograms.select(labelled_line(label_id, "histogram"))
-    cost = assigned.agg(F.sum("sq_dist").alias("cost"))
+    cost = counted.agg(F.sum("sq_dist").alias("cost"))
     concurrently(
         keypoints.sparkSession,
         lambda: quarantine_defects(keypoints, model_path),
