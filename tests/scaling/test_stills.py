@@ -1,6 +1,12 @@
 """A task's share of the stills does not grow with the frame table."""
 
+import numpy as np
+from pyspark.sql import functions as F
+
+from sightloom.operators.arrow import small_frame
+from sightloom.operators.joins import picture_tasks
 from sightloom.sources.frames import read_distinct_stills
+from tests import brute_force
 from tests.support import group, rows
 
 
@@ -12,3 +18,21 @@ def test_a_table_of_many_files_is_dealt_out_in_small_shares(spark, tmp_path):
     placed = rows(stills.selectExpr("frame_no", "spark_partition_id() as task"))
     assert sorted(row["frame_no"] for row in placed) == list(range(400 * cores))
     assert max(map(len, group(placed, "task").values())) * 20000 < 3 << 20
+
+
+def test_large_stills_of_few_bytes_are_dealt_out_by_their_pixels(spark, tmp_path):
+    count, path = 200 * spark.sparkContext.defaultParallelism, f"{tmp_path}/frames.parquet"
+    black = brute_force.encode(np.zeros((500, 1000, 3), np.uint8))
+    numbers = spark.range(count).selectExpr("1L as video_id", "id as frame_no")
+    numbers.withColumn("content", F.lit(black)).write.parquet(path)
+    placed = rows(read_distinct_stills(spark, path).selectExpr("spark_partition_id() as task"))
+    assert len(placed) == count
+    assert max(map(len, group(placed, "task").values())) * 500_000 < 20_000_000
+
+
+def test_damaged_headers_do_not_multiply_the_tasks(spark):
+    whole = brute_force.encode(np.zeros((2, 2, 3), np.uint8))
+    # Made-up damage: missing and cut-off files, and one that claims the largest possible size.
+    contents = [None, b"", whole[:16], whole[:22], whole[:16] + b"\xff" * 8 + whole[24:]]
+    files = small_frame(spark, zip(contents), "content binary")
+    assert picture_tasks(files) == spark.sparkContext.defaultParallelism
