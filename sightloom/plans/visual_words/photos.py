@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from sightloom.functions.numeric_lines import labelled_line
 from sightloom.operators.centres import assign_nearest, bag_of_words
 from sightloom.operators.classifiers import Classifier, fit_forest, fit_naive_bayes, tune_tree
-from sightloom.operators.keypoints import extract_keypoints, list_keypoints, picture_histograms
+from sightloom.operators.keypoints import (
+    extract_keypoints,
+    list_keypoints,
+    picture_histograms,
+    spell_descriptors,
+)
 from sightloom.operators.labels import class_photos, encode_label, label_list
 from sightloom.operators.metrics import is_correct, report_classification
 from sightloom.operators.pictures import decodable, quarantine_defects, set_aside_defects
@@ -99,13 +104,13 @@ def classify_by_visual_words(
 
 def export_descriptors(spark: SparkSession, pictures_path: str, output_path: str) -> DataFrame:
     """Write the descriptors of all class photos as ``label,vector`` lines, by root and label."""
-    photos = class_photos(read_pictures(spark, pictures_path))
-    listed = set_aside_defects(list_keypoints(photos), output_path)
+    photos = class_photos(read_pictures(spark, pictures_path, dealt=True))
+    listed = set_aside_defects(list_keypoints(photos, packed=True), output_path)
     labels = label_list(listed)
     listed = listed.withColumn("label_id", encode_label("label", labels))
-    lines = listed.withColumn("descriptor", F.explode("keypoints.descriptor")).select(
-        "root", "label", labelled_line("label_id", "descriptor")
-    )
+    descriptor = F.explode("keypoints.descriptor").alias("descriptor")
+    spelled = spell_descriptors(listed.select("root", "label", "label_id", descriptor))
+    lines = spelled.select("root", "label", labelled_line("label_id", F.array("descriptor")))
     storage.write_lines(lines, f"{output_path}/descriptors", ["root", "label"])
     write_labels(spark, f"{output_path}/labels", labels)
     n_descriptors = F.size("keypoints").cast("bigint").alias("n_descriptors")

@@ -1,6 +1,7 @@
 """Small pictures of mixed sizes, made up for the tests."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from sightloom.operators.arrow import small_frame
 from tests import brute_force
@@ -18,3 +19,14 @@ def mixed_files(spark):
     decoded = {path: brute_force.decode(content) for path, content in files.items()}
     table = small_frame(spark, files.items(), "file_path string, content binary")
     return table, {path: pixels for path, pixels in decoded.items() if pixels is not None}
+
+
+def write_heavy_photos(spark, path):
+    """Write a picture table with one file of 30 equal class photos for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    pixels = brute_force.resize(np.random.default_rng(0).random((8, 8, 3)) * 255, 40, 40)
+    # Made-up padding after the picture's end makes the files heavy at no cost in pixels.
+    content = brute_force.encode(pixels.astype(np.uint8)) + bytes(200_000)
+    name = F.format_string("train/kind/%d.png", "id").alias("file_path")
+    photos = spark.range(0, 30 * cores, 1, cores).select(name, F.lit(content).alias("content"))
+    photos.write.parquet(path)
