@@ -138,7 +138,8 @@ def labelled_descriptor_export_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def keypoint_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position, scale, angle and descriptor of every keypoint of every picture."""
-    return decodable(extract_keypoints(load_pictures(spark, data_dir))).dropna(subset=["kp_no"])
+    pictures = load_pictures(spark, data_dir, dealt=True)
+    return decodable(extract_keypoints(pictures)).dropna(subset=["kp_no"])
 
 
 def _count_words(keypoints: DataFrame, centres: np.ndarray, model_path: str) -> DataFrame:
