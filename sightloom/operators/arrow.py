eval_image_preprocessing: measure images in the worker that makes them

Symptom: Preparing 30,000 pictures cost 7,398 CPU seconds a GB, two fifths of it in a JVM that does no work on pixels.
Evidence: The plan had two MapInArrow steps, so each 1 MB image was copied into the JVM and out again to a second Python worker.
Fix: A MapChain runs the same preparing and measuring operators in one worker. Each whole image, with its shape, still goes from the first to the second.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2422 -> 760 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 213 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 11988 -> 3646 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 541 -> 176 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2146 -> 684 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 188 -> 57 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import cache
 from itertools import chain
 
@@ -16,6 +17,56 @@ from pyspark.sql.types import StructType
 from sightloom.session import ship_package
 
 
+@dataclass(frozen=True)
+class MapChain:
+    """A table and maps over its partitions that are to run in one Python worker.
+
+    Spark gives every ``mapInArrow`` a worker of its own, and copies the rows through the JVM
+    between two of them. An operator that only maps can be given a chain in place of a DataFrame,
+    and then returns a longer chain. Each batch passes straight from one map to the next.
+    """
+
+    source: DataFrame
+    schema: StructType
+    steps: tuple[Callable, ...] = ()
+
+    @classmethod
+    def over(cls, df: DataFrame) -> MapChain:
+        """A chain that starts from the rows of ``df``."""
+        return cls(df, df.schema)
+
+    @property
+    def sparkSession(self) -> SparkSession:
+        """The session of the table."""
+        return self.source.sparkSession
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns after the last map."""
+        return self.schema.fieldNames()
+
+    def mapInArrow(self, step: Callable, schema: StructType) -> MapChain:
+        """The chain with one more map, whose batches have the given schema."""
+        return MapChain(self.source, schema, (*self.steps, step))
+
+    def drop(self, *names: str) -> MapChain:
+        """The chain without the named columns."""
+        kept = [name for name in self.columns if name not in names]
+        schema = StructType([self.schema[name] for name in kept])
+        return self.mapInArrow(lambda batches: (batch.select(kept) for batch in batches), schema)
+
+    def to_frame(self) -> DataFrame:
+        """The rows after the last map."""
+        steps = self.steps
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for step in steps:
+                batches = step(batches)
+            return batches
+
+        return self.source.mapInArrow(run, self.schema)
+
+
 def map_partitions(
     df: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
