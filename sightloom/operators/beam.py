recurrent_captions: stop repeating the model's work in beam search

Symptom: Captioning 30,000 pictures cost 6,917 CPU seconds a GB, nearly all of it in the Python search.
Evidence: Matrix products took 79% of the search in a profile. They were redone for every place in the beam, also for repeated words, shared prefixes, empty places and finished pictures.
Fix: A step multiplies each distinct word and each shared prefix once, and extends only captions that can still be among the best. Beam size, length and precision are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1686 -> 1038 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 131 -> 76 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7540 -> 5355 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 333 -> 230 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1580 -> 1024 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 126 -> 72 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,6 +4,9 @@ Each step extends every partial caption by its likeliest next words. Extensions
 sentence join the complete pool and the others replace the partial pool. A pool keeps its best by
 score, then by the log probability before the last word, then by the lower ids. Partial captions
 are returned only where none was completed.
+
+The model is asked only about partial captions that can still enter their complete pool, and those
+that differ only in their last word share one row of its state.
 """
 
 from __future__ import annotations
@@ -104,7 +107,9 @@ class _KnownWords:
     def start(self, embeddings: np.ndarray) -> np.ndarray:
         return embeddings
 
-    def step(self, state: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def step(
+        self, state: np.ndarray, previous: np.ndarray, parents: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
         log_p = np.full((len(previous), len(self.ids)), -np.inf)
         for row, word in enumerate(self.ids[previous].tolist()):
             if word not in self.successors and previous[row] != self.beam.end_id:
@@ -112,7 +117,7 @@ class _KnownWords:
             for successor in self.successors.get(word, ()):
                 place = self.ids.searchsorted(successor["next_id"])
                 log_p[row, place] = math.log(successor["p"]) if successor["p"] else -np.inf
-        return log_p, state
+        return log_p, state[parents]
 
 
 def _unpool(pools: np.ndarray) -> tuple:
@@ -137,10 +142,17 @@ def _search(embeddings: np.ndarray, decoder: Decoder, beam: Beam) -> np.ndarray:
     partial, complete = np.zeros((2, len(embeddings), beam.size), caption)
     partial["tokens"][..., 0], partial["length"] = beam.start_id, 1
     partial["score"][:, 1:] = complete["score"] = -np.inf
-    state = decoder.start(embeddings).repeat(beam.size, axis=0)
+    state, state_rows = decoder.start(embeddings), pictures.repeat(beam.size, axis=1)
+    live = partial["score"] > -np.inf
     for length in range(2, beam.max_length + 1):
-        log_p, state = decoder.step(state, partial["tokens"][..., length - 2].ravel())
-        words, gains = _likeliest(log_p, beam.size)
+        shared, parents = np.unique(state_rows[live], return_inverse=True)
+        state = state[shared]
+        log_p, state = decoder.step(state, partial["tokens"][live, length - 2], parents)
+        words = np.zeros((*live.shape, beam.size), int)
+        gains = np.full(words.shape, -np.inf)
+        words[live], gains[live] = _likeliest(log_p, beam.size)
+        state_rows[live] = np.arange(len(state))
+
         grown = partial.repeat(beam.size, axis=1)
         grown["tokens"][..., length - 1], grown["length"] = words.reshape(grown.shape), length
         grown["before"] = grown["score"]
@@ -153,10 +165,12 @@ def _search(embeddings: np.ndarray, decoder: Decoder, beam: Beam) -> np.ndarray:
         grown["score"] = np.where(ended, -np.inf, grown["logprob"])
         chosen = leaders(grown)
         partial = grown[pictures, chosen]
-        state = state[(pictures * beam.size + chosen // beam.size).ravel()]
+        state_rows = state_rows[pictures, chosen // beam.size]
 
-        reachable = partial["score"][:, 0] / beam.max_length**beam.length_power
-        if np.all((reachable < complete["score"][:, -1]) | np.isinf(reachable)):
+        reachable = partial["score"] / beam.max_length ** max(beam.length_power, 0)
+        worst = complete["score"][:, -1:]
+        live = (reachable > -np.inf) & (_blunt(reachable) >= _blunt(worst))
+        if not np.any((live & (reachable >= worst))[:, 0]):
             break
     return np.where(complete["score"][:, :1] > -np.inf, complete, partial)
 
